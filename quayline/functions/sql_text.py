@@ -1,0 +1,37 @@
+"""Safe spelling of names and constants inside SQL expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from datetime import date
+
+
+def quoted(name: str) -> str:
+    """A column name as an identifier. Headers may hold dots, spaces and backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quoted_list(names: Iterable[str]) -> str:
+    return ", ".join(quoted(name) for name in names)
+
+
+def literal(value: str | date) -> str:
+    if isinstance(value, date):
+        return f"DATE'{value.isoformat()}'"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def text_array(values: Iterable[str]) -> str:
+    return f"CAST(array({', '.join(map(literal, values))}) AS ARRAY<STRING>)"
+
+
+def is_in(expression: str, values: Iterable[str | date]) -> str:
+    """An ``IN`` test that also accepts an empty list."""
+    listed = ", ".join(map(literal, values))
+    return f"{expression} IN ({listed})" if listed else "false"
+
+
+def labels_where(conditions: dict[str, str]) -> str:
+    """An array of the labels whose condition holds, in the order given."""
+    labels = ", ".join(f"CASE WHEN {condition} THEN {literal(label)} END" for label, condition in conditions.items())
+    return f"array_except(array({labels}), array(CAST(NULL AS STRING)))"

@@ -1,0 +1,81 @@
+"""The few folder operations that Spark's readers and writers do not offer. None of them deletes anything."""
+
+from __future__ import annotations
+
+import json
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from quayline.errors import StorageError
+
+
+class FileSystem:
+    """The Hadoop file system of a path, with the session's configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self, path: str) -> bool:
+        return self._hadoop.exists(self._path(path))
+
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and authority."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
+    def children(self, folder: str) -> list[str]:
+        """The names in a folder, sorted. A folder that does not exist has none."""
+        if not self.exists(folder):
+            return []
+        return sorted(status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that is still free."""
+        destination = self._path(target)
+        self._hadoop.mkdirs(destination.getParent())
+        if self._hadoop.exists(destination) or not self._hadoop.rename(self._path(source), destination):
+            raise StorageError(f"Could not move {source} to {target}.")
+
+    def read_bytes(self, path: str) -> bytes:
+        stream = self._hadoop.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        stream = self._hadoop.create(self._path(path), True)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+
+class StateFile:
+    """A small JSON document that survives a stop at any moment.
+
+    Saves alternate between two files. One that was cut off does not parse, and the other then still holds the state
+    before it. There must be one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._files = FileSystem(spark, folder)
+        self._paths = [f"{folder}/state-{slot}.json" for slot in (0, 1)]
+
+    def load(self) -> dict[str, Any]:
+        """The last state saved, or an empty one."""
+        return self._newest()["state"]
+
+    def save(self, state: dict[str, Any]) -> None:
+        version = self._newest()["version"] + 1
+        self._files.write_bytes(self._paths[version % 2], json.dumps({"version": version, "state": state}).encode())
+
+    def _newest(self) -> dict[str, Any]:
+        documents = [{"version": -1, "state": {}}]
+        for path in filter(self._files.exists, self._paths):
+            try:
+                documents.append(json.loads(self._files.read_bytes(path)))
+            except json.JSONDecodeError:
+                continue
+        return max(documents, key=lambda document: document["version"])
