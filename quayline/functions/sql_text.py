@@ -18,7 +18,8 @@ def quoted_list(names: Iterable[str]) -> str:
 def literal(value: str | date) -> str:
     if isinstance(value, date):
         return f"DATE'{value.isoformat()}'"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # Spark would take ${name} for a variable, even inside quotes.
+    return "'" + value.replace("\\", r"\\").replace("'", r"\'").replace("${", r"\u0024{") + "'"
 
 
 def text_array(values: Iterable[str]) -> str:

@@ -91,9 +91,9 @@ def drop_duplicates(df: DataFrame) -> DataFrame:
     return nan_to_null(df).distinct()
 
 
-def count_copies(df: DataFrame) -> DataFrame:
-    """The distinct rows, each with its number of ``copies``."""
-    return aggregate(df, [quoted(name) for name in df.columns], copies="count(*)")
+def count_copies(df: DataFrame, name: str = "copies") -> DataFrame:
+    """The distinct rows, each with its number of copies."""
+    return aggregate(df, [quoted(column) for column in df.columns], **{name: "count(*)"})
 
 
 def first_landings(df: DataFrame) -> DataFrame:

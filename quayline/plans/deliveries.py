@@ -168,4 +168,4 @@ def backfill_transactions(spark: SparkSession, data_dir: str, root: str | None =
     days = timeline.with_response(raw.selectExpr("landed_on AS ingest_date").distinct(), closing_time)
     skipped = append_log(days, root, "backfill_rates").where("response_id IS NULL")
     warn_each(skipped, "Ingest day {ingest_date} is skipped: no rates were known by then")
-    return store.read()
+    return store.read().select("ingest_date", *TRANSACTIONS.columns, "amount_in_usd")

@@ -7,10 +7,10 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 
 from quayline.errors import ReconciliationError
-from quayline.functions.sql_text import is_in
+from quayline.functions.sql_text import is_in, literal
 from quayline.operators.columns import aggregate
 from quayline.runtime.session import settings
-from quayline.runtime.workspace import materialize_with
+from quayline.runtime.workspace import materialize, materialize_with
 from quayline.sinks.day_store import DayStore
 from quayline.sinks.filesystem import StateFile
 from quayline.sinks.parquet import PARQUET_SETTINGS
@@ -34,12 +34,16 @@ class WarehouseTable:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({self.store.schema}, {day} date) PARTITIONED BY ({day})")
         fingerprints = {row[day]: row.fingerprint for row in self.store.file_sizes().collect()}
         changed = [date for date, fingerprint in fingerprints.items() if exported.get(str(date)) != fingerprint]
+        counts = materialize(self.store.counts())
         if changed:
             with settings(spark, {**PARQUET_SETTINGS, "spark.sql.sources.partitionOverwriteMode": "dynamic"}):
                 self.store.read(changed).write.insertInto(self.table, overwrite=True)
+        # A dynamic overwrite sees only the days that have rows.
+        for (emptied,) in counts.where(f"row_count = 0 AND {is_in(day, changed)}").select(day).collect():
+            no_rows = f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{self.store.schema}>>))"
+            spark.sql(f"INSERT OVERWRITE {self.table} PARTITION ({day} = {literal(emptied)}) {no_rows}")
 
-        stored = aggregate(spark.table(self.table), [day], warehouse_rows="count(*)")
-        report = self.store.counts().join(stored, day, "left")
+        report = counts.join(aggregate(spark.table(self.table), [day], warehouse_rows="count(*)"), day, "left")
         report, seen = materialize_with(
             report.selectExpr(
                 day,

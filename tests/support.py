@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline.plans.plain_sql import with_terms
@@ -113,3 +116,18 @@ def data_files(folder: str) -> dict[str, int]:
 
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stopping(owner: type, method: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to be stopped, as by a crash, just before the given call of a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def guarded(*args, **kwargs):
+        if next(calls) == call:
+            raise InterruptedError("stopped by the test")
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(owner, method, guarded)
+        yield

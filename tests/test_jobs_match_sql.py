@@ -1,5 +1,7 @@
 """Every job that plain SQL can state gives the same columns, types and rows as that SQL."""
 
+import inspect
+
 import pytest
 
 from quayline.catalog import jobs
@@ -29,3 +31,20 @@ def test_job_matches_its_sql(spark, data_dir, name):
 )
 def test_paths_for_large_data_give_the_same_rows(spark, awkward_dir, as_if_large, name):
     assert_matches_sql(jobs()[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+
+
+ROWS_FOR_NO_DATA = {
+    **dict.fromkeys(["profile_dataset", "schema_profile", "null_counts", "approx_column_cardinality"], 11),
+    **{"duplicate_count": 2, "record_count": 2, "revenue_rollup": 1, "run_etl": 8},
+    **{"rate_snapshot": 3, "rate_status": 1, "rate_quotes": 4, "rate_history": 3},
+}
+
+
+def needs_only_the_tables(job):
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty] == ["spark", "data_dir"]
+
+
+@pytest.mark.parametrize("name", [name for name, job in jobs().items() if needs_only_the_tables(job)])
+def test_empty_tables_are_no_error(spark, bare_dir, name):
+    assert len(jobs()[name](spark, bare_dir).collect()) == ROWS_FOR_NO_DATA.get(name, 0)
