@@ -10,6 +10,7 @@ from datetime import date
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline.catalog import jobs
@@ -17,6 +18,7 @@ from quayline.datasets import DATASETS, Dataset
 from quayline.errors import QuaylineError
 from quayline.runtime.alerts import log
 from quayline.runtime.session import build_session
+from quayline.runtime.workspace import utc_today
 from quayline.sinks.parquet import write_parquet
 
 
@@ -33,19 +35,21 @@ def _how_to_parse(annotation: Any) -> dict[str, Any]:
     if get_origin(annotation) is Sequence:
         return {"nargs": "+", **_how_to_parse(get_args(annotation)[0])}
     if annotation is bool:
-        return {"action": "store_true"}
+        return {"action": argparse.BooleanOptionalAction}
     return {"type": {date: date.fromisoformat, Dataset: _dataset}.get(annotation, annotation)}
 
 
 def _add_parameters(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     annotations = get_type_hints(job)
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
-        is_required = parameter.default is parameter.empty
+        # A scheduled run must never fall back on a fixed day and replace it again and again.
+        default = utc_today() if parameter.name == "ingest_date" else parameter.default
+        is_required = default is parameter.empty
         parser.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             required=is_required,
-            default=argparse.SUPPRESS,
-            help=None if is_required or parameter.default is None else f"default: {parameter.default}",
+            default=None if is_required else default,
+            help=None if is_required or default is None else f"default: {getattr(default, 'name', default)}",
             **_how_to_parse(annotations[parameter.name]),
         )
 
@@ -62,19 +66,33 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+class _ErrorFlag(logging.Handler):
+    """Notices errors that a job logs without stopping, such as the failure of one dataset."""
+
+    def __init__(self) -> None:
+        super().__init__(logging.ERROR)
+        self.is_set = False
+
+    def emit(self, record: logging.LogRecord) -> None:
+        self.is_set = True
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit status."""
+    """Run one job. The exit status is 1 if it failed in whole or in part, so that a scheduler can tell."""
     options = vars(build_parser().parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
+    failed = _ErrorFlag()
+    log.addHandler(failed)
     try:
         result = job(SparkSession.getActiveSession() or build_session(), **options)
-    except QuaylineError as error:
+        if result_path:
+            write_parquet(result, result_path)
+        else:
+            result.show(truncate=60)
+    except (QuaylineError, PySparkException) as error:
         log.error("%s", error)
-        return 1
-    if result_path:
-        write_parquet(result, result_path)
-    else:
-        result.show(truncate=60)
-    return 0
+    finally:
+        log.removeHandler(failed)
+    return int(failed.is_set)

@@ -22,6 +22,10 @@ class Dataset:
         """Whether rows carry money, and so need exchange rates before they are published."""
         return {"amount", "currency"} <= set(self.columns)
 
+    @property
+    def published_columns(self) -> list[str]:
+        return [*self.columns, "amount_in_usd"] if self.has_amounts else self.columns
+
     @property
     def schema(self) -> str:
         """Cleaned rows."""
@@ -67,7 +71,8 @@ CLICKSTREAM = Dataset(
 DATASETS = (TRANSACTIONS, CLICKSTREAM)
 
 # Both datasets side by side, for tables that mix them. Their two time columns become one.
+EVENT_TIME = "event_time"
 COMBINED_FIELDS = (
     *dict.fromkeys(field for dataset in DATASETS for field in dataset.fields if field[0] != dataset.time_column),
-    ("event_time", "timestamp"),
+    (EVENT_TIME, "timestamp"),
 )

@@ -1,5 +1,4 @@
-"""Column expressions.
+"""Column expressions, used like those of ``pyspark.sql.functions``.
 
-Each builder takes SQL text, usually a column name, and returns SQL text for ``selectExpr``, ``where`` or
-``F.expr``. All of them use built-in functions only and none depends on the session's time zone.
+All of them are made of built-in functions, and none depends on the session's time zone.
 """

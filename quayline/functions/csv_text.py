@@ -1,59 +1,71 @@
-r"""The CSV dialect of the landed files, as expressions over a file's text.
+"""The CSV dialect of the landed files, as expressions over a file's text.
 
 Fields are separated by commas and records end in LF or CRLF. A field that starts with a double quote may hold
 commas, line breaks and doubled quotes. A backslash is plain and empty lines are skipped.
 
-Every quantifier is possessive, so matching takes linear time and constant stack however long a field is.
+No pattern gives back what it has matched, so matching takes linear time and constant stack however long a field is.
 """
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quayline.functions.columns import ColumnOrName, as_column
+
 BLOCK_RECORDS = 2_000
 
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_PLAIN = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
+# A carriage return on its own is an ordinary character.
+_PLAIN = r"(?>[^,\r\n]*)(?:\r(?!\n)[^,\r\n]*+)*+"
 _FIELD = rf'(?:{_QUOTED}|(?!")){_PLAIN}'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_EMPTY_LINES = r"(?:\r?\n)*+"
 _LINE_ENDS = r"(?:\r?\n)++"
 
 
-def decode(content: str) -> str:
+def decode(content: ColumnOrName) -> Column:
     """A file's bytes as text without a byte-order mark and with a last line end, or null if they are not UTF-8."""
-    unmarked = f"if(substr({content}, 1, 3) = X'EFBBBF', substr({content}, 4), {content})"
-    return rf"concat(try_validate_utf8(CAST({unmarked} AS STRING)), '\n')"
+    content = as_column(content)
+    is_marked = content.substr(1, len(BOM_UTF8)) == F.lit(BOM_UTF8)
+    unmarked = F.when(is_marked, F.substr(content, F.lit(len(BOM_UTF8) + 1))).otherwise(content)
+    return F.concat(F.try_validate_utf8(unmarked.cast("string")), F.lit("\n"))
 
 
-def is_blank(text: str) -> str:
-    return rf"({text} RLIKE r'\A{_LINE_ENDS}\z')"
+def is_blank(text: ColumnOrName) -> Column:
+    return as_column(text).rlike(rf"\A{_LINE_ENDS}\z")
 
 
-def head(text: str) -> str:
-    """The first record with the line ends around it, or empty text if a quote in it never closes."""
-    return rf"regexp_extract({text}, r'\A(?:{_LINE_ENDS})?+{_RECORD}{_LINE_ENDS}', 0)"
+def first_record(text: ColumnOrName) -> Column:
+    """The first record, or empty text if there is none or a quote in it never closes."""
+    return F.regexp_extract(text, rf"\A{_EMPTY_LINES}({_RECORD}){_LINE_ENDS}", 1)
 
 
-def blocks(body: str, width: str) -> str:
+def blocks(text: ColumnOrName, width: Column) -> Column:
     """Cut text into runs of ``BLOCK_RECORDS`` whole records of at most ``width`` fields.
 
-    Cutting stops at the first record that is too long or has an open quote, so the text is well formed exactly
-    if the blocks cover it.
+    Cutting stops at the first record that is too long or has an open quote. The last block is then empty text.
     """
-    before, after = rf"\G(?:{_FIELD}(?:,{_FIELD}){{0,", rf"}}+{_LINE_ENDS}){{1,{BLOCK_RECORDS}}}+"
-    return f"regexp_extract_all({body}, concat(r'{before}', {width} - 1, r'{after}'), 0)"
+    narrow_record = rf"{_FIELD}(?:,{_FIELD}){{0,%d}}+"
+    pattern = rf"\G(?:{_EMPTY_LINES}((?:{narrow_record}{_LINE_ENDS}){{1,{BLOCK_RECORDS}}}+)|(?s:.+))"
+    return F.regexp_extract_all(text, F.format_string(pattern, width - 1), 1)
 
 
-def records(block: str) -> str:
-    """The records of well-formed text. The first alternative is a short cut for lines without quotes."""
-    pattern = rf'\G(?:{_LINE_ENDS})?+([^"\r\n]++|{_RECORD}){_LINE_ENDS}'
-    return f"regexp_extract_all({block}, r'{pattern}', 1)"
+def records(block: ColumnOrName) -> Column:
+    """The records of a block. The first alternative is a short cut for lines without quotes."""
+    return F.regexp_extract_all(block, F.lit(rf'\G((?>[^"\r\n]+)|{_RECORD}){_LINE_ENDS}'), 1)
 
 
-def fields(record: str) -> str:
+def fields(record: ColumnOrName) -> Column:
     """The fields of a record, still in their quotes."""
-    return f"""if(contains({record}, '"'),
-        regexp_extract_all(concat({record}, ','), r'({_FIELD}),', 1), split({record}, ','))"""
+    record = as_column(record)
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
-def unquote(field: str) -> str:
+def unquote(field: ColumnOrName) -> Column:
     """A field's text. A doubled quote stands for one; a single one closes, and what follows stays as it is."""
-    return f"""if(startswith({field}, '"'), regexp_replace(substr({field}, 2), '(?s)"("|.*)', '$1'), {field})"""
+    field = as_column(field)
+    return F.when(field.startswith('"'), F.regexp_replace(field, r'(?s)\A"|"("|.*)', "$1")).otherwise(field)

@@ -4,21 +4,34 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quayline.functions.columns import ColumnOrName, as_column
+
 
 def standardize(header: str) -> str:
     """The standard name of a DataFrame's column."""
     return header.strip().lower().replace(" ", "_")
 
 
-def standard_name(header: str) -> str:
+def standard_name(header: ColumnOrName) -> Column:
     """The same rule as an expression, for headers that are data."""
-    bare = rf"regexp_replace({header}, r'\A\p{{IsWhite_Space}}+|\p{{IsWhite_Space}}+\z', '')"
-    # The first call of lower() spends seconds on Unicode tables in every executor, and few headers need them.
-    lowered = rf"""if({bare} RLIKE r'[^\p{{ASCII}}\p{{Ll}}]',
-        lower({bare}), translate({bare}, '{ascii_uppercase}', '{ascii_lowercase}'))"""
-    return f"replace({lowered}, ' ', '_')"
+    return F.translate(lower_case(strip(header)), " ", "_")
+
+
+def strip(text: ColumnOrName) -> Column:
+    """Text without outer Unicode white space. Spark's ``trim`` removes only plain spaces."""
+    return F.regexp_replace(text, r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z", "")
+
+
+def lower_case(text: ColumnOrName) -> Column:
+    """Like Spark's ``lower``, whose first call costs each executor seconds for Unicode tables that few texts need."""
+    text = as_column(text)
+    needs_tables = text.rlike(r"[^\p{ASCII}\p{Ll}]")
+    return F.when(needs_tables, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
-def ascii_upper(text: str) -> str:
+def ascii_upper(text: ColumnOrName) -> Column:
     """Upper-case a to z and nothing else."""
-    return f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"
+    return F.translate(text, ascii_lowercase, ascii_uppercase)

@@ -3,97 +3,113 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
-from quayline.functions.sql_text import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from quayline.functions.columns import ColumnOrName, as_column
+
+SECOND_MICROS = 1_000_000
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
+DAY_MILLIS = DAY_SECONDS * 1_000
 
-# Years 1678 to 2261: what readers with nanosecond timestamps can load from the published files.
+# The years 1678 to 2261 are those that readers with nanosecond timestamps can load from the published files.
+FIRST_DAY = date(1678, 1, 1)
+LAST_DAY = date(2261, 12, 31)
 _YEAR = r"(?:2[01]\d\d|1[7-9]\d\d|16[89]\d|167[89]|22[0-5]\d|226[01])"
-_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_ZONE = r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))"
-_YEAR_FIRST = rf"\A *+{_YEAR}-\d\d-\d\d(?:[ T]{_CLOCK}(?::[0-5]\d(?:\.\d{{1,9}}+)?+)?+{_ZONE}?+)?+ *+\z"
-_MONTH_FIRST = rf"\A *+\d\d/\d\d/{_YEAR} {_CLOCK}(?::[0-5]\d)?+ *+\z"
 
-# Spreadsheets count days from 1899-12-30. These are 1970-01-01, 1678-01-01 and 2262-01-01.
-_EPOCH_SERIAL = 25_569
-_FIRST_SERIAL = -81_081
-_END_SERIAL = 132_220
+_ZONE = r"(?:Z|[+-]\d\d:\d\d)?"
+_WITH_SECONDS = rf"\A *{_YEAR}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{{1,9}})?{_ZONE} *\z"
+_WITHOUT_SECONDS = rf"\A *{_YEAR}-\d\d-\d\d(?:[ T]\d\d:\d\d{_ZONE})? *\z"
+_MONTH_FIRST = rf"\A *\d\d/\d\d/{_YEAR} \d\d:\d\d(?::\d\d)? *\z"
+
+_UNIX_EPOCH = date(1970, 1, 1)
+_SPREADSHEET_EPOCH = date(1899, 12, 30)
+
+
+def as_utc(local_time: ColumnOrName) -> Column:
+    """The instant at which a UTC clock shows a time without a zone. A cast would use the session's zone."""
+    elapsed = as_column(local_time) - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.timestamp_micros(F.call_function("div", elapsed, F.expr("INTERVAL '0.000001' SECOND")))
 
 
-def parse_time(text: str) -> str:
+def parse_time(text: ColumnOrName) -> Column:
     """The instant that time text means, or null if it is unreadable.
 
     Readable are ``YYYY-MM-DD``, that date with ``HH:MM[:SS[.fraction]][Z|+HH:MM]``, and
     ``MM/DD/YYYY HH:MM[:SS]``. No offset means UTC. Spark's cast accepts far more, such as a bare year, so the
-    form is checked first. The text is then completed with seconds and a zone, and the cast judges the date.
+    form is checked first, and the cast only judges whether such a date, time and offset exist.
     """
-    bare = f"trim({text})"
-    zone = f"if(endswith({bare}, 'Z') OR substr({bare}, -6, 1) IN ('+', '-'), '', 'Z')"
-    return f"""try_cast(CASE
-        WHEN {text} RLIKE r'{_YEAR_FIRST}' THEN CASE
-            WHEN substr({bare}, 17, 1) = ':' THEN concat({bare}, {zone})
-            WHEN length({bare}) = 10 THEN concat({bare}, ' 00:00:00Z')
-            ELSE concat(substr({bare}, 1, 16), ':00', if(length({bare}) = 16, 'Z', substr({bare}, 17))) END
-        WHEN {text} RLIKE r'{_MONTH_FIRST}' THEN
-            concat(rpad(regexp_replace({bare}, '(..)/(..)/(....)', '$3-$1-$2'), 19, ':00'), 'Z')
-        END AS TIMESTAMP_LTZ)"""
-
-
-def parse_time_with(text: str, pattern: str) -> str:
+    text = as_column(text)
+    iso_text = (
+        F.when(text.rlike(_WITH_SECONDS), text)
+        .when(text.rlike(_WITHOUT_SECONDS), F.regexp_replace(text, r"(?<=[ T]\d\d:\d\d)", ":00"))
+        .when(text.rlike(_MONTH_FIRST), F.regexp_replace(text, "(..)/(..)/(....)", "$3-$1-$2"))
+    )
+    # The date has two dashes, so a third one is the sign of an offset.
+    has_offset = text.contains("+") | (F.substring_index(text, "-", 3) != text)
+    return F.when(has_offset, iso_text.try_cast("timestamp_ltz")).otherwise(as_utc(iso_text.try_cast("timestamp_ntz")))
+
+
+def parse_time_with(text: ColumnOrName, pattern: str) -> Column:
     """Read text by a Spark datetime pattern, as UTC unless the pattern has a zone of its own."""
-    if re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern)):
-        return f"try_to_timestamp(trim({text}), {literal(pattern)})"
-    return f"try_to_timestamp(concat(trim({text}), ' Z'), {literal(pattern + ' X')})"
+    pattern_letters = re.sub("'[^']*'", "", pattern)
+    if re.search("[VzOXxZ]", pattern_letters):
+        return F.try_to_timestamp(F.trim(text), F.lit(pattern))
+    return F.try_to_timestamp(F.concat(F.trim(text), F.lit(" Z")), F.lit(f"{pattern} X"))
 
 
-def is_unreadable_time(text: str) -> str:
+def is_unreadable_time(text: ColumnOrName) -> Column:
     """True for text that is present but is no time. A null is missing, not unreadable."""
-    return f"({text} IS NOT NULL AND {parse_time(text)} IS NULL)"
+    return F.isnotnull(text) & F.isnull(parse_time(text))
 
 
-def serial_time(days: str) -> str:
+def serial_time(days: ColumnOrName) -> Column:
     """The instant of a spreadsheet day number, to the millisecond, or null outside the readable years."""
-    day_millis = f"{DAY_SECONDS * 1000}L"
+    days = as_column(days)
     # Whole days are split off so that the fraction keeps all its precision.
-    millis = f"(floor({days}) * {day_millis} + floor(({days} - floor({days})) * {day_millis} + 0.5D))"
-    return f"""CASE WHEN abs({days}) < 1e6
-        AND {millis} >= {_FIRST_SERIAL} * {day_millis} AND {millis} < {_END_SERIAL} * {day_millis}
-        THEN timestamp_millis({millis} - {_EPOCH_SERIAL} * {day_millis}) END"""
+    whole_days = F.floor(days)
+    unix_day = whole_days - (_UNIX_EPOCH - _SPREADSHEET_EPOCH).days
+    millis = unix_day * DAY_MILLIS + F.floor((days - whole_days) * DAY_MILLIS + 0.5)
+    first_milli = (FIRST_DAY - _UNIX_EPOCH).days * DAY_MILLIS
+    last_milli = ((LAST_DAY - _UNIX_EPOCH).days + 1) * DAY_MILLIS - 1
+    cannot_overflow = F.abs(days) < 1e6
+    return F.when(cannot_overflow & millis.between(first_milli, last_milli), F.timestamp_millis(millis))
 
 
-def time_slice(instant: str, seconds: int) -> str:
+def time_slice(instant: ColumnOrName, seconds: int) -> Column:
     """The number of the fixed-width stretch of time that holds the instant."""
-    return f"floor(unix_seconds({instant}) / {seconds})"
+    return F.floor(F.unix_seconds(instant) / seconds)
 
 
-def utc_date(instant: str) -> str:
-    return f"date_from_unix_date(CAST({time_slice(instant, DAY_SECONDS)} AS INT))"
+def utc_date(instant: ColumnOrName) -> Column:
+    return F.date_from_unix_date(time_slice(instant, DAY_SECONDS).cast("int"))
 
 
-def utc_week(instant: str) -> str:
+def utc_week(instant: ColumnOrName) -> Column:
     """The Monday of the instant's week."""
-    return f"trunc({utc_date(instant)}, 'WEEK')"
+    return F.trunc(utc_date(instant), "week")
 
 
-def utc_hour(instant: str) -> str:
+def utc_hour(instant: ColumnOrName) -> Column:
     """The first instant of the instant's hour."""
-    return f"timestamp_seconds({time_slice(instant, HOUR_SECONDS)} * {HOUR_SECONDS})"
+    return F.timestamp_seconds(time_slice(instant, HOUR_SECONDS) * HOUR_SECONDS)
 
 
-def hour_of_day(instant: str) -> str:
-    return f"CAST(pmod({time_slice(instant, HOUR_SECONDS)}, 24) AS INT)"
+def hour_of_day(instant: ColumnOrName) -> Column:
+    return F.pmod(time_slice(instant, HOUR_SECONDS), F.lit(24)).cast("int")
 
 
-def start_of_day(day: str) -> str:
-    return f"timestamp_seconds(unix_date({day}) * {DAY_SECONDS}L)"
+def start_of_day(day: ColumnOrName) -> Column:
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * DAY_SECONDS)
 
 
-def end_of_day(day: str) -> str:
+def end_of_day(day: ColumnOrName) -> Column:
     """The last microsecond of the day."""
-    return f"timestamp_micros((unix_date({day}) + 1) * {DAY_SECONDS * 1_000_000}L - 1)"
+    return F.timestamp_micros(F.unix_micros(start_of_day(F.date_add(day, 1))) - 1)
 
 
-def at_most_apart(earlier: str, later: str, seconds: int) -> str:
-    return f"(unix_micros({later}) - unix_micros({earlier}) <= {seconds * 1_000_000}L)"
+def at_most_apart(earlier: ColumnOrName, later: ColumnOrName, seconds: int) -> Column:
+    return F.unix_micros(later) - F.unix_micros(earlier) <= seconds * SECOND_MICROS

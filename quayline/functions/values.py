@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from quayline.functions.sql_text import is_in
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quayline.functions.columns import ColumnOrName, as_column
 from quayline.functions.times import parse_time
 
 # What exporters write for "no value": the default missing-value markers of pandas.
@@ -38,53 +43,61 @@ _WHOLE_NUMBER = r"\A *+[+-]?+\d++(?:\.0*+)?+ *+\z"
 _NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 
 
-def null_if_token(text: str) -> str:
-    return f"if({is_in(text, NULL_TOKENS)}, NULL, {text})"
+def null_if_token(text: ColumnOrName) -> Column:
+    text = as_column(text)
+    return F.when(~text.isin(*NULL_TOKENS), text)
 
 
-def parse_whole_number(text: str) -> str:
+def parse_whole_number(text: ColumnOrName) -> Column:
     """A 64-bit integer. ``17.0`` is one too: exporters write ids that way once a column has a gap."""
-    return f"CASE WHEN {text} RLIKE r'{_WHOLE_NUMBER}' THEN try_cast(substring_index({text}, '.', 1) AS BIGINT) END"
+    text = as_column(text)
+    return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
-def parse_number(text: str) -> str:
+def parse_number(text: ColumnOrName) -> Column:
     """A decimal number. Unlike a cast, this refuses ``inf``, ``12d`` and hexadecimal text."""
-    return f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN CAST({text} AS DOUBLE) END"
+    text = as_column(text)
+    return F.when(text.rlike(_NUMBER), text.cast("double"))
 
 
-def parse_as(text: str, data_type: str) -> str:
+def parse_as(text: ColumnOrName, data_type: str) -> Column:
     """Text as a value of the given type, or null if it is unreadable."""
     parsers = {"bigint": parse_whole_number, "double": parse_number, "timestamp": parse_time}
-    return parsers[data_type](text) if data_type in parsers else f"try_cast({text} AS {data_type})"
+    return parsers[data_type](text) if data_type in parsers else as_column(text).try_cast(data_type)
 
 
-def type_rank(text: str) -> str:
+def type_rank(text: ColumnOrName) -> Column:
     """The place in ``TYPE_LADDER`` of the narrowest type that holds the text."""
-    return f"""CASE WHEN {text} IS NULL THEN 0
-        WHEN {text} NOT RLIKE r'{_NUMBER}' THEN 3
-        WHEN {text} RLIKE r'{_DIGITS}' AND try_cast({text} AS BIGINT) IS NOT NULL THEN 1
-        ELSE 2 END"""
+    text = as_column(text)
+    return (
+        F.when(text.isNull(), TYPE_LADDER.index("empty"))
+        .when(~text.rlike(_NUMBER), TYPE_LADDER.index("string"))
+        .when(text.rlike(_DIGITS) & text.try_cast("bigint").isNotNull(), TYPE_LADDER.index("bigint"))
+        .otherwise(TYPE_LADDER.index("double"))
+    )
 
 
-def is_missing(value: str, data_type: str) -> str:
+def is_missing(value: ColumnOrName, data_type: str) -> Column:
     """Null, or NaN where the type has one."""
-    return f"({value} IS NULL OR isnan({value}))" if data_type in FLOAT_TYPES else f"({value} IS NULL)"
+    return F.isnull(value) | F.isnan(value) if data_type in FLOAT_TYPES else F.isnull(value)
 
 
-def is_positive_finite(number: str) -> str:
+def is_positive_finite(number: ColumnOrName) -> Column:
     """Spark orders NaN above infinity, so NaN fails too."""
-    return f"({number} > 0 AND {number} < double('inf'))"
+    number = as_column(number)
+    return (number > 0) & (number < math.inf)
 
 
-def is_whole(number: str) -> str:
-    return f"(abs({number}) < double('inf') AND {number} = rint({number}))"
+def is_whole(number: ColumnOrName) -> Column:
+    return (F.abs(number) < math.inf) & (as_column(number) == F.rint(number))
 
 
-def page_of(url: str) -> str:
-    """A URL without its query and fragment."""
-    return f"substring_index(substring_index({url}, '?', 1), '#', 1)"
+def log_magnitude(number: ColumnOrName) -> Column:
+    """The logarithm of a number's size, whatever its sign. Zero and infinity have none."""
+    size = F.abs(number)
+    return F.when(is_positive_finite(size), F.ln(size))
 
 
-def log_magnitude(number: str) -> str:
-    """The logarithm of a number's size, whatever its sign. Zero and infinity have none."""
-    return f"CASE WHEN {is_positive_finite(f'abs({number})')} THEN ln(abs({number})) END"
+def page_of(url: ColumnOrName) -> Column:
+    """A URL without its query and fragment."""
+    return F.substring_index(F.substring_index(url, "?", 1), "#", 1)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayline.datasets import TRANSACTIONS
 from quayline.functions.times import hour_of_day
 from quayline.functions.values import log_magnitude
-from quayline.operators.columns import aggregate, with_columns
 from quayline.operators.currency import rate_lookup
 from quayline.operators.joins import GroupSummary
 from quayline.plans.inputs import Inputs
@@ -16,12 +16,45 @@ from quayline.sources.rates import RateSnapshot
 
 # What holds for all users weighs as much as this many of a user's own transactions.
 _PRIOR_WEIGHT = 3
+# Keeps a user who always pays the same amount from finding any other infinitely odd.
+_MIN_VARIANCE = 0.01
 _PARTS_OF_DAY = 6
 
 
-def _rarity(count: str, counts: str) -> str:
-    """How much rarer a choice is than the user's favourite, as a logarithm. The row itself is left out."""
-    return f"ln(greatest(array_max({counts}), {count}) / {count})"
+def _user_habits(rows: DataFrame) -> GroupSummary:
+    """Per user: the moments of the amounts' sizes, and the payments per currency and per part of the day."""
+    parts = {f"part{part}": F.count_if(F.col("part") == part) for part in range(_PARTS_OF_DAY)}
+    sums = {
+        "payments": F.count("*"),
+        "sizes": F.count("size"),
+        "size_total": F.sum("size"),
+        "square_total": F.sum(F.col("size") ** 2),
+    }
+    codes = rows.where("user_id IS NOT NULL").groupBy("user_id", "code")
+    codes = codes.agg(*(measure.alias(name) for name, measure in {**sums, **parts}.items()))
+    users = codes.groupBy("user_id").agg(
+        *(F.sum(name).alias(name) for name in sums),
+        F.map_from_entries(F.collect_list(F.struct("code", "payments"))).alias("codes"),
+        F.array(*map(F.sum, parts)).alias("parts"),
+    )
+    return GroupSummary(users, ["user_id"], "payments")
+
+
+def _amount_score(mean: float, variance: float) -> Column:
+    """Half the squared distance, in standard deviations, from the sizes of the user's other amounts.
+
+    Their moments are blended with the ``mean`` and ``variance`` of all users.
+    """
+    size = F.col("size")
+    weight = F.zeroifnull(F.col("sizes") - 1) + _PRIOR_WEIGHT
+    usual = (F.zeroifnull(F.col("size_total") - size) + _PRIOR_WEIGHT * mean) / weight
+    usual_square = (F.zeroifnull(F.col("square_total") - size**2) + _PRIOR_WEIGHT * (variance + mean**2)) / weight
+    return (size - usual) ** 2 / (2 * F.greatest(usual_square - usual**2, F.lit(_MIN_VARIANCE)))
+
+
+def _rarity(count: Column, counts: Column) -> Column:
+    """How much rarer a choice is than the user's favourite, as a logarithm."""
+    return F.ln(F.array_max(counts) / count)
 
 
 def score_transactions(transactions: DataFrame, rates: RateSnapshot) -> DataFrame:
@@ -29,47 +62,32 @@ def score_transactions(transactions: DataFrame, rates: RateSnapshot) -> DataFram
 
     Each part is the logarithm of how much less likely the transaction is than a usual one of its user, so 0 means
     ordinary and parts can be added. A transaction never counts towards its own expected amount, and a user with few
-    transactions, or no user, is compared with everyone. Amounts in an unknown currency are not judged.
+    transactions, or no user, is compared with everyone. Amounts in an unknown currency are not judged, and all
+    unknown currencies count as one.
     """
-    rows = with_columns(
-        rate_lookup(transactions, rates, "null"),
-        amount_in_usd="amount / coalesce(rate, 1D)",
-        size=log_magnitude("(amount / rate)"),
-        code="if(rate IS NULL, '', currency)",
-        part=f"int({hour_of_day('txn_time')} DIV {24 // _PARTS_OF_DAY})",
-    )
-    rows, everyone = materialize_with(rows, mean="coalesce(avg(size), 0D)", variance="greatest(var_pop(size), 0.01D)")
-
-    sums = {"sized": "count(size)", "total": "sum(size)", "squares": "sum(size * size)", "payments": "count(*)"}
-    parts = {f"part{part}": f"count_if(part = {part})" for part in range(_PARTS_OF_DAY)}
-    habits = aggregate(
-        aggregate(rows.dropna(subset="user_id"), ["user_id", "code"], **sums, **parts),
-        ["user_id"],
-        **{name: f"sum({name})" for name in sums},
-        codes="map_from_entries(collect_list(struct(code, payments)))",
-        parts=f"array({', '.join(f'sum({name})' for name in parts)})",
+    described = rate_lookup(transactions, rates, "null").select(
+        "*",
+        F.expr("amount / coalesce(rate, 1D)").alias("amount_in_usd"),
+        log_magnitude(F.expr("amount / rate")).alias("size"),
+        F.when(F.isnotnull("rate"), F.col("currency")).otherwise("").alias("code"),
+        (hour_of_day("txn_time") * _PARTS_OF_DAY / 24).cast("int").alias("part"),
     )
-    mean, variance = f"({everyone['mean']}D)", f"{everyone['variance']}D"
-    weight = f"(coalesce(sized - 1, 0) + {_PRIOR_WEIGHT})"
-    expected = with_columns(
-        GroupSummary(habits, ["user_id"], "payments").joined_to(rows),
-        usual=f"(coalesce(total - size, 0) + {_PRIOR_WEIGHT} * {mean}) / {weight}",
-        moment=f"(coalesce(squares - size * size, 0) + {_PRIOR_WEIGHT} * ({variance} + {mean} * {mean})) / {weight}",
+    rows, everyone = materialize_with(
+        described, mean=F.zeroifnull(F.avg("size")), variance=F.greatest(F.var_pop("size"), F.lit(_MIN_VARIANCE))
     )
-    scores = {
-        "amount": "power(size - usual, 2) / (2 * greatest(moment - usual * usual, 0.01D))",
-        "currency": _rarity("codes[code]", "map_values(codes)"),
-        "hour": _rarity("parts[part]", "parts"),
+    parts = {
+        "amount": _amount_score(**everyone),
+        "currency": _rarity(F.try_element_at("codes", "code"), F.map_values("codes")),
+        "hour": _rarity(F.get("parts", "part"), F.col("parts")),
     }
-    scored = expected.selectExpr(
-        *transactions.columns, "amount_in_usd", *(f"coalesce({sql}, 0D) AS {name}_score" for name, sql in scores.items())
-    )
-    strongest = f"greatest({', '.join(f'struct({name}_score AS score, {name!r} AS reason)' for name in scores)})"
-    return with_columns(
-        scored,
-        score=" + ".join(f"{name}_score" for name in scores),
-        main_reason=f"if({strongest}.score > 0, {strongest}.reason, NULL)",
-    )
+    partial_scores = (F.zeroifnull(part).alias(f"{reason}_score") for reason, part in parts.items())
+    scored = _user_habits(rows).joined_to(rows).select(*transactions.columns, "amount_in_usd", *partial_scores)
+
+    scores = {reason: F.col(f"{reason}_score") for reason in parts}
+    reasons = (F.struct(score.alias("score"), F.lit(reason).alias("reason")) for reason, score in scores.items())
+    strongest = F.greatest(*reasons)
+    main_reason = F.when(strongest["score"] > 0, strongest["reason"])
+    return scored.withColumns({"score": sum(scores.values()), "main_reason": main_reason})
 
 
 def score_unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

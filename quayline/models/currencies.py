@@ -6,15 +6,12 @@ magnitude. Training is two aggregations, and the same input always gives the sam
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from quayline.datasets import TRANSACTIONS
-from quayline.functions.sql_text import literal
-from quayline.functions.times import start_of_day
 from quayline.functions.values import log_magnitude
-from quayline.operators.columns import aggregate, with_columns
+from quayline.models.holdout import holdout_start
 from quayline.operators.currency import rate_lookup
 from quayline.operators.joins import GroupSummary
 from quayline.plans.inputs import Inputs
@@ -25,51 +22,54 @@ from quayline.runtime.workspace import materialize
 _PRIOR_WEIGHT = 0.5
 # Keeps a code with few or equal amounts from claiming certainty.
 _MIN_SPREAD = 0.5
+# Rounding hides the order in which Spark happened to add the amounts up.
+_DECIMALS = 6
+
+
+def _code_profiles(rows: DataFrame) -> Column:
+    """One array of all labels, each with its ``prior`` and the ``mean`` and ``spread`` of its amounts' sizes."""
+    codes = rows.where("label IS NOT NULL").groupBy("label")
+    codes = codes.agg(
+        F.count("*").alias("uses"),
+        F.round(F.zeroifnull(F.avg("size")), _DECIMALS).alias("mean"),
+        F.round(F.greatest(F.std("size"), F.lit(_MIN_SPREAD)), _DECIMALS).alias("spread"),
+    )
+    weighted = codes.withColumn("prior", _PRIOR_WEIGHT * F.col("uses") / F.sum("uses").over(Window.partitionBy()))
+    return weighted.select(F.sort_array(F.collect_list(F.struct("label", "prior", "mean", "spread")))).scalar()
+
+
+def _user_habits(rows: DataFrame) -> GroupSummary:
+    """``habits``: how often a user paid in each currency, for the users who have rows without a label."""
+    uses = rows.where("user_id IS NOT NULL").groupBy("user_id", "label").agg(F.count("*").alias("uses"))
+    users = uses.groupBy("user_id").agg(
+        F.map_from_entries(F.collect_list(F.when(F.isnotnull("label"), F.struct("label", "uses")))).alias("habits"),
+        F.sum(F.when(F.isnull("label"), F.col("uses"))).alias("unlabelled"),
+    )
+    return GroupSummary(users.where("unlabelled > 0"), ["user_id"], "unlabelled")
 
 
-def holdout_start(raw: DataFrame, days: int) -> str:
-    """Midnight at the start of the last ``days`` landing days, as an expression."""
-    newest = raw.selectExpr("max(landed_on)").first()[0] or date(1970, 1, 1)
-    return start_of_day(literal(newest - timedelta(days - 1)))
+def _odds(code: Column) -> Column:
+    """How well a code's profile explains the row, beside its label."""
+    # Student's t with four degrees of freedom, so that one amount in wrong units cannot outvote a user's habit.
+    deviation = (F.col("size") - code["mean"]) / code["spread"]
+    fit = F.coalesce((1 + deviation**2 / 4) ** -2.5 / code["spread"], F.lit(1.0))
+    habit = F.zeroifnull(F.try_element_at("habits", code["label"])) + code["prior"]
+    return F.struct((habit * fit).alias("odds"), code["label"].alias("label"))
 
 
 def predict_currencies(rows: DataFrame) -> DataFrame:
     """Learn from the rows with a ``label``, and give the others ``predicted_currency`` and ``confidence``.
 
-    Labels must come from a short list, such as the codes of one set of rates.
+    Labels must come from a short list, such as the codes of one set of rates. Without any, both are null.
     """
-    rows = materialize(with_columns(rows, size=log_magnitude("amount")))
-    per_code = aggregate(rows.dropna(subset="label"), ["label"], n="count(*)", mean="avg(size)", spread="std(size)")
-    per_user = aggregate(
-        aggregate(rows.dropna(subset="user_id"), ["user_id", "label"], n="count(*)"),
-        ["user_id"],
-        habits="map_from_entries(collect_list(if(label IS NULL, NULL, struct(label, n))))",
-        unlabelled="sum(if(label IS NULL, n, 0))",
-    )
-    codes, habits = together(
-        rows.sparkSession,
-        lambda: sorted(per_code.collect()),
-        lambda: GroupSummary(per_user.where("unlabelled > 0"), ["user_id"], "unlabelled"),
-    )
-    asked = rows.where("label IS NULL")
-    kept = [name for name in rows.columns if name not in ("label", "size")]
-    if not codes:
-        return asked.selectExpr(*kept, "string(NULL) AS predicted_currency", "double(NULL) AS confidence")
-
-    # Six decimals hide the order in which Spark happened to add the amounts up.
-    total = sum(code.n for code in codes)
-    model = ", ".join(
-        f"struct({literal(code.label)} AS code, {_PRIOR_WEIGHT * code.n / total}D AS prior,"
-        f" {code.mean or 0:.6f}D AS mean, {max(code.spread or 0, _MIN_SPREAD):.6f}D AS spread)"
-        for code in codes
-    )
-    # Student's t with four degrees of freedom, so that one amount in wrong units cannot outvote a user's habit.
-    fit = "coalesce(power(1 + power((size - c.mean) / c.spread, 2) / 4, -2.5) / c.spread, 1)"
-    odds = f"transform(array({model}), c -> struct((coalesce(habits[c.code], 0) + c.prior) * {fit} AS odds, c.code))"
-    return with_columns(habits.joined_to(asked), odds=odds).selectExpr(
-        *kept,
-        "array_max(odds).code AS predicted_currency",
-        "array_max(odds).odds / aggregate(odds.odds, 0D, (total, one) -> total + one) AS confidence",
+    sized = materialize(rows.withColumn("size", log_magnitude("amount")))
+    asked = _user_habits(sized).joined_to(sized.where("label IS NULL")).withColumn("codes", _code_profiles(sized))
+    best = F.array_max("candidates")
+    all_odds = F.aggregate("candidates.odds", F.lit(0.0), lambda total, odds: total + odds)
+    return asked.withColumn("candidates", F.transform("codes", _odds)).select(
+        *rows.drop("label").columns,
+        best["label"].alias("predicted_currency"),
+        F.try_divide(best["odds"], all_odds).alias("confidence"),
     )
 
 
@@ -80,6 +80,6 @@ def impute_currency(spark: SparkSession, data_dir: str, holdout_days: int = 7) -
     """
     inputs = Inputs(spark, data_dir)
     rates, cutoff = together(spark, lambda: inputs.rates, lambda: holdout_start(inputs.raw(TRANSACTIONS), holdout_days))
-    kind = f"CASE WHEN rate IS NULL THEN 'imputed' WHEN txn_time >= {cutoff} THEN 'test' END"
-    rows = with_columns(rate_lookup(inputs.cleaned(TRANSACTIONS), rates, "null"), row_kind=kind).drop("rate")
-    return predict_currencies(with_columns(rows, label="if(row_kind IS NULL, currency, NULL)"))
+    row_kind = F.when(F.isnull("rate"), "imputed").when(F.col("txn_time") >= cutoff, "test")
+    rows = rate_lookup(inputs.cleaned(TRANSACTIONS), rates, "null").withColumn("row_kind", row_kind).drop("rate")
+    return predict_currencies(rows.withColumn("label", F.when(F.isnull("row_kind"), F.col("currency"))))

@@ -4,93 +4,102 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayline.datasets import CLICKSTREAM, TRANSACTIONS
-from quayline.functions.sql_text import literal
-from quayline.functions.times import at_most_apart, time_slice
-from quayline.models.currencies import holdout_start
-from quayline.operators.cleaning import union_batches
-from quayline.operators.columns import aggregate, with_columns
+from quayline.functions.times import at_most_apart
+from quayline.models.holdout import holdout_start
 from quayline.operators.joins import GroupSummary
-from quayline.operators.sequences import SLICE_SECONDS, as_of_join
+from quayline.operators.sequences import as_of_join
+from quayline.operators.sketches import top_values
 from quayline.plans.inputs import Inputs
 from quayline.plans.sessions import session_clicks
 from quayline.runtime.session import together
 from quayline.runtime.workspace import materialize, materialize_with
 
-CLICK_ORDER = "click_time, page_url, user_id, device, location"
-FEATURES = ["first_section", "second_section", "device", "habit"]
+CLICK_ORDER = ["click_time", "page_url", "user_id", "device", "location"]
+OPENING_FEATURES = ["first_section", "second_section", "device"]
+FEATURES = [*OPENING_FEATURES, "last_payment"]
 
 # The commonest values of a feature get a weight of their own. The rest are its baseline.
 _VALUES_PER_FEATURE = 40
+_COUNTERS_PER_FEATURE = 10_000
 
 
-def label_sessions(clicks: DataFrame, payments: DataFrame, within_seconds: int) -> DataFrame:
-    """Whether any user of a session paid between its first click and some time after its last: ``purchased``."""
-    members = materialize(aggregate(clicks, ["session_id", "user_id"], came="min(click_time)", left="max(click_time)"))
-    spans = aggregate(members, ["session_id"], started_at="min(came)", ended_at="max(left)", users="count(*)")
-    members = GroupSummary(spans, ["session_id"], "users").joined_to(members.select("session_id", "user_id"))
-    paid = as_of_join(members, payments, ["user_id"], ["started_at"], ["txn_time"], ["after"])
-    in_time = at_most_apart("ended_at", "after.txn_time", within_seconds)
-    return aggregate(paid, ["session_id"], purchased=f"any({in_time}) IS TRUE")
+def _openings(clicks: DataFrame) -> DataFrame:
+    """What the first two clicks of each session show: its ``opener`` and the ``OPENING_FEATURES``."""
+    # A limit on the rank is applied in each task before the shuffle, so a huge session does no harm.
+    numbered = clicks.withColumn("nth", F.row_number().over(Window.partitionBy("session_id").orderBy(CLICK_ORDER)))
+    section = F.regexp_extract("page_url", "^/?[^/?#]*", 0)
+    sessions = numbered.where("nth <= 2").withColumn("section", section).groupBy("session_id")
+    return sessions.agg(
+        F.min_by("user_id", "nth").alias("opener"),
+        F.min_by("section", "nth").alias("first_section"),
+        F.max(F.when(F.col("nth") == 2, F.col("section"))).alias("second_section"),
+        F.max("device").alias("device"),
+    )
 
 
-def describe_sessions(clicks: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each session's ``started_at`` and ``FEATURES``, from its first two clicks and from what came before it."""
-    # A limit on the rank is applied in each task before the shuffle, so a huge session does no harm.
-    opening = with_columns(clicks, nth=f"row_number() OVER (PARTITION BY session_id ORDER BY {CLICK_ORDER})")
-    section = "coalesce(lower(regexp_extract(page_url, '^/?[^/?#]*', 0)), 'unknown')"
-    sessions = aggregate(
-        opening.where("nth <= 2"),
-        ["session_id"],
-        started_at="min(click_time)",
-        user_id="min_by(user_id, nth)",
-        first_section=f"min_by({section}, nth)",
-        second_section=f"coalesce(max(if(nth = 2, {section}, NULL)), 'none')",
-        device="coalesce(max(lower(trim(device))), 'unknown')",
+def _members(clicks: DataFrame) -> DataFrame:
+    """One row per session and user, with the whole session's ``started_at``, ``ended_at`` and opening."""
+    stays = clicks.groupBy("session_id", "user_id").agg(
+        F.min("click_time").alias("came"), F.max("click_time").alias("left")
     )
-    sessions = materialize(with_columns(sessions, slice=time_slice("started_at", SLICE_SECONDS)))
+    # Stored together, both parts come from a single deduplication of the clicks.
+    parts = materialize(stays.unionByName(_openings(clicks), allowMissingColumns=True))
+    sessions = parts.groupBy("session_id").agg(
+        F.min("came").alias("started_at"),
+        F.max("left").alias("ended_at"),
+        F.count("came").alias("users"),
+        *(F.max(name).alias(name) for name in ("opener", *OPENING_FEATURES)),
+    )
+    members = parts.where("came IS NOT NULL").select("session_id", "user_id")
+    return GroupSummary(sessions, ["session_id"], "users").joined_to(members)
+
 
-    events = union_batches(
-        [
-            sessions.selectExpr("user_id", "slice", "1 AS visits"),
-            payments.selectExpr("user_id", f"{time_slice('txn_time', SLICE_SECONDS)} AS slice", "1 AS payments"),
-        ]
+def describe_sessions(clicks: DataFrame, payments: DataFrame, within_seconds: int) -> DataFrame:
+    """Each session's ``started_at``, its ``FEATURES``, and whether it is ``purchased``.
+
+    It is if any of its users paid between its first click and ``within_seconds`` after its last. The features come
+    from its first two clicks and from before it: ``last_payment`` is the rough age of the opener's last payment.
+    """
+    # The turn puts a payment at the very start of a session after it, so that it is no part of the history.
+    members, payments = _members(clicks).withColumn("turn", F.lit(0)), payments.withColumn("turn", F.lit(1))
+    paid = as_of_join(members, payments, ["user_id"], ["started_at", "turn"], ["txn_time", "turn"], ["before", "after"])
+    idle_seconds = F.unix_seconds("started_at") - F.unix_seconds("before.txn_time")
+    opener_idle = F.max(F.when(F.col("user_id") == F.col("opener"), idle_seconds))
+    sessions = paid.groupBy("session_id", "started_at", *OPENING_FEATURES).agg(
+        F.floor(F.log1p(opener_idle)).cast("string").alias("last_payment"),
+        (F.count_if(at_most_apart("ended_at", "after.txn_time", within_seconds)) > 0).alias("purchased"),
     )
-    slices = aggregate(events.dropna(subset="user_id"), ["user_id", "slice"], visits="sum(visits)", paid="sum(payments)")
-    so_far = "OVER (PARTITION BY user_id ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    payments_per_visit = f"(coalesce(sum(paid) {so_far}, 0) + 1) / (coalesce(sum(visits) {so_far}, 0) + 1)"
-    habits = slices.selectExpr("user_id", "slice", f"string(floor(2 * log2({payments_per_visit}))) AS habit")
-    return sessions.join(habits, ["user_id", "slice"], "left").fillna("unknown", "habit").drop("user_id", "slice")
+    return sessions.fillna("none", FEATURES)
 
 
 def with_probability(training: DataFrame, sessions: DataFrame) -> DataFrame:
     """Fit a logistic regression of ``purchased`` on the ``FEATURES``, and append its ``probability`` to sessions.
 
     All features are categories, so the fit runs on their distinct combinations, weighted, not on every session.
+    If all training sessions ended alike there is nothing to fit, and every session gets the same probability.
     """
     cases, seen = materialize_with(
-        aggregate(training, [*FEATURES, "double(purchased) AS label"], weight="double(count(*))"),
-        sessions="coalesce(sum(weight), 0)",
-        paid="coalesce(sum(weight * label), 0)",
-        **{name: f"approx_top_k({name}, {_VALUES_PER_FEATURE}).item" for name in FEATURES},
+        training.groupBy(*FEATURES, F.col("purchased").cast("double").alias("label")).count(),
+        sessions=F.zeroifnull(F.sum("count")),
+        paid=F.zeroifnull(F.sum(F.expr("count * label"))),
+        **{name: top_values(name, _VALUES_PER_FEATURE, _COUNTERS_PER_FEATURE)["item"] for name in FEATURES},
     )
     if seen["paid"] in (0, seen["sessions"]):
-        return with_columns(sessions, probability=f"{(seen['paid'] + 1) / (seen['sessions'] + 2)}D")
-    indicators = [f"double({name} = {literal(value)})" for name in FEATURES for value in sorted(seen[name])]
-    encoded = cases.withColumn("features", array_to_vector(F.expr(f"array({', '.join(indicators)})")))
-    model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=20, tol=1e-3).fit(encoded)
-
-    # Scoring by expression keeps it in generated code.
-    weights = iter(model.coefficients.toArray())
-    effects = (
-        f"CASE {name} {' '.join(f'WHEN {literal(value)} THEN {next(weights)}D' for value in sorted(seen[name]))} END"
-        for name in FEATURES
-    )
-    log_odds = " + ".join([f"{model.intercept}D", *(f"coalesce({effect}, 0)" for effect in effects)])
-    return with_columns(sessions, probability=f"1 / (1 + exp(-({log_odds})))")
+        return sessions.withColumn("probability", F.lit((seen["paid"] + 1) / (seen["sessions"] + 2)))
+
+    features = {name: F.col(name) for name in FEATURES}
+    indicators = [(features[name] == value).cast("double") for name in FEATURES for value in sorted(seen[name])]
+    encoded = cases.withColumn("features", array_to_vector(F.array(indicators)))
+    model = LogisticRegression(weightCol="count", regParam=0.001, maxIter=20, tol=1e-3).fit(encoded)
+
+    # The model itself cannot be sent to tasks from a session that has used observations, so its weights are.
+    effects = F.zip_with(F.array(indicators), F.lit(model.coefficients.toArray()), lambda value, weight: value * weight)
+    log_odds = F.aggregate(effects, F.lit(model.intercept), lambda total, effect: total + effect)
+    return sessions.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def predict_purchase(
@@ -98,14 +107,12 @@ def predict_purchase(
 ) -> DataFrame:
     """Learn from earlier sessions, and give those of the last days their true outcome and its predicted chance."""
     inputs = Inputs(spark, data_dir)
-    payments = inputs.typed(TRANSACTIONS).select("user_id", "txn_time").dropna().distinct()
-    timed = inputs.typed(CLICKSTREAM).dropna(subset=["session_id", "click_time"])
-    labels, features, cutoff = together(
+    payments = inputs.typed(TRANSACTIONS).select("user_id", "txn_time").distinct()
+    sessions, cutoff = together(
         spark,
-        lambda: label_sessions(timed, payments, 60 * pay_within_minutes),
-        lambda: describe_sessions(session_clicks(inputs), payments),
+        lambda: materialize(describe_sessions(session_clicks(inputs), payments, 60 * pay_within_minutes)),
         lambda: holdout_start(inputs.raw(CLICKSTREAM), holdout_days),
     )
-    sessions = materialize(labels.join(features, "session_id"))
-    scored = with_probability(sessions.where(f"started_at < {cutoff}"), sessions.where(f"started_at >= {cutoff}"))
+    is_held_out = F.col("started_at") >= cutoff
+    scored = with_probability(sessions.where(~is_held_out), sessions.where(is_held_out))
     return scored.select("session_id", "purchased", "probability")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from quayline.datasets import CLICKSTREAM
 from quayline.functions.values import is_positive_finite
 from quayline.operators.cleaning import union_batches
-from quayline.operators.columns import aggregate, with_columns
 from quayline.plans.inputs import Inputs
 from quayline.runtime.workspace import materialize_with
 
@@ -24,14 +23,13 @@ def with_segments(df: DataFrame, measures: Sequence[str], segments: int, seed: i
 
     Each is taken as a logarithm and standardized, so that neither money nor a few heavy users dominate.
     """
-    means = {f"mean_{name}": f"avg(log1p({name}))" for name in measures}
-    spreads = {f"spread_{name}": f"stddev_pop(log1p({name}))" for name in measures}
-    df, seen = materialize_with(df, **means, **spreads)
-    varying = [name for name in measures if (seen[f"spread_{name}"] or 0) > 0]
-    if not varying:
-        return with_columns(df, segment="0")
-    point = ", ".join(f"(log1p({name}) - {seen[f'mean_{name}']}D) / {seen[f'spread_{name}']}D" for name in varying)
-    points = df.withColumn("features", array_to_vector(F.expr(f"array({point})")))
+    logs = [F.log1p(name) for name in measures]
+    df, seen = materialize_with(df, means=F.array(*map(F.avg, logs)), spreads=F.array(*map(F.stddev_pop, logs)))
+    moments = zip(logs, seen["means"], seen["spreads"], strict=True)
+    coordinates = [(value - mean) / spread for value, mean, spread in moments if spread]
+    if not coordinates:
+        return df.withColumn("segment", F.lit(0))
+    points = df.withColumn("features", array_to_vector(F.array(coordinates)))
     model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 
@@ -39,18 +37,14 @@ def with_segments(df: DataFrame, measures: Sequence[str], segments: int, seed: i
 def segment_users(spark: SparkSession, data_dir: str, segments: int = 5, seed: int = 0) -> DataFrame:
     """Each user's clicks, sessions, transactions and gross spend, with the segment that they fall into."""
     inputs = Inputs(spark, data_dir)
-    activity = union_batches(
-        [
-            inputs.cleaned(CLICKSTREAM).selectExpr("user_id", "session_id", "true AS is_click"),
-            inputs.transactions_in_usd().selectExpr("user_id", "amount_in_usd", "false AS is_click"),
-        ]
-    )
-    users = aggregate(
-        activity.where("user_id IS NOT NULL"),
-        ["user_id"],
-        click_count="count_if(is_click)",
-        session_count="count(DISTINCT session_id)",
-        txn_count="count_if(NOT is_click)",
-        gross_usd=f"sum(if({is_positive_finite('amount_in_usd')}, amount_in_usd, 0))",
+    clicks = inputs.cleaned(CLICKSTREAM).selectExpr("user_id", "session_id", "true AS is_click")
+    transactions = inputs.transactions_in_usd().selectExpr("user_id", "amount_in_usd", "false AS is_click")
+    is_click, usd = F.col("is_click"), F.col("amount_in_usd")
+    activity = union_batches([clicks, transactions]).where("user_id IS NOT NULL")
+    users = activity.groupBy("user_id").agg(
+        F.count_if(is_click).alias("click_count"),
+        F.count_distinct("session_id").alias("session_count"),
+        F.count_if(~is_click).alias("txn_count"),
+        F.sum(F.when(is_positive_finite(usd), usd).otherwise(0.0)).alias("gross_usd"),
     )
     return with_segments(users, MEASURES, segments, seed)

@@ -7,14 +7,15 @@ from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayline.datasets import DATASETS
 from quayline.errors import SchemaError
+from quayline.functions.columns import quoted
 from quayline.functions.names import standardize
-from quayline.functions.sql_text import literal, quoted
 from quayline.functions.times import parse_time, parse_time_with
 from quayline.functions.values import FLOAT_TYPES
-from quayline.operators.columns import aggregate, compute_once, with_columns
+from quayline.operators.columns import compute_once
 from quayline.operators.currency import OnUnknown, convert_currency
 from quayline.sources.rates import RateSnapshot
 
@@ -62,20 +63,19 @@ def timestamps_to_utc(
             raise SchemaError(f"Expected a column {name}, but found {df.columns}.")
         if types[name] == "timestamp":
             continue
-        is_text = types[name] == "string"
-        text = quoted(name) if is_text else f"CAST({quoted(name)} AS STRING)"
-        instant = parse_time_with(text, fmt) if fmt and is_text else parse_time(text)
+        text = F.col(quoted(name)).cast("string")
+        instant = parse_time_with(text, fmt) if fmt and types[name] == "string" else parse_time(text)
         if on_error == "raise":
-            failure = f"raise_error(concat({literal(f'Unreadable time in {name}: ')}, {text}))"
-            instant = f"if({text} IS NULL, NULL, coalesce({instant}, {failure}))"
+            failure = F.raise_error(F.concat(F.lit(f"Unreadable time in {name}: "), text))
+            instant = F.when(text.isNotNull(), F.coalesce(instant, failure))
         df = compute_once(df, name, instant)
     return df
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Leave one spelling of "no number", so that counts and comparisons need not know of the other."""
-    floats = {name: f"nanvl({quoted(name)}, CAST(NULL AS {kind}))" for name, kind in df.dtypes if kind in FLOAT_TYPES}
-    return with_columns(df, **floats) if floats else df
+    floats = {name: F.nanvl(quoted(name), F.lit(None).cast(kind)) for name, kind in df.dtypes if kind in FLOAT_TYPES}
+    return df.withColumns(floats) if floats else df
 
 
 def typed(df: DataFrame, on_error: OnError = "null") -> DataFrame:
@@ -93,12 +93,13 @@ def drop_duplicates(df: DataFrame) -> DataFrame:
 
 def count_copies(df: DataFrame, name: str = "copies") -> DataFrame:
     """The distinct rows, each with its number of copies."""
-    return aggregate(df, [quoted(column) for column in df.columns], **{name: "count(*)"})
+    return df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias(name))
 
 
 def first_landings(df: DataFrame) -> DataFrame:
     """The distinct rows apart from ``landed_on``, each with the day on which it first landed."""
-    return aggregate(df, [quoted(name) for name in df.columns if name != "landed_on"], landed_on="min(landed_on)")
+    values = [quoted(name) for name in df.columns if name != "landed_on"]
+    return df.groupBy(values).agg(F.min("landed_on").alias("landed_on"))
 
 
 def clean(

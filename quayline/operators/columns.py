@@ -1,27 +1,34 @@
-"""Small helpers for adding and aggregating columns that are written as SQL."""
+"""Adding costly columns, and turning columns into rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayline.functions.columns import quoted
 
-def with_columns(df: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add or replace columns."""
-    return df.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+# Builds an aggregate from a column and the name of its type.
+Measure = Callable[[Column, str], Column]
 
 
-def compute_once(df: DataFrame, name: str, expression: str) -> DataFrame:
+def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add or replace a column that is costly to compute.
 
     A later filter on an ordinary column is pushed down with a copy of the whole expression. The output of a
     generator is not copied, and filters on the other columns still reach the scan.
     """
-    return df.withColumn(name, F.expr(f"explode(array({expression}))"))
-
-
-def aggregate(df: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
-    """Group by columns or aliased expressions, and compute named aggregates."""
-    return df.groupBy(*map(F.expr, keys)).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
+def per_column(df: DataFrame, columns: Sequence[str], **measures: Measure) -> DataFrame:
+    """One row per column with ``position``, ``column_name``, ``data_type`` and the measures, in a single pass."""
+    types = dict(df.dtypes)
+    rows = []
+    for position, name in enumerate(columns, start=1):
+        value = F.col(quoted(name))
+        measured = (measure(value, types[name]) for measure in measures.values())
+        rows.append(F.struct(F.lit(position), F.lit(name), F.lit(types[name]), *measured))
+    summary = df.select(F.array(*rows).alias("rows"))
+    return summary.select(F.inline("rows").alias("position", "column_name", "data_type", *measures))

@@ -5,41 +5,48 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.sql_text import quoted
-from quayline.operators.columns import aggregate, with_columns
+from quayline.functions.columns import ColumnOrName, as_column, quoted
 from quayline.operators.joins import fits_broadcast, join_side, total_bytes
 from quayline.operators.sequences import as_of_join
-from quayline.sources.rates import RateSnapshot
+from quayline.runtime.workspace import materialize_with
+from quayline.sources.rates import RESPONSE_ORDER, RateSnapshot
 
 OnUnknown = Literal["identity", "null", "error"]
 
 # The currencies that reports quote beside the US dollar.
 QUOTED_CURRENCIES = ("INR", "EUR", "GBP", "JPY")
 
-_FALLBACK_RATES = {
-    "identity": "1D",
-    "null": "NULL",
-    "error": "raise_error(concat('No exchange rate for currency ', coalesce(currency, 'null')))",
-}
-
 _MIN_TIME_CELLS = 1024
 
 
+def _fallback_rate(on_unknown: OnUnknown, code: Column) -> Column:
+    if on_unknown == "identity":
+        return F.lit(1.0)
+    if on_unknown == "null":
+        return F.lit(None)
+    if on_unknown == "error":
+        return F.raise_error(F.format_string("No exchange rate for currency %s", code))
+    raise ValueError(f"on_unknown must be 'identity', 'null' or 'error', not {on_unknown!r}")
+
+
 def rate_lookup(
-    df: DataFrame, rates: RateSnapshot, on_unknown: OnUnknown = "identity", name: str = "rate", code: str = "currency"
+    df: DataFrame,
+    rates: RateSnapshot,
+    on_unknown: OnUnknown = "identity",
+    name: str = "rate",
+    code: ColumnOrName = "currency",
 ) -> DataFrame:
     """Append the rate of each row's currency code, matched exactly. No row is added or lost.
 
     A null or unknown code gets rate 1 (``identity``), gets no rate (``null``) or fails the job (``error``).
     """
-    if on_unknown not in _FALLBACK_RATES:
-        raise ValueError(f"on_unknown must be one of {list(_FALLBACK_RATES)}, not {on_unknown!r}")
+    code = as_column(code)
     table = join_side(rates.to_frame(df.sparkSession).toDF("_code", "_rate"), rates.size_bytes)
-    joined = df.join(table, F.expr(f"{code} = _code"), "left")
-    return joined.withColumn(name, F.expr(f"coalesce(_rate, {_FALLBACK_RATES[on_unknown]})")).drop("_code", "_rate")
+    joined = df.join(table, code == F.col("_code"), "left")
+    return joined.withColumn(name, F.coalesce("_rate", _fallback_rate(on_unknown, code))).drop("_code", "_rate")
 
 
 def convert_currency(df: DataFrame, rates: RateSnapshot, on_unknown: OnUnknown = "identity") -> DataFrame:
@@ -47,7 +54,7 @@ def convert_currency(df: DataFrame, rates: RateSnapshot, on_unknown: OnUnknown =
     if not {"amount", "currency"} <= set(df.columns):
         return df
     priced = rate_lookup(df, rates, on_unknown, name="_per_usd")
-    return with_columns(priced, amount_in_usd="amount / _per_usd").drop("_per_usd")
+    return priced.withColumn("amount_in_usd", F.expr("amount / _per_usd")).drop("_per_usd")
 
 
 def restate_in(df: DataFrame, rates: RateSnapshot, codes: Sequence[str] = QUOTED_CURRENCIES) -> DataFrame:
@@ -57,60 +64,57 @@ def restate_in(df: DataFrame, rates: RateSnapshot, codes: Sequence[str] = QUOTED
 
 
 class RateTimeline:
-    """All good responses, for looking up the rates that were known at some instant.
+    """A log of responses, for looking up the rates that were known at some instant.
 
-    The log of responses is measured first. If it is small, as it normally is, lookups are broadcast joins and the
-    rows stay where they are. If not, they are an as-of join and a sort-merge join.
+    The log is materialized and measured first. If it is small, as it normally is, lookups are broadcast joins and
+    the rows stay where they are. If not, they are an as-of join and a sort-merge join.
     """
 
-    def __init__(self, good: DataFrame):
-        self._good = good
-        self._extent = aggregate(
-            good,
-            [],
-            responses="count(*)",
-            size_bytes=total_bytes(good),
-            start="coalesce(unix_micros(min(fetched_at)), 0)",
-            stop="coalesce(unix_micros(max(fetched_at)), 0)",
-        ).first()
-
-    def with_response(self, df: DataFrame, instant: str) -> DataFrame:
+    def __init__(self, responses: DataFrame):
+        self.responses, self._measured = materialize_with(
+            responses,
+            count=F.count("*"),
+            size_bytes=total_bytes(responses),
+            first_micros=F.zeroifnull(F.unix_micros(F.min("fetched_at"))),
+            last_micros=F.zeroifnull(F.unix_micros(F.max("fetched_at"))),
+        )
+
+    def with_response(self, df: DataFrame, instant: ColumnOrName) -> DataFrame:
         """Append ``response_id``: the newest response fetched at or before ``instant``, if there is one."""
-        timed = with_columns(df, _instant=instant)
-        fetches = self._good.select("fetched_at", "response_id")
-        if fits_broadcast(self._extent.size_bytes):
+        timed = df.withColumn("_instant", as_column(instant))
+        fetches = self.responses.select(*RESPONSE_ORDER)
+        if fits_broadcast(self._measured["size_bytes"]):
             matched = self._join_periods(timed, fetches)
         else:
-            matched = as_of_join(timed, fetches, [], ["_instant"], ["fetched_at"])
-            matched = with_columns(matched, response_id="before.response_id")
-        return matched.selectExpr(*map(quoted, df.columns), "response_id")
+            matched = as_of_join(timed, fetches, [], ["_instant"], ["fetched_at"]).select("*", "before.response_id")
+        return matched.select(*map(quoted, df.columns), "response_id")
 
-    def with_rate(self, df: DataFrame, instant: str) -> DataFrame:
+    def with_rate(self, df: DataFrame, instant: ColumnOrName) -> DataFrame:
         """Append ``response_id`` and its ``rate`` for the row's currency, null if it quotes none."""
-        quotes = self._good.selectExpr("response_id", "explode(rates) AS (currency, rate)")
-        quotes = join_side(quotes, self._extent.size_bytes)
+        quotes = self.responses.select("response_id", F.explode("rates").alias("currency", "rate"))
+        quotes = join_side(quotes, self._measured["size_bytes"])
         priced = self.with_response(df, instant).join(quotes, ["response_id", "currency"], "left")
-        return priced.selectExpr(*map(quoted, df.columns), "response_id", "rate")
+        return priced.select(*map(quoted, df.columns), "response_id", "rate")
 
-    def convert(self, df: DataFrame, instant: str) -> DataFrame:
+    def convert(self, df: DataFrame, instant: ColumnOrName) -> DataFrame:
         """Append ``response_id``, ``rate`` and ``amount_in_usd``.
 
         A currency that the response lacks passes at rate 1. Before the first response all three are null.
         """
-        priced = with_columns(self.with_rate(df, instant), rate="if(response_id IS NULL, NULL, coalesce(rate, 1D))")
-        return with_columns(priced, amount_in_usd="amount / rate")
+        rate = F.when(F.isnotnull("response_id"), F.coalesce("rate", F.lit(1.0)))
+        return self.with_rate(df, instant).withColumn("rate", rate).withColumn("amount_in_usd", F.expr("amount / rate"))
 
     def _join_periods(self, timed: DataFrame, fetches: DataFrame) -> DataFrame:
         """Find each row's period of validity by an equi-join on a grid with about one response per cell."""
-        start, stop = self._extent.start, self._extent.stop
-        width = (stop - start) // max(self._extent.responses, _MIN_TIME_CELLS) + 1
-
-        def cell(instant: str) -> str:
-            return f"(least(unix_micros({instant}), {stop}L) - {start}L) DIV {width}L"
-
-        periods = fetches.coalesce(1).selectExpr(
-            "response_id", "fetched_at AS _from", "lead(fetched_at) OVER (ORDER BY fetched_at, response_id) AS _until"
-        )
-        cells = with_columns(periods, _cell=f"explode(sequence({cell('_from')}, {cell('_until')}))")
-        inside = f"_cell = {cell('_instant')} AND _from <= _instant AND (_until IS NULL OR _instant < _until)"
-        return timed.join(cells.hint("broadcast"), F.expr(inside), "left")
+        first, last = self._measured["first_micros"], self._measured["last_micros"]
+        cell_micros = (last - first) // max(self._measured["count"], _MIN_TIME_CELLS) + 1
+
+        def cell(instant: str) -> Column:
+            """Every instant from the last response on shares one cell, and so does the open end of the last period."""
+            return F.floor((F.least(F.unix_micros(instant), F.lit(last)) - first) / cell_micros)
+
+        until = F.lead("fetched_at").over(Window.orderBy(*RESPONSE_ORDER))
+        periods = fetches.coalesce(1).select("response_id", F.col("fetched_at").alias("_from"), until.alias("_until"))
+        cells = periods.withColumn("_cell", F.explode(F.sequence(cell("_from"), cell("_until"))))
+        is_inside = F.expr("_from <= _instant AND (_until IS NULL OR _instant < _until)")
+        return timed.join(F.broadcast(cells), (F.col("_cell") == cell("_instant")) & is_inside, "left")

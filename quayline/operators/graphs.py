@@ -7,15 +7,20 @@ from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quayline.operators.columns import aggregate, with_columns
-from quayline.operators.joins import GroupSummary, fits_broadcast, shards_for, total_bytes
-from quayline.runtime.session import empty_frame
+from quayline.operators.joins import GroupSummary, each_shard, fits_broadcast, shards_for, total_bytes
+from quayline.runtime.session import empty_frame, small_frame
 from quayline.runtime.workspace import materialize, materialize_with
 
-# What is left of a contracted graph is finished in one task once it has no more edges than this.
+# What is left of a contracted graph is finished in one task once it was counted to have no more edges than this.
 LAST_STEP_EDGES = 200_000
 
+_COMPONENTS_SCHEMA = "node bigint, component bigint"
+
+# Real nodes get a prefix, which leaves the empty name free for the pool.
+_NODE_PREFIX, _POOL = ".", ""
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of an undirected graph of integers a ``component`` that it shares with those it can reach.
@@ -27,27 +32,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps = []
     edges = materialize(edges.select("source", "target"))
     for step in count():
-        ends = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
-        choices = ends.selectExpr("node", "explode(array(node, neighbour)) AS choice")
-        leaders = aggregate(choices, ["node"], leader=f"min_by(choice, xxhash64({step}, choice))", ends="count(*) DIV 2")
-        leaders = GroupSummary(leaders, ["node"], "ends")
+        leaders = _choose_leaders(edges, seed=step)
         steps.append(leaders.frame.select("node", "leader"))
-        half = leaders.joined_to(edges.toDF("node", "target")).selectExpr("target AS node", "leader AS mate", "node AS old")
-        contracted = leaders.joined_to(half).where("leader <> mate")
-        contracted = contracted.selectExpr("least(leader, mate) AS source", "greatest(leader, mate) AS target")
-        edges, left = materialize_with(contracted.distinct(), edges="count(*)")
+        edges, left = materialize_with(_between_leaders(edges, leaders), edges=F.count("*"))
         if left["edges"] <= LAST_STEP_EDGES:
             break
 
-    labels = _union_find(edges) if left["edges"] else empty_frame(edges.sparkSession, "node bigint, component bigint")
+    labels = _union_find(edges) if left["edges"] else empty_frame(edges.sparkSession, _COMPONENTS_SCHEMA)
     for members in reversed(steps):
         # Both sides are stored tables, which lets adaptive execution split a leader with very many members.
         led = members.join(labels.withColumnRenamed("node", "leader").hint("merge"), "leader", "left")
-        labels = materialize(led.selectExpr("node", "coalesce(component, leader) AS component"))
+        labels = materialize(led.select("node", F.coalesce("component", "leader").alias("component")))
     return labels
 
 
+def _choose_leaders(edges: DataFrame, seed: int) -> GroupSummary:
+    """Each ``node`` with its ``leader``: the one with the least hash among itself and its neighbours."""
+    ends = edges.select("source", "target", F.explode(F.array("source", "target")).alias("node"))
+    choices = ends.select("node", F.explode(F.array("source", "target")).alias("choice"))
+    leaders = choices.groupBy("node").agg(
+        F.min_by("choice", F.xxhash64(F.lit(seed), "choice")).alias("leader"), (F.count("*") / 2).alias("degree")
+    )
+    return GroupSummary(leaders, ["node"], "degree")
+
+
+def _between_leaders(edges: DataFrame, leaders: GroupSummary) -> DataFrame:
+    """The distinct edges that remain when every node is replaced by its leader."""
+    for end in ("source", "target"):
+        led = leaders.joined_to(edges.withColumn("node", F.col(end)))
+        edges = led.select(*edges.columns, F.col("leader").alias(f"{end}_leader"))
+    ends = ("source_leader", "target_leader")
+    crossing = edges.where("source_leader <> target_leader")
+    return crossing.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
+
+
 def _union_find(edges: DataFrame) -> DataFrame:
+    """The components of a graph of at most ``LAST_STEP_EDGES`` edges."""
+
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent: dict[int, int] = {}
 
@@ -58,58 +79,77 @@ def _union_find(edges: DataFrame) -> DataFrame:
             return node
 
         for batch in batches:
-            for source, target in zip(batch["source"].to_pylist(), batch["target"].to_pylist()):
+            for source, target in zip(batch["source"].to_pylist(), batch["target"].to_pylist(), strict=True):
                 parent[root(source)] = root(target)
         columns = {"node": list(parent), "component": [root(node) for node in parent]}
         yield pa.record_batch({name: pa.array(values, pa.int64()) for name, values in columns.items()})
 
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
+    return edges.coalesce(1).mapInArrow(label, _COMPONENTS_SCHEMA)
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float, checkpoint_every: int = 5) -> DataFrame:
     """The PageRank ``score`` of each ``node``, from distinct links between texts with a ``weight``.
 
-    Nodes without links of their own hand their score to all nodes. One extra node, the pool, stands for their sum
-    and has a link to every node. Each iteration is then a single join and aggregation, with no total to fetch.
+    Dead ends, the nodes without links of their own, hand their score to all nodes. One extra node, the pool, holds
+    the sum of their scores and has a link to every node. Each iteration is then a single join and aggregation, with
+    no total to fetch in between.
     """
     spark = links.sparkSession
-    # The prefix leaves the empty name free for the pool.
-    links = materialize(links.selectExpr("concat('.', source) AS node", "concat('.', target) AS target", "weight"))
-    ends = links.selectExpr("stack(2, node, weight, target, NULL) AS (node, weight)")
-    nodes = aggregate(ends, ["node"], leaving="sum(weight)", ends="count(*)")
-    nodes = GroupSummary(nodes, ["node"], "ends", nodes="count(*)", dead_ends="count_if(leaving IS NULL)")
-    size, dead_ends = nodes.measured["nodes"], nodes.measured["dead_ends"]
-    if size == 0:
+    prefixed = {end: F.concat(F.lit(_NODE_PREFIX), end) for end in ("source", "target")}
+    links = materialize(links.withColumns(prefixed))
+    ends = links.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
+    degrees = ends.groupBy("node").agg(F.sum("weight").alias("leaving"), F.count("*").alias("degree"))
+    nodes = GroupSummary(degrees, ["node"], "degree", count=F.count("*"), dead_ends=F.count_if(F.isnull("leaving")))
+    node_count = nodes.measured["count"]
+    if node_count == 0:
         return empty_frame(spark, "node string, score double")
 
-    shares = nodes.joined_to(links).selectExpr("node AS source", "target AS node", "weight / leaving AS share")
-    to_pool = nodes.joined_to(shares).where("leaving IS NULL")
-    to_pool = aggregate(to_pool, ["source"], node="''", share="sum(share)")
-    members = nodes.frame.selectExpr("node", f"1D / {size} AS score", f"{shards_for('ends')} AS shards").union(
-        spark.range(1, numPartitions=1).selectExpr("''", f"{dead_ends / size}D", shards_for(f"{size}L"))
+    # Each node's part of whatever is handed to all nodes alike. The scores start as that, too.
+    pool = [(_POOL, nodes.measured["dead_ends"] / node_count, node_count)]
+    even = (
+        nodes.frame.select("node", F.lit(1 / node_count).alias("score"), "degree")
+        .union(small_frame(spark, pool, "node string, score double, degree bigint"))
+        .select("node", "score", shards_for("degree").alias("shards"))
     )
-    from_pool = members.selectExpr("'' AS source", "node", "score AS share", f"{1 - damping}D * score AS base", "shards")
-    flows = shares.union(to_pool).unionByName(from_pool, allowMissingColumns=True)
+    flows = _flows(links, nodes, even, damping)
     flows, measured = materialize_with(flows, size_bytes=total_bytes(flows))
-
-    if fits_broadcast(measured["size_bytes"]):
-        flows, keys = flows.hint("broadcast"), ["source"]
-    else:
-        flows, keys = materialize(_with_source_shards(flows, nodes, size)).hint("merge"), ["source", "shard"]
-    scores = members
+    is_sharded = not fits_broadcast(measured["size_bytes"])
+    flows = materialize(_with_source_shard(flows, nodes)).hint("merge") if is_sharded else F.broadcast(flows)
+
+    held = [F.col("node").alias("source"), F.col("score").alias("held")]
+    keys = ["source", "shard"] if is_sharded else ["source"]
+    if is_sharded:
+        held.append(each_shard("shards").alias("shard"))
+    handed = F.sum(damping * F.col("share") * F.col("held") + F.col("base")).alias("score")
+    shards = F.max("shards").alias("shards")
+    scores = even
     for iteration in range(1, iterations + 1):
-        held = scores.selectExpr("node AS source", "score AS held", "shards AS copies")
-        if "shard" in keys:
-            held = with_columns(held, shard="explode(sequence(0L, copies - 1))")
-        handed = f"sum({damping}D * share * held + coalesce(base, 0))"
-        scores = aggregate(held.join(flows, keys), ["node"], score=handed, shards="max(shards)")
+        scores = scores.select(held).join(flows, keys).groupBy("node").agg(handed, shards)
         if iteration % checkpoint_every == 0 and iteration < iterations:
             scores = materialize(scores)
-    return scores.where("node <> ''").selectExpr("substr(node, 2) AS node", "score")
+    name = F.substr("node", F.lit(len(_NODE_PREFIX) + 1))
+    return scores.where(F.col("node") != _POOL).select(name.alias("node"), "score")
+
+
+def _flows(links: DataFrame, nodes: GroupSummary, even: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that each ``source`` hands to each ``node``, the pool included on both sides.
+
+    The flow from the pool also carries what is fixed for its node: the ``base`` score and the number of ``shards``.
+    """
+    by_source = nodes.joined_to(links.withColumnRenamed("source", "node"))
+    direct = by_source.selectExpr("node AS source", "target AS node", "weight / leaving AS share")
+    to_dead_ends = nodes.joined_to(direct).where("leaving IS NULL")
+    to_pool = to_dead_ends.groupBy("source").agg(F.lit(_POOL).alias("node"), F.sum("share").alias("share"))
+    part = F.col("score")
+    from_pool = even.select(
+        F.lit(_POOL).alias("source"), "node", part.alias("share"), ((1 - damping) * part).alias("base"), "shards"
+    )
+    return direct.unionByName(to_pool).unionByName(from_pool, allowMissingColumns=True).fillna(0.0, "base")
 
 
-def _with_source_shards(flows: DataFrame, nodes: GroupSummary, size: int) -> DataFrame:
-    """Deal the links of each source, the pool included, into as many shards as its score will have copies."""
-    by_source = nodes.joined_to(flows.selectExpr("source AS node", "node AS target", "share", "base", "shards"))
-    shard = f"pmod(xxhash64(target), {shards_for(f'coalesce(ends, {size}L)')})"
-    return by_source.selectExpr("node AS source", "target AS node", "share", "base", "shards", f"{shard} AS shard")
+def _with_source_shard(flows: DataFrame, nodes: GroupSummary) -> DataFrame:
+    """Deal the flows of each source into as many shards as its score will have copies. The pool has the most."""
+    by_source = nodes.joined_to(flows.withColumnRenamed("node", "target").withColumnRenamed("source", "node"))
+    shard = F.pmod(F.xxhash64("target"), shards_for(F.coalesce("degree", F.lit(nodes.measured["count"]))))
+    sharded = by_source.withColumn("shard", shard).drop("leaving", "degree")
+    return sharded.withColumnRenamed("node", "source").withColumnRenamed("target", "node")

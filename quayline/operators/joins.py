@@ -3,32 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from quayline.functions.sql_text import quoted, quoted_list
-from quayline.operators.columns import aggregate, with_columns
+from quayline.functions.columns import ColumnOrName, all_of, any_of, as_column, quoted
 from quayline.runtime.workspace import materialize_with
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SHARD = 250_000
 
+# A field's slot in a row, with room for padding and the null bit.
+_FIELD_BYTES = 16
+# No nested value takes more than this many bytes in a row for each byte that it takes in print.
+_BYTES_PER_PRINTED_BYTE = 8
 
-def _value_bytes(value: str, kind: DataType) -> str:
-    if isinstance(kind, (StringType, BinaryType)):
-        return f"16L + coalesce(octet_length({value}), 0)"
-    if isinstance(kind, (ArrayType, MapType, StructType)):
-        # No value takes more than eight times as many bytes in a row as it takes in print.
-        return f"32L + 8L * coalesce(octet_length(CAST({value} AS STRING)), 0)"
-    return "8L"
 
-
-def total_bytes(df: DataFrame) -> str:
-    """An aggregate expression for the size of a frame in memory."""
-    row = " + ".join(_value_bytes(quoted(field.name), field.dataType) for field in df.schema)
-    return f"coalesce(sum(8L + {row}), 0)"
+def total_bytes(df: DataFrame) -> Column:
+    """An aggregate that is an upper bound of the frame's size in memory."""
+    row_bytes = F.lit(_FIELD_BYTES * len(df.columns)).cast("bigint")
+    for field in df.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            row_bytes += F.zeroifnull(F.octet_length(quoted(field.name)))
+        elif isinstance(field.dataType, ArrayType | MapType | StructType):
+            printed = F.col(quoted(field.name)).cast("string")
+            row_bytes += F.zeroifnull(F.octet_length(printed)).cast("bigint") * _BYTES_PER_PRINTED_BYTE
+    return F.zeroifnull(F.sum(row_bytes))
 
 
 def fits_broadcast(size_bytes: int) -> bool:
@@ -42,7 +44,7 @@ def join_side(df: DataFrame, size_bytes: int) -> DataFrame:
 
 def all_equal(left: str, right: str, columns: Sequence[str]) -> Column:
     """A join condition between two aliased frames in which nulls are equal."""
-    return F.expr(" AND ".join(f"{left}.{quoted(name)} <=> {right}.{quoted(name)}" for name in columns))
+    return all_of(F.equal_null(f"{left}.{quoted(name)}", f"{right}.{quoted(name)}") for name in columns)
 
 
 def without_matches(df: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -50,46 +52,55 @@ def without_matches(df: DataFrame, known: DataFrame, columns: Sequence[str]) ->
     return df.alias("fresh").join(known.alias("known"), all_equal("fresh", "known", columns), "left_anti")
 
 
+def shards_for(rows: ColumnOrName) -> Column:
+    """Into how many shards a key with that many rows is cut."""
+    return F.greatest(F.ceil(as_column(rows) / ROWS_PER_SHARD), F.lit(1))
+
+
+def each_shard(shards: ColumnOrName) -> Column:
+    """A generator that repeats its row once per shard, with the shard's number."""
+    return F.explode(F.sequence(F.lit(0), as_column(shards) - 1))
+
+
 class GroupSummary:
     """One row per key, materialized and measured so that it can be joined back to groups of any size.
 
+    This takes the place of an aggregate over ``Window.partitionBy(keys)``, which gathers each key in one task.
     The column ``size`` counts the rows that a key will be joined to. ``metrics`` are further aggregates over the
     summary, taken in the same pass and left in ``measured``.
     """
 
-    def __init__(self, summary: DataFrame, keys: Sequence[str], size: str, **metrics: str):
+    def __init__(self, summary: DataFrame, keys: Sequence[str], size: str, **metrics: Column):
         self.keys = list(keys)
         self.size = size
         self.frame, self.measured = materialize_with(
-            summary, size_bytes=total_bytes(summary), hot_keys=f"count_if({size} > {ROWS_PER_SHARD})", **metrics
+            summary, size_bytes=total_bytes(summary), hot_keys=F.count_if(self._is_hot()), **metrics
         )
 
-    def joined_to(self, df: DataFrame) -> DataFrame:
-        """Give each row the summary of its group, or nulls if there is none or its key is null.
+    def joined_to(self, df: DataFrame, how: Literal["left", "inner"] = "left") -> DataFrame:
+        """Give each row the summary of its group. A null key has none.
 
         A small summary is broadcast. Otherwise each key with more than ``ROWS_PER_SHARD`` rows is cut into shards
         by a hash of the whole row, and its summary is repeated for each shard.
         """
         if fits_broadcast(self.measured["size_bytes"]):
-            return df.join(self.frame.hint("broadcast"), self.keys, "left")
+            return df.join(F.broadcast(self.frame), self.keys, how)
 
-        # Hot keys are listed by hash to fix the list's width. A key that shares the hash is merely cut up as well.
-        key_hash = f"xxhash64({quoted_list(self.keys)})"
-        hot = self.frame.where(f"{self.size} > {ROWS_PER_SHARD}")
-        hot = aggregate(hot, [f"{key_hash} AS _key"], _shards=shards_for(f"max({self.size})"))
-        hot = join_side(hot, 24 * self.measured["hot_keys"])
-
-        def sharded(side: DataFrame, shard: str) -> DataFrame:
-            counted = with_columns(side, _key=key_hash).join(hot, "_key", "left")
-            return with_columns(counted, _shard=shard).drop("_key", "_shards")
-
-        row_hash = f"xxhash64({quoted_list(df.columns)})"
-        no_key = " OR ".join(f"{quoted(key)} IS NULL" for key in self.keys)
-        rows = sharded(df, f"if({no_key}, {row_hash}, pmod({row_hash}, coalesce(_shards, 1)))")
-        summaries = sharded(self.frame, "explode(sequence(0L, coalesce(_shards, 1) - 1))")
-        return rows.join(summaries.hint("merge"), [*self.keys, "_shard"], "left").drop("_shard")
+        row_hash = F.xxhash64(*map(quoted, df.columns))
+        has_no_key = any_of(F.isnull(quoted(key)) for key in self.keys)
+        rows = self._with_shard(df, F.when(has_no_key, row_hash).otherwise(F.pmod(row_hash, F.col("_shards"))))
+        summaries = self._with_shard(self.frame, each_shard("_shards"))
+        return rows.join(summaries.hint("merge"), [*self.keys, "_shard"], how).drop("_shard")
 
+    def _is_hot(self) -> Column:
+        return F.col(self.size) > ROWS_PER_SHARD
 
-def shards_for(rows: str) -> str:
-    """Into how many shards a key with that many rows is cut."""
-    return f"greatest(ceil({rows} / {ROWS_PER_SHARD}), 1)"
+    def _with_shard(self, df: DataFrame, shard: Column) -> DataFrame:
+        """Append ``_shard``, which may refer to ``_shards``: the number of shards of the row's key."""
+        # Hot keys are listed by hash to fix the list's width. A key that shares the hash is merely cut up as well.
+        key_hash = F.xxhash64(*map(quoted, self.keys))
+        hot = self.frame.where(self._is_hot()).groupBy(key_hash.alias("_key"))
+        hot = hot.agg(shards_for(F.max(self.size)).alias("_shards"))
+        hot = join_side(hot, 2 * _FIELD_BYTES * self.measured["hot_keys"])
+        counted = df.withColumn("_key", key_hash).join(hot, "_key", "left").fillna(1, "_shards")
+        return counted.withColumn("_shard", shard).drop("_key", "_shards")

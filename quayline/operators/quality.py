@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayline.datasets import Dataset
-from quayline.functions.sql_text import labels_where, literal, quoted, text_array
+from quayline.functions.columns import any_of, choose, labels_where, quoted, text_array
 from quayline.functions.times import is_unreadable_time
 from quayline.functions.values import is_missing, parse_as
 from quayline.operators.cleaning import count_copies, nan_to_null
-from quayline.operators.columns import aggregate, compute_once, with_columns
+from quayline.operators.columns import compute_once
 from quayline.operators.currency import rate_lookup
 from quayline.operators.joins import GroupSummary
-from quayline.operators.profiling import per_column
-from quayline.runtime.session import small_frame
 from quayline.sources.rates import RateSnapshot
 
 BASELINE_DAYS = 7
@@ -28,20 +27,22 @@ def validate_schema(df: DataFrame, expected: str | StructType) -> DataFrame:
     Text may stand in for any type as long as all of it is readable. ``bad_values`` counts what is not.
     """
     fields = StructType.fromDDL(expected) if isinstance(expected, str) else expected
-    wanted = {quoted(field.name): field.dataType.simpleString() for field in fields}
-
-    def count_unreadable(value: str, kind: str) -> str:
-        if kind != "string" or value not in wanted:
-            return "CAST(NULL AS BIGINT) * count(*)"
-        return f"count({value}) - count({parse_as(value, wanted[value])})"
-
-    documented = [{"column_name": field.name, "expected": field.dataType.simpleString()} for field in fields]
-    compared = per_column(df, df.columns, bad_values=count_unreadable).join(
-        small_frame(df.sparkSession, documented, "column_name string, expected string"), "column_name", "full"
+    wanted, actual = {field.name: field.dataType.simpleString() for field in fields}, dict(df.dtypes)
+
+    def describe(name: str) -> Column:
+        bad_values = F.lit(None)
+        if actual.get(name) == "string" and name in wanted:
+            bad_values = F.count(quoted(name)) - F.count(parse_as(quoted(name), wanted[name]))
+        described = F.struct(F.lit(name), F.lit(wanted.get(name)), F.lit(actual.get(name)), bad_values)
+        return described.cast("struct<column_name string, expected string, actual string, bad_values bigint>")
+
+    columns = df.agg(F.array(*map(describe, {**wanted, **actual})).alias("columns")).select(F.inline("columns"))
+    issue = (
+        F.when(F.isnull("actual"), "missing")
+        .when(F.isnull("expected"), "extra")
+        .when(F.expr("coalesce(bad_values > 0, actual <> expected)"), "type")
     )
-    issue = """CASE WHEN data_type IS NULL THEN 'missing' WHEN expected IS NULL THEN 'extra'
-        WHEN coalesce(bad_values > 0, data_type <> expected) THEN 'type' END"""
-    findings = compared.selectExpr("column_name", "expected", "data_type AS actual", f"{issue} AS issue", "bad_values")
+    findings = columns.select("column_name", "expected", "actual", issue.alias("issue"), "bad_values")
     return findings.where("issue IS NOT NULL")
 
 
@@ -51,55 +52,74 @@ def check_missing(df: DataFrame, required: Sequence[str]) -> DataFrame:
         raise ValueError("Name at least one required column.")
     types = dict(df.dtypes)
     lacks = {name: is_missing(quoted(name), types[name]) for name in required}
-    return with_columns(df.where(" OR ".join(lacks.values())), missing_columns=labels_where(lacks))
+    return df.where(any_of(lacks.values())).withColumn("missing_columns", labels_where(lacks))
 
 
 def with_rejection_reasons(transactions: DataFrame, rates: RateSnapshot) -> DataFrame:
     """Append ``reasons``: all that keeps a raw transaction from being complete and convertible."""
     reasons = {
-        "no_txn_id": "txn_id IS NULL",
-        "no_user_id": "user_id IS NULL",
-        "no_amount": "amount IS NULL",
-        "no_currency": "currency IS NULL",
-        "unknown_currency": "currency IS NOT NULL AND rate IS NULL",
-        "no_time": "txn_time IS NULL",
+        "no_txn_id": F.isnull("txn_id"),
+        "no_user_id": F.isnull("user_id"),
+        "no_amount": F.isnull("amount"),
+        "no_currency": F.isnull("currency"),
+        "unknown_currency": F.isnotnull("currency") & F.isnull("rate"),
+        "no_time": F.isnull("txn_time"),
         "unreadable_time": is_unreadable_time("txn_time"),
     }
     priced = rate_lookup(nan_to_null(transactions), rates, on_unknown="null")
     return compute_once(priced, "reasons", labels_where(reasons)).drop("rate")
 
 
+def _delivered_values(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """The different values of each ``landed_on`` and ``column_name``, with their ``copies``.
+
+    A value stands in the column for its type, ``text``, ``whole`` or ``real``, so that none has to be converted.
+    """
+    slots = {"text": "string", "whole": "bigint", "real": "double"}
+    types = dict(raw.dtypes)
+    nulls = {kind: F.lit(None).cast(kind) for kind in slots.values()}
+    cells = [
+        F.struct(
+            F.lit(place).alias("place"),
+            *((F.col(name) if types[name] == kind else nulls[kind]).alias(slot) for slot, kind in slots.items()),
+        )
+        for place, name in enumerate(dataset.columns)
+    ]
+    values = count_copies(nan_to_null(raw).select("landed_on", F.inline(F.array(*cells))))
+    return values.withColumn("column_name", F.get(text_array(dataset.columns), "place"))
+
+
 def delivery_metrics(raw: DataFrame, dataset: Dataset, rates: RateSnapshot) -> DataFrame:
     """Missing, blank, invalid and distinct values per ``landed_on`` and source column.
 
     Equal values are merged before the shuffle and judged once each.
     """
-    kinds = list(dict.fromkeys(kind for name, kind in raw.dtypes if name in dataset.columns))
-    types = dict(raw.dtypes)
+    values = rate_lookup(_delivered_values(raw, dataset), rates, on_unknown="null", code="text")
+    is_null = F.expr("text IS NULL AND whole IS NULL AND real IS NULL")
+    is_invalid = {dataset.time_column: is_unreadable_time("text"), "currency": F.isnotnull("text") & F.isnull("rate")}
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
+    return values.groupBy("landed_on", "column_name").agg(
+        F.sum("copies").alias("row_count"),
+        rows_where(is_null).alias("null_count"),
+        rows_where(F.trim("text") == "").alias("blank_count"),
+        rows_where(choose("column_name", is_invalid)).alias("invalid_count"),
+        F.count_if(~is_null).alias("distinct_count"),
+    )
 
-    def cell(place: int, name: str) -> str:
-        slots = (f"{name if types[name] == kind else f'CAST(NULL AS {kind})'} AS as_{kind}" for kind in kinds)
-        return f"struct({place} AS place, {', '.join(slots)})"
 
-    cells = ", ".join(cell(place, name) for place, name in enumerate(dataset.columns))
-    values = count_copies(nan_to_null(raw).selectExpr("landed_on", f"inline(array({cells}))"))
-    values = with_columns(
-        rate_lookup(values, rates, on_unknown="null", code="as_string"),
-        column_name=f"{text_array(dataset.columns)}[place]",
-        is_null=" AND ".join(f"as_{kind} IS NULL" for kind in kinds),
-    )
-    is_invalid = f"""CASE column_name
-        WHEN {literal(dataset.time_column)} THEN {is_unreadable_time("as_string")}
-        WHEN 'currency' THEN as_string IS NOT NULL AND rate IS NULL END"""
-    return aggregate(
-        values,
-        ["landed_on", "column_name"],
-        row_count="sum(copies)",
-        null_count="sum(if(is_null, copies, 0))",
-        blank_count="sum(if(trim(as_string) = '', copies, 0))",
-        invalid_count=f"sum(if({is_invalid}, copies, 0))",
-        distinct_count="count_if(NOT is_null)",
+def _daily_volumes(landings: DataFrame, datasets: Sequence[str]) -> DataFrame:
+    """Each dataset's ``row_count`` on every day from the first landing to the last, also where it is 0."""
+    counts = landings.groupBy("dataset", "landed_on").agg(F.count("*").alias("row_count"))
+    span = counts.select(F.sequence(F.unix_date(F.min("landed_on")), F.unix_date(F.max("landed_on"))).alias("days"))
+    calendar = span.select(F.explode("days").alias("day")).select(
+        F.explode(text_array(datasets)).alias("dataset"),
+        F.date_from_unix_date("day").alias("landed_on"),
+        F.lit(0).alias("row_count"),
     )
+    return counts.unionByName(calendar).groupBy("dataset", "landed_on").agg(F.sum("row_count").alias("row_count"))
 
 
 def judge_volumes(landings: DataFrame, datasets: Sequence[str], low: float, high: float) -> DataFrame:
@@ -107,16 +127,22 @@ def judge_volumes(landings: DataFrame, datasets: Sequence[str], low: float, high
 
     ``landings`` has a ``dataset`` and a ``landed_on`` per row. The window runs over one row per day.
     """
-    counts = aggregate(landings, ["dataset", "landed_on"], row_count="count(*)")
-    days = counts.selectExpr("explode(sequence(unix_date(min(landed_on)), unix_date(max(landed_on)))) AS day")
-    calendar = days.selectExpr(f"explode({text_array(datasets)})", "date_from_unix_date(day)", "0L")
-    daily = aggregate(counts.union(calendar), ["dataset", "landed_on"], row_count="sum(row_count)")
-    week = f"OVER (PARTITION BY dataset ORDER BY landed_on ROWS BETWEEN {BASELINE_DAYS} PRECEDING AND 1 PRECEDING)"
-    daily = with_columns(daily, week=f"sort_array(collect_list(row_count) {week})")
-    daily = with_columns(daily, baseline=f"if(size(week) = {BASELINE_DAYS}, week[{BASELINE_DAYS // 2}], NULL)")
-    status = f"""CASE WHEN row_count = 0 THEN 'missing' WHEN baseline IS NULL THEN 'no_baseline'
-        WHEN row_count < {low} * baseline THEN 'low' WHEN row_count > {high} * baseline THEN 'high' ELSE 'ok' END"""
-    return with_columns(daily.drop("week"), status=status)
+    days_before = Window.partitionBy("dataset").orderBy("landed_on").rowsBetween(-BASELINE_DAYS, -1)
+    row_count, baseline = F.col("row_count"), F.col("baseline")
+    status = (
+        F.when(row_count == 0, "missing")
+        .when(baseline.isNull(), "no_baseline")
+        .when(row_count < low * baseline, "low")
+        .when(row_count > high * baseline, "high")
+        .otherwise("ok")
+    )
+    return (
+        _daily_volumes(landings, datasets)
+        .withColumn("earlier", F.sort_array(F.collect_list("row_count").over(days_before)))
+        .withColumn("baseline", F.when(F.size("earlier") == BASELINE_DAYS, F.get("earlier", BASELINE_DAYS // 2)))
+        .withColumn("status", status)
+        .drop("earlier")
+    )
 
 
 def audit_inputs(manifest: DataFrame, landed: DataFrame) -> DataFrame:
@@ -126,19 +152,22 @@ def audit_inputs(manifest: DataFrame, landed: DataFrame) -> DataFrame:
     several times was due on the earliest of those days.
     """
     key = ["file_format", "file_path"]
-    announced = aggregate(manifest, key, due_on="min(due_on)", announcements="count(*)")
-    status = """CASE WHEN size_bytes IS NULL THEN 'missing' WHEN announcements IS NULL THEN 'unannounced'
-        WHEN size_bytes = 0 THEN 'empty' ELSE 'ok' END"""
-    return announced.join(landed, key, "full").selectExpr(
-        *key, f"{status} AS status", "size_bytes", "due_on", "datediff(landed_on, due_on) AS days_late"
+    announced = manifest.groupBy(key).agg(F.min("due_on").alias("due_on"), F.count("*").alias("announcements"))
+    status = (
+        F.when(F.isnull("size_bytes"), "missing")
+        .when(F.isnull("announcements"), "unannounced")
+        .when(F.col("size_bytes") == 0, "empty")
+        .otherwise("ok")
+    )
+    return announced.join(landed, key, "full").select(
+        *key, status.alias("status"), "size_bytes", "due_on", F.datediff("landed_on", "due_on").alias("days_late")
     )
 
 
 def with_original(files: DataFrame) -> DataFrame:
     """Append ``copy_of``: the first file to land with the same format, dataset and ``digest``, if that is another."""
     same = ["file_format", "dataset", "digest"]
-    groups = aggregate(
-        files.where("size_bytes > 0"), same, original="min(struct(landed_on, file_path)).file_path", copies="count(*)"
-    )
+    original = F.min_by("file_path", F.struct("landed_on", "file_path"))
+    groups = files.where("size_bytes > 0").groupBy(same).agg(original.alias("original"), F.count("*").alias("copies"))
     matched = GroupSummary(groups.where("copies > 1"), same, "copies").joined_to(files)
-    return matched.selectExpr(*files.columns, "nullif(original, file_path) AS copy_of")
+    return matched.select(*files.columns, F.nullif("original", "file_path").alias("copy_of"))

@@ -12,99 +12,104 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from quayline.functions.sql_text import quoted, quoted_list
-from quayline.functions.times import at_most_apart, time_slice
-from quayline.operators.columns import aggregate, with_columns
+from quayline.functions.columns import ColumnOrName, all_of, quoted
+from quayline.functions.times import SECOND_MICROS, at_most_apart, time_slice
 from quayline.operators.joins import all_equal
 
 SLICE_SECONDS = 900
 
-# For each side of an as-of join: the aggregate that picks the match, and the direction in which it runs.
-_SIDES = {"before": ("max", "ASC"), "after": ("min", "DESC")}
+Side = Literal["before", "after"]
 
+# For each side of an as-of join: the aggregate that picks the nearest row, and the direction in which it runs.
+_NEAREST = {"before": F.max, "after": F.min}
+_DIRECTION = {"before": F.asc, "after": F.desc}
 
-def _over(keys: Sequence[str], order: Sequence[str], direction: str = "ASC", frame: str = "") -> str:
-    partition = f"PARTITION BY {quoted_list(keys)}" if keys else ""
-    return f"OVER ({partition} ORDER BY {', '.join(f'{quoted(name)} {direction}' for name in order)} {frame})"
 
+def _sortable_row(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
+    """A struct of all columns but the keys that compares as the rows are ordered."""
+    rest = [quoted(name) for name in df.columns if name not in keys and name not in order]
+    return F.struct(*order, *rest)
 
-def _over_other_slices(keys: Sequence[str], direction: str = "ASC") -> str:
-    return _over(keys, ["_slice"], direction, "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
 
+def _slices_on(side: Side, keys: Sequence[str]) -> WindowSpec:
+    """In a summary with one row per slice, the key's slices before or after the current one."""
+    return Window.partitionBy(*keys).orderBy(_DIRECTION[side]("_slice")).rowsBetween(Window.unboundedPreceding, -1)
 
-def _per_slice(df: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
-    return aggregate(df, [*map(quoted, keys), "_slice"], **measures)
 
+def _slices_in_reach(time: ColumnOrName, back: int, ahead: int, width: int) -> Column:
+    """A generator of every slice that the stretch from ``back`` seconds before to ``ahead`` after touches."""
+    seconds = F.unix_seconds(time)
+    return F.explode(F.sequence(F.floor((seconds - back) / width), F.floor((seconds + ahead) / width)))
 
-def _sortable_row(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> str:
-    """A struct of all columns but the keys that compares as the rows are ordered."""
-    rest = [name for name in df.columns if name not in keys and name not in order]
-    return f"struct({quoted_list([*order, *rest])})"
 
-
-def slices_in_reach(time: str, back: int, ahead: int, width: int) -> str:
-    """A generator of every slice that the stretch from ``back`` seconds before to ``ahead`` after touches."""
-    seconds = f"unix_seconds({time})"
-    return f"explode(sequence(floor(({seconds} - {back}) / {width}), floor(({seconds} + {ahead}) / {width})))"
+def _width_for(reach_seconds: int, slice_seconds: int) -> int:
+    """A slice twice as wide as the reach has at most half of its rows copied to its neighbour."""
+    return max(slice_seconds, 2 * reach_seconds)
 
 
 def with_previous(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_seconds: int = SLICE_SECONDS
 ) -> DataFrame:
     """Add ``previous``: the key's preceding row as a struct, null for its first row."""
-    group = [*keys, "_slice"]
-    key_columns = [quoted(key) for key in keys]
-    sliced = df.selectExpr(
-        *key_columns,
-        f"{time_slice(quoted(order[0]), slice_seconds)} AS _slice",
-        f"{_sortable_row(df, keys, order)} AS _row",
-    ).repartition(*map(quoted, group))
-    inner = sliced.selectExpr(*key_columns, "_row", f"lag(_row) {_over(group, ['_row'])} AS previous")
-    first = _per_slice(sliced, keys, _row="min(_row)", _last="max(_row)").selectExpr(
-        *key_columns, "_row", f"lag(_last) {_over(keys, ['_slice'])} AS previous"
-    )
-    return inner.where("previous IS NOT NULL").union(first).select(*key_columns, "_row.*", "previous")
+    sliced = df.select(
+        *keys, time_slice(order[0], slice_seconds).alias("_slice"), _sortable_row(df, keys, order).alias("_row")
+    ).repartition(*keys, "_slice")
+
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_row")
+    inner_rows = sliced.withColumn("previous", F.lag("_row").over(in_slice)).where("previous IS NOT NULL")
+
+    ends = sliced.groupBy(*keys, "_slice").agg(F.min("_row").alias("_row"), F.max("_row").alias("_last"))
+    first_rows = ends.withColumn("previous", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice")))
+    return inner_rows.unionByName(first_rows.drop("_last")).select(*keys, "_row.*", "previous")
 
 
 def with_recent_previous(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], within_seconds: int, slice_seconds: int = SLICE_SECONDS
 ) -> DataFrame:
     """Add ``previous`` only where it is at most ``within_seconds`` older. This takes a single shuffle."""
-    time = quoted(order[0])
-    width = max(slice_seconds, 2 * within_seconds)
-    sliced = with_columns(df, _slice=slices_in_reach(time, 0, within_seconds, width))
-    lagged = with_columns(sliced, previous=f"lag({_sortable_row(df, keys, order)}) {_over([*keys, '_slice'], order)}")
-    own = lagged.where(f"_slice = {time_slice(time, width)}").drop("_slice")
-    return with_columns(own, previous=f"if({at_most_apart(f'previous.{time}', time, within_seconds)}, previous, NULL)")
+    time, width = order[0], _width_for(within_seconds, slice_seconds)
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    return (
+        df.withColumn("_slice", _slices_in_reach(time, 0, within_seconds, width))
+        .withColumn("previous", F.lag(_sortable_row(df, keys, order)).over(in_slice))
+        .where(F.col("_slice") == time_slice(time, width))
+        .withColumn("previous", F.when(at_most_apart(f"previous.{time}", time, within_seconds), F.col("previous")))
+        .drop("_slice")
+    )
 
 
-def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: str, min_rows: int) -> DataFrame:
+def number_within(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, min_rows: int
+) -> DataFrame:
     """Add ``position``, from 1, and the ``previous`` and ``next`` rows, for keys with ``min_rows`` rows or more.
 
     ``slice_by`` is any expression that never falls along ``order``, so here the order may start with any type.
     """
-    key_columns = [quoted(key) for key in keys]
-    group = [*keys, "_slice"]
-    sliced = df.selectExpr(*key_columns, f"{slice_by} AS _slice", f"{_sortable_row(df, keys, order)} AS _row")
-    across, inside = _over(keys, ["_slice"]), _over(group, ["_row"])
-    borders = _per_slice(sliced, keys, _rows="count(*)", _first="min(_row)", _last="max(_row)").selectExpr(
-        *key_columns,
-        "_slice",
-        f"sum(_rows) OVER (PARTITION BY {quoted_list(keys)}) AS _size",
-        f"coalesce(sum(_rows) {_over_other_slices(keys)}, 0) AS _offset",
-        f"lag(_last) {across} AS _before",
-        f"lead(_first) {across} AS _after",
+    sliced = df.select(*keys, slice_by.alias("_slice"), _sortable_row(df, keys, order).alias("_row"))
+    slices = sliced.groupBy(*keys, "_slice").agg(
+        F.count("*").alias("_rows"), F.min("_row").alias("_first"), F.max("_row").alias("_last")
     )
-    borders = borders.where(f"_size >= {min_rows}").alias("border")
-    placed = sliced.alias("own").join(borders, all_equal("own", "border", group))
-    return placed.select("own.*", "_offset", "_before", "_after").selectExpr(
-        *key_columns,
+    across = Window.partitionBy(*keys).orderBy("_slice")
+    borders = slices.select(
+        *keys,
+        "_slice",
+        F.sum("_rows").over(Window.partitionBy(*keys)).alias("_key_rows"),
+        F.sum("_rows").over(_slices_on("before", keys)).alias("_rows_before"),
+        F.lag("_last").over(across).alias("_row_before"),
+        F.lead("_first").over(across).alias("_row_after"),
+    ).where(F.col("_key_rows") >= min_rows)
+
+    placed = sliced.alias("own").join(borders.alias("border"), all_equal("own", "border", [*keys, "_slice"]))
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_row")
+    return placed.select("own.*", "_rows_before", "_row_before", "_row_after").select(
+        *keys,
         "_row.*",
-        f"_offset + row_number() {inside} AS position",
-        f"coalesce(lag(_row) {inside}, _before) AS previous",
-        f"coalesce(lead(_row) {inside}, _after) AS next",
+        (F.zeroifnull("_rows_before") + F.row_number().over(in_slice)).alias("position"),
+        F.coalesce(F.lag("_row").over(in_slice), "_row_before").alias("previous"),
+        F.coalesce(F.lead("_row").over(in_slice), "_row_after").alias("next"),
     )
 
 
@@ -114,7 +119,7 @@ def as_of_join(
     keys: Sequence[str],
     left_order: Sequence[str],
     right_order: Sequence[str],
-    sides: Sequence[Literal["before", "after"]] = ("before",),
+    sides: Sequence[Side] = ("before",),
     within_seconds: int | None = None,
     slice_seconds: int = SLICE_SECONDS,
 ) -> DataFrame:
@@ -124,46 +129,52 @@ def as_of_join(
     that tie are ordered by their remaining columns. A null key or time matches nothing. Both inputs are sorted
     together and read once, so the cost never depends on how many pairs there are.
     """
-    width = max(slice_seconds, 2 * (within_seconds or 0))
-    left_time, right_time = quoted(left_order[0]), quoted(right_order[0])
-    order = [f"_order{place}" for place in range(len(left_order))]
+    left_time, right_time = left_order[0], right_order[0]
+    width = _width_for(within_seconds or 0, slice_seconds)
 
-    def is_matchable(time: str) -> str:
-        return " AND ".join(f"{name} IS NOT NULL" for name in [*map(quoted, keys), time])
+    def can_match(time: str) -> Column:
+        return all_of(map(F.isnotnull, [*keys, time]))
 
     # Rows that cannot match are scattered, or all null keys would meet in one task.
-    left_slice = f"if({is_matchable(left_time)}, {time_slice(left_time, width)}, xxhash64({quoted_list(left.columns)}))"
-    probes = with_columns(left, _slice=left_slice, _is_left="true", **dict(zip(order, map(quoted, left_order))))
-    facts = right.where(is_matchable(right_time)).selectExpr(
-        *map(quoted, keys), f"{_sortable_row(right, keys, right_order)} AS _match"
-    )
+    scattered = F.xxhash64(*map(quoted, left.columns))
+    left_slice = F.when(can_match(left_time), time_slice(left_time, width)).otherwise(scattered)
+    probes = left.withColumns({"_slice": left_slice, "_is_probe": F.lit(True)})
+
+    candidates = right.where(can_match(right_time)).select(*keys, _sortable_row(right, keys, right_order).alias("_match"))
     if within_seconds is None:
-        facts = with_columns(facts, _slice=time_slice(f"_match.{right_time}", width))
-        facts = facts.unionByName(_from_other_slices(probes.where(is_matchable(left_time)), facts, keys, sides))
+        candidates = candidates.withColumn("_slice", time_slice(f"_match.{right_time}", width))
+        carried = _nearest_outside_slices(probes.where(can_match(left_time)), candidates, keys, sides)
+        candidates = candidates.unionByName(carried)
     else:
         back, ahead = (within_seconds if side in sides else 0 for side in ("after", "before"))
-        facts = with_columns(facts, _slice=slices_in_reach(f"_match.{right_time}", back, ahead, width))
-    facts = with_columns(facts, **{name: f"_match.{quoted(source)}" for name, source in zip(order, right_order)})
-
-    nearest = {side: f"{_SIDES[side][0]}(_match) {_over([*keys, '_slice'], order, _SIDES[side][1])}" for side in sides}
-    joined = with_columns(probes.unionByName(facts, allowMissingColumns=True), **nearest)
-    joined = joined.where("_is_left").drop("_slice", "_is_left", "_match", *order)
+        candidates = candidates.withColumn("_slice", _slices_in_reach(f"_match.{right_time}", back, ahead, width))
+
+    # Under the left side's names, a candidate sorts to its place among the probes.
+    placed = candidates.withColumns({own: F.col(f"_match.{name}") for own, name in zip(left_order, right_order, strict=True)})
+    in_slice = Window.partitionBy(*keys, "_slice")
+    nearest = {side: _NEAREST[side]("_match").over(in_slice.orderBy(*map(_DIRECTION[side], left_order))) for side in sides}
+    joined = probes.unionByName(placed, allowMissingColumns=True).withColumns(nearest)
+    joined = joined.where("_is_probe").drop("_slice", "_is_probe", "_match")
     if within_seconds is None:
         return joined
-    in_reach = {
-        "before": at_most_apart(f"before.{right_time}", left_time, within_seconds),
-        "after": at_most_apart(left_time, f"after.{right_time}", within_seconds),
-    }
-    return with_columns(joined, **{side: f"if({in_reach[side]}, {side}, NULL)" for side in sides})
-
-
-def _from_other_slices(probes: DataFrame, facts: DataFrame, keys: Sequence[str], sides: Sequence[str]) -> DataFrame:
-    """For each slice that holds a left row, the nearest right row outside it on each side."""
-    events = facts.unionByName(probes.select(*map(quoted, keys), "_slice", "_is_left"), allowMissingColumns=True)
-    slices = _per_slice(events, keys, _wanted="any(_is_left)", **{side: f"{_SIDES[side][0]}(_match)" for side in sides})
-    outside = {side: f"{_SIDES[side][0]}({side}) {_over_other_slices(keys, _SIDES[side][1])}" for side in sides}
-    wanted = with_columns(slices, **outside).where("_wanted")
-    carried = wanted.selectExpr(*map(quoted, keys), "_slice", f"explode(array({', '.join(sides)})) AS _match")
+
+    def if_in_reach(side: Side) -> Column:
+        distance = F.abs(F.unix_micros(f"{side}.{right_time}") - F.unix_micros(left_time))
+        return F.when(distance <= within_seconds * SECOND_MICROS, F.col(side))
+
+    return joined.withColumns({side: if_in_reach(side) for side in sides})
+
+
+def _nearest_outside_slices(
+    probes: DataFrame, candidates: DataFrame, keys: Sequence[str], sides: Sequence[Side]
+) -> DataFrame:
+    """For each slice that holds a probe, the nearest candidate outside it on each side."""
+    rows = candidates.unionByName(probes.select(*keys, "_slice", "_is_probe"), allowMissingColumns=True)
+    slices = rows.groupBy(*keys, "_slice").agg(
+        F.bool_or("_is_probe").alias("_has_probe"), *(_NEAREST[side]("_match").alias(side) for side in sides)
+    )
+    outside = slices.withColumns({side: _NEAREST[side](side).over(_slices_on(side, keys)) for side in sides})
+    carried = outside.where("_has_probe").select(*keys, "_slice", F.explode(F.array(*sides)).alias("_match"))
     return carried.where("_match IS NOT NULL")
 
 
@@ -181,36 +192,34 @@ def count_recent(
     Adds ``recent_count``, ``recent_first`` and ``recent_last``. Keys and times must not be null, and left rows
     must be distinct. Each left row reads a running count at both ends of its range, so no pairs are formed.
     """
-    width = max(slice_seconds, 2 * within_seconds)
-    group = [*keys, "_slice"]
-    end = f"unix_micros({quoted(left_time)})"
+    width = _width_for(within_seconds, slice_seconds)
     # At one instant a range opens (-1) before the right rows (0) and closes (1) after them.
-    ends = left.selectExpr(
-        "*",
-        f"{time_slice(quoted(left_time), width)} AS _slice",
-        f"inline(array(struct({end} - {within_seconds * 1_000_000}L, -1), struct({end}, 1))) AS (_at, _edge)",
+    edges = left.withColumn("_slice", time_slice(left_time, width)).withColumn("_edge", F.explode(F.lit([-1, 1])))
+    opens, closes = F.col("_edge") == -1, F.col("_edge") == 1
+    reach_micros = F.when(opens, within_seconds * SECOND_MICROS).otherwise(0)
+    edges = edges.withColumn("_at", F.unix_micros(left_time) - reach_micros)
+    events = right.select(
+        *keys,
+        _slices_in_reach(right_time, 0, within_seconds, width).alias("_slice"),
+        F.lit(0).alias("_edge"),
+        F.unix_micros(right_time).alias("_at"),
+        F.col(right_time).alias("_time"),
     )
-    facts = right.selectExpr(
-        *map(quoted, keys),
-        f"{slices_in_reach(quoted(right_time), 0, within_seconds, width)} AS _slice",
-        f"unix_micros({quoted(right_time)}) AS _at",
-        "0 AS _edge",
-        f"{quoted(right_time)} AS _time",
-    )
-    forward, backward = (_over(group, ["_at", "_edge"], way, "ROWS UNBOUNDED PRECEDING") for way in ("ASC", "DESC"))
-    running = with_columns(
-        ends.unionByName(facts, allowMissingColumns=True),
-        _seen=f"count(_time) {forward}",
-        _latest=f"max(_time) {forward}",
-        _coming=f"min(_time) {backward}",
+
+    so_far = Window.partitionBy(*keys, "_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    forward, backward = so_far.orderBy("_at", "_edge"), so_far.orderBy(F.desc("_at"), F.desc("_edge"))
+    running = edges.unionByName(events, allowMissingColumns=True).select(
+        "*",
+        F.count("_time").over(forward).alias("_seen"),
+        F.max("_time").over(forward).alias("_latest"),
+        F.min("_time").over(backward).alias("_coming"),
     )
-    count = "sum(_edge * _seen)"
-    return aggregate(
-        running.where("_edge <> 0"),
-        [*map(quoted, left.columns), "_slice"],
-        recent_count=count,
-        recent_first=f"if({count} > 0, min(_coming) FILTER (WHERE _edge = -1), NULL)",
-        recent_last=f"if({count} > 0, max(_latest) FILTER (WHERE _edge = 1), NULL)",
+    count = F.sum(F.expr("_edge * _seen"))
+    ranges = running.where(opens | closes).groupBy(*map(quoted, left.columns), "_slice")
+    return ranges.agg(
+        count.alias("recent_count"),
+        F.when(count > 0, F.min(F.when(opens, F.col("_coming")))).alias("recent_first"),
+        F.when(count > 0, F.max(F.when(closes, F.col("_latest")))).alias("recent_last"),
     ).drop("_slice")
 
 
@@ -223,13 +232,18 @@ def visit_pieces(pieces: DataFrame, gap_seconds: int, slice_seconds: int = SLICE
     """
     if gap_seconds < 1:
         raise ValueError(f"The gap must be a second or more, not {gap_seconds}")
-    span = {"first_click": "min(first_click)", "last_click": "max(last_click)"}
-    sliced = with_columns(pieces, _slice=time_slice("first_click", min(gap_seconds, slice_seconds)))
-    merged = _per_slice(sliced, ["user_id", "session_id"], **span, clicks="sum(clicks)")
-    in_order = _over(["user_id"], ["_slice"])
-    continues = at_most_apart(f"lag(last_click) {in_order}", "first_click", gap_seconds)
-    slices = with_columns(_per_slice(sliced, ["user_id"], **span), _opens=f"if({continues}, NULL, first_click)")
-    visits = with_columns(slices, started_at=f"max(_opens) {in_order}").selectExpr(
-        "user_id", "_slice", "started_at", "max(last_click) OVER (PARTITION BY user_id, started_at) AS ended_at"
+    sliced = pieces.withColumn("_slice", time_slice("first_click", min(gap_seconds, slice_seconds)))
+    span = F.min("first_click").alias("first_click"), F.max("last_click").alias("last_click")
+    merged = sliced.groupBy("user_id", "session_id", "_slice").agg(*span, F.sum("clicks").alias("clicks"))
+
+    in_order = Window.partitionBy("user_id").orderBy("_slice")
+    continues = at_most_apart(F.lag("last_click").over(in_order), "first_click", gap_seconds)
+    visits = (
+        sliced.groupBy("user_id", "_slice")
+        .agg(*span)
+        .withColumn("_opens_at", F.when(continues, None).otherwise(F.col("first_click")))
+        .withColumn("started_at", F.max("_opens_at").over(in_order))
+        .withColumn("ended_at", F.max("last_click").over(Window.partitionBy("user_id", "started_at")))
+        .select("user_id", "_slice", "started_at", "ended_at")
     )
     return merged.join(visits, ["user_id", "_slice"]).drop("_slice")

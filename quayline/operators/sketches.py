@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quayline.functions.sql_text import quoted
+from quayline.functions.columns import ColumnOrName
 from quayline.operators.cleaning import nan_to_null
-from quayline.operators.columns import aggregate
-from quayline.operators.profiling import per_column
+from quayline.operators.columns import per_column
 
 # HyperLogLog with 2^14 registers has a standard error of about 0.8%.
 _HLL_BITS = 14
@@ -20,9 +20,14 @@ _QUANTILE_ACCURACY = 4_000
 _COUNTERS_PER_VALUE = 30
 
 
-def distinct_sketch(value: str) -> str:
+def distinct_sketch(value: ColumnOrName) -> Column:
     """An aggregate sketch of the non-null values. They are hashed first, as the sketch ignores empty text."""
-    return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {_HLL_BITS})"
+    return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), _HLL_BITS)
+
+
+def top_values(value: ColumnOrName, count: int, counters: int) -> Column:
+    """An aggregate: about the ``count`` commonest values, as structs of ``item`` and an estimated ``count``."""
+    return F.call_function("approx_top_k", value, F.lit(count), F.lit(counters))
 
 
 def column_cardinality(df: DataFrame) -> DataFrame:
@@ -30,57 +35,54 @@ def column_cardinality(df: DataFrame) -> DataFrame:
     estimates = per_column(
         nan_to_null(df),
         df.columns,
-        value_count=lambda value, _: f"count({value})",
-        distinct_estimate=lambda value, _: f"least(count({value}), hll_sketch_estimate({distinct_sketch(value)}))",
+        value_count=lambda value, _: F.count(value),
+        distinct_estimate=lambda value, _: F.least(F.count(value), F.hll_sketch_estimate(distinct_sketch(value))),
     )
     return estimates.drop("position", "data_type")
 
 
 def group_quantiles(df: DataFrame, key: str, value: str, percentiles: Sequence[int]) -> DataFrame:
     """Per key and ``percentile``: the exact ``value_count`` and an ``estimate`` that is one of the values."""
-    listed = ", ".join(map(str, percentiles))
-    shares = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
-    groups = aggregate(
-        df.where(f"{quoted(value)} IS NOT NULL"),
-        [quoted(key)],
-        value_count="count(*)",
-        estimates=f"approx_percentile({quoted(value)}, array({shares}), {_QUANTILE_ACCURACY})",
+    shares = [percentile / 100 for percentile in percentiles]
+    groups = (
+        df.where(F.isnotnull(value))
+        .groupBy(key)
+        .agg(F.count("*").alias("value_count"), F.approx_percentile(value, shares, _QUANTILE_ACCURACY).alias("found"))
     )
-    pairs = f"inline(arrays_zip(array({listed}), estimates)) AS (percentile, estimate)"
-    return groups.selectExpr(quoted(key), "value_count", pairs)
+    pairs = F.arrays_zip(F.lit(list(percentiles)), "found")
+    return groups.select(key, "value_count", F.inline(pairs).alias("percentile", "estimate"))
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """Every value in at least ``min_share`` of the rows, and none in less than half that share. Nulls are left out."""
-    cutoff = 0.75 * min_share
-    reported, tracked = math.ceil(2 / min_share), math.ceil(_COUNTERS_PER_VALUE / min_share)
-    as_text = "ARRAY<STRUCT<item: STRING, count: BIGINT>>"
-    tops = per_column(
-        df,
-        columns,
-        row_count=lambda *_: "count(*)",
-        top=lambda value, _: f"CAST(approx_top_k({value}, {reported}, {tracked}) AS {as_text})",
-    )
-    frequent = tops.selectExpr("*", "inline(top)").where(f"item IS NOT NULL AND count >= {cutoff}D * row_count")
-    return frequent.selectExpr("column_name", "item AS value_text", "count AS count_estimate")
+
+    def commonest(value: Column, _kind: str) -> Column:
+        top = top_values(value, math.ceil(2 / min_share), math.ceil(_COUNTERS_PER_VALUE / min_share))
+        return top.cast("array<struct<value_text string, count_estimate bigint>>")
+
+    tops = per_column(df, columns, row_count=lambda *_: F.count("*"), top=commonest)
+    # Halfway between the two shares, the cut leaves the most room for the error of the estimates.
+    is_frequent = F.col("count_estimate") >= 0.75 * min_share * F.col("row_count")
+    values = tops.select("column_name", "row_count", F.inline("top"))
+    return values.where(F.isnotnull("value_text") & is_frequent).drop("row_count")
 
 
 def trailing_distinct(daily: DataFrame, day: str, sketch: str, windows: Sequence[int]) -> DataFrame:
     """For each day that has a sketch and each length of window ending on it, the ``estimate`` of distinct values."""
-    reaching = daily.selectExpr(day, sketch, f"explode(array({', '.join(map(str, windows))})) AS window_days")
-    reaching = reaching.selectExpr("*", "explode(sequence(0, window_days - 1)) AS days_later")
-    merged = aggregate(
-        reaching,
-        [f"date_add({day}, days_later) AS {day}", "window_days"],
-        estimate=f"hll_sketch_estimate(hll_union_agg({sketch}))",
-        has_own_sketch="any(days_later = 0)",
+    return (
+        daily.withColumn("window_days", F.explode(F.lit(list(windows))))
+        .withColumn("days_later", F.explode(F.expr("sequence(0, window_days - 1)")))
+        .groupBy(F.date_add(day, F.col("days_later")).alias(day), "window_days")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg(sketch)).alias("estimate"), F.min("days_later").alias("idle_days"))
+        .where("idle_days = 0")
+        .drop("idle_days")
     )
-    return merged.where("has_own_sketch").drop("has_own_sketch")
 
 
 def sample_by_key(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
     """All rows of a share of the non-null keys. The choice depends on the key and the seed alone."""
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must lie between 0 and 1, not {fraction}")
-    draw = f"shiftrightunsigned(xxhash64({seed}L, {quoted(key)}), 11) / power(2, 53)"
-    return df.where(f"{quoted(key)} IS NOT NULL AND {draw} < {float(fraction)}D")
+    # The upper 53 bits of the hash, as a number from 0 up to 1.
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), key), 11) / 2.0**53
+    return df.where(F.isnotnull(key) & (draw < fraction))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quayline.datasets import CLICKSTREAM, DATASETS, TRANSACTIONS
+from quayline.datasets import CLICKSTREAM, TRANSACTIONS
 from quayline.operators import cleaning, currency
-from quayline.operators.columns import aggregate
-from quayline.plans.inputs import Inputs, labelled
+from quayline.operators.joins import GroupSummary
+from quayline.plans.inputs import Inputs
 
 
 def _on_error(strict: bool) -> cleaning.OnError:
@@ -31,15 +32,14 @@ def clean_clickstream(spark: SparkSession, data_dir: str, strict: bool = False)
 
 def timestamps_to_utc(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The time text of every raw row beside its UTC instant, marked ``ok``, ``missing`` or ``unreadable``."""
-    inputs = Inputs(spark, data_dir)
-    status = "CASE WHEN time_text IS NULL THEN 'missing' WHEN utc_time IS NULL THEN 'unreadable' ELSE 'ok' END"
-    texts = []
-    for dataset in DATASETS:
-        raw = inputs.raw(dataset)
-        time = cleaning.event_time_column(raw)
-        texts.append(labelled(raw.selectExpr(f"{time} AS time_text", f"{time} AS utc_time"), dataset))
-    converted = cleaning.timestamps_to_utc(cleaning.union_batches(texts), ["utc_time"], on_error=_on_error(strict))
-    return converted.selectExpr("*", f"{status} AS status")
+
+    def event_times(raw: DataFrame) -> DataFrame:
+        text = F.col(cleaning.event_time_column(raw))
+        return raw.select(text.alias("time_text"), text.alias("utc_time"))
+
+    texts = Inputs(spark, data_dir).report_on_sources(event_times)
+    status = F.when(F.isnull("time_text"), "missing").when(F.isnull("utc_time"), "unreadable").otherwise("ok")
+    return cleaning.timestamps_to_utc(texts, ["utc_time"], on_error=_on_error(strict)).withColumn("status", status)
 
 
 def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,15 +60,24 @@ def convert_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clicks that were delivered more than once: how often, in how many time spellings and on which days."""
-    raw = Inputs(spark, data_dir).raw(CLICKSTREAM).selectExpr("*", "click_time AS time_text")
-    copies = aggregate(
-        cleaning.typed(raw),
-        CLICKSTREAM.columns,
-        copies="count(*)",
-        spellings="count(DISTINCT time_text) + CAST(any(time_text IS NULL) AS INT)",
-        deliveries="CAST(size(collect_set(landed_on)) AS BIGINT)",
-        first_landed_on="min(landed_on)",
-        last_landed_on="max(landed_on)",
+    """The clicks that were delivered more than once: how often, in how many time spellings and on which days.
+
+    Few clicks are. A first pass shuffles only a hash of each row, and just the rows whose hash repeats are then
+    compared in full.
+    """
+    raw = Inputs(spark, data_dir).raw(CLICKSTREAM).withColumn("time_text", F.col("click_time"))
+    clicks = cleaning.typed(raw).withColumn("row_hash", F.xxhash64(*CLICKSTREAM.columns))
+    repeated = GroupSummary(clicks.groupBy("row_hash").count().where("count > 1"), ["row_hash"], "count")
+    return (
+        repeated.joined_to(clicks, "inner")
+        .groupBy(CLICKSTREAM.columns)
+        .agg(
+            F.count("*").alias("copies"),
+            # Inside a struct, null counts as a spelling too.
+            F.count_distinct(F.struct("time_text")).alias("spellings"),
+            F.count_distinct("landed_on").alias("deliveries"),
+            F.min("landed_on").alias("first_landed_on"),
+            F.max("landed_on").alias("last_landed_on"),
+        )
+        .where("copies > 1")
     )
-    return copies.where("copies > 1")

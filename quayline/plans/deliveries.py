@@ -6,25 +6,24 @@ own, so copies that landed on different days both stay. Days are keys of one job
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import asdict
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayline.datasets import DATASETS, TRANSACTIONS, Dataset
-from quayline.functions.sql_text import is_in
+from quayline.errors import ReconciliationError
 from quayline.functions.times import end_of_day, is_unreadable_time
-from quayline.operators.cleaning import typed, union_batches
-from quayline.operators.columns import aggregate, with_columns
+from quayline.operators.cleaning import typed
 from quayline.operators.currency import convert_currency
-from quayline.plans.inputs import Inputs, labelled, landing_days
+from quayline.plans.inputs import Inputs, landing_days, per_dataset, run_per_dataset
 from quayline.runtime.alerts import log, warn_each
+from quayline.runtime.filesystem import StateFile
 from quayline.runtime.session import small_frame, together
-from quayline.runtime.workspace import materialize, materialize_with, new_folder
+from quayline.runtime.workspace import new_folder
 from quayline.sinks.day_store import published
-from quayline.sinks.filesystem import StateFile
 from quayline.sinks.ledger import append_log
 from quayline.sources.rates import RateSnapshot
 
@@ -35,9 +34,13 @@ def clean_deliveries(raw: DataFrame, rates: RateSnapshot | None = None) -> DataF
     return distinct if rates is None else convert_currency(distinct, rates)
 
 
-def publish_deliveries(raw: DataFrame, dataset: Dataset, rates: RateSnapshot | None, root: str) -> None:
-    """Replace the ingest day of every delivery in ``raw``."""
-    published(raw.sparkSession, root, dataset).write_days(clean_deliveries(raw, rates))
+def publish_deliveries(raw: DataFrame, dataset: Dataset, rates: RateSnapshot | None, root: str) -> int:
+    """Replace the ingest day of every delivery in ``raw``, and return the number of rows written."""
+    return published(raw.sparkSession, root, dataset).write_days(clean_deliveries(raw, rates))
+
+
+def _landed_on(raw: DataFrame, days: Sequence[date]) -> DataFrame:
+    return raw.where(F.col("landed_on").isin(list(days)))
 
 
 class ResumableLoad:
@@ -63,7 +66,7 @@ class ResumableLoad:
         for dataset in DATASETS:
             finished = state["finished"].setdefault(dataset.name, {})
             pending = [day for day in landing_days(self.inputs.raw(dataset)) if day.isoformat() not in finished]
-            log.info("%s: %d deliveries are finished and %d are to be loaded", dataset.name, len(finished), len(pending))
+            log.info("%s: %d deliveries are finished and %d are pending", dataset.name, len(finished), len(pending))
             for start in range(0, len(pending), self.days_per_step):
                 days = pending[start : start + self.days_per_step]
                 self.write(dataset, days, rates)
@@ -71,24 +74,25 @@ class ResumableLoad:
                 self._state.save(state)
 
     def write(self, dataset: Dataset, days: Sequence[date], rates: RateSnapshot) -> None:
-        publish_deliveries(self.inputs.raw(dataset).where(is_in("landed_on", days)), dataset, rates, self.root)
+        """Take one step."""
+        publish_deliveries(_landed_on(self.inputs.raw(dataset), days), dataset, rates, self.root)
 
     def summary(self) -> DataFrame:
         """Rows and USD total of each day found in the output, with the attempt that finished it, if any has."""
         spark = self.inputs.spark
 
         def totals(dataset: Dataset) -> DataFrame:
-            usd_total = "sum(amount_in_usd)" if dataset.has_amounts else "CAST(NULL AS DOUBLE)"
-            rows = published(spark, self.root, dataset).read()
-            return labelled(aggregate(rows, ["ingest_date"], row_count="count(*)", usd_total=usd_total), dataset)
+            usd = F.col("amount_in_usd") if dataset.has_amounts else F.lit(None).cast("double")
+            days = published(spark, self.root, dataset).read().groupBy("ingest_date")
+            return days.agg(F.count("*").alias("row_count"), F.sum(usd).alias("usd_total"))
 
         finished = [
-            {"dataset": name, "ingest_date": day, "attempt": attempt}
+            (name, date.fromisoformat(day), attempt)
             for name, days in self._state.load().get("finished", {}).items()
             for day, attempt in days.items()
         ]
         attempts = small_frame(spark, finished, "dataset string, ingest_date date, attempt int")
-        return union_batches(map(totals, DATASETS)).join(attempts, ["dataset", "ingest_date"], "left")
+        return per_dataset(totals).join(attempts, ["dataset", "ingest_date"], "left")
 
 
 def resume_etl(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
@@ -98,26 +102,54 @@ def resume_etl(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     return load.summary()
 
 
+@dataclass(frozen=True)
+class _StrictDelivery:
+    """What a strict run found out about one delivery."""
+
+    delivered: int
+    unreadable_times: int
+    cleaned: int | None
+    is_published: bool
+
+    def stages(self) -> Iterator[tuple[str, int | None, str, str | None]]:
+        """Name, row count, status and error of each stage."""
+        yield "read", self.delivered, "ok", None
+        if self.unreadable_times:
+            yield "utc", None, "failed", f"Unreadable time text in {self.unreadable_times} rows"
+            yield "deduplicated", None, "skipped", None
+            yield "published", None, "skipped", None
+            return
+        yield "utc", self.delivered, "ok", None
+        yield "deduplicated", self.cleaned, "ok", None
+        if self.is_published:
+            yield "published", self.cleaned, "ok", None
+        else:
+            yield "published", None, "failed", "No rate response is ok"
+
+
 def _run_strictly(raw: DataFrame, dataset: Dataset, rates: RateSnapshot | None, root: str) -> DataFrame:
-    """Publish the deliveries that pass, and return one row of counts per delivery."""
+    """Publish the deliveries that pass, and return the stage log. Only counts per day leave the executors."""
     store = published(raw.sparkSession, root, dataset)
+    checks = raw.groupBy("landed_on").agg(F.count("*"), F.count_if(is_unreadable_time(dataset.time_column))).collect()
+    passed = [day for day, _, unreadable in checks if not unreadable]
+
     can_publish = rates is not None or not dataset.has_amounts
-    unreadable = f"count_if({is_unreadable_time(dataset.time_column)})"
-    checked, days = materialize_with(
-        aggregate(raw, ["landed_on AS ingest_date"], delivered="count(*)", unreadable=unreadable),
-        passed="collect_set(if(unreadable = 0, string(ingest_date), NULL))",
-        failed="collect_set(if(unreadable > 0, string(ingest_date), NULL))",
-    )
-    passed, failed = ([date.fromisoformat(day) for day in days[outcome]] for outcome in ("passed", "failed"))
-    cleaned = materialize(clean_deliveries(raw.where(is_in("landed_on", passed)), rates))
     if can_publish:
-        store.write_days(cleaned)
-    store.archive(failed if can_publish else failed + passed, "failed")
-
-    distinct = aggregate(cleaned, ["ingest_date"], cleaned="count(*)")
-    written = aggregate(store.read(passed), ["ingest_date"], written="count(*)")
-    counts = checked.join(distinct, "ingest_date", "left").join(written, "ingest_date", "left")
-    return labelled(with_columns(counts, can_publish=str(can_publish)), dataset)
+        written = publish_deliveries(_landed_on(raw, passed), dataset, rates, root)
+        cleaned = store.row_counts(passed)
+        if sum(cleaned.values()) != written:
+            raise ReconciliationError(f"{written} rows were written, but {sum(cleaned.values())} were read back.")
+    else:
+        cleaned = dict(clean_deliveries(_landed_on(raw, passed)).groupBy("ingest_date").count().collect())
+    store.archive([day for day, _, unreadable in checks if unreadable or not can_publish], "failed")
+
+    entries = [
+        (day, *stage)
+        for day, delivered, unreadable in checks
+        for stage in _StrictDelivery(delivered, unreadable, cleaned.get(day), can_publish).stages()
+    ]
+    schema = "ingest_date date, stage string, row_count bigint, status string, error string"
+    return small_frame(raw.sparkSession, entries, schema)
 
 
 def stage_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -132,22 +164,7 @@ def stage_counts(spark: SparkSession, data_dir: str, root: str | None = None) ->
     def run(dataset: Dataset) -> DataFrame:
         return _run_strictly(inputs.raw(dataset), dataset, inputs.rates_if_any() if dataset.has_amounts else None, root)
 
-    counts = union_batches(together(spark, *(partial(run, dataset) for dataset in DATASETS)))
-    stages = """inline(array(
-        struct('read', delivered, false, CAST(NULL AS STRING)),
-        struct('utc', delivered, false, if(unreadable > 0, concat('Unreadable time text in ', unreadable, ' rows'), NULL)),
-        struct('deduplicated', cleaned AS delivered, unreadable > 0, NULL),
-        struct('published', written AS delivered, unreadable > 0, if(can_publish, NULL, 'No rate response is ok'))
-    )) AS (stage, row_count, is_skipped, error)"""
-    entries = counts.selectExpr("dataset", "ingest_date", stages).selectExpr(
-        "dataset",
-        "ingest_date",
-        "stage",
-        "if(is_skipped OR error IS NOT NULL, NULL, coalesce(row_count, 0)) AS row_count",
-        "CASE WHEN is_skipped THEN 'skipped' WHEN error IS NULL THEN 'ok' ELSE 'failed' END AS status",
-        "if(is_skipped, NULL, error) AS error",
-    )
-    stored = append_log(entries, root, "stages")
+    stored = append_log(run_per_dataset(spark, run), root, "stages")
     warn_each(stored.where("status = 'failed'"), "{dataset} of {ingest_date} failed at stage {stage}: {error}")
     return stored
 
@@ -163,9 +180,14 @@ def backfill_transactions(spark: SparkSession, data_dir: str, root: str | None =
     raw, timeline, store = inputs.raw(TRANSACTIONS), inputs.rate_timeline(), published(spark, root, TRANSACTIONS)
     closing_time = end_of_day("ingest_date")
 
-    converted = timeline.convert(clean_deliveries(raw), closing_time)
-    store.write_days(converted.where("response_id IS NOT NULL").drop("response_id", "rate"))
-    days = timeline.with_response(raw.selectExpr("landed_on AS ingest_date").distinct(), closing_time)
-    skipped = append_log(days, root, "backfill_rates").where("response_id IS NULL")
-    warn_each(skipped, "Ingest day {ingest_date} is skipped: no rates were known by then")
-    return store.read().select("ingest_date", *TRANSACTIONS.columns, "amount_in_usd")
+    def rebuild() -> None:
+        converted = timeline.convert(clean_deliveries(raw), closing_time)
+        store.write_days(converted.where("response_id IS NOT NULL").drop("response_id", "rate"))
+
+    def record_rates() -> None:
+        days = timeline.with_response(raw.selectExpr("landed_on AS ingest_date").distinct(), closing_time)
+        skipped = append_log(days, root, "backfill_rates").where("response_id IS NULL")
+        warn_each(skipped, "Ingest day {ingest_date} is skipped: no rates were known by then")
+
+    together(spark, rebuild, record_rates)
+    return store.read().select("ingest_date", *TRANSACTIONS.published_columns)

@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quayline.datasets import CLICKSTREAM, DATASETS, TRANSACTIONS
+from quayline.datasets import CLICKSTREAM, TRANSACTIONS, Dataset
 from quayline.functions.times import utc_date
 from quayline.operators import sketches
-from quayline.operators.cleaning import union_batches
-from quayline.operators.columns import aggregate
-from quayline.plans.inputs import Inputs, labelled
+from quayline.plans.inputs import Inputs, per_dataset
 from quayline.runtime.workspace import new_folder
 from quayline.sinks.merge_table import MergeTable
 
-CATEGORY_COLUMNS = {
+# The columns in which a single value can come to dominate.
+KEY_COLUMNS = {
     TRANSACTIONS: ("user_id", "currency"),
     CLICKSTREAM: ("user_id", "session_id", "page_url", "device", "location"),
 }
@@ -38,10 +38,7 @@ def approx_amount_quantiles(
 def frequent_values(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """The values that dominate a raw column, such as shared accounts and placeholder codes."""
     inputs = Inputs(spark, data_dir)
-    return union_batches(
-        labelled(sketches.frequent_values(inputs.raw(dataset), columns, min_share), dataset)
-        for dataset, columns in CATEGORY_COLUMNS.items()
-    )
+    return per_dataset(lambda dataset: sketches.frequent_values(inputs.raw(dataset), KEY_COLUMNS[dataset], min_share))
 
 
 def approx_active_users(
@@ -55,11 +52,11 @@ def approx_active_users(
     inputs = Inputs(spark, data_dir)
     root = root or new_folder(spark, "active-users")
     stored = MergeTable(spark, f"{root}/active_user_sketches", "activity_date date, users binary")
-    activity = union_batches(
-        inputs.typed(dataset).selectExpr("user_id", f"{utc_date(dataset.time_column)} AS activity_date").dropna()
-        for dataset in DATASETS
-    )
-    fresh = aggregate(activity, ["activity_date"], users=sketches.distinct_sketch("user_id"))
-    stored.replace(aggregate(fresh.union(stored.read()), ["activity_date"], users="hll_union_agg(users)"))
+
+    def activity(dataset: Dataset) -> DataFrame:
+        return inputs.typed(dataset).select("user_id", utc_date(dataset.time_column).alias("activity_date")).dropna()
+
+    fresh = per_dataset(activity).groupBy("activity_date").agg(sketches.distinct_sketch("user_id").alias("users"))
+    stored.replace(fresh.union(stored.read()).groupBy("activity_date").agg(F.hll_union_agg("users").alias("users")))
     estimates = sketches.trailing_distinct(stored.read(), "activity_date", "users", windows)
     return estimates.withColumnRenamed("estimate", "user_estimate")

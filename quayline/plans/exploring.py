@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayline.datasets import CLICKSTREAM, DATASETS, TRANSACTIONS, Dataset
 from quayline.operators import profiling
 from quayline.operators.cleaning import union_batches
-from quayline.operators.columns import aggregate
 from quayline.operators.sketches import sample_by_key
-from quayline.plans.inputs import Inputs, labelled
-from quayline.runtime.session import together
+from quayline.plans.inputs import Inputs, run_per_dataset
 from quayline.runtime.workspace import new_folder
 from quayline.sinks.parquet import write_parquet
-from quayline.sources.landed import warn_of_refused_files
+from quayline.sources.landed import is_readable, warn_of_refused_files
 from quayline.sources.workbooks import Workbooks
 
 
@@ -55,15 +54,18 @@ def preview(spark: SparkSession, data_dir: str, rows: int = profiling.PREVIEW_RO
 
 
 def profile_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headers, cell types, missing values and duplicates of each readable workbook. The others are reported.
-
-    ``Workbooks.preview`` shows a workbook's first records.
-    """
+    """Headers, cell types, missing values and duplicates of each readable workbook. The others are reported."""
     workbooks = Workbooks(Inputs(spark, data_dir).table("workbook_files"))
-    warn_of_refused_files(workbooks.verdicts("defect IS NOT NULL"))
+    warn_of_refused_files(workbooks.verdicts().where(~is_readable()))
     return workbooks.profile()
 
 
+def preview_workbook(spark: SparkSession, data_dir: str, file_path: str) -> DataFrame:
+    """The first five records of one workbook, to go with its profile. No other workbook is decoded."""
+    chosen = Inputs(spark, data_dir).table("workbook_files").where(F.col("file_path") == file_path)
+    return Workbooks(chosen).preview(file_path)
+
+
 def sample_users(
     spark: SparkSession, data_dir: str, root: str | None = None, fraction: float = 0.1, seed: int = 0
 ) -> DataFrame:
@@ -78,12 +80,10 @@ def sample_users(
     def write_sample(dataset: Dataset) -> DataFrame:
         path = f"{root}/{dataset.name}"
         write_parquet(sample_by_key(inputs.cleaned(dataset), "user_id", fraction, seed), path)
-        return labelled(spark.read.schema(dataset.schema).parquet(path).select("user_id"), dataset)
-
-    samples = together(spark, lambda: write_sample(TRANSACTIONS), lambda: write_sample(CLICKSTREAM))
-    return aggregate(
-        union_batches(samples),
-        ["user_id"],
-        txn_count=f"count_if(dataset = '{TRANSACTIONS.name}')",
-        click_count=f"count_if(dataset = '{CLICKSTREAM.name}')",
+        return spark.read.schema(dataset.schema).parquet(path).select("user_id")
+
+    users = run_per_dataset(spark, write_sample).groupBy("user_id")
+    return users.agg(
+        F.count_if(F.col("dataset") == TRANSACTIONS.name).alias("txn_count"),
+        F.count_if(F.col("dataset") == CLICKSTREAM.name).alias("click_count"),
     )

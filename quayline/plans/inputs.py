@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayline.datasets import DATASETS, TRANSACTIONS, Dataset
 from quayline.errors import RatesError
-from quayline.functions.sql_text import literal
 from quayline.operators.cleaning import first_landings, typed, union_batches
 from quayline.operators.currency import RateTimeline, convert_currency
+from quayline.runtime.session import together
 from quayline.sources.rates import RateSnapshot, current_rates, good_responses
 from quayline.sources.tables import read_table
 
 
 class Inputs:
+    """The tables in ``data_dir``, as listed in ``sources.tables``."""
+
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
@@ -51,7 +54,7 @@ class Inputs:
 
     def report_on_sources(self, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply a report to the source columns of each raw table, and stack the results under the datasets' names."""
-        return union_batches(labelled(report(self.source(dataset)), dataset) for dataset in DATASETS)
+        return per_dataset(lambda dataset: report(self.source(dataset)))
 
     @cached_property
     def rates(self) -> RateSnapshot:
@@ -70,16 +73,27 @@ class Inputs:
 
 def landing_days(df: DataFrame) -> list[date]:
     """The days on which anything landed, oldest first."""
-    return df.selectExpr("sort_array(collect_set(landed_on))").first()[0]
+    return df.select(F.sort_array(F.collect_set("landed_on"))).first()[0]
 
 
 def in_day_batches(df: DataFrame, batches: int) -> list[DataFrame]:
     """Cut a backlog into at most ``batches`` runs of whole landing days, oldest first. No row is left out."""
     days = landing_days(df)
     runs = (days[len(days) * part // batches : len(days) * (part + 1) // batches] for part in range(batches))
-    return [df.where(f"landed_on BETWEEN {literal(run[0])} AND {literal(run[-1])}") for run in runs if run]
+    return [df.where(F.col("landed_on").between(run[0], run[-1])) for run in runs if run]
 
 
 def labelled(df: DataFrame, dataset: Dataset) -> DataFrame:
     """Put the dataset's name in front of a result."""
-    return df.selectExpr(f"{literal(dataset.name)} AS dataset", "*")
+    return df.select(F.lit(dataset.name).alias("dataset"), "*")
+
+
+def per_dataset(build: Callable[[Dataset], DataFrame]) -> DataFrame:
+    """Stack one result for each dataset under the datasets' names."""
+    return union_batches(labelled(build(dataset), dataset) for dataset in DATASETS)
+
+
+def run_per_dataset(spark: SparkSession, step: Callable[[Dataset], DataFrame]) -> DataFrame:
+    """Like ``per_dataset``, for a step that runs Spark jobs of its own. The datasets take it at the same time."""
+    results = together(spark, *(partial(step, dataset) for dataset in DATASETS))
+    return union_batches(map(labelled, results, DATASETS))

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from heapq import nlargest
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayline.datasets import CLICKSTREAM, DATASETS, TRANSACTIONS, Dataset
-from quayline.functions.sql_text import is_in, literal
+from quayline.functions.columns import any_of
 from quayline.functions.times import end_of_day, start_of_day, utc_date
-from quayline.operators.cleaning import first_landings, typed, union_batches
-from quayline.operators.columns import aggregate, with_columns
+from quayline.operators.cleaning import first_landings, typed
 from quayline.operators.currency import convert_currency
 from quayline.operators.joins import join_side, total_bytes, without_matches
-from quayline.plans.inputs import Inputs, in_day_batches, labelled
+from quayline.plans.inputs import Inputs, in_day_batches, per_dataset
 from quayline.runtime.session import together
-from quayline.runtime.workspace import materialize, materialize_with, new_folder
+from quayline.runtime.workspace import as_days, days_metric, materialize, materialize_with, new_folder
 from quayline.sinks.day_store import DayStore, published
 from quayline.sinks.ledger import FileLedger, RowSet
 from quayline.sinks.merge_table import MergeTable
@@ -32,21 +33,20 @@ VERSION_ORDER = ("landed_on", "txn_time", "amount", "currency", "user_id")
 _MAX_TIME_RANGES = 8
 
 
-def _days_of(day: str) -> str:
-    return f"concat_ws(' ', collect_set(string({day})))"
+def _covering_ranges(days: Sequence[date]) -> list[tuple[date, date]]:
+    """At most ``_MAX_TIME_RANGES`` ranges that cover all the sorted days and leave out the widest gaps."""
+    if not days:
+        return []
+    gaps = sorted(nlargest(_MAX_TIME_RANGES - 1, pairwise(days), key=lambda gap: gap[1] - gap[0]))
+    firsts = [days[0], *(after for _, after in gaps)]
+    lasts = [*(before for before, _ in gaps), days[-1]]
+    return list(zip(firsts, lasts, strict=True))
 
 
-def _parse_days(listed: str) -> list[date]:
-    return sorted(map(date.fromisoformat, listed.split()))
-
-
-def _on_or_near(time: str, days: Iterable[date]) -> str:
+def _on_or_near(time: Column, days: Sequence[date]) -> Column:
     """A condition that Parquet can skip row groups by, true at least for a null time and for all given days."""
-    days = sorted(days)
-    gaps = sorted(sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[: _MAX_TIME_RANGES - 1])
-    firsts, lasts = days[:1] + [after for _, after in gaps], [before for before, _ in gaps] + days[-1:]
-    ranges = (f"{time} BETWEEN {start_of_day(literal(a))} AND {end_of_day(literal(b))}" for a, b in zip(firsts, lasts))
-    return " OR ".join([f"{time} IS NULL", *ranges])
+    ranges = (time.between(start_of_day(F.lit(first)), end_of_day(F.lit(last))) for first, last in _covering_ranges(days))
+    return any_of([time.isNull(), *ranges])
 
 
 class IncrementalLoad:
@@ -63,27 +63,31 @@ class IncrementalLoad:
 
     def run(self, files: DataFrame, rates: RateSnapshot) -> None:
         unseen = files.select("file_path", "landed_on").join(self.ledger.read(), "file_path", "left_anti")
-        unseen, found = materialize_with(unseen, days=_days_of("landed_on"), size_bytes=total_bytes(unseen))
-        if not found["days"]:
+        unseen, found = materialize_with(unseen, days=days_metric("landed_on"), size_bytes=total_bytes(unseen))
+        if not (days := as_days(found["days"])):
             return
         # The condition on the day keeps the content of old files from being read at all.
-        recent = files.where(is_in("landed_on", _parse_days(found["days"])))
+        recent = files.where(F.col("landed_on").isin(days))
         fresh = CsvFiles(recent.join(join_side(unseen, found["size_bytes"]), "file_path", "left_semi"))
         *_, verdicts = together(
             self.spark,
             *(partial(self._append_new_rows, fresh, dataset, rates) for dataset in DATASETS),
-            lambda: materialize(fresh.verdicts().select(*self.ledger.columns)),
+            partial(self._judge, fresh),
         )
-        warn_of_refused_files(verdicts)
         self.ledger.record(verdicts)
 
+    def _judge(self, files: CsvFiles) -> DataFrame:
+        verdicts = materialize(files.verdicts().select(*self.ledger.columns))
+        warn_of_refused_files(verdicts)
+        return verdicts
+
     def _append_new_rows(self, files: CsvFiles, dataset: Dataset, rates: RateSnapshot) -> None:
         store = published(self.spark, self.root, dataset)
         rows = first_landings(files.records(dataset).drop("file_path"))
         if store.days():
             # Equal rows have equal times, so only the stored rows of the same event days are compared.
-            rows, found = materialize_with(rows, days=_days_of(utc_date(dataset.time_column)))
-            known = store.read().where(_on_or_near(dataset.time_column, _parse_days(found["days"])))
+            rows, found = materialize_with(rows, days=days_metric(utc_date(dataset.time_column)))
+            known = store.read().where(_on_or_near(F.col(dataset.time_column), as_days(found["days"])))
             rows = without_matches(rows, known, dataset.columns)
         dated = convert_currency(rows, rates).withColumnRenamed("landed_on", "ingest_date")
         store.append(dated, sort_by=dataset.time_column)
@@ -92,11 +96,9 @@ class IncrementalLoad:
         """Per dataset and ingest day: its accepted files, their records, and the rows that were new."""
         day = ["dataset", "ingest_date"]
         accepted = self.ledger.read().where("status = 'accepted'").withColumnRenamed("landed_on", "ingest_date")
-        loaded = aggregate(accepted, day, file_count="count(*)", record_count="sum(record_count)")
-        rows = union_batches(
-            labelled(published(self.spark, self.root, dataset).read(), dataset).select(*day) for dataset in DATASETS
-        )
-        return loaded.join(aggregate(rows, day, new_rows="count(*)"), day, "left").fillna(0, "new_rows")
+        loaded = accepted.groupBy(day).agg(F.count("*").alias("file_count"), F.sum("record_count").alias("record_count"))
+        rows = per_dataset(lambda dataset: published(self.spark, self.root, dataset).read().select("ingest_date"))
+        return loaded.join(rows.groupBy(day).agg(F.count("*").alias("new_rows")), day, "left").fillna(0, "new_rows")
 
 
 def incremental_load(spark: SparkSession, data_dir: str, root: str | None = None, runs: int = 3) -> DataFrame:
@@ -110,15 +112,15 @@ def incremental_load(spark: SparkSession, data_dir: str, root: str | None = None
 
 
 class LatestTransactions:
-    """A stored table with the latest version of each transaction, partitioned by the day that version landed.
+    """A stored table with the latest version of each transaction, partitioned by the week that version landed.
 
-    A merge reads the ids of the whole table, but rewrites only the days that gain or may lose a row.
+    A merge reads the ids of the whole table, but rewrites only the weeks that gain or may lose a row.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         schema = f"{TRANSACTIONS.published_schema}, landed_on date"
-        self.table = MergeTable(spark, f"{root}/latest_transactions", schema, partition_by="landed_on")
+        self.table = MergeTable(spark, f"{root}/latest_transactions", schema, F.trunc("landed_on", "week"))
         self.without_id = RowSet(spark, f"{root}/transactions_without_id", TRANSACTIONS)
 
     def merge(self, raw: DataFrame, rates: RateSnapshot) -> None:
@@ -134,7 +136,7 @@ class LatestTransactions:
         challenged = self.table.read().join(versions.select("txn_id").distinct(), "txn_id", "left_semi")
         touched = self.table.partitions_of(versions.select("landed_on").union(challenged.select("landed_on")))
         candidates = convert_currency(versions, rates).unionByName(self.table.read(touched))
-        latest = aggregate(candidates, ["txn_id"], latest=f"max(struct({', '.join(VERSION_ORDER)}, amount_in_usd))")
+        latest = candidates.groupBy("txn_id").agg(F.max(F.struct(*VERSION_ORDER, "amount_in_usd")).alias("latest"))
         self.table.replace(latest.select("txn_id", "latest.*"), touched)
 
 
@@ -158,9 +160,9 @@ class ClicksByDay:
 
     def merge(self, raw: DataFrame) -> None:
         """Add the clicks that are not stored yet. Only their own days are read, and no file is rewritten."""
-        dated = with_columns(first_landings(typed(raw)), click_date=utc_date("click_time"))
-        clicks, found = materialize_with(dated, days=_days_of("click_date"))
-        known = self.store.read(_parse_days(found["days"]))
+        dated = first_landings(typed(raw)).withColumn("click_date", utc_date("click_time"))
+        clicks, found = materialize_with(dated, days=days_metric("click_date"))
+        known = self.store.read(as_days(found["days"]))
         fresh = without_matches(clicks.where("click_date IS NOT NULL"), known, CLICKSTREAM.columns)
         together(
             self.spark,
@@ -170,12 +172,11 @@ class ClicksByDay:
 
     def summary(self) -> DataFrame:
         """Per day: its clicks, those that landed after it, and when the last one was added."""
-        return aggregate(
-            self.store.read(),
-            ["click_date"],
-            click_count="count(*)",
-            late_count="count_if(landed_on > click_date)",
-            last_added_on="max(landed_on)",
+        days = self.store.read().groupBy("click_date")
+        return days.agg(
+            F.count("*").alias("click_count"),
+            F.count_if(F.expr("landed_on > click_date")).alias("late_count"),
+            F.max("landed_on").alias("last_added_on"),
         )
 
 

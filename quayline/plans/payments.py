@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayline.datasets import TRANSACTIONS
-from quayline.functions.sql_text import labels_where
+from quayline.functions.columns import labels_where
 from quayline.functions.times import time_slice, utc_date, utc_week
 from quayline.functions.values import is_positive_finite
-from quayline.operators.columns import aggregate, with_columns
+from quayline.operators.cleaning import first_landings, typed, union_batches
+from quayline.operators.joins import GroupSummary
 from quayline.operators.sequences import SLICE_SECONDS, number_within, with_recent_previous
 from quayline.plans.inputs import Inputs
 from quayline.plans.merging import VERSION_ORDER
@@ -18,38 +19,38 @@ from quayline.runtime.session import small_frame
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """USD revenue and refunds per day and currency, per day, and in total. ``grain`` tells the three apart."""
-    rows = Inputs(spark, data_dir).transactions_in_usd()
-    rows = rows.selectExpr(f"{utc_date('txn_time')} AS txn_date", "currency", "user_id", "amount_in_usd AS usd", "1 AS n")
+    transactions = Inputs(spark, data_dir).transactions_in_usd()
+    rows = transactions.withColumns({"txn_date": utc_date("txn_time"), "counts": F.lit(True)})
     # A rollup of nothing has no rows. One row that counts for nothing makes sure of the total.
-    rows = rows.unionByName(small_frame(spark, [{"n": 0}], "n int"), allowMissingColumns=True)
-    measures = (
-        "CASE grouping_id() WHEN 0 THEN 'day_currency' WHEN 1 THEN 'day' ELSE 'total' END AS grain",
-        "sum(n) AS txn_count",
-        "count(DISTINCT user_id) AS payers",
-        "sum(greatest(usd, 0D)) AS gross_usd",
-        "sum(least(usd, 0D)) AS refunds_usd",
-        "coalesce(sum(usd), 0D) AS net_usd",
+    rows = union_batches([rows, small_frame(spark, [(False,)], "counts boolean")])
+    grain = F.when(F.grouping("txn_date") == 1, "total").when(F.grouping("currency") == 1, "day").otherwise("day_currency")
+    usd, zero = F.col("amount_in_usd"), F.lit(0.0)
+    totals = rows.rollup("txn_date", "currency").agg(
+        grain.alias("grain"),
+        F.count_if("counts").alias("txn_count"),
+        F.count_distinct("user_id").alias("payers"),
+        F.sum(F.greatest(usd, zero)).alias("gross_usd"),
+        F.sum(F.least(usd, zero)).alias("refunds_usd"),
+        F.coalesce(F.sum(usd), zero).alias("net_usd"),
     )
-    totals = rows.rollup("txn_date", "currency").agg(*map(F.expr, measures)).where("txn_count > 0 OR grain = 'total'")
-    return totals.selectExpr("grain", "* EXCEPT (grain)")
+    return totals.where("txn_count > 0 OR grain = 'total'").selectExpr("grain", "* EXCEPT (grain)")
 
 
 def top_spenders(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The users who spent most in each week, refunds aside, with their share of all that was spent in it."""
-    payments = Inputs(spark, data_dir).transactions_in_usd().dropna(subset=["user_id", "txn_time"])
-    spenders = aggregate(
-        payments.where(is_positive_finite("amount")),
-        [f"{utc_week('txn_time')} AS week_start", "user_id"],
-        txn_count="count(*)",
-        usd_total="sum(amount_in_usd)",
+    spenders = (
+        Inputs(spark, data_dir)
+        .transactions_in_usd()
+        .where(F.isnotnull("user_id") & F.isnotnull("txn_time") & is_positive_finite("amount"))
+        .groupBy(utc_week("txn_time").alias("week_start"), "user_id")
+        .agg(F.count("*").alias("txn_count"), F.sum("amount_in_usd").alias("usd_total"))
     )
     # With only a rank in the window, each task passes on just its own leaders of a week. So the total is joined.
-    ranked = with_columns(spenders, place="row_number() OVER (PARTITION BY week_start ORDER BY usd_total DESC, user_id)")
-    weeks = aggregate(spenders, ["week_start"], week_total="sum(usd_total)")
-    leaders = ranked.where(f"place <= {places}").join(weeks, "week_start")
-    return leaders.selectExpr(
-        "week_start", "place", "user_id", "txn_count", "usd_total", "try_divide(usd_total, week_total) AS week_share"
-    )
+    place = F.row_number().over(Window.partitionBy("week_start").orderBy(F.desc("usd_total"), "user_id"))
+    leaders = spenders.withColumn("place", place).where(F.col("place") <= places)
+    weeks = spenders.groupBy("week_start").agg(F.sum("usd_total").alias("week_total"))
+    week_share = F.try_divide("usd_total", "week_total").alias("week_share")
+    return leaders.join(weeks, "week_start").select("week_start", "place", "user_id", "txn_count", "usd_total", week_share)
 
 
 def double_charges(spark: SparkSession, data_dir: str, within_seconds: int = 60) -> DataFrame:
@@ -62,17 +63,23 @@ def double_charges(spark: SparkSession, data_dir: str, within_seconds: int = 60)
 
 
 def transaction_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of each ``txn_id`` that came with different values: when each version held and what it changed."""
-    versions = Inputs(spark, data_dir).first_landings(TRANSACTIONS).where("txn_id IS NOT NULL")
-    slice_by = f"struct(landed_on, {time_slice('txn_time', SLICE_SECONDS)})"
+    """The history of each ``txn_id`` that came with different values: when each version held and what it changed.
+
+    Most ids come once. They are sorted out on the id column alone, before any whole row is compared.
+    """
+    raw = Inputs(spark, data_dir).raw(TRANSACTIONS).where("txn_id IS NOT NULL")
+    repeated = GroupSummary(raw.groupBy("txn_id").count().where("count > 1"), ["txn_id"], "count")
+    versions = first_landings(typed(repeated.joined_to(raw, "inner").drop("count")))
+    slice_by = F.struct("landed_on", time_slice("txn_time", SLICE_SECONDS))
     history = number_within(versions, ["txn_id"], VERSION_ORDER, slice_by, min_rows=2)
+
     values = [name for name in TRANSACTIONS.columns if name != "txn_id"]
-    changed = labels_where({name: f"position > 1 AND {name} IS DISTINCT FROM previous.{name}" for name in values})
-    return history.selectExpr(
+    differs = {name: F.isnotnull("previous") & ~F.equal_null(name, f"previous.{name}") for name in values}
+    return history.select(
         "txn_id",
-        "CAST(position AS INT) AS version_no",
+        F.col("position").cast("int").alias("version_no"),
         *values,
-        "landed_on AS valid_from",
-        "next.landed_on AS valid_to",
-        f"{changed} AS changed",
+        F.col("landed_on").alias("valid_from"),
+        F.col("next.landed_on").alias("valid_to"),
+        labels_where(differs).alias("changed"),
     )

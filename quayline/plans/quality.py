@@ -5,21 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from quayline.datasets import CLICKSTREAM, DATASETS, TRANSACTIONS
+from quayline.datasets import CLICKSTREAM, DATASETS, TRANSACTIONS, Dataset
 from quayline.errors import ReconciliationError
 from quayline.functions.times import utc_date
 from quayline.operators import quality
 from quayline.operators.cleaning import count_copies, nan_to_null, typed, union_batches
-from quayline.operators.columns import aggregate, with_columns
-from quayline.plans.inputs import Inputs, labelled
+from quayline.plans.inputs import Inputs, per_dataset
 from quayline.plans.publishing import publish
 from quayline.runtime.alerts import log, warn_each
 from quayline.runtime.session import together
 from quayline.runtime.workspace import materialize, materialize_with, new_folder, observed, utc_today
 from quayline.sinks.day_store import DayStore, published
 
+REQUIRED_CLICK_COLUMNS = tuple(CLICKSTREAM.columns)
 QUARANTINE_SCHEMA = f"{TRANSACTIONS.raw_schema}, reasons array<string>"
 METRICS_SCHEMA = (
     "dataset string, column_name string, row_count bigint, null_count bigint, blank_count bigint, "
@@ -27,7 +28,7 @@ METRICS_SCHEMA = (
 )
 
 
-def check_missing(spark: SparkSession, data_dir: str, required: Sequence[str] = tuple(CLICKSTREAM.columns)) -> DataFrame:
+def check_missing(spark: SparkSession, data_dir: str, required: Sequence[str] = REQUIRED_CLICK_COLUMNS) -> DataFrame:
     """The cleaned clicks that lack a required value, naming the columns. An unreadable time counts as lacking."""
     return quality.check_missing(Inputs(spark, data_dir).cleaned(CLICKSTREAM), required)
 
@@ -43,7 +44,7 @@ def quarantine_transactions(
     root, ingest_date = root or new_folder(spark, "published"), ingest_date or utc_today()
     quarantine = DayStore(spark, root, "quarantined_transactions", QUARANTINE_SCHEMA)
     judged = quality.with_rejection_reasons(inputs.raw(TRANSACTIONS), inputs.rates)
-    rejected, seen = observed(judged.where("size(reasons) > 0"), rows="count(*)")
+    rejected, seen = observed(judged.where("size(reasons) > 0"), rows=F.count("*"))
     passed, _ = together(
         spark,
         lambda: publish(typed(judged.where("size(reasons) = 0")), TRANSACTIONS, inputs.rates, root, ingest_date),
@@ -55,31 +56,31 @@ def quarantine_transactions(
 
 def expected_totals(raw: DataFrame) -> DataFrame:
     """Per currency: the raw rows and amounts, and how many rows cleaning should remove for which reason."""
-    as_written = count_copies(nan_to_null(raw.select(*TRANSACTIONS.columns)))
-    as_meant = aggregate(typed(as_written), TRANSACTIONS.columns, copies="sum(copies)", spellings="count(*)")
-    return aggregate(
-        as_meant,
-        ["currency"],
-        raw_rows="sum(copies)",
-        exact_copies="sum(copies - spellings)",
-        time_copies="sum(spellings - 1)",
-        raw_amount="sum(amount * copies)",
+    as_written = typed(count_copies(nan_to_null(raw.select(TRANSACTIONS.columns))))
+    as_meant = as_written.groupBy(TRANSACTIONS.columns).agg(
+        F.sum("copies").alias("copies"), F.count("*").alias("spellings")
+    )
+    copies, spellings = F.col("copies"), F.col("spellings")
+    return as_meant.groupBy("currency").agg(
+        F.sum(copies).alias("raw_rows"),
+        F.sum(copies - spellings).alias("exact_copies"),
+        F.sum(spellings - 1).alias("time_copies"),
+        F.sum(copies * F.col("amount")).alias("raw_amount"),
     )
 
 
 def reconcile(expected: DataFrame, found: DataFrame) -> DataFrame:
-    """Set the ``expected_totals`` beside the published rows, and fail unless every currency's rows are accounted for."""
-    totals = aggregate(
-        union_batches([expected, found.selectExpr("currency", "amount", "amount_in_usd", "true AS is_published")]),
-        ["currency"],
-        **{name: f"coalesce(sum({name}), 0)" for name in ("raw_rows", "exact_copies", "time_copies")},
-        published_rows="count(is_published)",
-        raw_amount="sum(raw_amount)",
-        published_amount="sum(amount)",
-        published_usd="sum(amount_in_usd)",
+    """Set the ``expected_totals`` beside the published rows, and fail unless every currency's rows add up."""
+    both = union_batches([expected, found.selectExpr("currency", "amount", "amount_in_usd", "true AS is_published")])
+    totals = both.groupBy("currency").agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("raw_rows", "exact_copies", "time_copies")),
+        F.count("is_published").alias("published_rows"),
+        F.sum("raw_amount").alias("raw_amount"),
+        F.sum("amount").alias("published_amount"),
+        F.sum("amount_in_usd").alias("published_usd"),
     )
-    is_off = "raw_rows <> exact_copies + time_copies + published_rows"
-    totals, seen = materialize_with(totals, unbalanced=f"count_if({is_off})")
+    is_off = F.expr("raw_rows <> exact_copies + time_copies + published_rows")
+    totals, seen = materialize_with(totals, unbalanced=F.count_if(is_off))
     if seen["unbalanced"]:
         warn_each(totals.where(is_off), "{currency}: {published_rows} of {raw_rows} raw rows were published")
         raise ReconciliationError(f"The row counts of {seen['unbalanced']} currencies do not balance.")
@@ -107,11 +108,9 @@ def daily_quality_metrics(spark: SparkSession, data_dir: str, root: str | None =
     """
     inputs = Inputs(spark, data_dir)
     store = DayStore(spark, root or new_folder(spark, "quality"), "quality_metrics", METRICS_SCHEMA, "landed_on")
-    metrics = union_batches(
-        labelled(quality.delivery_metrics(inputs.raw(dataset), dataset, inputs.rates), dataset) for dataset in DATASETS
-    )
+    metrics = per_dataset(lambda dataset: quality.delivery_metrics(inputs.raw(dataset), dataset, inputs.rates))
     store.write_days(metrics)
-    return store.read().select(*metrics.columns)
+    return store.read().select(metrics.columns)
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,23 +119,20 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     The window runs over one row per number of days.
     """
     inputs = Inputs(spark, data_dir)
-    lags = union_batches(
-        labelled(inputs.first_landings(dataset), dataset)
-        .where(f"{dataset.time_column} IS NOT NULL")
-        .selectExpr("dataset", f"datediff(landed_on, {utc_date(dataset.time_column)}) AS lag_days")
-        for dataset in DATASETS
-    )
-    return with_columns(
-        aggregate(lags, ["dataset", "lag_days"], row_count="count(*)"),
-        cumulative_share="sum(row_count) OVER (PARTITION BY dataset ORDER BY lag_days)"
-        " / sum(row_count) OVER (PARTITION BY dataset)",
-    )
+
+    def lags(dataset: Dataset) -> DataFrame:
+        timed = inputs.first_landings(dataset).where(F.isnotnull(dataset.time_column))
+        return timed.select(F.datediff("landed_on", utc_date(dataset.time_column)).alias("lag_days"))
+
+    counts = per_dataset(lags).groupBy("dataset", "lag_days").agg(F.count("*").alias("row_count"))
+    rows, all_lags = F.sum("row_count"), Window.partitionBy("dataset")
+    return counts.withColumn("cumulative_share", rows.over(all_lags.orderBy("lag_days")) / rows.over(all_lags))
 
 
 def volume_alerts(spark: SparkSession, data_dir: str, low: float = 0.5, high: float = 1.5) -> DataFrame:
     """Each day's raw rows against the median of the week before. Missing, low and high days are warned of."""
     inputs = Inputs(spark, data_dir)
-    landings = union_batches(labelled(inputs.raw(dataset).select("landed_on"), dataset) for dataset in DATASETS)
+    landings = per_dataset(lambda dataset: inputs.raw(dataset).select("landed_on"))
     volumes = materialize(quality.judge_volumes(landings, [dataset.name for dataset in DATASETS], low, high))
     warn_each(
         volumes.where("status IN ('missing', 'low', 'high')"),

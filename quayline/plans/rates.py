@@ -4,20 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from quayline.datasets import TRANSACTIONS
+from quayline.functions.columns import text_array
 from quayline.functions.names import ascii_upper
-from quayline.functions.sql_text import text_array
 from quayline.functions.times import end_of_day, utc_date
-from quayline.operators.columns import aggregate, with_columns
 from quayline.operators.currency import QUOTED_CURRENCIES, RateTimeline, convert_currency, rate_lookup, restate_in
 from quayline.operators.sequences import as_of_join, with_previous
 from quayline.plans.inputs import Inputs
 from quayline.runtime.session import together
-from quayline.runtime.workspace import materialize, new_folder
+from quayline.runtime.workspace import new_folder
 from quayline.sinks.merge_table import MergeTable
-from quayline.sources.rates import good_responses, judge_responses, warn_of_failed_responses
+from quayline.sources.rates import (
+    RESPONSE_ORDER,
+    good_responses,
+    judge_responses,
+    newest_good_response,
+    warn_of_failed_responses,
+)
 
 RATE_HISTORY_SCHEMA = "rate_date date, currency string, rate double, response_id bigint, age_days int"
 
@@ -25,28 +31,33 @@ RATE_HISTORY_SCHEMA = "rate_date date, currency string, rate double, response_id
 def rate_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rates: those of the newest good response. Warns of failed responses that are newer still."""
     inputs = Inputs(spark, data_dir)
-    rates = inputs.rates
-    fetched_at = f"timestamp_micros({rates.fetched_micros}L)"
-    is_newer = f"fetched_at > {fetched_at} OR (fetched_at = {fetched_at} AND response_id > {rates.response_id}L)"
-    warn_of_failed_responses(inputs.table("rate_responses").where(is_newer))
-    return with_columns(rates.to_frame(spark), response_id=f"{rates.response_id}L", fetched_at=fetched_at)
+    chosen = {
+        "response_id": F.lit(inputs.rates.response_id).cast("bigint"),
+        "fetched_at": F.timestamp_micros(F.lit(inputs.rates.fetched_micros)),
+    }
+    is_newer = F.struct(*RESPONSE_ORDER) > F.struct(*(chosen[name].alias(name) for name in RESPONSE_ORDER))
+    warn_of_failed_responses(judge_responses(inputs.table("rate_responses").where(is_newer)))
+    return inputs.rates.to_frame(spark).withColumns(chosen)
 
 
 def rate_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each response of the rate service is ok or what is wrong with it. Failures are warned of."""
-    responses = Inputs(spark, data_dir).table("rate_responses")
-    warn_of_failed_responses(responses)
-    return with_columns(judge_responses(responses), rate_count="array_size(map_keys(rates))").drop("rates")
+    judged = judge_responses(Inputs(spark, data_dir).table("rate_responses"))
+    warn_of_failed_responses(judged)
+    return judged.withColumn("rate_count", F.array_size(F.map_keys("rates"))).drop("rates")
 
 
 def rate_quotes(spark: SparkSession, data_dir: str, codes: Sequence[str] | None = QUOTED_CURRENCIES) -> DataFrame:
     """Each good response's rate for the given codes, or for all it has, with its ``ratio`` to the previous quote."""
-    wanted = "map_keys(rates)" if codes is None else text_array(dict.fromkeys(codes))
-    good = good_responses(Inputs(spark, data_dir).table("rate_responses"))
-    quotes = good.selectExpr("*", f"explode({wanted}) AS currency").selectExpr(
-        "response_id", "fetched_at", "currency", "rates[currency] AS rate", "rates[currency] IS NULL AS is_gap"
+    wanted = F.map_keys("rates") if codes is None else text_array(dict.fromkeys(codes))
+    quotes = (
+        good_responses(Inputs(spark, data_dir).table("rate_responses"))
+        .withColumn("currency", F.explode(wanted))
+        .withColumn("rate", F.try_element_at("rates", "currency"))
+        .withColumn("is_quoted", F.isnotnull("rate"))
+        .drop("rates")
     )
-    moves = with_previous(quotes, ["currency", "is_gap"], ["fetched_at", "response_id"])
+    moves = with_previous(quotes, ["currency", "is_quoted"], RESPONSE_ORDER)
     return moves.selectExpr("response_id", "fetched_at", "currency", "rate", "rate / previous.rate AS ratio")
 
 
@@ -56,14 +67,18 @@ def rate_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     A ``near_miss`` would find one if it were trimmed and in upper case.
     """
     inputs = Inputs(spark, data_dir)
-    totals = aggregate(inputs.transactions_in_usd(), ["currency"], txn_count="count(*)", usd_total="sum(amount_in_usd)")
+    currencies = inputs.transactions_in_usd().groupBy("currency")
+    totals = currencies.agg(F.count("*").alias("txn_count"), F.sum("amount_in_usd").alias("usd_total"))
     exact = rate_lookup(totals, inputs.rates, "null")
-    tidied = rate_lookup(exact, inputs.rates, "null", name="tidied_rate", code=ascii_upper("trim(currency)"))
-    outcome = """CASE WHEN currency IS NULL THEN 'missing' WHEN rate IS NOT NULL THEN 'matched'
-        WHEN tidied_rate IS NOT NULL THEN 'near_miss' ELSE 'unknown' END"""
-    return tidied.selectExpr(
-        "currency", f"{outcome} AS outcome", "coalesce(rate, 1D) AS rate_used", "txn_count", "usd_total"
+    tidied = rate_lookup(exact, inputs.rates, "null", name="tidied_rate", code=ascii_upper(F.trim("currency")))
+    outcome = (
+        F.when(F.isnull("currency"), "missing")
+        .when(F.isnotnull("rate"), "matched")
+        .when(F.isnotnull("tidied_rate"), "near_miss")
+        .otherwise("unknown")
     )
+    rate_used = F.coalesce("rate", F.lit(1.0))
+    return tidied.select("currency", outcome.alias("outcome"), rate_used.alias("rate_used"), "txn_count", "usd_total")
 
 
 def convert_to_quoted_currencies(
@@ -79,23 +94,17 @@ def rate_history(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
     The table is rebuilt from the responses, so a rerun adds no repeats. The window runs over one row per day.
     """
-    judged = judge_responses(Inputs(spark, data_dir).table("rate_responses"))
-    days = aggregate(
-        judged,
-        [f"{utc_date('fetched_at')} AS day"],
-        newest="max_by(struct(response_id, fetched_at, rates), struct(fetched_at, response_id))"
-        " FILTER (WHERE status = 'ok')",
-    )
-    stretches = days.selectExpr(
-        "last(newest, true) OVER (ORDER BY day) AS used",
-        "day",
-        "coalesce(datediff(lead(day) OVER (ORDER BY day), day), 1) AS days",
-    )
-    quotes = stretches.selectExpr("used.*", "explode(sequence(0, days - 1)) AS step", "day").selectExpr(
-        "date_add(day, step) AS rate_date",
-        "explode(rates) AS (currency, rate)",
-        "response_id",
-        f"datediff(day, {utc_date('fetched_at')}) + step AS age_days",
+    by_day = Window.orderBy("day")
+    days_until_next = F.coalesce(F.datediff(F.lead("day").over(by_day), "day"), F.lit(1))
+    quotes = (
+        judge_responses(Inputs(spark, data_dir).table("rate_responses"))
+        .groupBy(utc_date("fetched_at").alias("day"))
+        .agg(newest_good_response().alias("newest"))
+        .withColumns({"used": F.last("newest", ignorenulls=True).over(by_day), "days": days_until_next})
+        .select("day", "used.*", F.explode(F.expr("sequence(0, days - 1)")).alias("days_later"))
+        .withColumn("rate_date", F.date_add("day", F.col("days_later")))
+        .withColumn("age_days", F.datediff("rate_date", utc_date("fetched_at")))
+        .select("*", F.explode("rates").alias("currency", "rate"))
     )
     table = MergeTable(spark, f"{root or new_folder(spark, 'rates')}/rate_history", RATE_HISTORY_SCHEMA)
     table.replace(quotes)
@@ -105,28 +114,24 @@ def rate_history(spark: SparkSession, data_dir: str, root: str | None = None) ->
 def rate_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run of failed responses, from its first failure to the next good response, and the transactions in it."""
     inputs = Inputs(spark, data_dir)
-    order = ["fetched_at", "response_id"]
-    responses = materialize(judge_responses(inputs.table("rate_responses")).drop("rates"))
+    timeline = RateTimeline(judge_responses(inputs.table("rate_responses")).drop("rates"))
 
     # A transaction falls into an outage exactly if the last response before it, of any kind, is a failure.
-    placed = RateTimeline(responses).with_response(inputs.cleaned(TRANSACTIONS).select("txn_time"), "txn_time")
-    counts = aggregate(placed, ["response_id"], txn_count="count(*)")
-    failures = responses.where("status <> 'ok'").join(counts, "response_id", "left")
-    ended = as_of_join(failures, responses.where("status = 'ok'").select(*order), [], order, order, ["after"])
-    outages = aggregate(
-        ended,
-        ["after"],
-        first="min(struct(fetched_at, response_id))",
-        failures="count(*)",
-        txn_count="coalesce(sum(txn_count), 0)",
-    )
-    return outages.selectExpr(
-        "first.response_id AS first_response_id",
-        "first.fetched_at AS started_at",
-        "after.fetched_at AS recovered_at",
-        "failures",
-        "txn_count",
+    placed = timeline.with_response(inputs.cleaned(TRANSACTIONS).select("txn_time"), "txn_time")
+    counts = placed.groupBy("response_id").agg(F.count("*").alias("txn_count"))
+    failures = timeline.responses.where("status <> 'ok'").join(counts, "response_id", "left")
+
+    # The failures of one outage are those that have the same good response after them.
+    recoveries = timeline.responses.where("status = 'ok'").select(*RESPONSE_ORDER)
+    ended = as_of_join(failures, recoveries, [], RESPONSE_ORDER, RESPONSE_ORDER, ["after"])
+    outages = ended.groupBy("after").agg(
+        F.min_by("response_id", F.struct(*RESPONSE_ORDER)).alias("first_response_id"),
+        F.min("fetched_at").alias("started_at"),
+        F.col("after.fetched_at").alias("recovered_at"),
+        F.count("*").alias("failures"),
+        F.zeroifnull(F.sum("txn_count")).alias("txn_count"),
     )
+    return outages.drop("after")
 
 
 def convert_at_txn_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,20 +144,21 @@ def fx_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ingest day and currency: the USD total at that day's rates, at the current rates, and the gain between."""
     inputs = Inputs(spark, data_dir)
     timeline, rates = together(spark, inputs.rate_timeline, lambda: inputs.rates)
-    booked = aggregate(
-        inputs.first_landings(TRANSACTIONS).where("amount IS NOT NULL"),
-        ["landed_on AS ingest_date", "currency"],
-        txn_count="count(*)",
-        amount="sum(amount)",
+    totals = (
+        inputs.first_landings(TRANSACTIONS)
+        .where("amount IS NOT NULL")
+        .groupBy(F.col("landed_on").alias("ingest_date"), "currency")
+        .agg(F.count("*").alias("txn_count"), F.sum("amount").alias("amount"))
     )
-    priced = rate_lookup(timeline.with_rate(booked, end_of_day("ingest_date")), rates, "null", name="current_rate")
-    return priced.where("rate IS NOT NULL AND current_rate IS NOT NULL").selectExpr(
+    booked = timeline.with_rate(totals, end_of_day("ingest_date")).withColumnRenamed("rate", "booked_rate")
+    priced = rate_lookup(booked, rates, "null", name="current_rate").dropna(subset=["booked_rate", "current_rate"])
+    return priced.selectExpr(
         "ingest_date",
         "currency",
         "txn_count",
-        "rate AS booked_rate",
+        "booked_rate",
         "current_rate",
-        "amount / rate AS booked_usd",
+        "amount / booked_rate AS booked_usd",
         "amount / current_rate AS current_usd",
-        "if(rate = current_rate, 0D, amount / current_rate - amount / rate) AS gain_usd",
+        "if(booked_rate = current_rate, 0D, current_usd - booked_usd) AS gain_usd",
     )

@@ -6,36 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.datasets import CLICKSTREAM, TRANSACTIONS
-from quayline.functions.sql_text import literal
+from quayline.functions.columns import text_array
 from quayline.functions.times import utc_date
 from quayline.functions.values import page_of
-from quayline.operators.columns import aggregate, with_columns
+from quayline.operators.cleaning import typed
 from quayline.operators.graphs import page_rank
 from quayline.operators.joins import GroupSummary
 from quayline.operators.sequences import as_of_join, with_previous
 from quayline.plans.inputs import Inputs
 from quayline.runtime.workspace import materialize
 
+# What each grain of the traffic summary groups by besides the day, in the order of Spark's grouping ids.
+_TRAFFIC_GRAINS = {"device_location": ["device", "location"], "device": ["device"], "location": ["location"], "day": []}
+
 
 def traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's clicks, sessions and users by device and location, by either, and in all. ``grain`` says which."""
-    clicks = Inputs(spark, data_dir).cleaned(CLICKSTREAM).where("click_time IS NOT NULL")
     # Subtotals and exact distinct counts each repeat their input, so a session's clicks are merged first.
-    visits = aggregate(
-        clicks,
-        [f"{utc_date('click_time')} AS click_date", "device", "location", "session_id", "user_id"],
-        clicks="count(*)",
+    visits = (
+        Inputs(spark, data_dir)
+        .cleaned(CLICKSTREAM)
+        .where("click_time IS NOT NULL")
+        .groupBy(utc_date("click_time").alias("click_date"), "device", "location", "session_id", "user_id")
+        .agg(F.count("*").alias("clicks"))
     )
-    day = "click_date"
-    grains = [[day, "device", "location"], [day, "device"], [day, "location"], [day]]
-    measures = (
-        "array('device_location', 'device', 'location', 'day')[int(grouping_id())] AS grain",
-        "sum(clicks) AS click_count",
-        "count(DISTINCT session_id) AS session_count",
-        "count(DISTINCT user_id) AS user_count",
+    grouping_sets = [["click_date", *columns] for columns in _TRAFFIC_GRAINS.values()]
+    totals = visits.groupingSets(grouping_sets, "click_date", "device", "location").agg(
+        F.get(text_array(_TRAFFIC_GRAINS), F.grouping_id().cast("int")).alias("grain"),
+        F.sum("clicks").alias("click_count"),
+        F.count_distinct("session_id").alias("session_count"),
+        F.count_distinct("user_id").alias("user_count"),
     )
-    totals = visits.groupingSets(grains, *grains[0]).agg(*map(F.expr, measures))
-    return totals.select(day, "grain", "device", "location", "click_count", "session_count", "user_count")
+    return totals.select("click_date", "grain", "device", "location", "click_count", "session_count", "user_count")
 
 
 def session_clicks(inputs: Inputs) -> DataFrame:
@@ -45,17 +47,16 @@ def session_clicks(inputs: Inputs) -> DataFrame:
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recorded session's span, its clicks, pages and users, and the pages on which it began and ended."""
-    visited = "if(page_url IS NULL, NULL, struct(click_time, page_url))"
-    return aggregate(
-        session_clicks(Inputs(spark, data_dir)),
-        ["session_id"],
-        started_at="min(click_time)",
-        ended_at="max(click_time)",
-        click_count="count(*)",
-        page_count=f"count(DISTINCT {page_of('page_url')})",
-        user_count="count(DISTINCT user_id)",
-        entry_page=page_of(f"min({visited}).page_url"),
-        exit_page=page_of(f"max({visited}).page_url"),
+    page_view = F.when(F.isnotnull("page_url"), F.struct("click_time", "page_url"))
+    sessions = session_clicks(Inputs(spark, data_dir)).groupBy("session_id")
+    return sessions.agg(
+        F.min("click_time").alias("started_at"),
+        F.max("click_time").alias("ended_at"),
+        F.count("*").alias("click_count"),
+        F.count_distinct(page_of("page_url")).alias("page_count"),
+        F.count_distinct("user_id").alias("user_count"),
+        page_of(F.min(page_view)["page_url"]).alias("entry_page"),
+        page_of(F.max(page_view)["page_url"]).alias("exit_page"),
     )
 
 
@@ -63,42 +64,80 @@ def _moves(inputs: Inputs) -> DataFrame:
     """One row for every two clicks that follow each other in a session."""
     clicks = session_clicks(inputs).where("page_url IS NOT NULL").select("session_id", "click_time", "page_url")
     pairs = with_previous(clicks, ["session_id"], ["click_time", "page_url"]).where("previous IS NOT NULL")
-    return pairs.selectExpr(
-        "session_id", f"{page_of('previous.page_url')} AS from_page", f"{page_of('page_url')} AS to_page"
-    )
+    return pairs.select("session_id", page_of("previous.page_url").alias("from_page"), page_of("page_url").alias("to_page"))
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and in how many sessions, visitors go from one page to another, and its share of the page's moves."""
-    moves = _moves(Inputs(spark, data_dir))
-    links = aggregate(moves, ["from_page", "to_page"], move_count="count(*)", session_count="count(DISTINCT session_id)")
-    links = materialize(links)
-    leaving = aggregate(links, ["from_page"], all_moves="sum(move_count)", targets="count(*)")
-    return GroupSummary(leaving, ["from_page"], "targets").joined_to(links).selectExpr(
-        *links.columns, "move_count / all_moves AS share"
+    links = materialize(
+        _moves(Inputs(spark, data_dir))
+        .groupBy("from_page", "to_page")
+        .agg(F.count("*").alias("move_count"), F.count_distinct("session_id").alias("session_count"))
     )
+    leaving = links.groupBy("from_page").agg(F.sum("move_count").alias("all_moves"), F.count("*").alias("targets"))
+    with_totals = GroupSummary(leaving, ["from_page"], "targets").joined_to(links)
+    return with_totals.selectExpr(*links.columns, "move_count / all_moves AS share")
 
 
 def page_importance(spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank of each page, with links weighted by how often visitors follow them."""
-    links = aggregate(_moves(Inputs(spark, data_dir)), ["from_page AS source", "to_page AS target"], weight="count(*)")
+    links = _moves(Inputs(spark, data_dir)).groupBy("from_page", "to_page").count().toDF("source", "target", "weight")
     return page_rank(links, iterations, damping).withColumnRenamed("node", "page")
 
 
 def fill_missing_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each click without a user, that of the session's nearest ``earlier`` click, or else its nearest ``later``.
 
-    Of several users at one instant the least id is taken. A filled-in user is never passed on.
+    Of several users at one instant the least id is taken. A filled-in user is never passed on. Only the sessions
+    that have clicks of both kinds are searched.
     """
-    clicks = Inputs(spark, data_dir).typed(CLICKSTREAM).drop("landed_on")
-    anonymous = clicks.where("user_id IS NULL").drop("user_id").distinct()
-    known = clicks.where("user_id IS NOT NULL AND session_id IS NOT NULL")
-    donors = aggregate(known, ["session_id", "click_time"], user_id="min(user_id)")
+    raw = Inputs(spark, data_dir).source(CLICKSTREAM)
+    anonymous = typed(raw.where("user_id IS NULL").drop("user_id")).distinct()
+    sessions = raw.groupBy("session_id").agg(F.count("*").alias("clicks"), F.count("user_id").alias("known"))
+    mixed = GroupSummary(sessions.where("known > 0 AND known < clicks"), ["session_id"], "known")
+    known = mixed.joined_to(raw.where("user_id IS NOT NULL").select("session_id", "click_time", "user_id"), "inner")
+    donors = typed(known).groupBy("session_id", "click_time").agg(F.min("user_id").alias("user_id"))
+
     filled = as_of_join(anonymous, donors, ["session_id"], ["click_time"], ["click_time"], ["before", "after"])
-    return filled.selectExpr(
+    filled_from = F.when(F.isnotnull("before"), "earlier").when(F.isnotnull("after"), "later").otherwise("none")
+    return filled.select(
         *anonymous.columns,
-        "coalesce(before.user_id, after.user_id) AS filled_user_id",
-        "CASE WHEN before IS NOT NULL THEN 'earlier' WHEN after IS NOT NULL THEN 'later' ELSE 'none' END AS filled_from",
+        F.coalesce("before.user_id", "after.user_id").alias("filled_user_id"),
+        filled_from.alias("filled_from"),
+    )
+
+
+def _funnel_marks(clicks: DataFrame, product_prefix: str, cart_page: str, checkout_page: str) -> DataFrame:
+    """A row for each cart click and each checkout click of a session, and one for all its other clicks together."""
+    page, time = F.col("page"), F.col("click_time")
+    is_checkout = page == checkout_page
+    return (
+        clicks.withColumn("page", page_of("page_url"))
+        .groupBy(
+            "session_id",
+            F.when(page == cart_page, time).alias("cart_at"),
+            F.when(is_checkout, time).alias("checkout_at"),
+            F.when(is_checkout, F.col("user_id")).alias("user_id"),
+        )
+        .agg(F.min(time).alias("started_at"), F.min(F.when(page.startswith(product_prefix), time)).alias("product_at"))
+    )
+
+
+def _funnel_steps(marks: DataFrame) -> DataFrame:
+    """Per session: its first product, the first cart after that, its last checkout, and its last that was paid."""
+    views = marks.groupBy("session_id").agg(
+        F.min("product_at").alias("viewed_at"), F.count("cart_at").alias("carts"), F.count("*").alias("marks")
+    )
+    # A cart click counts only after the session's first product, so that instant is joined back to the marks.
+    views = GroupSummary(views.where("viewed_at IS NOT NULL AND carts > 0"), ["session_id"], "marks")
+    cart_at = F.col("cart_at")
+    sessions = views.joined_to(marks).groupBy("session_id")
+    return sessions.agg(
+        F.min("started_at").alias("started_at"),
+        F.min("product_at").alias("viewed_at"),
+        F.min(F.when(cart_at > F.col("viewed_at"), cart_at)).alias("carted_at"),
+        F.max("checkout_at").alias("last_checkout_at"),
+        F.max(F.when(F.col("is_paid"), F.col("checkout_at"))).alias("last_paid_at"),
     )
 
 
@@ -112,43 +151,19 @@ def purchase_funnel(
 ) -> DataFrame:
     """Per start day, the sessions that saw a product, then the cart, then the checkout, and then paid.
 
-    A session comes down to a few instants: its first product, the first cart after that, its last checkout and its
-    last checkout that the user followed with a payment. Repeated rows change none of them.
+    A session comes down to a few instants. Repeated rows change none of them, so nothing is deduplicated first.
     """
     inputs = Inputs(spark, data_dir)
     clicks = inputs.typed(CLICKSTREAM).where("session_id IS NOT NULL AND click_time IS NOT NULL")
-    marks = aggregate(
-        with_columns(clicks, page=page_of("page_url")),
-        [
-            "session_id",
-            f"if(page = {literal(cart_page)}, click_time, NULL) AS cart_at",
-            f"if(page = {literal(checkout_page)}, click_time, NULL) AS checkout_at",
-            f"if(page = {literal(checkout_page)}, user_id, NULL) AS user_id",
-        ],
-        started_at="min(click_time)",
-        product_at=f"min(if(startswith(page, {literal(product_prefix)}), click_time, NULL))",
-    )
+    marks = _funnel_marks(clicks, product_prefix, cart_page, checkout_page)
     payments = inputs.typed(TRANSACTIONS).where("amount > 0").select("user_id", "txn_time").distinct()
     marks = as_of_join(marks, payments, ["user_id"], ["checkout_at"], ["txn_time"], ["after"], 60 * pay_within_minutes)
-    marks = materialize(marks.selectExpr("* EXCEPT (user_id, after)", "if(after IS NULL, NULL, checkout_at) AS paid_at"))
-
-    viewed = aggregate(marks, ["session_id"], viewed_at="min(product_at)", marks="count(*)", carts="count(cart_at)")
-    viewed = viewed.where("viewed_at IS NOT NULL AND carts > 0").drop("carts")
-    sessions = aggregate(
-        GroupSummary(viewed, ["session_id"], "marks").joined_to(marks),
-        ["session_id"],
-        started_at="min(started_at)",
-        viewed_at="min(product_at)",
-        carted_at="min(if(cart_at > viewed_at, cart_at, NULL))",
-        last_checkout_at="max(checkout_at)",
-        last_paid_at="max(paid_at)",
-    )
-    return aggregate(
-        sessions,
-        [f"{utc_date('started_at')} AS start_date"],
-        session_count="count(*)",
-        viewed="count(viewed_at)",
-        carted="count(carted_at)",
-        checked_out="count_if(last_checkout_at > carted_at)",
-        paid="count_if(last_paid_at > carted_at)",
+    marks = materialize(marks.withColumn("is_paid", F.isnotnull("after")).drop("user_id", "after"))
+    days = _funnel_steps(marks).groupBy(utc_date("started_at").alias("start_date"))
+    return days.agg(
+        F.count("*").alias("session_count"),
+        F.count("viewed_at").alias("viewed"),
+        F.count("carted_at").alias("carted"),
+        F.count_if(F.expr("last_checkout_at > carted_at")).alias("checked_out"),
+        F.count_if(F.expr("last_paid_at > carted_at")).alias("paid"),
     )

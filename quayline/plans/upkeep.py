@@ -5,32 +5,21 @@ No job here deletes data. Files that leave a dataset are kept under ``<root>/_ar
 
 from __future__ import annotations
 
-import math
 from datetime import date, timedelta
-from functools import partial
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayline.datasets import CLICKSTREAM, DATASETS, TRANSACTIONS, Dataset
-from quayline.errors import ReconciliationError, StorageError
-from quayline.functions.sql_text import literal
-from quayline.operators.cleaning import union_batches
-from quayline.operators.columns import aggregate, with_columns
-from quayline.operators.joins import join_side
-from quayline.plans.inputs import labelled
+from quayline.datasets import CLICKSTREAM, TRANSACTIONS, Dataset
+from quayline.plans.inputs import labelled, run_per_dataset
 from quayline.runtime.alerts import log
-from quayline.runtime.session import small_frame, together
-from quayline.runtime.workspace import materialize, new_run_id, utc_today
-from quayline.sinks.day_store import DayStore, published
-from quayline.sinks.filesystem import StateFile
+from quayline.runtime.session import small_frame
+from quayline.runtime.workspace import utc_today
+from quayline.sinks.compaction import TARGET_FILE_BYTES, Compaction
+from quayline.sinks.day_store import published
 from quayline.sinks.ledger import append_log
-from quayline.sinks.parquet import write_parquet
 from quayline.sinks.warehouse import WarehouseTable
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
-
 
 def read_published_range(spark: SparkSession, root: str, last: date | None = None, days: int = 7) -> DataFrame:
     """Totals per ingest day and currency for the ``days`` up to ``last``, by default the newest day published.
@@ -39,90 +28,22 @@ def read_published_range(spark: SparkSession, root: str, last: date | None = Non
     """
     store = published(spark, root, TRANSACTIONS)
     last = last or max(store.days(), default=utc_today())
-    return aggregate(
-        store.read_range(last - timedelta(days - 1), last),
-        ["ingest_date", "currency"],
-        txn_count="count(*)",
-        usd_total="sum(amount_in_usd)",
-        earliest_txn="min(txn_time)",
+    groups = store.read_range(last - timedelta(days - 1), last).groupBy("ingest_date", "currency")
+    return groups.agg(
+        F.count("*").alias("txn_count"),
+        F.sum("amount_in_usd").alias("usd_total"),
+        F.min("txn_time").alias("earliest_txn"),
     )
 
 
-class Compaction:
-    """Rewrites the days of a store that have more files than their size calls for.
-
-    All such days are rewritten aside in one job and counted. Only then is each day's folder exchanged, by two
-    renames. A stop between the two is repaired by the next run, from a note saved before the first.
-    """
-
-    def __init__(self, store: DayStore, target_bytes: int = TARGET_FILE_BYTES):
-        self.store = store
-        self.target_bytes = target_bytes
-        self._state = StateFile(store.spark, f"{store.root}/_state/compaction/{store.name}")
-
-    def run(self) -> DataFrame:
-        """Compact, and return each day's ``file_count`` and ``size_bytes`` from before."""
-        self._repair()
-        sizes = materialize(self.store.file_sizes())
-        crowded = sizes.where(f"file_count > ceil(size_bytes / {self.target_bytes})").collect()
-        wanted = {day[self.store.day_column]: math.ceil(day.size_bytes / self.target_bytes) for day in crowded}
-        if wanted:
-            run_id = f"compaction-{new_run_id()}"
-            staged, archive = self._folders(run_id)
-            before, _ = together(
-                self.store.spark,
-                lambda: self._row_counts(self.store, wanted),
-                lambda: write_parquet(self._in_files(wanted), staged.path, partition_by=[staged.day_column]),
-            )
-            if self._row_counts(staged, wanted) != before:
-                raise ReconciliationError(f"The rows in {staged.path} differ in number. The old files stay in place.")
-            self._state.save({"run_id": run_id})
-            for day in staged.days():
-                self.store.files.move(self.store.day_path(day), archive.day_path(day))
-                self.store.files.move(staged.day_path(day), self.store.day_path(day))
-            self._state.save({})
-            log.info("%s: compacted %d days, whose old files are in %s", self.store.name, len(wanted), archive.path)
-        return sizes
-
-    def _folders(self, run_id: str) -> tuple[DayStore, DayStore]:
-        return tuple(self.store.under(f"{self.store.root}/{area}/{run_id}") for area in ("_staging", "_archive"))
-
-    @staticmethod
-    def _row_counts(store: DayStore, days: dict[date, int]) -> dict[date, int]:
-        return dict(store.read(days).groupBy(store.day_column).count().collect())
-
-    def _in_files(self, wanted: dict[date, int]) -> DataFrame:
-        """The days' rows with one task per new file. Rows are dealt out by their old position, so copies spread too."""
-        column = self.store.day_column
-        plan = [
-            {column: day, "_files": files, "_first": first}
-            for (day, files), first in zip(wanted.items(), accumulate(wanted.values(), initial=0))
-        ]
-        layout = join_side(small_frame(self.store.spark, plan, f"{column} date, _files int, _first int"), 32 * len(plan))
-        rows = self.store.read(wanted).selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) AS _lot")
-        task = F.expr("CAST(_first + pmod(_lot, _files) AS INT)")
-        return rows.join(layout, column).repartitionById(sum(wanted.values()), task).drop("_lot", "_files", "_first")
-
-    def _repair(self) -> None:
-        run_id = self._state.load().get("run_id")
-        if run_id is None:
-            return
-        staged, archive = self._folders(run_id)
-        for day in set(staged.days()) & set(archive.days()):
-            if self.store.files.exists(self.store.day_path(day)):
-                raise StorageError(f"{day} was written anew while its earlier rows waited in {staged.day_path(day)}.")
-            self.store.files.move(staged.day_path(day), self.store.day_path(day))
-        self._state.save({})
-
-
 def compact_partitions(
     spark: SparkSession, root: str, dataset: Dataset = CLICKSTREAM, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
     """Compact a published dataset, and give each day's rows afterwards with its files before and after."""
     store = published(spark, root, dataset)
-    before = Compaction(store, target_bytes).run().selectExpr("ingest_date", "file_count AS files_before")
+    before = small_frame(spark, Compaction(store, target_bytes).run().items(), "ingest_date date, files_before bigint")
     after = store.file_sizes().selectExpr("ingest_date", "file_count AS files_after")
-    sessions = {"session_count": "count(DISTINCT session_id)"} if "session_id" in dataset.columns else {}
+    sessions = {"session_count": F.count_distinct("session_id")} if "session_id" in dataset.columns else {}
     return store.counts(**sessions).join(before, "ingest_date").join(after, "ingest_date")
 
 
@@ -135,20 +56,20 @@ def expire_partitions(spark: SparkSession, root: str, today: date | None = None,
     if retention_days < 1:
         raise ValueError(f"At least one day must be kept, not {retention_days}")
     first_kept = (today or utc_today()) - timedelta(retention_days - 1)
-    stores = {dataset: published(spark, root, dataset) for dataset in DATASETS}
 
-    def row_counts(name: str) -> DataFrame:
-        counts = union_batches(labelled(store.counts(), dataset) for dataset, store in stores.items())
-        return counts.withColumnRenamed("row_count", name)
+    def expire(dataset: Dataset) -> DataFrame:
+        store = published(spark, root, dataset)
+        before = store.row_counts()
+        if expired := {day: rows for day, rows in before.items() if day < first_kept}:
+            entries = small_frame(spark, expired.items(), "ingest_date date, row_count bigint")
+            append_log(labelled(entries, dataset), root, "expired_days")
+            archive = store.archive(expired, "expired")
+            log.info("%s: %d expired days are in %s", dataset.name, len(expired), archive.path)
+        after = store.row_counts()
+        days = [(day, "expired" if day in expired else "kept", rows, after.get(day, 0)) for day, rows in before.items()]
+        return small_frame(spark, days, "ingest_date date, outcome string, rows_before bigint, rows_after bigint")
 
-    outcome = f"if(ingest_date < {literal(first_kept)}, 'expired', 'kept')"
-    before = materialize(with_columns(row_counts("rows_before"), outcome=outcome))
-    append_log(before.where("outcome = 'expired'"), root, "expired_days")
-    for store in stores.values():
-        if expired := [day for day in store.days() if day < first_kept]:
-            log.info("%s: %d expired days are in %s", store.name, len(expired), store.archive(expired, "expired").path)
-    both = before.join(row_counts("rows_after"), ["dataset", "ingest_date"], "left")
-    return both.selectExpr("dataset", "ingest_date", "outcome", "rows_before", "coalesce(rows_after, 0) AS rows_after")
+    return run_per_dataset(spark, expire)
 
 
 def export_to_warehouse(spark: SparkSession, root: str, namespace: str) -> DataFrame:
@@ -159,6 +80,6 @@ def export_to_warehouse(spark: SparkSession, root: str, namespace: str) -> DataF
     """
 
     def export(dataset: Dataset) -> DataFrame:
-        return labelled(WarehouseTable(published(spark, root, dataset), f"{namespace}.{dataset.name}").sync(), dataset)
+        return WarehouseTable(published(spark, root, dataset), f"{namespace}.{dataset.name}").sync()
 
-    return union_batches(together(spark, *(partial(export, dataset) for dataset in DATASETS)))
+    return run_per_dataset(spark, export)

@@ -2,43 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from quayline.datasets import CLICKSTREAM, TRANSACTIONS
+from quayline.datasets import CLICKSTREAM, Dataset
 from quayline.functions.times import utc_week
 from quayline.operators.cleaning import union_batches
-from quayline.operators.columns import aggregate, with_columns
 from quayline.operators.graphs import connected_components
 from quayline.operators.joins import GroupSummary
 from quayline.operators.sequences import as_of_join
-from quayline.plans.inputs import Inputs
+from quayline.plans.inputs import Inputs, per_dataset
 from quayline.runtime.workspace import materialize
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user: clicks, sessions, transactions, USD total, first and last activity, and usual device."""
     inputs = Inputs(spark, data_dir)
-    browsing = aggregate(
-        inputs.cleaned(CLICKSTREAM).where("user_id IS NOT NULL"),
-        ["user_id", "session_id", "device"],
-        clicks="count(*)",
-        first_seen="min(click_time)",
-        last_seen="max(click_time)",
+    clicks = inputs.cleaned(CLICKSTREAM).where("user_id IS NOT NULL")
+    browsing = clicks.groupBy("user_id", "session_id", "device").agg(
+        F.count("*").alias("clicks"), F.min("click_time").alias("first_seen"), F.max("click_time").alias("last_seen")
     )
-    paying = inputs.transactions_in_usd().where("user_id IS NOT NULL")
-    paying = paying.selectExpr("user_id", "amount_in_usd", "txn_time AS first_seen", "txn_time AS last_seen")
-    totals = aggregate(
-        union_batches([browsing, paying]),
-        ["user_id"],
-        click_count="coalesce(sum(clicks), 0)",
-        session_count="count(DISTINCT session_id)",
-        txn_count="count_if(clicks IS NULL)",
-        usd_total="sum(amount_in_usd)",
-        first_seen="min(first_seen)",
-        last_seen="max(last_seen)",
+    transactions = inputs.transactions_in_usd().where("user_id IS NOT NULL")
+    paying = transactions.selectExpr("user_id", "amount_in_usd", "txn_time AS first_seen", "txn_time AS last_seen")
+    users = union_batches([browsing, paying]).groupBy("user_id")
+    totals = users.agg(
+        F.zeroifnull(F.sum("clicks")).alias("click_count"),
+        F.count_distinct("session_id").alias("session_count"),
+        F.count_if(F.isnull("clicks")).alias("txn_count"),
+        F.sum("amount_in_usd").alias("usd_total"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
-    devices = aggregate(browsing, ["user_id", "device"], clicks="sum(clicks)")
-    main = aggregate(devices, ["user_id"], main_device="min(if(device IS NULL, NULL, struct(-clicks, device))).device")
+
+    # Clicks without a device are not filtered out, so that both branches share one deduplication of the clicks.
+    devices = browsing.groupBy("user_id", "device").agg(F.sum("clicks").alias("clicks"))
+    preference = F.when(F.isnotnull("device"), F.struct(-F.col("clicks"), "device"))
+    main = devices.groupBy("user_id").agg(F.min(preference)["device"].alias("main_device"))
     return totals.join(main, "user_id", "left")
 
 
@@ -48,11 +47,11 @@ def last_click_attribution(spark: SparkSession, data_dir: str, within_minutes: i
     Of clicks at the same instant, the greatest by page, session, device and location wins.
     """
     inputs = Inputs(spark, data_dir)
-    transactions = inputs.transactions_in_usd()
+    payments = inputs.transactions_in_usd()
     clicks = inputs.cleaned(CLICKSTREAM).select("user_id", "click_time", "page_url", "session_id", "device", "location")
-    joined = as_of_join(transactions, clicks, ["user_id"], ["txn_time"], ["click_time"], ["before"], 60 * within_minutes)
+    joined = as_of_join(payments, clicks, ["user_id"], ["txn_time"], ["click_time"], ["before"], 60 * within_minutes)
     described = ("click_time", "session_id", "page_url", "device", "location")
-    return joined.select(*transactions.columns, *(f"before.{name}" for name in described))
+    return joined.select(*payments.columns, *(f"before.{name}" for name in described))
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,24 +60,29 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     Both windows run over one row per week, however active a user or large a cohort is.
     """
     inputs = Inputs(spark, data_dir)
-    activity = union_batches(
-        inputs.typed(dataset).selectExpr("user_id", f"{utc_week(dataset.time_column)} AS week", f"{pays} AS pays")
-        for dataset, pays in ((TRANSACTIONS, "amount > 0"), (CLICKSTREAM, "false"))
-    )
-    weeks = aggregate(activity.dropna(subset=["user_id", "week"]), ["user_id", "week"], pays="any(pays)")
-    cohorts = aggregate(
-        with_columns(weeks, cohort_week="min(week) OVER (PARTITION BY user_id)"),
-        ["cohort_week", "int(datediff(week, cohort_week) DIV 7) AS weeks_since"],
-        active_users="count(*)",
-        paying_users="count_if(pays)",
+
+    def activity(dataset: Dataset) -> DataFrame:
+        pays = F.col("amount") > 0 if dataset.has_amounts else F.lit(False)
+        timed = inputs.typed(dataset).where(F.isnotnull("user_id") & F.isnotnull(dataset.time_column))
+        return timed.select("user_id", utc_week(dataset.time_column).alias("week"), pays.alias("pays"))
+
+    cohorts = (
+        per_dataset(activity)
+        .groupBy("user_id", "week")
+        .agg(F.bool_or("pays").alias("pays"))
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"))
+        .agg(F.count("*").alias("active_users"), F.count_if("pays").alias("paying_users"))
     )
-    return cohorts.selectExpr("*", "max(active_users) OVER (PARTITION BY cohort_week) AS cohort_size").selectExpr(
+    # All users of a cohort are active in its first week.
+    cohort_size = F.max("active_users").over(Window.partitionBy("cohort_week"))
+    return cohorts.select(
         "cohort_week",
         "weeks_since",
-        "cohort_size",
+        cohort_size.alias("cohort_size"),
         "active_users",
         "paying_users",
-        "active_users / cohort_size AS retention",
+        (F.col("active_users") / cohort_size).alias("retention"),
     )
 
 
@@ -87,12 +91,15 @@ def link_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each user of a session is linked to its least user. That connects them as well as all pairs would.
     """
-    seen = Inputs(spark, data_dir).raw(CLICKSTREAM).where("user_id IS NOT NULL")
-    seen = materialize(seen.select("session_id", "user_id").distinct())
-    shared = aggregate(seen.dropna(), ["session_id"], hub="min(user_id)", users="count(*)").where("users > 1")
-    links = GroupSummary(shared, ["session_id"], "users").joined_to(seen).where("user_id <> hub")
-    members = connected_components(links.selectExpr("user_id AS source", "hub AS target"))
-    groups = aggregate(members, ["component"], group_id="min(node)", group_size="count(*)")
+    clicks = Inputs(spark, data_dir).raw(CLICKSTREAM).where("user_id IS NOT NULL")
+    seen = materialize(clicks.select("session_id", "user_id").distinct())
+    sessions = seen.dropna().groupBy("session_id").agg(F.min("user_id").alias("hub"), F.count("*").alias("users"))
+    shared = GroupSummary(sessions.where("users > 1"), ["session_id"], "users").joined_to(seen, "inner")
+    members = connected_components(shared.where("user_id <> hub").selectExpr("user_id AS source", "hub AS target"))
+
+    groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     linked = GroupSummary(groups, ["component"], "group_size").joined_to(members).withColumnRenamed("node", "user_id")
     users = seen.select("user_id").distinct().join(linked, "user_id", "left")
-    return users.selectExpr("user_id", "coalesce(group_id, user_id) AS group_id", "coalesce(group_size, 1) AS group_size")
+    return users.selectExpr(
+        "user_id", "coalesce(group_id, user_id) AS group_id", "coalesce(group_size, 1) AS group_size"
+    )

@@ -10,14 +10,14 @@ from quayline.runtime.workspace import new_folder
 
 log = logging.getLogger("quayline")
 
-MAX_LOG_LINES = 200
+MAX_LOG_LINES = 1_000
 
 
 def warn_each(findings: DataFrame, message: str) -> None:
     """Report every row of ``findings``, filling the message's ``{column}`` fields from it.
 
     A log is no place for millions of lines. Past ``MAX_LOG_LINES`` the whole list is written to the shared
-    folder, and the log says where.
+    folder, and the log says where. That reads the findings again, so costly ones should be materialized first.
     """
     head = findings.orderBy(*findings.columns).limit(MAX_LOG_LINES + 1).collect()
     for finding in head[:MAX_LOG_LINES]:

@@ -7,13 +7,14 @@ import shutil
 import tempfile
 import threading
 import uuid
-from datetime import date, datetime, timezone
+from datetime import UTC, date, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.errors import StorageError
+from quayline.functions.columns import ColumnOrName, as_column
 
 _lock = threading.Lock()
 
@@ -41,12 +42,12 @@ def _temporary_folder(master: str) -> str:
 
 
 def utc_today() -> date:
-    return datetime.now(timezone.utc).date()
+    return datetime.now(UTC).date()
 
 
 def new_run_id() -> str:
     """A unique name that sorts by time."""
-    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -54,14 +55,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{new_run_id()}"
 
 
-def observed(df: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
+def observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that the next action fills in passing.
 
     Attach them after the last shuffle. Spark counts each task of the final stage once, whereas an earlier stage
     can run twice when an executor is lost.
     """
     observation = Observation()
-    return df.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items())), observation
+    return df.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -70,7 +71,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_with(df: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_with(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize a frame and compute aggregates over it in the same pass."""
     watched, observation = observed(df, **metrics)
     return materialize(watched), observation.get
+
+
+def days_metric(day: ColumnOrName) -> Column:
+    """A metric of the different days in a column, for ``as_days`` to read. Observations cannot return dates."""
+    return F.collect_set(as_column(day)).cast("array<string>")
+
+
+def as_days(metric: list[str]) -> list[date]:
+    return sorted(map(date.fromisoformat, metric))

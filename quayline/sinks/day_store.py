@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayline.datasets import Dataset
-from quayline.operators.columns import aggregate
+from quayline.runtime.filesystem import FileSystem
 from quayline.runtime.session import empty_frame, small_frame
-from quayline.runtime.workspace import new_run_id, utc_today
-from quayline.sinks.filesystem import FileSystem
+from quayline.runtime.workspace import new_run_id, observed, utc_today
 from quayline.sinks.parquet import gathered, write_parquet
 
 
@@ -52,14 +52,18 @@ class DayStore:
         """The rows of the days from ``first`` to ``last``, both included."""
         return self.read(day for day in self.days() if first <= day <= last)
 
-    def counts(self, days: Iterable[date] | None = None, **measures: str) -> DataFrame:
-        """``row_count`` and further counts for each day that has a folder. An emptied day has zeros."""
+    def row_counts(self, days: Iterable[date] | None = None) -> dict[date, int]:
+        """The number of rows of each of the given days, by default of all that have a folder."""
         days = self.days() if days is None else list(days)
-        measures = {"row_count": "count(*)", **measures}
-        found = aggregate(self.read(days), [self.day_column], **measures)
-        folders = small_frame(self.spark, ({self.day_column: day} for day in days), f"{self.day_column} date")
-        both = found.unionByName(folders, allowMissingColumns=True)
-        return aggregate(both, [self.day_column], **{name: f"coalesce(max({name}), 0)" for name in measures})
+        found = dict(self.read(days).groupBy(self.day_column).count().collect())
+        return {day: found.get(day, 0) for day in days}
+
+    def counts(self, **measures: Column) -> DataFrame:
+        """``row_count`` and further counts for each day that has a folder. An emptied day has zeros."""
+        measures = {"row_count": F.count("*"), **measures}
+        found = self.read().groupBy(self.day_column).agg(*(count.alias(name) for name, count in measures.items()))
+        folders = small_frame(self.spark, zip(self.days()), f"{self.day_column} date")
+        return folders.join(found, self.day_column, "left").fillna(0)
 
     def file_sizes(self) -> DataFrame:
         """Each day's ``file_count``, ``size_bytes`` and a ``fingerprint`` of its files, from the listing alone."""
@@ -67,21 +71,21 @@ class DayStore:
             listing = self.spark.read.format("binaryFile").load(self.path)
         else:
             listing = empty_frame(self.spark, f"{self.day_column} date, path string, length bigint")
-        return aggregate(
-            listing,
-            [f"CAST({self.day_column} AS DATE) AS {self.day_column}"],
-            file_count="count(*)",
-            size_bytes="sum(length)",
-            fingerprint="bit_xor(xxhash64(path, length))",
+        return listing.groupBy(F.col(self.day_column).cast("date").alias(self.day_column)).agg(
+            F.count("*").alias("file_count"),
+            F.sum("length").alias("size_bytes"),
+            F.bit_xor(F.xxhash64("path", "length")).alias("fingerprint"),
         )
 
     def write_day(self, df: DataFrame, day: date | None = None) -> None:
         """Replace one day, by default today in UTC, even with no rows. Other days are not touched."""
         write_parquet(df.drop(self.day_column), self.day_path(day or utc_today()), "overwrite")
 
-    def write_days(self, df: DataFrame) -> None:
-        """Replace the days that occur in the frame's day column, in one job."""
-        write_parquet(gathered(df, self.day_column), self.path, "overwrite", [self.day_column])
+    def write_days(self, df: DataFrame) -> int:
+        """Replace the days that occur in the frame's day column, in one job. Returns the number of rows written."""
+        rows, seen = observed(gathered(df, self.day_column), rows=F.count("*"))
+        write_parquet(rows, self.path, "overwrite", [self.day_column])
+        return seen.get["rows"]
 
     def append(self, df: DataFrame, sort_by: str | None = None) -> None:
         """Add rows to their days. Sorting lets later reads skip row groups by that column."""

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quayline.datasets import Dataset
 from quayline.operators.cleaning import first_landings
 from quayline.operators.joins import without_matches
+from quayline.runtime.filesystem import FileSystem
 from quayline.runtime.session import empty_frame
 from quayline.runtime.workspace import new_run_id
-from quayline.sinks.filesystem import FileSystem
 from quayline.sinks.parquet import gathered, write_parquet
 
 
@@ -22,7 +22,7 @@ def _read_if_any(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def append_log(df: DataFrame, root: str, name: str) -> DataFrame:
     """Add a run's entries to the log table ``<root>/_logs/<name>``, and return them as stored."""
     path = f"{root.rstrip('/')}/_logs/{name}/run_id={new_run_id()}"
-    write_parquet(df, path)
+    write_parquet(gathered(df), path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

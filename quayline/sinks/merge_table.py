@@ -5,33 +5,34 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayline.functions.sql_text import is_in
 from quayline.operators.joins import without_matches
+from quayline.runtime.filesystem import StateFile
 from quayline.runtime.session import empty_frame
 from quayline.runtime.workspace import observed
-from quayline.sinks.filesystem import StateFile
 from quayline.sinks.parquet import gathered, write_parquet
 
+_ONLY_PARTITION = "all"
+
 
 class MergeTable:
     """Each partition has two folders. A change is written to the spare ones, and a state file then switches over.
 
     A change that stops midway therefore leaves the previous table in force, and the table never takes more than
-    twice its size. ``partition_by`` is an expression with few values, such as a day or a month; a change rewrites
+    twice its size. ``partition_by`` is an expression with few values, such as a week or a month; a change rewrites
     only the partitions it touches. There must be one writer at a time, and a frame from ``read`` is good until the
     second change after it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Column | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._columns = StructType.fromDDL(schema).names
         self._is_partitioned = partition_by is not None
-        self._partition = f"CAST({partition_by} AS STRING)" if self._is_partitioned else "'all'"
+        self._partition = partition_by.cast("string") if self._is_partitioned else F.lit(_ONLY_PARTITION)
         self._state = StateFile(spark, f"{path}/_state")
 
     @property
@@ -42,11 +43,11 @@ class MergeTable:
     def partitions_of(self, df: DataFrame) -> set[str]:
         """The partitions that rows belong to."""
         if not self._is_partitioned:
-            return {"all"}
-        return set(df.selectExpr(f"collect_set({self._partition})").first()[0])
+            return {_ONLY_PARTITION}
+        return set(df.select(F.collect_set(self._partition)).first()[0])
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        slots = self._state.load().get("slots", {})
+        slots = self._slots()
         chosen = sorted(slots if partitions is None else slots.keys() & set(partitions))
         if not chosen:
             return empty_frame(self.spark, self.schema)
@@ -57,18 +58,25 @@ class MergeTable:
         self, rows: DataFrame, partitions: Iterable[str] | None = None, note: Mapping[str, Any] | None = None
     ) -> None:
         """Make ``rows`` the content of the given partitions, by default all, and of any others they belong to."""
-        slots = self._state.load().get("slots", {})
-        spare = f"if({is_in(self._partition, [name for name, slot in slots.items() if slot == 0])}, 1, 0)"
-        placed = rows.selectExpr(*self._columns, f"{self._partition} AS part", f"{spare} AS slot")
-        placed, seen = observed(gathered(placed, "part") if self._is_partitioned else placed, parts="collect_set(part)")
+        slots = self._slots()
+        spare_slot = self._partition.isin([name for name, slot in slots.items() if slot == 0]).cast("int")
+        columns = StructType.fromDDL(self.schema).names
+        placed = rows.select(*columns, self._partition.alias("part"), spare_slot.alias("slot"))
+        if self._is_partitioned:
+            placed = gathered(placed, "part")
+        placed, seen = observed(placed, partitions=F.collect_set("part"))
         write_parquet(placed, self.path, "overwrite", ["part", "slot"])
 
         replaced = set(slots if partitions is None else partitions)
         kept = {name: slot for name, slot in slots.items() if name not in replaced}
-        written = {name: 1 - slots.get(name, 1) for name in seen.get["parts"]}
+        written = {name: 1 - slots.get(name, 1) for name in seen.get["partitions"]}
         self._state.save({"slots": {**kept, **written}, "note": dict(note or {})})
 
     def upsert(self, updates: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows, or put them in place of those with the same keys. The keys must determine the partition."""
         touched = self.partitions_of(updates)
         self.replace(without_matches(self.read(touched), updates, keys).unionByName(updates), touched)
+
+    def _slots(self) -> dict[str, int]:
+        """Which of its two folders, 0 or 1, is in force for each partition."""
+        return self._state.load().get("slots", {})

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayline.errors import ReconciliationError
-from quayline.functions.sql_text import is_in, literal
-from quayline.operators.columns import aggregate
-from quayline.runtime.session import settings
-from quayline.runtime.workspace import materialize, materialize_with
+from quayline.runtime.filesystem import StateFile
+from quayline.runtime.session import empty_frame, settings, small_frame, together
 from quayline.sinks.day_store import DayStore
-from quayline.sinks.filesystem import StateFile
 from quayline.sinks.parquet import PARQUET_SETTINGS
 
+_WRITE_SETTINGS = {**PARQUET_SETTINGS, "spark.sql.sources.partitionOverwriteMode": "dynamic"}
+
 
 class WarehouseTable:
     """A table that mirrors a store. The ingest day is the unit: each is replaced as a whole or left alone."""
 
     def __init__(self, store: DayStore, table: str):
+        self.spark = store.spark
         self.store = store
         self.table = table
         self._state = StateFile(store.spark, f"{store.root}/_state/warehouse/{quote(table, safe='')}")
@@ -29,32 +32,31 @@ class WarehouseTable:
 
         Days are noted as exported only once the counts agree, so a failed export is made up by the next.
         """
-        spark, day = self.store.spark, self.store.day_column
-        exported = self._state.load() if spark.catalog.tableExists(self.table) else {}
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({self.store.schema}, {day} date) PARTITIONED BY ({day})")
-        fingerprints = {row[day]: row.fingerprint for row in self.store.file_sizes().collect()}
-        changed = [date for date, fingerprint in fingerprints.items() if exported.get(str(date)) != fingerprint]
-        counts = materialize(self.store.counts())
-        if changed:
-            with settings(spark, {**PARQUET_SETTINGS, "spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-                self.store.read(changed).write.insertInto(self.table, overwrite=True)
-        # A dynamic overwrite sees only the days that have rows.
-        for (emptied,) in counts.where(f"row_count = 0 AND {is_in(day, changed)}").select(day).collect():
-            no_rows = f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{self.store.schema}>>))"
-            spark.sql(f"INSERT OVERWRITE {self.table} PARTITION ({day} = {literal(emptied)}) {no_rows}")
-
-        report = counts.join(aggregate(spark.table(self.table), [day], warehouse_rows="count(*)"), day, "left")
-        report, seen = materialize_with(
-            report.selectExpr(
-                day,
-                f"if({is_in(day, changed)}, 'loaded', 'unchanged') AS outcome",
-                "row_count AS published_rows",
-                "coalesce(warehouse_rows, 0) AS warehouse_rows",
-            ),
-            differing="count_if(published_rows <> warehouse_rows)",
-        )
-        if seen["differing"]:
+        exported = self._state.load() if self.spark.catalog.tableExists(self.table) else {}
+        files, published = together(self.spark, self.store.file_sizes().collect, self.store.row_counts)
+        fingerprints = {row[self.store.day_column]: row.fingerprint for row in files}
+        changed = [day for day, fingerprint in fingerprints.items() if exported.get(day.isoformat()) != fingerprint]
+        self._load([day for day in changed if published[day]], emptied=[day for day in changed if not published[day]])
+
+        found = dict(self.spark.table(self.table).groupBy(self.store.day_column).count().collect())
+        if differing := [day for day, rows in published.items() if found.get(day, 0) != rows]:
             self._state.save({})
-            raise ReconciliationError(f"{seen['differing']} days of {self.table} differ from {self.store.path}.")
-        self._state.save({str(date): fingerprint for date, fingerprint in fingerprints.items()})
-        return report
+            raise ReconciliationError(f"{len(differing)} days of {self.table} differ from {self.store.path}.")
+        self._state.save({day.isoformat(): fingerprint for day, fingerprint in fingerprints.items()})
+        return small_frame(
+            self.spark,
+            [(day, "loaded" if day in changed else "unchanged", rows, found.get(day, 0)) for day, rows in published.items()],
+            f"{self.store.day_column} date, outcome string, published_rows bigint, warehouse_rows bigint",
+        )
+
+    def _load(self, days: Sequence[date], emptied: Sequence[date]) -> None:
+        column = self.store.day_column
+        schema = f"{self.store.schema}, {column} date"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({schema}) PARTITIONED BY ({column})")
+        if days:
+            with settings(self.spark, _WRITE_SETTINGS):
+                self.store.read(days).write.insertInto(self.table, overwrite=True)
+        # A dynamic overwrite sees only the days that have rows.
+        for day in emptied:
+            statement = f"INSERT OVERWRITE {self.table} PARTITION ({column} = DATE'{day}') SELECT * FROM {{nothing}}"
+            self.spark.sql(statement, nothing=empty_frame(self.spark, self.store.schema))

@@ -8,45 +8,32 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quayline.datasets import COMBINED_FIELDS, Dataset
+from quayline.datasets import COMBINED_FIELDS, EVENT_TIME, Dataset
 from quayline.functions import csv_text
-from quayline.functions.sql_text import literal
 from quayline.functions.values import null_if_token, parse_as
 from quayline.operators.columns import compute_once
+from quayline.runtime.workspace import materialize
 from quayline.sources import landed
 from quayline.sources.landed import FILE_COLUMNS
 
-# The files whose columns can be told apart by name, whether or not they are the documented ones.
-HAS_USABLE_HEADERS = f"defect IS NULL AND {landed.NAMES_DIFFER}"
-
 
 def _inspect(files: DataFrame) -> DataFrame:
-    """Judge each file and cut it into blocks of records, in one pass over its text."""
-    known = (*FILE_COLUMNS, "size_bytes", "digest")
-    headers = f"transform({csv_text.fields('header_record')}, field -> {csv_text.unquote('field')})"
-    cut = (
-        files.selectExpr(*FILE_COLUMNS, *landed.CONTENT_MEASURES, f"{csv_text.decode('content')} AS text")
-        .selectExpr("*", f"{csv_text.head('text')} AS head")
-        .selectExpr(
-            *known,
-            f"{csv_text.is_blank('text')} AS is_blank",
-            f"get({csv_text.records('head')}, 0) AS header_record",
-            "substr(text, length(head) + 1) AS body",
-        )
-        .selectExpr("*", f"{headers} AS headers")
-        .selectExpr("*", f"{csv_text.blocks('body', 'array_size(headers)')} AS blocks")
-    )
-    defect = """CASE WHEN is_blank THEN 'empty'
-        WHEN blocks IS NULL OR aggregate(blocks, 0, (bytes, block) -> bytes + octet_length(block)) < octet_length(body)
-        THEN 'malformed' END"""
-    record_count = f"""CASE WHEN defect IS NOT NULL THEN NULL WHEN size(blocks) = 0 THEN 0
-        ELSE (size(blocks) - 1) * {csv_text.BLOCK_RECORDS}L + size({csv_text.records("element_at(blocks, -1)")}) END"""
-    parsed = compute_once(cut, "file", f"struct(headers, {landed.STANDARD_NAMES} AS names, blocks, {defect} AS defect)")
-    return parsed.selectExpr(*known, "file.*").selectExpr(
-        "*", f"{landed.STATUS} AS status", f"{record_count} AS record_count"
+    """Judge each file and cut it into ``blocks`` of records, in one pass over its text. The headers come first."""
+    headers = F.transform(csv_text.fields("header_record"), csv_text.unquote)
+    texts = (
+        landed.with_size(files)
+        .withColumn("text", csv_text.decode("content"))
+        .withColumns({"is_blank": csv_text.is_blank("text"), "header_record": csv_text.first_record("text")})
+        .withColumn("headers", headers)
     )
+    blocks = csv_text.blocks("text", F.array_size("headers")).alias("blocks")
+    cut = compute_once(texts, "cut", F.struct("is_blank", "headers", blocks))
+    cut = cut.select(*files.drop("content").columns, "size_bytes", "cut.*")
+    is_whole = F.element_at("blocks", -1) != ""
+    return landed.with_status(cut, F.when(F.col("is_blank"), "empty").when(is_whole, None).otherwise("malformed"))
 
 
 class CsvFiles:
@@ -56,47 +43,58 @@ class CsvFiles:
         self._source = files
         self._files = _inspect(files)
 
-    def verdicts(self, condition: str = "true") -> DataFrame:
-        return self._files.where(condition).selectExpr("'csv' AS file_format", *landed.VERDICT_COLUMNS)
+    def verdicts(self) -> DataFrame:
+        in_full_blocks = (F.size("blocks").cast("bigint") - 1) * csv_text.BLOCK_RECORDS
+        with_headers = in_full_blocks + F.size(csv_text.records(F.element_at("blocks", -1)))
+        described = {"file_format": F.lit("csv"), "record_count": F.when(landed.is_readable(), with_headers - 1)}
+        return self._files.withColumns(described).drop("is_blank", "blocks")
+
+    def warn_of_refused(self) -> None:
+        landed.warn_of_refused_files(materialize(landed.refused(self._files)))
 
     def records(self, dataset: Dataset) -> DataFrame:
-        places = {name: landed.place_of(name) for name in dataset.columns}
-        texts = self.columns(f"dataset = {literal(dataset.name)} AND status = 'accepted'", places)
-        typed = (f"{parse_as(name, kind)} AS {name}" for name, kind in dataset.fields)
-        return texts.selectExpr("file_path", "landed_on", *typed)
+        texts = self.columns(landed.is_accepted(dataset), {name: landed.place_of(name) for name in dataset.columns})
+        return texts.select("file_path", "landed_on", *(parse_as(name, kind).alias(name) for name, kind in dataset.fields))
 
     def scan(self) -> DataFrame:
         """The records of both datasets in one table. Numbers are typed, and the time is left as ``time_text``."""
-        texts = self.columns("status = 'accepted'", {name: landed.place_of(name) for name, _ in COMBINED_FIELDS})
-        typed = (f"{parse_as(name, kind)} AS {name}" for name, kind in COMBINED_FIELDS if kind != "timestamp")
-        return texts.selectExpr("file_path", "dataset", *typed, "event_time AS time_text")
+        places = {name: landed.combined_place_of(name) for name, _ in COMBINED_FIELDS}
+        typed = (parse_as(name, kind).alias(name) for name, kind in COMBINED_FIELDS if name != EVENT_TIME)
+        texts = self.columns(landed.is_accepted(), places)
+        return texts.select("file_path", "dataset", *typed, F.col(EVENT_TIME).alias("time_text"))
 
-    def columns(self, condition: str, places: Mapping[str, str], keep_empty: bool = False) -> DataFrame:
+    def columns(self, condition: Column, places: Mapping[str, Column]) -> DataFrame:
         """One row per record of the files that meet the condition, with a text column for each of ``places``.
 
-        A place is an expression over the file's ``names`` that says which field to take. Null tokens and lacking
-        fields are null. With ``keep_empty``, a file without records gives one row of nulls.
+        A place says which field of a file to take, as ``landed.place_of`` does. Null tokens and lacking fields
+        are null.
         """
-        split = self._split(condition, keep_empty, *(f"{place} AS {name}_at" for name, place in places.items()))
-        texts = (f"{csv_text.unquote(f'get(fields, {name}_at)')} AS {name}" for name in places)
-        carried = (*FILE_COLUMNS, "names", "is_first")
-        values = (f"{null_if_token(name)} AS {name}" for name in places)
-        return split.selectExpr(*carried, *texts).selectExpr(*carried, *values)
-
-    def cells(self, condition: str) -> DataFrame:
-        """One row per record and header, with ``column_name`` and ``value``. A file without records gives nulls."""
-        cells = self._split(condition, True).selectExpr("*", "posexplode(names) AS (place, column_name)")
-        texts = cells.selectExpr(*FILE_COLUMNS, "column_name", f"{csv_text.unquote('get(fields, place)')} AS value")
-        return texts.selectExpr(*FILE_COLUMNS, "column_name", f"{null_if_token('value')} AS value")
-
-    def _split(self, condition: str, keep_empty: bool, *per_file: str) -> DataFrame:
-        """Records as arrays of ``fields``. The blocks of a bulk export may be parsed by many tasks."""
-        explode = "posexplode_outer" if keep_empty else "posexplode"
-        files = self._files.where(condition)
-        blocks = files.selectExpr(*FILE_COLUMNS, "names", *per_file, f"{explode}(blocks) AS (block_no, block)")
-        records = landed.spread(blocks, self._source, "file_path", "block_no").selectExpr(
-            "*", f"{explode}({csv_text.records('block')}) AS (record_no, record)"
-        )
-        return records.selectExpr(
-            "*", "coalesce(block_no + record_no, 0) = 0 AS is_first", f"{csv_text.fields('record')} AS fields"
+        records = self._split(self._files.where(condition).withColumns(dict(places))).where("NOT is_header")
+        texts = records.withColumns({name: csv_text.unquote(F.get("fields", name)) for name in places})
+        return texts.select(*FILE_COLUMNS, *(null_if_token(name).alias(name) for name in places))
+
+    def cells(self, condition: Column, expected: Column | None = None) -> DataFrame:
+        """One row per record and column of the files that meet the condition, with ``column_name`` and ``value``.
+
+        Each column also gets one null ``is_header`` cell, so it shows even if its file has no records. ``expected``
+        is an array of names to be listed in any case. Those that a file does not have are marked ``is_lacking``.
+        """
+        listed = F.col("names") if expected is None else F.array_union("names", expected)
+        files = self._files.where(condition).withColumns({"listed": listed, "width": F.size("names")})
+        cells = self._split(files).select("*", F.posexplode("listed").alias("place", "column_name"))
+        texts = cells.withColumn("value", F.when(~F.col("is_header"), csv_text.unquote(F.get("fields", "place"))))
+        return texts.select(
+            *FILE_COLUMNS,
+            "column_name",
+            "is_header",
+            (F.col("place") >= F.col("width")).alias("is_lacking"),
+            null_if_token("value").alias("value"),
         )
+
+    def _split(self, files: DataFrame) -> DataFrame:
+        """Records as arrays of ``fields``. The blocks of a bulk export may be parsed by many tasks."""
+        blocks = files.select("*", F.posexplode("blocks").alias("block_no", "block")).drop("blocks")
+        blocks = landed.spread(blocks, self._source, "file_path", "block_no")
+        records = blocks.select("*", F.posexplode(csv_text.records("block")).alias("record_no", "record"))
+        is_header = F.expr("block_no = 0 AND record_no = 0")
+        return records.withColumns({"is_header": is_header, "fields": csv_text.fields("record")})

@@ -5,14 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayline.errors import SchemaError
-from quayline.functions.sql_text import quoted
+from quayline.functions.columns import quoted
 from quayline.functions.values import TYPE_LADDER, null_if_token, parse_as, type_rank
 from quayline.operators.cleaning import standard_names
 
 
+def _infer_types(texts: DataFrame) -> dict[str, str]:
+    """The narrowest type that holds all values of each column. A column without values stays text."""
+    ranks = texts.select([F.max(type_rank(quoted(name))) for name in texts.columns]).first()
+    return {name: TYPE_LADDER[rank] if rank else "string" for name, rank in zip(texts.columns, ranks, strict=True)}
+
+
 def read_csv(
     spark: SparkSession, paths: str | Sequence[str], schema: str | StructType | None = None, multiline: bool = False
 ) -> DataFrame:
@@ -30,15 +37,14 @@ def read_csv(
     if headers is None:
         raise SchemaError(f"There are no headers in {paths}.")
     names = standard_names(header or "" for header in headers)
-    text = spark.read.csv(paths, header=True, enforceSchema=False, **dialect).toDF(*names)
-    text = text.selectExpr(*(f"{null_if_token(quoted(name))} AS {quoted(name)}" for name in names))
+    fields = spark.read.csv(paths, header=True, enforceSchema=False, **dialect).toDF(*names)
+    texts = fields.select([null_if_token(quoted(name)).alias(name) for name in names])
 
     if schema is None:
-        ranks = text.selectExpr(*(f"max({type_rank(quoted(name))})" for name in names)).first()
-        types = {name: TYPE_LADDER[rank] if rank else "string" for name, rank in zip(names, ranks)}
+        types = _infer_types(texts)
     else:
-        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        types = {field.name: field.dataType.simpleString() for field in fields}
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        types = {field.name: field.dataType.simpleString() for field in declared}
     if lacking := [name for name in types if name not in names]:
         raise SchemaError(f"The files lack the columns {lacking}. They have {names}.")
-    return text.selectExpr(*(f"{parse_as(quoted(name), kind)} AS {quoted(name)}" for name, kind in types.items()))
+    return texts.select([parse_as(quoted(name), kind).alias(name) for name, kind in types.items()])

@@ -1,38 +1,24 @@
 """What CSV files and workbooks have in common: how they are listed, judged and reported.
 
 Landed files are rows of ``file_path``, ``dataset``, ``landed_on`` and ``content``. Each is accepted or refused as
-a whole, and a bad one never fails the job.
+a whole, and a bad one never fails the job. A reader adds the file's ``headers``, their standard ``names`` and its
+``status``, to which the conditions in this module refer.
 """
 
 from __future__ import annotations
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quayline.datasets import COMBINED_FIELDS, DATASETS, Dataset
+from quayline.datasets import DATASETS, EVENT_TIME, Dataset
+from quayline.functions.columns import choose, text_array
 from quayline.functions.names import standard_name
-from quayline.functions.sql_text import is_in, literal, text_array
 from quayline.runtime.alerts import warn_each
 
-# The source columns of a row's own dataset.
-SOURCE_COLUMNS = "CASE dataset {} END".format(
-    " ".join(f"WHEN {literal(dataset.name)} THEN {text_array(dataset.columns)}" for dataset in DATASETS)
-)
-IS_KNOWN_DATASET = is_in("dataset", [dataset.name for dataset in DATASETS])
-STANDARD_NAMES = f"transform(headers, header -> {standard_name('header')})"
-NAMES_DIFFER = "size(array_distinct(names)) = size(names)"
-
-# ``defect`` is ``empty`` or ``malformed`` for a file that cannot be read at all.
-STATUS = f"""CASE WHEN defect IS NOT NULL THEN defect
-    WHEN NOT {IS_KNOWN_DATASET} THEN 'unknown_dataset'
-    WHEN NOT {NAMES_DIFFER} THEN 'name_clash'
-    WHEN size(array_except({SOURCE_COLUMNS}, names)) > 0 THEN 'missing_columns'
-    ELSE 'accepted' END"""
-
 FILE_COLUMNS = ("file_path", "dataset", "landed_on")
-CONTENT_MEASURES = ("CAST(octet_length(content) AS BIGINT) AS size_bytes", "sha2(content, 256) AS digest")
-VERDICT_COLUMNS = (*FILE_COLUMNS, "size_bytes", "digest", "status", "record_count", "headers", "names")
+VERDICT_COLUMNS = (*FILE_COLUMNS, "size_bytes", "status", "record_count", "headers", "names")
 
 _FILES_PER_CORE = 4
 
@@ -41,24 +27,69 @@ class LandedFiles(Protocol):
     """A reader for one file format."""
 
     def verdicts(self) -> DataFrame:
-        """One row per file: ``file_format`` and the ``VERDICT_COLUMNS``."""
+        """One row per file: ``file_format``, the ``VERDICT_COLUMNS``, and any further columns that the files had."""
 
     def records(self, dataset: Dataset) -> DataFrame:
         """``file_path``, ``landed_on`` and the typed source columns of each record of the accepted files."""
 
 
-def place_of(name: str) -> str:
-    """Where the source column stands among a file's headers, from 0, or -1 if its dataset has no such column.
+def with_size(files: DataFrame) -> DataFrame:
+    return files.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
+
+
+def with_status(files: DataFrame, defect: Column) -> DataFrame:
+    """Append the standard ``names`` of the files' ``headers``, and the ``status`` that follows from them.
 
-    ``event_time`` means the time column of the file's dataset.
+    ``defect`` is ``empty`` or ``malformed`` for a file that cannot be read at all, and otherwise null.
     """
-    own_names = {dataset: dataset.time_column if name == COMBINED_FIELDS[-1][0] else name for dataset in DATASETS}
-    cases = " ".join(
-        f"WHEN {literal(dataset.name)} THEN array_position(names, {literal(own_name)})"
-        for dataset, own_name in own_names.items()
-        if own_name in dataset.columns
+    status = (
+        F.when(~is_known_dataset(), "unknown_dataset")
+        .when(~_names_differ(), "name_clash")
+        .when(F.size(F.array_except(source_columns(), "names")) > 0, "missing_columns")
+        .otherwise("accepted")
     )
-    return f"CAST(CASE dataset {cases} ELSE 0 END AS INT) - 1"
+    named = files.withColumn("names", F.transform("headers", standard_name))
+    return named.withColumn("status", F.coalesce(defect, status))
+
+
+def source_columns() -> Column:
+    """The documented columns of the file's dataset."""
+    return choose("dataset", {dataset.name: text_array(dataset.columns) for dataset in DATASETS})
+
+
+def is_known_dataset() -> Column:
+    return F.col("dataset").isin([dataset.name for dataset in DATASETS])
+
+
+def is_readable() -> Column:
+    return ~F.col("status").isin("empty", "malformed")
+
+
+def _names_differ() -> Column:
+    return F.size(F.array_distinct("names")) == F.size("names")
+
+
+def has_usable_headers() -> Column:
+    """Whether the file's columns can be told apart by name, be they the documented ones or not."""
+    return is_readable() & _names_differ()
+
+
+def is_accepted(dataset: Dataset | None = None) -> Column:
+    """Whether the file is accepted, for the given dataset or for any."""
+    accepted = F.col("status") == "accepted"
+    return accepted if dataset is None else accepted & (F.col("dataset") == dataset.name)
+
+
+def place_of(name: str) -> Column:
+    """Where a standard name stands among the file's headers, from 0, or -1 if it is not among them."""
+    return F.array_position("names", name).cast("int") - 1
+
+
+def combined_place_of(name: str) -> Column:
+    """The place of one of the ``COMBINED_FIELDS``. It is null if only the other dataset has that column."""
+    own_names = {dataset: dataset.time_column if name == EVENT_TIME else name for dataset in DATASETS}
+    places = {dataset.name: place_of(own) for dataset, own in own_names.items() if own in dataset.columns}
+    return choose("dataset", places)
 
 
 def spread(df: DataFrame, source: DataFrame, *keys: str) -> DataFrame:
@@ -70,6 +101,9 @@ def spread(df: DataFrame, source: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(cores, *keys) if len(source.inputFiles()) < _FILES_PER_CORE * cores else df
 
 
+def refused(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where(~is_accepted()).select("file_path", "status")
+
+
 def warn_of_refused_files(verdicts: DataFrame) -> None:
-    refused = verdicts.where("status <> 'accepted'").select("file_path", "status")
-    warn_each(refused, "File {file_path} is not accepted: {status}")
+    warn_each(refused(verdicts), "File {file_path} is not accepted: {status}")

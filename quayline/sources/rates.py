@@ -11,18 +11,22 @@ from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayline.errors import RatesError
 from quayline.functions.times import utc_date
 from quayline.functions.values import is_positive_finite
-from quayline.operators.columns import aggregate, compute_once
+from quayline.operators.columns import compute_once
 from quayline.runtime.alerts import warn_each
 from quayline.runtime.session import small_frame
 
 GOOD_RESPONSES_SCHEMA = "response_id bigint, fetched_at timestamp, rates map<string,double>"
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# From oldest to newest. Of two responses fetched at once, the one with the greater id is the newer.
+RESPONSE_ORDER = ("fetched_at", "response_id")
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 @dataclass(frozen=True)
@@ -53,8 +57,19 @@ class RateSnapshot:
         return sum(32 + len(code.encode()) for code in self.rates)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        rows = ({"currency": code, "rate": float(rate)} for code, rate in self.rates.items())
-        return small_frame(spark, rows, "currency string, rate double")
+        return small_frame(spark, self.rates.items(), "currency string, rate double")
+
+
+def _with_is_object(responses: DataFrame) -> DataFrame:
+    """Append ``is_object``: whether the body is a single, complete JSON object.
+
+    ``from_json`` ignores whatever follows the first value. In a list that ends with a marker which the body cannot
+    contain, its own hash, anything that trails breaks the list or displaces the marker.
+    """
+    marker = F.md5("body")
+    enclosed = F.concat(F.lit("["), "body", F.lit(',{"marker":"'), marker, F.lit('"}]'))
+    listed = responses.withColumn("values", F.from_json(enclosed, "array<struct<marker string>>", _STRICT_JSON))
+    return listed.withColumn("is_object", F.isnotnull(F.get("values", 0)) & (F.get("values", 1)["marker"] == marker))
 
 
 def judge_responses(responses: DataFrame) -> DataFrame:
@@ -64,25 +79,20 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     result is not ``success``. ``no_rates``: the rates are absent, empty or no object. ``bad_rates``: a code comes
     twice or a value is not a positive finite number.
     """
-    # from_json ignores whatever follows the first value. In a list that ends with a marker which the body cannot
-    # contain, trailing text breaks the list or displaces the marker.
-    enclosed = """concat('[', body, ',{"marker":"', md5(body), '"}]')"""
-    parsed = responses.selectExpr(
-        "*",
-        f"from_json({enclosed}, 'array<struct<marker string>>', {_STRICT_JSON}) AS enclosed",
-        f"from_json(body, 'result string, conversion_rates map<string,string>', {_STRICT_JSON}) AS document",
-        f"from_json(body, 'conversion_rates map<string,double>', {_STRICT_JSON}).conversion_rates AS rates",
-    )
-    codes = "map_keys(document.conversion_rates)"
-    status = f"""CASE
-        WHEN (size(enclosed) = 2 AND get(enclosed, 0) IS NOT NULL AND get(enclosed, 1).marker = md5(body)) IS NOT TRUE
-            THEN 'malformed'
-        WHEN (http_status = 200 AND document.result = 'success') IS NOT TRUE THEN 'api_error'
-        WHEN (size({codes}) > 0) IS NOT TRUE THEN 'no_rates'
-        WHEN (size(array_distinct({codes})) = size(rates)
-            AND forall(map_values(rates), rate -> {is_positive_finite("rate")})) IS NOT TRUE THEN 'bad_rates'
-        ELSE 'ok' END"""
-    judged = compute_once(parsed, "status", status)
+    # Read as text, the rates show their codes whatever the values are. Read as numbers, they are null unless all are.
+    as_text = F.from_json("body", "result string, conversion_rates map<string,string>", _STRICT_JSON)
+    as_numbers = F.from_json("body", "conversion_rates map<string,double>", _STRICT_JSON)
+    parsed = _with_is_object(responses).withColumns({"document": as_text, "rates": as_numbers["conversion_rates"]})
+    codes = F.map_keys("document.conversion_rates")
+    codes_differ = F.size(F.array_distinct(codes)) == F.size("rates")
+    checks = {
+        "malformed": F.col("is_object"),
+        "api_error": F.expr("http_status = 200 AND document.result = 'success'"),
+        "no_rates": F.size(codes) > 0,
+        "bad_rates": codes_differ & F.forall(F.map_values("rates"), is_positive_finite),
+    }
+    failures = (F.when(passes, None).otherwise(failure) for failure, passes in checks.items())
+    judged = compute_once(parsed, "status", F.coalesce(*failures, F.lit("ok")))
     return judged.selectExpr("response_id", "fetched_at", "status", "if(status = 'ok', rates, NULL) AS rates")
 
 
@@ -91,24 +101,27 @@ def good_responses(responses: DataFrame) -> DataFrame:
     return judge_responses(responses).where("status = 'ok'").drop("status")
 
 
+def newest_good_response() -> Column:
+    """An aggregate: the newest of the responses that have rates, as a struct in ``GOOD_RESPONSES_SCHEMA``."""
+    recency = F.when(F.isnotnull("rates"), F.struct(*RESPONSE_ORDER))
+    return F.max_by(F.struct("response_id", "fetched_at", "rates"), recency)
+
+
 def last_of_each_day(good: DataFrame) -> DataFrame:
     """Keep the newest good response of each UTC day."""
-    newest = "max_by(struct(response_id, fetched_at, rates), struct(fetched_at, response_id))"
-    return aggregate(good, [utc_date("fetched_at")], newest=newest).select("newest.*")
+    return good.groupBy(utc_date("fetched_at")).agg(newest_good_response().alias("newest")).select("newest.*")
 
 
 def current_rates(responses: DataFrame) -> RateSnapshot:
-    """The rates of the newest good response. Of two fetched at once, the greater id is the newer."""
-    good = good_responses(responses).selectExpr("rates", "response_id", "unix_micros(fetched_at) AS fetched_micros")
-    newest = good.orderBy("fetched_micros", "response_id", ascending=False).first()
-    if newest is None:
+    """The rates of the newest good response. Raises ``RatesError`` if there is none."""
+    newest = good_responses(responses).orderBy(*RESPONSE_ORDER, ascending=False)
+    found = newest.select("rates", "response_id", F.unix_micros("fetched_at")).first()
+    if found is None:
         raise RatesError("No response of the exchange-rate service is ok, so amounts cannot be converted.")
-    return RateSnapshot(**newest.asDict())
+    return RateSnapshot(*found)
 
 
-def warn_of_failed_responses(responses: DataFrame) -> None:
-    failed = judge_responses(responses).where("status <> 'ok'")
-    warn_each(
-        failed.selectExpr(f"{utc_date('fetched_at')} AS day", "response_id", "status"),
-        "Rate response {response_id} of {day} failed: {status}",
-    )
+def warn_of_failed_responses(judged: DataFrame) -> None:
+    """Warn of the responses that ``judge_responses`` did not find ok."""
+    failed = judged.where("status <> 'ok'").select(utc_date("fetched_at").alias("day"), "response_id", "status")
+    warn_each(failed, "Rate response {response_id} of {day} failed: {status}")

@@ -2,22 +2,24 @@
 
 Spark's session windows and stream joins keep all of a user's state in one task, and the join emits every pair, so a
 shared account would stall them. These jobs hold their undecided rows in a stored backlog instead, and work on it
-with the time-sliced operators. The backlog is saved together with the id of its batch and the newest landing day,
-so a repeated batch is recognized. Rows leave it with the batch after the one that settled them.
+with the time-sliced operators. The backlog is saved together with its ``Progress``, so a repeated batch is
+recognized. Rows leave it with the batch after the one that settled them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayline.datasets import CLICKSTREAM, TRANSACTIONS
 from quayline.functions.times import at_most_apart
 from quayline.operators.cleaning import union_batches
-from quayline.operators.columns import aggregate, with_columns
 from quayline.operators.sequences import count_recent, visit_pieces
 from quayline.sinks.day_store import DayStore
 from quayline.sinks.merge_table import MergeTable
@@ -25,11 +27,27 @@ from quayline.streaming.job import EVERY_MINUTE, StreamingJob
 from quayline.streaming.timeliness import NO_DAY, horizon, timely_distinct
 
 
-def _progress(note: Mapping[str, Any], batch: DataFrame, batch_id: int, **streams: str) -> dict[str, Any]:
-    """The note for the backlog after a batch: its id, and the newest landing day of the rows meeting each condition."""
-    newest = batch.selectExpr(*(f"string(max(landed_on) FILTER (WHERE {rows}))" for rows in streams.values())).first()
-    days = {name: max(day or NO_DAY, note.get(name, NO_DAY)) for name, day in zip(streams, newest)}
-    return {"batch_id": batch_id, **days}
+@dataclass(frozen=True)
+class Progress:
+    """The last batch that a backlog took in, and the newest landing day that each stream had reached by then."""
+
+    batch_id: int | None = None
+    clicks: date = NO_DAY
+    transactions: date = NO_DAY
+
+    @classmethod
+    def of(cls, backlog: MergeTable) -> Progress:
+        note = backlog.note
+        return cls(note["batch_id"], *map(date.fromisoformat, note["days"])) if note else cls()
+
+    def as_note(self) -> dict[str, Any]:
+        return {"batch_id": self.batch_id, "days": [self.clicks.isoformat(), self.transactions.isoformat()]}
+
+    def after(self, batch: DataFrame, batch_id: int) -> Progress:
+        """The progress once a batch is taken in. Its rows without a ``click_time`` are transactions."""
+        is_click, day = F.isnotnull("click_time"), F.col("landed_on")
+        clicks, transactions = batch.select(F.max(F.when(is_click, day)), F.max(F.when(~is_click, day))).first()
+        return Progress(batch_id, max(self.clicks, clicks or NO_DAY), max(self.transactions, transactions or NO_DAY))
 
 
 class VisitStream(StreamingJob):
@@ -54,27 +72,25 @@ class VisitStream(StreamingJob):
         return [self._for_each_batch(narrow, self.store.name, self.settle_batch)]
 
     def settle_batch(self, clicks: DataFrame, batch_id: int) -> None:
-        before = self.backlog.note
-        after = _progress(before, clicks, batch_id, clicks="true")
-        if before.get("batch_id") != batch_id:
-            fresh = with_columns(clicks, first_click="click_time", last_click="click_time", clicks="1L")
+        before = Progress.of(self.backlog)
+        after = before.after(clicks, batch_id)
+        if before.batch_id != batch_id:
+            fresh = clicks.selectExpr("*", "click_time AS first_click", "click_time AS last_click", "1L AS clicks")
             pieces = union_batches([fresh, self.backlog.read().where(self._is_open(before))])
-            self.backlog.replace(visit_pieces(pieces, self.gap_seconds), note=after)
-        closed = self._visits(self.backlog.read().where(f"NOT {self._is_open(after)}"))
-        self.store.append_once(with_columns(closed, settled_on=f"DATE'{after['clicks']}'"), f"visits-{batch_id}")
+            self.backlog.replace(visit_pieces(pieces, self.gap_seconds), note=after.as_note())
+        closed = self._visits(~self._is_open(after)).withColumn("settled_on", F.lit(after.clicks))
+        self.store.append_once(closed, f"{self.store.name}-{batch_id}")
 
     def result(self) -> DataFrame:
         """All visits so far: those written out, and the open ones as they stand."""
-        still_open = self._visits(self.backlog.read().where(self._is_open(self.backlog.note)))
-        return self.store.read().drop("settled_on").union(still_open)
+        return self.store.read().drop("settled_on").union(self._visits(self._is_open(Progress.of(self.backlog))))
 
-    def _is_open(self, note: Mapping[str, Any]) -> str:
-        return at_most_apart("ended_at", horizon(note.get("clicks", NO_DAY)), self.gap_seconds)
+    def _is_open(self, progress: Progress) -> Column:
+        return at_most_apart("ended_at", horizon(progress.clicks), self.gap_seconds)
 
-    @staticmethod
-    def _visits(pieces: DataFrame) -> DataFrame:
-        visit = ["user_id", "started_at", "ended_at"]
-        return aggregate(pieces, visit, click_count="sum(clicks)", session_count="count(DISTINCT session_id)")
+    def _visits(self, chosen: Column) -> DataFrame:
+        visits = self.backlog.read().where(chosen).groupBy("user_id", "started_at", "ended_at")
+        return visits.agg(F.sum("clicks").alias("click_count"), F.count_distinct("session_id").alias("session_count"))
 
 
 class ClicksBeforePurchaseStream(StreamingJob):
@@ -100,27 +116,28 @@ class ClicksBeforePurchaseStream(StreamingJob):
         return [self._for_each_batch(both, self.store.name, self.settle_batch)]
 
     def settle_batch(self, rows: DataFrame, batch_id: int) -> None:
-        before = self.backlog.note
-        after = _progress(before, rows, batch_id, clicks="txn_time IS NULL", transactions="txn_time IS NOT NULL")
-        if before.get("batch_id") != batch_id:
-            self.backlog.replace(union_batches([rows, self.backlog.read().where(self._is_needed(before))]), note=after)
-        settled = self._counted(f"NOT {self._is_waiting(after)}")
-        dated = with_columns(settled, settled_on=f"DATE'{max(after['clicks'], after['transactions'])}'")
-        self.store.append_once(dated, f"{self.store.name}-{batch_id}")
+        before = Progress.of(self.backlog)
+        after = before.after(rows, batch_id)
+        if before.batch_id != batch_id:
+            held = self.backlog.read().where(self._is_needed(before))
+            self.backlog.replace(union_batches([rows, held]), note=after.as_note())
+        settled_on = F.lit(max(after.clicks, after.transactions))
+        settled = self._counted(~self._is_waiting(after)).withColumn("settled_on", settled_on)
+        self.store.append_once(settled, f"{self.store.name}-{batch_id}")
 
     def result(self) -> DataFrame:
         """All transactions so far: those written out, and the waiting ones with the clicks that have come."""
-        return self.store.read().drop("settled_on").union(self._counted(self._is_waiting(self.backlog.note)))
+        return self.store.read().drop("settled_on").union(self._counted(self._is_waiting(Progress.of(self.backlog))))
 
     @staticmethod
-    def _is_waiting(note: Mapping[str, Any]) -> str:
-        return f"(txn_time >= {horizon(note.get('clicks', NO_DAY))})"
+    def _is_waiting(progress: Progress) -> Column:
+        return F.col("txn_time") >= horizon(progress.clicks)
 
-    def _is_needed(self, note: Mapping[str, Any]) -> str:
-        earliest_unsettled = horizon(min(note.get("clicks", NO_DAY), note.get("transactions", NO_DAY)))
-        return f"{self._is_waiting(note)} OR {at_most_apart('click_time', earliest_unsettled, self.within_seconds)}"
+    def _is_needed(self, progress: Progress) -> Column:
+        earliest_unsettled = horizon(min(progress.clicks, progress.transactions))
+        return self._is_waiting(progress) | at_most_apart("click_time", earliest_unsettled, self.within_seconds)
 
-    def _counted(self, chosen: str) -> DataFrame:
+    def _counted(self, chosen: Column) -> DataFrame:
         held = self.backlog.read()
         transactions, clicks = held.where(chosen).drop("click_time"), held.where("click_time IS NOT NULL")
         counted = count_recent(transactions, clicks, ["user_id"], "txn_time", "click_time", self.within_seconds)

@@ -9,13 +9,13 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayline.datasets import CLICKSTREAM, TRANSACTIONS, Dataset
-from quayline.functions.sql_text import literal
+from quayline.functions.columns import any_of
 from quayline.functions.times import is_unreadable_time, utc_date, utc_hour
 from quayline.functions.values import is_missing
-from quayline.operators.columns import aggregate, with_columns
 from quayline.operators.joins import without_matches
 from quayline.runtime.alerts import warn_each
 from quayline.sinks.merge_table import MergeTable
@@ -30,15 +30,14 @@ class HourlyRevenueStream(StreamingJob):
     @cached_property
     def table(self) -> MergeTable:
         schema = "hour_start timestamp, currency string, txn_count bigint, usd_total double, largest_usd double"
-        return MergeTable(self.spark, f"{self.root}/hourly_revenue", schema, f"year({utc_date('hour_start')})")
+        return MergeTable(self.spark, f"{self.root}/hourly_revenue", schema, F.year(utc_date("hour_start")))
 
     def start(self, raw: DataFrame, rates: RateSnapshot) -> list[StreamingQuery]:
-        totals = aggregate(
-            distinct_transactions(raw, rates).where("txn_time IS NOT NULL"),
-            [f"{utc_hour('txn_time')} AS hour_start", "currency"],
-            txn_count="count(*)",
-            usd_total="sum(amount_in_usd)",
-            largest_usd="max(amount_in_usd)",
+        timed = distinct_transactions(raw, rates).where("txn_time IS NOT NULL")
+        totals = timed.groupBy(utc_hour("txn_time").alias("hour_start"), "currency").agg(
+            F.count("*").alias("txn_count"),
+            F.sum("amount_in_usd").alias("usd_total"),
+            F.max("amount_in_usd").alias("largest_usd"),
         )
         return [self._for_each_batch(totals, "hourly_revenue", self.store_batch, "update")]
 
@@ -50,11 +49,11 @@ class HourlyRevenueStream(StreamingJob):
 
 
 def _row_defects(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    return raw.selectExpr(
-        f"{literal(dataset.name)} AS dataset",
+    return raw.select(
+        F.lit(dataset.name).alias("dataset"),
         "landed_on",
-        f"{' OR '.join(is_missing(name, kind) for name, kind in dataset.fields)} AS is_incomplete",
-        f"{is_unreadable_time(dataset.time_column)} AS is_unreadable",
+        any_of(is_missing(name, kind) for name, kind in dataset.fields).alias("is_incomplete"),
+        is_unreadable_time(dataset.time_column).alias("is_unreadable"),
     )
 
 
@@ -73,14 +72,14 @@ class QualityAlertStream(StreamingJob):
         return MergeTable(self.spark, f"{self.root}/delivery_quality", schema)
 
     def start(self, transactions: DataFrame, clicks: DataFrame, max_incomplete: float = 0.25) -> list[StreamingQuery]:
-        counts = aggregate(
-            _row_defects(transactions, TRANSACTIONS).union(_row_defects(clicks, CLICKSTREAM)),
-            self.keys,
-            row_count="count(*)",
-            incomplete_rows="count_if(is_incomplete)",
-            unreadable_times="count_if(is_unreadable)",
+        rows = _row_defects(transactions, TRANSACTIONS).union(_row_defects(clicks, CLICKSTREAM))
+        counts = rows.groupBy(*self.keys).agg(
+            F.count("*").alias("row_count"),
+            F.count_if("is_incomplete").alias("incomplete_rows"),
+            F.count_if("is_unreadable").alias("unreadable_times"),
         )
-        judged = with_columns(counts, alert=f"unreadable_times > 0 OR incomplete_rows > {max_incomplete} * row_count")
+        is_too_incomplete = F.col("incomplete_rows") > max_incomplete * F.col("row_count")
+        judged = counts.withColumn("alert", (F.col("unreadable_times") > 0) | is_too_incomplete)
         return [self._for_each_batch(judged, "delivery_quality", self.store_batch, "update")]
 
     def store_batch(self, deliveries: DataFrame, _batch_id: int) -> None:

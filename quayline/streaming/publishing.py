@@ -5,12 +5,12 @@ from __future__ import annotations
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayline.datasets import CLICKSTREAM, DATASETS, TRANSACTIONS, Dataset
 from quayline.functions.times import end_of_day
 from quayline.operators.cleaning import typed, union_batches
-from quayline.operators.columns import aggregate, with_columns
 from quayline.operators.currency import RateTimeline, convert_currency
 from quayline.runtime.session import together
 from quayline.sinks.day_store import DayStore, published
@@ -22,6 +22,7 @@ from quayline.sources.rates import (
     GOOD_RESPONSES_SCHEMA,
     RateSnapshot,
     good_responses,
+    judge_responses,
     last_of_each_day,
     warn_of_failed_responses,
 )
@@ -65,7 +66,7 @@ class ClickStream(StreamingJob):
 
     def result(self) -> DataFrame:
         """The rows of both outputs, each with its ``route``."""
-        timely = with_columns(published(self.spark, self.root, CLICKSTREAM).read(), route="'published'")
+        timely = published(self.spark, self.root, CLICKSTREAM).read().withColumn("route", F.lit("published"))
         return timely.unionByName(self.aside.read()).drop("ingest_date")
 
 
@@ -98,7 +99,7 @@ class LandedFileStream(StreamingJob):
     def result(self) -> DataFrame:
         """Each file in the ledger, with its records and the number of its rows found in the output."""
         rows = union_batches(self.store(dataset).read().select("file_path") for dataset in DATASETS)
-        found = aggregate(rows, ["file_path"], found="count(*)")
+        found = rows.groupBy("file_path").agg(F.count("*").alias("found"))
         files = FileLedger(self.spark, self.root).read().join(found, "file_path", "left")
         return files.selectExpr(
             "file_path",
@@ -136,7 +137,11 @@ class LiveRateStream(StreamingJob):
     def convert_batch(self, batch: DataFrame, batch_id: int) -> None:
         responses = batch.where("response_id IS NOT NULL")
         known = last_of_each_day(good_responses(responses).union(self.closing_rates.read()))
-        together(self.spark, lambda: self.closing_rates.replace(known), lambda: warn_of_failed_responses(responses))
+        together(
+            self.spark,
+            lambda: self.closing_rates.replace(known),
+            lambda: warn_of_failed_responses(judge_responses(responses)),
+        )
         transactions = batch.where("response_id IS NULL").select(*TRANSACTIONS.columns, "landed_on")
         converted = RateTimeline(self.closing_rates.read()).convert(transactions, end_of_day("landed_on"))
         self.store.append_once(converted.drop("rate"), f"{self.name}-{batch_id}")

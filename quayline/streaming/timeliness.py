@@ -6,29 +6,32 @@ deliveries come in the order of their days, timely rows can be only so far out o
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quayline.datasets import Dataset
-from quayline.functions.sql_text import literal
-from quayline.functions.times import start_of_day, utc_date
+from quayline.functions.times import FIRST_DAY, start_of_day, utc_date
 from quayline.operators.cleaning import typed
-from quayline.operators.columns import with_columns
 
 LATE_DAYS = 3
 EARLY_DAYS = 1
 
-# The newest landing day of a stream that has brought nothing yet.
-NO_DAY = date.min.isoformat()
+# The newest landing day of a stream that has brought nothing yet. Its horizon precedes every readable time.
+NO_DAY = FIRST_DAY
 
 
 def with_route(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Type raw rows and append ``route``: ``no_time``, ``late``, ``future``, or ``published`` if they are timely."""
-    lag = f"datediff(landed_on, {utc_date(dataset.time_column)})"
-    route = f"""CASE WHEN {dataset.time_column} IS NULL THEN 'no_time' WHEN {lag} > {LATE_DAYS} THEN 'late'
-        WHEN {lag} < -{EARLY_DAYS} THEN 'future' ELSE 'published' END"""
-    return with_columns(typed(raw), route=route)
+    lag = F.datediff("landed_on", utc_date(dataset.time_column))
+    route = (
+        F.when(F.isnull(dataset.time_column), "no_time")
+        .when(lag > LATE_DAYS, "late")
+        .when(lag < -EARLY_DAYS, "future")
+        .otherwise("published")
+    )
+    return typed(raw).withColumn("route", route)
 
 
 def timely_distinct(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -38,6 +41,6 @@ def timely_distinct(raw: DataFrame, dataset: Dataset) -> DataFrame:
     return bounded.dropDuplicates(dataset.columns)
 
 
-def horizon(newest_day: str) -> str:
+def horizon(newest_day: date) -> Column:
     """The earliest time that a timely row can still have once the given day has begun to land."""
-    return start_of_day(f"date_sub({literal(date.fromisoformat(newest_day))}, {LATE_DAYS})")
+    return start_of_day(F.lit(newest_day - timedelta(LATE_DAYS)))

@@ -6,14 +6,14 @@ from datetime import date
 import pytest
 
 from quayline.functions import names, times, values
-from quayline.functions.sql_text import literal, quoted
+from quayline.functions.columns import quoted, text_array
 from tests.support import frame, rows, utc
 
 
 @pytest.fixture
 def evaluate(spark):
     def run(build, inputs, kind="string"):
-        return dict(rows(frame(spark, [(value,) for value in inputs], f"x {kind}").selectExpr("x", build("x"))))
+        return dict(rows(frame(spark, [(value,) for value in inputs], f"x {kind}").select("x", build("x"))))
 
     return run
 
@@ -111,5 +111,5 @@ def test_both_forms_of_the_naming_rule_agree(evaluate):
 
 def test_any_text_survives_as_a_constant_or_a_name(spark):
     texts = ["it's", "back\\slash\\", "${env:HOME}", 'a "b"\nc', "100%_", "\\u0041"]
-    assert list(spark.range(1).selectExpr(*map(literal, texts)).first()) == texts
-    assert spark.range(1).toDF("a.`b` c").selectExpr(quoted("a.`b` c")).first()[0] == 0
+    assert spark.range(1).select(text_array(texts)).first()[0] == texts
+    assert spark.range(1).toDF("a.`b` c").select(quoted("a.`b` c")).first()[0] == 0

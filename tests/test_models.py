@@ -68,7 +68,8 @@ def test_features_see_nothing_after_the_second_click(spark):
 
     def features(clicks, payments):
         paid = frame(spark, [(1, utc(time)) for time in payments], "user_id bigint, txn_time timestamp")
-        return rows(purchases.describe_sessions(frame(spark, clicks, CLICKSTREAM.schema), paid).where("session_id = 's'"))
+        described = purchases.describe_sessions(frame(spark, clicks, CLICKSTREAM.schema), paid, within_seconds=60)
+        return rows(described.where("session_id = 's'").drop("purchased"))
 
     opening, later = [click("s", 20, "/"), click("s", 21, "/cart")], [click("s", 22, "/checkout"), click("t", 20, "/")]
     assert features(opening, ["2025-08-01"]) == features(opening + later, ["2025-08-01", "2025-09-01 10:20"])

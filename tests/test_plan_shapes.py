@@ -19,13 +19,13 @@ def test_cleaning_is_one_shuffle_and_a_broadcast_without_python(plan):
 
 def test_csv_files_are_cut_once_and_without_python(plan):
     text = plan("csv_scan")
-    assert text.count("regexp_extract_all(body") == text.count("FileScan") == 1
+    assert text.count("regexp_extract_all(text") == text.count("FileScan") == 1
     assert "Python" not in text and "Arrow" not in text and "sha2" not in text
 
 
 def test_a_filter_on_the_time_does_not_parse_it_again_and_other_filters_reach_the_scan(plan):
     text = plan("session_summary")
-    assert text.count("try_cast(CASE") == 1
+    assert text.count("as timestamp_ntz)") == 1
     assert "PushedFilters: [IsNotNull(session_id)]" in text
 
 

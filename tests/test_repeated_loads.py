@@ -9,7 +9,7 @@ from quayline.plans import deliveries, merging
 from quayline.plans.inputs import Inputs, in_day_batches
 from quayline.plans.plain_sql import statements
 from quayline.sinks.day_store import published
-from quayline.sinks.filesystem import StateFile
+from quayline.runtime.filesystem import StateFile
 from quayline.sinks.ledger import FileLedger
 from tests.made_up import GOOD_RESPONSE, day, midnight, rate_body
 from tests.support import assert_matches_sql, data_files, rows, sql_rows, stopping, write_tables

@@ -6,8 +6,8 @@ from datetime import timedelta
 
 import pytest
 
+from quayline.functions.times import time_slice
 from quayline.operators import sequences
-from quayline.operators.columns import aggregate
 from quayline.operators.joins import GroupSummary
 from quayline.runtime.session import settings
 from tests.support import frame, plan_of, rows, utc
@@ -51,7 +51,7 @@ def test_recent_previous_row(spark, width):
 def test_numbering(spark, width):
     records = events(3, 200)
     df = frame(spark, [*records, (9, utc("1970-01-01"), 999)], EVENTS)
-    found = sequences.number_within(df, ["key"], ["time", "id"], f"floor(unix_seconds(time) / {width})", min_rows=2)
+    found = sequences.number_within(df, ["key"], ["time", "id"], time_slice("time", width), min_rows=2)
     expected = [(row[2], n, before and before[2], after and after[2]) for row, before, after, n in neighbours(records)]
     assert rows(found.selectExpr("id", "position", "previous.id AS a", "next.id AS b")) == rows(expected)
 
@@ -87,9 +87,9 @@ def test_counting_recent_rows(spark, width):
 
 def test_a_hot_group_is_joined_in_several_tasks(spark, as_if_large):
     df = frame(spark, [*((1, n) for n in range(300)), (2, 0), (None, 0), (None, 1)], "key int, id int")
-    joined = GroupSummary(aggregate(df, ["key"], size="count(*)"), ["key"], "size").joined_to(df)
+    joined = GroupSummary(df.groupBy("key").count(), ["key"], "count").joined_to(df)
     assert rows(joined) == rows([*((1, n, 300) for n in range(300)), (2, 0, 1), (None, 0, None), (None, 1, None)])
     assert "Broadcast" not in plan_of(joined)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        tasks = Counter(rows(joined.selectExpr("spark_partition_id()", "size")))
+        tasks = Counter(rows(joined.selectExpr("spark_partition_id()", "count")))
     assert max(tasks.values()) < 150

@@ -2,10 +2,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quayline.runtime.workspace import utc_today
 from quayline.sinks.day_store import DayStore, write_partition
-from quayline.sinks.filesystem import FileSystem, StateFile
+from quayline.runtime.filesystem import FileSystem, StateFile
 from quayline.sinks.merge_table import MergeTable
 from tests.made_up import day
 from tests.support import data_files, frame, rows, stopping, utc
@@ -69,7 +70,7 @@ def test_a_state_that_was_cut_off_gives_way_to_the_one_before(spark, root):
 
 
 def test_merge_table_rewrites_only_what_changes_and_stays_bounded(spark, root):
-    table = MergeTable(spark, root, "key int, value int", partition_by="key DIV 10")
+    table = MergeTable(spark, root, "key int, value int", partition_by=F.expr("key DIV 10"))
     table.replace(frame(spark, [(1, 0), (2, 0), (11, 0), (21, 0)], table.schema))
     untouched = data_files(f"{root}/part=1")
     for value in (1, 2, 3):

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quayline.sinks.day_store import DayStore
-from quayline.sinks.filesystem import StateFile
+from quayline.runtime.filesystem import StateFile
 from quayline.sinks.ledger import FileLedger
 from quayline.sources.rates import RateSnapshot
 from quayline.sources.tables import SCHEMAS, stream_table

@@ -6,8 +6,9 @@ import pytest
 from quayline.datasets import CLICKSTREAM, TRANSACTIONS
 from quayline.errors import ReconciliationError
 from quayline.plans import upkeep
+from quayline.runtime.filesystem import FileSystem
+from quayline.sinks import compaction
 from quayline.sinks.day_store import published
-from quayline.sinks.filesystem import FileSystem
 from tests.made_up import day, midnight
 from tests.support import data_files, frame, rows, stopping
 
@@ -54,16 +55,16 @@ def test_a_large_day_is_compacted_into_several_files(spark, root, clicks):
 def test_a_compaction_stopped_between_renames_loses_nothing(clicks, rename):
     before = rows(clicks.read())
     with stopping(FileSystem, "move", rename):
-        upkeep.Compaction(clicks).run()
-    upkeep.Compaction(clicks).run()
+        compaction.Compaction(clicks).run()
+    compaction.Compaction(clicks).run()
     assert rows(clicks.read()) == before and len(data_files(clicks.path)) == 3
 
 
 def test_old_files_stay_if_the_rewritten_rows_do_not_add_up(clicks, monkeypatch):
-    before, write = data_files(clicks.path), upkeep.write_parquet
-    monkeypatch.setattr(upkeep, "write_parquet", lambda df, *args, **options: write(df.limit(200), *args, **options))
+    before, write = data_files(clicks.path), compaction.write_parquet
+    monkeypatch.setattr(compaction, "write_parquet", lambda df, *args, **kw: write(df.limit(200), *args, **kw))
     with pytest.raises(ReconciliationError):
-        upkeep.Compaction(clicks).run()
+        compaction.Compaction(clicks).run()
     assert data_files(clicks.path) == before
 
 
