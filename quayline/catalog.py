@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from quayline.models import anomalies, currencies, purchases, segments
 from quayline.plans import (
     cleaning,
+    consistency,
     deliveries,
     estimates,
     exploring,
+    exports,
     files,
     merging,
     payments,
@@ -24,19 +26,18 @@ from quayline.plans import (
     users,
 )
 
-_MODULES = (
-    *(publishing, deliveries, merging, upkeep, cleaning, files, exploring, estimates, quality, rates),
-    *(payments, sessions, users, currencies, purchases, segments, anomalies),
-)
+_LOADS = (publishing, exports, deliveries, merging, upkeep, cleaning)
+_CHECKS = (files, exploring, estimates, quality, consistency, rates)
+_REPORTS = (payments, sessions, users)
+_MODELS = (currencies, purchases, segments, anomalies)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """A job is a public function of these modules whose first parameter is the session."""
+    """A job is a public function of these modules that takes the session and then ``data_dir`` or ``root``."""
     return {
         name: function
-        for module in _MODULES
+        for module in (*_LOADS, *_CHECKS, *_REPORTS, *_MODELS)
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and next(iter(inspect.signature(function).parameters)) == "spark"
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] in (["spark", "data_dir"], ["spark", "root"])
     }

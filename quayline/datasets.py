@@ -31,11 +31,15 @@ class Dataset:
         """Cleaned rows."""
         return ", ".join(f"{name} {kind}" for name, kind in self.fields)
 
+    @property
+    def source_schema(self) -> str:
+        """Rows as the source sends them: the time is still text."""
+        return ", ".join(f"{name} {'string' if name == self.time_column else kind}" for name, kind in self.fields)
+
     @property
     def raw_schema(self) -> str:
-        """Delivered rows: the time is still text, and the day of delivery follows."""
-        delivered = {**dict(self.fields), self.time_column: "string", "landed_on": "date"}
-        return ", ".join(f"{name} {kind}" for name, kind in delivered.items())
+        """Those rows with the day of their delivery."""
+        return f"{self.source_schema}, landed_on date"
 
     @property
     def published_schema(self) -> str:

@@ -18,9 +18,13 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where a table lies. It may be a file or a folder of files."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, which may be a file or a folder of files."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, batch_bytes: int | None = None) -> DataFrame:

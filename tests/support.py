@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline.plans.plain_sql import with_terms
+from quayline.plans.publishing import RUN_STAGES
 from quayline.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -109,6 +110,15 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert_same_rows(actual, expected)
 
 
+def outcomes(run_log: DataFrame) -> dict[str, tuple]:
+    """Each dataset's status, followed by its count at each stage."""
+    entries = {(row.dataset, row.stage): row for row in run_log.collect()}
+    return {
+        dataset: (entries[dataset, stage].status, *(entries[dataset, one].row_count for one in RUN_STAGES))
+        for dataset, stage in entries
+    }
+
+
 def data_files(folder: str) -> dict[str, int]:
     """The Parquet files below a folder with the times at which they were written."""
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}

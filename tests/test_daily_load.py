@@ -12,7 +12,7 @@ from quayline.plans.inputs import Inputs
 from quayline.sinks.day_store import published
 from tests import made_up
 from tests.made_up import day
-from tests.support import data_files, rows, sql_rows, utc, write_tables
+from tests.support import data_files, outcomes, rows, sql_rows, utc, write_tables
 
 FILES = {
     "csv_files": made_up.landed(made_up.CSV_FILES, "csv"),
@@ -20,14 +20,6 @@ FILES = {
 }
 
 
-def outcomes(run_log):
-    entries = {(row.dataset, row.stage): row for row in run_log.collect()}
-    return {
-        dataset: (entries[dataset, stage].status, *(entries[dataset, one].row_count for one in publishing.RUN_STAGES))
-        for dataset, stage in entries
-    }
-
-
 def test_a_run_cleans_both_formats_together_reports_and_can_be_repeated(spark, tmp_path, root, caplog):
     folder = write_tables(
         tmp_path,

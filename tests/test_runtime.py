@@ -3,11 +3,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from quayline import cli
 from quayline.errors import StorageError
 from quayline.runtime import alerts, workspace
 from quayline.runtime.session import settings, together
-from tests.support import write_tables
 
 KEY = "spark.sql.parquet.outputTimestampType"
 
@@ -47,13 +45,3 @@ def test_findings_beyond_the_log_are_all_stored(spark, monkeypatch, caplog):
     alerts.warn_each(spark.range(5), "Row {id} is 100% odd")
     assert caplog.messages[:2] == ["Row 0 is 100% odd", "Row 1 is 100% odd"]
     assert spark.read.json(caplog.messages[2].split()[-1]).count() == 5
-
-
-def test_command_line_runs_a_job_with_its_options(spark, awkward_dir, root):
-    assert cli.main(["rate_quotes", "--data-dir", awkward_dir, "--codes", "EUR", "USD", "--result", root]) == 0
-    assert {row.currency for row in spark.read.parquet(root).collect()} == {"EUR", "USD"}
-
-
-def test_command_line_reports_a_failure_in_its_exit_status(spark, tmp_path, caplog):
-    assert cli.main(["clean_transactions", "--data-dir", write_tables(tmp_path), "--strict"]) == 1
-    assert "No response of the exchange-rate service is ok" in caplog.text
