@@ -46,7 +46,6 @@ def _members(clicks: DataFrame) -> DataFrame:
     stays = clicks.groupBy("session_id", "user_id").agg(
         F.min("click_time").alias("came"), F.max("click_time").alias("left")
     )
-    # Stored together, both parts come from a single deduplication of the clicks.
     parts = materialize(stays.unionByName(_openings(clicks), allowMissingColumns=True))
     sessions = parts.groupBy("session_id").agg(
         F.min("came").alias("started_at"),

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,6 +92,20 @@ def drop_duplicates(df: DataFrame) -> DataFrame:
     return nan_to_null(df).distinct()
 
 
+def thin_out_copies(df: DataFrame) -> DataFrame:
+    """Drop the exact copies that lie near each other, without a shuffle. Those far apart stay.
+
+    Deduplication in a stream shuffles every copy to the one task that remembers the row. Done first, this keeps a row
+    that is sent over and over from flooding that task.
+    """
+
+    def distinct_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return df.mapInArrow(distinct_rows, df.schema)
+
+
 def count_copies(df: DataFrame, name: str = "copies") -> DataFrame:
     """The distinct rows, each with its number of copies."""
     return df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias(name))

@@ -37,6 +37,14 @@ class FileSystem:
         if self._hadoop.exists(destination) or not self._hadoop.rename(self._path(source), destination):
             raise StorageError(f"Could not move {source} to {target}.")
 
+    def move_into(self, source: str, target: str) -> None:
+        """Move all that is in one folder into another, which need not exist yet."""
+        if not self.exists(target):
+            self.move(source, target)
+            return
+        for name in self.children(source):
+            self.move(f"{source}/{name}", f"{target}/{name}")
+
     def read_bytes(self, path: str) -> bytes:
         stream = self._hadoop.open(self._path(path))
         try:

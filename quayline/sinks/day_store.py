@@ -94,23 +94,21 @@ class DayStore:
             rows = rows.sortWithinPartitions(self.day_column, sort_by)
         write_parquet(rows, self.path, "append", [self.day_column])
 
-    def append_once(self, df: DataFrame, load_id: str) -> None:
+    def append_once(self, df: DataFrame, load_id: str) -> bool:
         """Add rows so that repeating the call with the same ``load_id``, even after a stop, adds them once.
 
-        They are written aside first and then moved in. A repeat finds them written and moves what is left.
+        They are written aside first and then moved in. A repeat finds them written and moves what is left. Returns
+        whether this call computed the frame.
         """
         staged = self.under(f"{self.root}/_staging/{load_id}")
-        written = f"{staged.path}/_WRITTEN"
-        if not self.files.exists(written):
-            write_parquet(gathered(df, self.day_column), staged.path, "overwrite", [self.day_column])
-            self.files.write_bytes(written, b"")
+        marker = f"{staged.path}/_WRITTEN"
+        is_new = not self.files.exists(marker)
+        if is_new:
+            staged.write_days(df)
+            self.files.write_bytes(marker, b"")
         for day in staged.days():
-            source, target = staged.day_path(day), self.day_path(day)
-            if not self.files.exists(target):
-                self.files.move(source, target)
-                continue
-            for name in self.files.children(source):
-                self.files.move(f"{source}/{name}", f"{target}/{name}")
+            self.files.move_into(staged.day_path(day), self.day_path(day))
+        return is_new
 
     def archive(self, days: Iterable[date], reason: str) -> DayStore:
         """Take days out of the dataset. They are kept, unchanged, in the store that is returned."""

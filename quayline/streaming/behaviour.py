@@ -1,144 +1,119 @@
-"""Streaming jobs that follow each user over time.
-
-Spark's session windows and stream joins keep all of a user's state in one task, and the join emits every pair, so a
-shared account would stall them. These jobs hold their undecided rows in a stored backlog instead, and work on it
-with the time-sliced operators. The backlog is saved together with its ``Progress``, so a repeated batch is
-recognized. Rows leave it with the batch after the one that settled them.
-"""
+"""Streaming jobs that follow each user over time. They count timely rows that have a user, each copy once."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
-from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayline.datasets import CLICKSTREAM, TRANSACTIONS
+from quayline.datasets import CLICKSTREAM, TRANSACTIONS, Dataset
 from quayline.functions.times import at_most_apart
 from quayline.operators.cleaning import union_batches
 from quayline.operators.sequences import count_recent, visit_pieces
-from quayline.sinks.day_store import DayStore
-from quayline.sinks.merge_table import MergeTable
-from quayline.streaming.job import EVERY_MINUTE, StreamingJob
-from quayline.streaming.timeliness import NO_DAY, horizon, timely_distinct
-
-
-@dataclass(frozen=True)
-class Progress:
-    """The last batch that a backlog took in, and the newest landing day that each stream had reached by then."""
-
-    batch_id: int | None = None
-    clicks: date = NO_DAY
-    transactions: date = NO_DAY
-
-    @classmethod
-    def of(cls, backlog: MergeTable) -> Progress:
-        note = backlog.note
-        return cls(note["batch_id"], *map(date.fromisoformat, note["days"])) if note else cls()
+from quayline.streaming.backlog import BacklogJob, Progress
+from quayline.streaming.job import EVERY_HOUR
+from quayline.streaming.timeliness import horizon, timely
 
-    def as_note(self) -> dict[str, Any]:
-        return {"batch_id": self.batch_id, "days": [self.clicks.isoformat(), self.transactions.isoformat()]}
 
-    def after(self, batch: DataFrame, batch_id: int) -> Progress:
-        """The progress once a batch is taken in. Its rows without a ``click_time`` are transactions."""
-        is_click, day = F.isnotnull("click_time"), F.col("landed_on")
-        clicks, transactions = batch.select(F.max(F.when(is_click, day)), F.max(F.when(~is_click, day))).first()
-        return Progress(batch_id, max(self.clicks, clicks or NO_DAY), max(self.transactions, transactions or NO_DAY))
+def _timely_with_user(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    return timely(raw.where("user_id IS NOT NULL"), dataset)
 
 
-class VisitStream(StreamingJob):
-    """Groups each user's timely clicks into visits, which end after ``gap_minutes`` without a click.
+class VisitStream(BacklogJob):
+    """Groups each user's clicks into visits, which end after ``gap_minutes`` without a click.
 
-    A visit is appended to ``<root>/visits`` as soon as no timely click can extend it.
+    The backlog holds a click whole while a copy of it can still come. After that it is folded into a piece of its
+    visit, and the visit is written out as soon as no timely click can extend it.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, trigger: Mapping[str, Any] = EVERY_MINUTE, gap_minutes: int = 30
-    ):
+    name = "visits"
+    backlog_schema = (
+        f"{CLICKSTREAM.schema}, first_click timestamp, last_click timestamp, clicks bigint, "
+        "started_at timestamp, ended_at timestamp"
+    )
+    result_schema = "user_id bigint, started_at timestamp, ended_at timestamp, click_count bigint, session_count bigint"
+
+    def __init__(self, spark: SparkSession, root: str, trigger: Mapping[str, Any] = EVERY_HOUR, gap_minutes: int = 30):
         super().__init__(spark, root, trigger)
         self.gap_seconds = 60 * gap_minutes
-        visit = "user_id bigint, started_at timestamp, ended_at timestamp"
-        piece = "session_id string, first_click timestamp, last_click timestamp, clicks bigint"
-        self.backlog = MergeTable(spark, f"{self.root}/_state/visits", f"{visit}, {piece}")
-        self.store = DayStore(spark, root, "visits", f"{visit}, click_count bigint, session_count bigint", "settled_on")
 
     def start(self, raw: DataFrame) -> list[StreamingQuery]:
-        clicks = timely_distinct(raw.where("user_id IS NOT NULL"), CLICKSTREAM)
-        narrow = clicks.select("user_id", "session_id", "click_time", "landed_on")
-        return [self._for_each_batch(narrow, self.store.name, self.settle_batch)]
-
-    def settle_batch(self, clicks: DataFrame, batch_id: int) -> None:
-        before = Progress.of(self.backlog)
-        after = before.after(clicks, batch_id)
-        if before.batch_id != batch_id:
-            fresh = clicks.selectExpr("*", "click_time AS first_click", "click_time AS last_click", "1L AS clicks")
-            pieces = union_batches([fresh, self.backlog.read().where(self._is_open(before))])
-            self.backlog.replace(visit_pieces(pieces, self.gap_seconds), note=after.as_note())
-        closed = self._visits(~self._is_open(after)).withColumn("settled_on", F.lit(after.clicks))
-        self.store.append_once(closed, f"{self.store.name}-{batch_id}")
-
-    def result(self) -> DataFrame:
-        """All visits so far: those written out, and the open ones as they stand."""
-        return self.store.read().drop("settled_on").union(self._visits(self._is_open(Progress.of(self.backlog))))
+        return self._follow(_timely_with_user(raw, CLICKSTREAM))
+
+    def _next_backlog(self, batch: DataFrame, before: Progress, after: Progress) -> DataFrame:
+        clicks = batch.select(CLICKSTREAM.columns).union(self._whole_clicks()).distinct()
+        is_recent = F.col("click_time") >= horizon(after.clicks)
+        return union_batches([clicks.where(is_recent), self._open_pieces_with(clicks.where(~is_recent), before)])
+
+    def _settled(self, progress: Progress) -> DataFrame:
+        return self._visits(self.backlog.read().where(~self._is_open(progress)))
+
+    def _unsettled(self, progress: Progress) -> DataFrame:
+        return self._visits(self._open_pieces_with(self._whole_clicks(), progress))
+
+    def _whole_clicks(self) -> DataFrame:
+        return self.backlog.read().where("click_time IS NOT NULL").select(CLICKSTREAM.columns)
 
     def _is_open(self, progress: Progress) -> Column:
+        """Whether a piece's visit may still grow. This is null for a whole click."""
         return at_most_apart("ended_at", horizon(progress.clicks), self.gap_seconds)
 
-    def _visits(self, chosen: Column) -> DataFrame:
-        visits = self.backlog.read().where(chosen).groupBy("user_id", "started_at", "ended_at")
+    def _open_pieces_with(self, clicks: DataFrame, progress: Progress) -> DataFrame:
+        fresh = clicks.selectExpr("*", "click_time AS first_click", "click_time AS last_click", "1L AS clicks")
+        pieces = union_batches([fresh, self.backlog.read().where(self._is_open(progress))])
+        return visit_pieces(pieces, self.gap_seconds)
+
+    @staticmethod
+    def _visits(pieces: DataFrame) -> DataFrame:
+        visits = pieces.groupBy("user_id", "started_at", "ended_at")
         return visits.agg(F.sum("clicks").alias("click_count"), F.count_distinct("session_id").alias("session_count"))
 
 
-class ClicksBeforePurchaseStream(StreamingJob):
-    """Counts, for each timely transaction, its user's timely clicks in the ``within_minutes`` up to it.
+class ClicksBeforePurchaseStream(BacklogJob):
+    """Counts, for each transaction, its user's clicks in the ``within_minutes`` up to it.
 
-    Either stream may run ahead. A transaction waits until the clicks have moved past it, and a click is kept until
-    neither a waiting nor a future transaction can count it.
+    Either stream may run ahead. A transaction waits until the clicks have moved past it. Rows of both kinds stay in
+    the backlog until both streams have, and a transaction that was written out before that is marked ``is_written``.
     """
 
+    name = "clicks_before_purchase"
+    _fields = dict(TRANSACTIONS.fields + CLICKSTREAM.fields)
+    backlog_schema = ", ".join(f"{column} {kind}" for column, kind in _fields.items()) + ", is_written boolean"
+    result_schema = f"{TRANSACTIONS.schema}, click_count bigint, first_click timestamp, last_click timestamp"
+
     def __init__(
-        self, spark: SparkSession, root: str, trigger: Mapping[str, Any] = EVERY_MINUTE, within_minutes: int = 30
+        self, spark: SparkSession, root: str, trigger: Mapping[str, Any] = EVERY_HOUR, within_minutes: int = 30
     ):
         super().__init__(spark, root, trigger)
         self.within_seconds = 60 * within_minutes
-        name, counts = "clicks_before_purchase", "click_count bigint, first_click timestamp, last_click timestamp"
-        self.backlog = MergeTable(spark, f"{self.root}/_state/{name}", f"{TRANSACTIONS.schema}, click_time timestamp")
-        self.store = DayStore(spark, root, name, f"{TRANSACTIONS.schema}, {counts}", "settled_on")
 
     def start(self, transactions: DataFrame, clicks: DataFrame) -> list[StreamingQuery]:
-        transactions = timely_distinct(transactions.where("user_id IS NOT NULL"), TRANSACTIONS)
-        clicks = timely_distinct(clicks.where("user_id IS NOT NULL"), CLICKSTREAM)
-        both = union_batches([transactions, clicks.select("user_id", "click_time", "landed_on")])
-        return [self._for_each_batch(both, self.store.name, self.settle_batch)]
-
-    def settle_batch(self, rows: DataFrame, batch_id: int) -> None:
-        before = Progress.of(self.backlog)
-        after = before.after(rows, batch_id)
-        if before.batch_id != batch_id:
-            held = self.backlog.read().where(self._is_needed(before))
-            self.backlog.replace(union_batches([rows, held]), note=after.as_note())
-        settled_on = F.lit(max(after.clicks, after.transactions))
-        settled = self._counted(~self._is_waiting(after)).withColumn("settled_on", settled_on)
-        self.store.append_once(settled, f"{self.store.name}-{batch_id}")
-
-    def result(self) -> DataFrame:
-        """All transactions so far: those written out, and the waiting ones with the clicks that have come."""
-        return self.store.read().drop("settled_on").union(self._counted(self._is_waiting(Progress.of(self.backlog))))
+        both = [_timely_with_user(transactions, TRANSACTIONS), _timely_with_user(clicks, CLICKSTREAM)]
+        return self._follow(union_batches(both))
+
+    def _next_backlog(self, batch: DataFrame, before: Progress, after: Progress) -> DataFrame:
+        slower_horizon = horizon(min(before.clicks, before.transactions))
+        is_needed = at_most_apart(F.coalesce("txn_time", "click_time"), slower_horizon, self.within_seconds)
+        held = self.backlog.read().where(is_needed).withColumn("is_written", ~self._is_waiting(before))
+        rows = union_batches([batch.withColumn("is_written", F.lit(False)), held])
+        return rows.groupBy(*self._fields).agg(F.bool_or("is_written").alias("is_written"))
+
+    def _settled(self, progress: Progress) -> DataFrame:
+        return self._counted(~self._is_waiting(progress) & ~F.col("is_written"))
+
+    def _unsettled(self, progress: Progress) -> DataFrame:
+        return self._counted(self._is_waiting(progress))
 
     @staticmethod
     def _is_waiting(progress: Progress) -> Column:
+        """Whether a transaction may still get clicks. This is null for a click."""
         return F.col("txn_time") >= horizon(progress.clicks)
 
-    def _is_needed(self, progress: Progress) -> Column:
-        earliest_unsettled = horizon(min(progress.clicks, progress.transactions))
-        return self._is_waiting(progress) | at_most_apart("click_time", earliest_unsettled, self.within_seconds)
-
     def _counted(self, chosen: Column) -> DataFrame:
         held = self.backlog.read()
-        transactions, clicks = held.where(chosen).drop("click_time"), held.where("click_time IS NOT NULL")
+        transactions, clicks = held.where(chosen).select(TRANSACTIONS.columns), held.where("click_time IS NOT NULL")
         counted = count_recent(transactions, clicks, ["user_id"], "txn_time", "click_time", self.within_seconds)
         return counted.toDF(*TRANSACTIONS.columns, "click_count", "first_click", "last_click")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from typing import Any
 
@@ -10,9 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quayline.runtime.session import settings
 from quayline.sinks.day_store import DayStore
-from quayline.sinks.parquet import PARQUET_SETTINGS
 
 EVERY_MINUTE = {"processingTime": "1 minute"}
+EVERY_HOUR = {"processingTime": "1 hour"}
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
 # State lives off the heap and is saved as changes, so it may be far larger than an executor's memory.
@@ -26,7 +27,7 @@ _STATE_SETTINGS = {
 }
 
 
-class StreamingJob:
+class StreamingJob(ABC):
     """Base of the jobs. ``trigger`` holds the arguments of ``DataStreamWriter.trigger``."""
 
     def __init__(self, spark: SparkSession, root: str, trigger: Mapping[str, Any] = EVERY_MINUTE):
@@ -34,33 +35,49 @@ class StreamingJob:
         self.root = root.rstrip("/")
         self.trigger = trigger
 
+    @abstractmethod
     def result(self) -> DataFrame:
-        raise NotImplementedError
+        """What the job has produced so far."""
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start a query. The defaults apply only where the session has no setting of its own."""
         defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
         chosen = {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
-        with settings(self.spark, {**chosen, **PARQUET_SETTINGS}):
-            return writer.option("checkpointLocation", f"{self.root}/_checkpoints/{name}").trigger(**self.trigger).start()
+        with settings(self.spark, chosen):
+            return writer.trigger(**self.trigger).start(checkpointLocation=f"{self.root}/_checkpoints/{name}")
 
     def _append_to(self, rows: DataFrame, store: DayStore) -> StreamingQuery:
-        """Append to a store through Spark's file sink, whose log shows readers each batch exactly once."""
-        writer = rows.writeStream.format("parquet").partitionBy(store.day_column).option("path", store.path)
-        return self._start(writer, store.name)
+        """Append each batch to a store exactly once.
 
-    def _for_each_batch(
-        self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
-        """Hand each batch to a function, which must be safe to repeat for the last batch before a stop."""
+        Spark's file sink would write a file per task and day, and keep a log that bars compacting them later.
+        """
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            if not store.append_once(batch, f"{store.name}-{batch_id}"):
+                # The stream's state moves on only when the batch is computed.
+                batch.write.format("noop").mode("append").save()
+
+        return self._for_each_batch(rows, store.name, append)
+
+    def _for_each_batch(self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Hand each batch of new rows to a function, which must be safe to repeat for the last batch before a stop."""
 
         def run(batch: DataFrame, batch_id: int) -> None:
-            # A stream turns adaptive execution off. The work on a batch needs it to split large partitions.
+            # A stream may turn adaptive execution off. The work on a batch needs it to split large partitions.
             with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                batch.persist()
-                try:
-                    handle(batch, batch_id)
-                finally:
-                    batch.unpersist()
+                handle(batch, batch_id)
+
+        return self._start(rows.writeStream.foreachBatch(run), name)
+
+    def _for_each_update(self, totals: DataFrame, name: str, handle: Callable[[DataFrame], None]) -> StreamingQuery:
+        """Hand the totals that each batch changed to a function, which must be safe to repeat likewise."""
+
+        def run(changed: DataFrame, _batch_id: int) -> None:
+            # Without the cache, every action on them would load and commit the state again.
+            changed.persist()
+            try:
+                handle(changed)
+            finally:
+                changed.unpersist()
 
-        return self._start(rows.writeStream.outputMode(mode).foreachBatch(run), name)
+        return self._start(totals.writeStream.outputMode("update").foreachBatch(run), name)

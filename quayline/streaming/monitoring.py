@@ -39,9 +39,9 @@ class HourlyRevenueStream(StreamingJob):
             F.sum("amount_in_usd").alias("usd_total"),
             F.max("amount_in_usd").alias("largest_usd"),
         )
-        return [self._for_each_batch(totals, "hourly_revenue", self.store_batch, "update")]
+        return [self._for_each_update(totals, "hourly_revenue", self._store)]
 
-    def store_batch(self, totals: DataFrame, _batch_id: int) -> None:
+    def _store(self, totals: DataFrame) -> None:
         self.table.upsert(totals, ["hour_start", "currency"])
 
     def result(self) -> DataFrame:
@@ -80,9 +80,9 @@ class QualityAlertStream(StreamingJob):
         )
         is_too_incomplete = F.col("incomplete_rows") > max_incomplete * F.col("row_count")
         judged = counts.withColumn("alert", (F.col("unreadable_times") > 0) | is_too_incomplete)
-        return [self._for_each_batch(judged, "delivery_quality", self.store_batch, "update")]
+        return [self._for_each_update(judged, "delivery_quality", self._store)]
 
-    def store_batch(self, deliveries: DataFrame, _batch_id: int) -> None:
+    def _store(self, deliveries: DataFrame) -> None:
         warn_each(
             without_matches(deliveries.where("alert"), self.table.read().where("alert"), self.keys),
             "Alert for {dataset} of {landed_on}: {incomplete_rows} of {row_count} rows are incomplete"

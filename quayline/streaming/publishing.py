@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayline.datasets import CLICKSTREAM, DATASETS, TRANSACTIONS, Dataset
 from quayline.functions.times import end_of_day
-from quayline.operators.cleaning import typed, union_batches
+from quayline.operators.cleaning import thin_out_copies, typed, union_batches
 from quayline.operators.currency import RateTimeline, convert_currency
 from quayline.runtime.session import together
 from quayline.sinks.day_store import DayStore, published
@@ -36,7 +36,7 @@ def distinct_transactions(raw: DataFrame, rates: RateSnapshot) -> DataFrame:
     A payment must never count twice, however late its copy comes, so there is no watermark: the state holds every
     distinct transaction.
     """
-    return convert_currency(typed(raw).dropDuplicates(TRANSACTIONS.columns), rates)
+    return convert_currency(typed(thin_out_copies(raw)).dropDuplicates(TRANSACTIONS.columns), rates)
 
 
 class TransactionStream(StreamingJob):
@@ -82,9 +82,9 @@ class LandedFileStream(StreamingJob):
         return DayStore(self.spark, self.root, dataset.name, f"{dataset.published_schema}, file_path string")
 
     def start(self, files: DataFrame, rates: RateSnapshot) -> list[StreamingQuery]:
-        return [self._for_each_batch(files, self.name, partial(self.load_batch, rates=rates))]
+        return [self._for_each_batch(files, self.name, partial(self._load_batch, rates=rates))]
 
-    def load_batch(self, batch: DataFrame, batch_id: int, rates: RateSnapshot) -> None:
+    def _load_batch(self, batch: DataFrame, batch_id: int, rates: RateSnapshot) -> None:
         files, load_id = CsvFiles(batch), f"{self.name}-{batch_id}"
 
         def append(dataset: Dataset) -> None:
@@ -132,9 +132,9 @@ class LiveRateStream(StreamingJob):
 
     def start(self, raw: DataFrame, responses: DataFrame) -> list[StreamingQuery]:
         # Sources are polled in this order, so no transaction is seen ahead of a response that arrived before it.
-        return [self._for_each_batch(union_batches([typed(raw), responses]), self.name, self.convert_batch)]
+        return [self._for_each_batch(union_batches([typed(raw), responses]), self.name, self._convert_batch)]
 
-    def convert_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _convert_batch(self, batch: DataFrame, batch_id: int) -> None:
         responses = batch.where("response_id IS NOT NULL")
         known = last_of_each_day(good_responses(responses).union(self.closing_rates.read()))
         together(

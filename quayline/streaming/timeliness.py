@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayline.datasets import Dataset
 from quayline.functions.times import FIRST_DAY, start_of_day, utc_date
-from quayline.operators.cleaning import typed
+from quayline.operators.cleaning import thin_out_copies, typed
 
 LATE_DAYS = 3
 EARLY_DAYS = 1
@@ -34,11 +34,15 @@ def with_route(raw: DataFrame, dataset: Dataset) -> DataFrame:
     return typed(raw).withColumn("route", route)
 
 
+def timely(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """The timely rows, typed."""
+    return with_route(raw, dataset).where("route = 'published'").drop("route")
+
+
 def timely_distinct(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """The first timely copy of each row of a stream. A row is forgotten once no timely copy of it can come."""
-    timely = with_route(raw, dataset).where("route = 'published'").drop("route")
-    bounded = timely.withWatermark(dataset.time_column, f"{LATE_DAYS + 1 + EARLY_DAYS} days")
-    return bounded.dropDuplicates(dataset.columns)
+    rows = timely(thin_out_copies(raw), dataset)
+    return rows.withWatermark(dataset.time_column, f"{LATE_DAYS + 1 + EARLY_DAYS} days").dropDuplicates(dataset.columns)
 
 
 def horizon(newest_day: date) -> Column:

@@ -82,6 +82,13 @@ def test_first_landing_is_the_earliest_copy(spark):
     assert rows(cleaning.first_landings(df)) == [(None, date(2025, 9, 2))]
 
 
+def test_thinning_out_leaves_one_copy_per_task_and_every_distinct_row(spark):
+    others = [(None,) * 5, ("", None, None, "", ""), ("T2", 1, math.inf, "EUR", "junk")]
+    df = frame(spark, [("T1", 1, 2.5, "EUR", "2025-09-01")] * 3_000 + others, RAW).repartition(3)
+    thinned = cleaning.thin_out_copies(df)
+    assert thinned.count() == 3 + len(others) and rows(thinned.distinct()) == rows(df.distinct())
+
+
 def test_batches_are_stacked_by_name(spark):
     first, second = frame(spark, [(1, 2), (1, 2)], "a int, b int"), frame(spark, [(4, 3)], "c int, b int")
     stacked = cleaning.union_batches([first, second])

@@ -5,8 +5,8 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
+from quayline.runtime.filesystem import FileSystem, StateFile
 from quayline.sinks.day_store import DayStore
-from quayline.runtime.filesystem import StateFile
 from quayline.sinks.ledger import FileLedger
 from quayline.sources.rates import RateSnapshot
 from quayline.sources.tables import SCHEMAS, stream_table
@@ -15,7 +15,7 @@ from quayline.streaming.job import UNTIL_CAUGHT_UP
 from quayline.streaming.monitoring import HourlyRevenueStream, QualityAlertStream
 from quayline.streaming.publishing import ClickStream, LandedFileStream, LiveRateStream, TransactionStream
 from tests.made_up import TRANSACTION_HEADERS, day, midnight, rate_body
-from tests.support import arrow_table, rows, stopping, utc
+from tests.support import arrow_table, data_files, rows, stopping, utc
 
 RATES = RateSnapshot({"EUR": 0.5})
 
@@ -58,6 +58,15 @@ def test_a_transaction_is_published_once_however_late_its_copy(feed):
     assert rows(job.result().select("txn_id", "amount_in_usd")) == [("A", 10.0), ("B", 10.0), ("C", 10.0)]
 
 
+@pytest.mark.parametrize("step", ["write_bytes", "move_into"])
+def test_a_stop_in_the_middle_of_a_batch_loses_neither_rows_nor_their_memory(feed, root, step):
+    with stopping(FileSystem, step):
+        feed(TransactionStream, RATES, raw_transactions=[payment(str(n), at(0), 0) for n in range(20)])
+    job = feed(TransactionStream, RATES, raw_transactions=[payment(str(n), at(0), 1) for n in range(30)])
+    assert rows(job.result().select("txn_id")) == rows((str(n),) for n in range(30))
+    assert len(data_files(f"{root}/transactions")) == 2
+
+
 def test_clicks_are_remembered_as_long_as_a_timely_copy_can_come_and_no_longer(feed):
     feed(ClickStream, raw_clickstream=[click(at(0), 0), click(at(4, "23:59:59.999999"), 3)])
     feed(ClickStream, raw_clickstream=[click(None, 3), click(at(5), 3)])
@@ -137,3 +146,11 @@ def test_either_stream_may_run_far_ahead(feed, ahead):
         ("C", 1, midnight(40), midnight(40)),
     ]
     assert rows(job.store.read().select("txn_id")) == [("A",), ("B",)]
+
+
+def test_a_copy_of_a_transaction_that_is_already_written_is_not_written_again(feed):
+    first = payment("A", at(0), 0)
+    feed(ClicksBeforePurchaseStream, raw_transactions=[first], raw_clickstream=[click(at(0), 0), click(at(9), 9)])
+    copy_and_new = [payment("A", at(0), 3), payment("B", at(0), 3)]
+    job = feed(ClicksBeforePurchaseStream, raw_transactions=copy_and_new, raw_clickstream=[])
+    assert rows(job.store.read().select("txn_id", "click_count")) == [("A", 1), ("B", 1)]
