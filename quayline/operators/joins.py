@@ -15,6 +15,8 @@ from quayline.runtime.workspace import materialize_with
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SHARD = 250_000
 
+# A key is hot only with more than one in this many of all rows, so the list of hot keys is bounded.
+_MAX_HOT_KEYS = 500_000
 # A field's slot in a row, with room for padding and the null bit.
 _FIELD_BYTES = 16
 # No nested value takes more than this many bytes in a row for each byte that it takes in print.
@@ -68,39 +70,44 @@ class GroupSummary:
     This takes the place of an aggregate over ``Window.partitionBy(keys)``, which gathers each key in one task.
     The column ``size`` counts the rows that a key will be joined to. ``metrics`` are further aggregates over the
     summary, taken in the same pass and left in ``measured``.
+
+    A hot key is split only if the summary has it. So to make a summary smaller, do not filter it but say which keys
+    are ``needed``: the others are then left out unless they are hot.
     """
 
-    def __init__(self, summary: DataFrame, keys: Sequence[str], size: str, **metrics: Column):
+    def __init__(
+        self, summary: DataFrame, keys: Sequence[str], size: str, needed: Column | None = None, **metrics: Column
+    ):
         self.keys = list(keys)
         self.size = size
+        if needed is not None:
+            summary = summary.where(needed | (F.col(size) > ROWS_PER_SHARD))
         self.frame, self.measured = materialize_with(
-            summary, size_bytes=total_bytes(summary), hot_keys=F.count_if(self._is_hot()), **metrics
+            summary, size_bytes=total_bytes(summary), all_rows=F.zeroifnull(F.sum(size)), **metrics
         )
 
     def joined_to(self, df: DataFrame, how: Literal["left", "inner"] = "left") -> DataFrame:
         """Give each row the summary of its group. A null key has none.
 
-        A small summary is broadcast. Otherwise each key with more than ``ROWS_PER_SHARD`` rows is cut into shards
-        by a hash of the whole row, and its summary is repeated for each shard.
+        A small summary is broadcast. Otherwise each hot key is cut into shards of about ``ROWS_PER_SHARD`` rows, and
+        its summary is repeated for each shard.
         """
         if fits_broadcast(self.measured["size_bytes"]):
             return df.join(F.broadcast(self.frame), self.keys, how)
 
-        row_hash = F.xxhash64(*map(quoted, df.columns))
+        # The task's number parts exact copies. Unlike a random number, it is the same when a lost task runs again.
+        drawn = df.withColumn("_lot", F.xxhash64(F.spark_partition_id(), *map(quoted, df.columns)))
         has_no_key = any_of(F.isnull(quoted(key)) for key in self.keys)
-        rows = self._with_shard(df, F.when(has_no_key, row_hash).otherwise(F.pmod(row_hash, F.col("_shards"))))
+        rows = self._with_shard(drawn, F.when(has_no_key, F.col("_lot")).otherwise(F.pmod("_lot", "_shards")))
         summaries = self._with_shard(self.frame, each_shard("_shards"))
-        return rows.join(summaries.hint("merge"), [*self.keys, "_shard"], how).drop("_shard")
-
-    def _is_hot(self) -> Column:
-        return F.col(self.size) > ROWS_PER_SHARD
+        return rows.drop("_lot").join(summaries.hint("merge"), [*self.keys, "_shard"], how).drop("_shard")
 
     def _with_shard(self, df: DataFrame, shard: Column) -> DataFrame:
         """Append ``_shard``, which may refer to ``_shards``: the number of shards of the row's key."""
+        hot_above = max(ROWS_PER_SHARD, self.measured["all_rows"] / _MAX_HOT_KEYS)
         # Hot keys are listed by hash to fix the list's width. A key that shares the hash is merely cut up as well.
         key_hash = F.xxhash64(*map(quoted, self.keys))
-        hot = self.frame.where(self._is_hot()).groupBy(key_hash.alias("_key"))
-        hot = hot.agg(shards_for(F.max(self.size)).alias("_shards"))
-        hot = join_side(hot, 2 * _FIELD_BYTES * self.measured["hot_keys"])
+        hot = self.frame.where(F.col(self.size) > hot_above).groupBy(key_hash.alias("_key"))
+        hot = join_side(hot.agg(shards_for(F.max(self.size)).alias("_shards")), 2 * _FIELD_BYTES * _MAX_HOT_KEYS)
         counted = df.withColumn("_key", key_hash).join(hot, "_key", "left").fillna(1, "_shards")
         return counted.withColumn("_shard", shard).drop("_key", "_shards")

@@ -165,9 +165,12 @@ def audit_inputs(manifest: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def with_original(files: DataFrame) -> DataFrame:
-    """Append ``copy_of``: the first file to land with the same format, dataset and ``digest``, if that is another."""
+    """Append ``copy_of``: the first file to land with the same format, dataset and ``digest``, if that is another.
+
+    A file without a digest is no copy of anything.
+    """
     same = ["file_format", "dataset", "digest"]
     original = F.min_by("file_path", F.struct("landed_on", "file_path"))
-    groups = files.where("size_bytes > 0").groupBy(same).agg(original.alias("original"), F.count("*").alias("copies"))
+    groups = files.groupBy(same).agg(original.alias("original"), F.count("*").alias("copies"))
     matched = GroupSummary(groups.where("copies > 1"), same, "copies").joined_to(files)
     return matched.select(*files.columns, F.nullif("original", "file_path").alias("copy_of"))

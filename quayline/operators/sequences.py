@@ -2,9 +2,10 @@
 
 A window partitioned by user or session stalls as soon as one shared account holds a large part of the data. Here
 windows are partitioned by key and slice of time instead. What a slice must know of the others comes from a
-summary with one row per slice or, where the reach is bounded, from a copy of the rows near its border.
+summary with one row per slice or, where the reach is short, from a copy of the rows near its border.
 
-``order`` lists the sort columns, ascending with nulls first. The first is a timestamp.
+``order`` lists the sort columns, ascending with nulls first. The first is a timestamp. ``slice_seconds`` overrides
+``slice_width``; no result depends on it.
 """
 
 from __future__ import annotations
@@ -16,17 +17,31 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quayline.functions.columns import ColumnOrName, all_of, quoted
-from quayline.functions.times import SECOND_MICROS, at_most_apart, time_slice
+from quayline.functions.times import DAY_SECONDS, HOUR_SECONDS, SECOND_MICROS, at_most_apart, time_slice
 from quayline.operators.joins import all_equal
 
-SLICE_SECONDS = 900
-
 Side = Literal["before", "after"]
 
 # For each side of an as-of join: the aggregate that picks the nearest row, and the direction in which it runs.
 _NEAREST = {"before": F.max, "after": F.min}
 _DIRECTION = {"before": F.asc, "after": F.desc}
 
+# At one instant, a range opens before the events and closes after them.
+_OPENS, _EVENT, _CLOSES = range(3)
+
+_MIN_SLICE_SECONDS = 10
+
+
+def slice_width(df: DataFrame) -> int:
+    """The seconds per slice at which a week of one key's rows spreads over all shuffle partitions, an hour at most.
+
+    A small session gets wide slices, whose summaries cost little, and a large one gets narrow ones.
+    """
+    conf = df.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(adaptive or conf.get("spark.sql.shuffle.partitions"))
+    return min(max(7 * DAY_SECONDS // partitions, _MIN_SLICE_SECONDS), HOUR_SECONDS)
+
 
 def _sortable_row(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
     """A struct of all columns but the keys that compares as the rows are ordered."""
@@ -45,18 +60,13 @@ def _slices_in_reach(time: ColumnOrName, back: int, ahead: int, width: int) -> C
     return F.explode(F.sequence(F.floor((seconds - back) / width), F.floor((seconds + ahead) / width)))
 
 
-def _width_for(reach_seconds: int, slice_seconds: int) -> int:
-    """A slice twice as wide as the reach has at most half of its rows copied to its neighbour."""
-    return max(slice_seconds, 2 * reach_seconds)
-
-
 def with_previous(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_seconds: int = SLICE_SECONDS
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_seconds: int | None = None
 ) -> DataFrame:
     """Add ``previous``: the key's preceding row as a struct, null for its first row."""
-    sliced = df.select(
-        *keys, time_slice(order[0], slice_seconds).alias("_slice"), _sortable_row(df, keys, order).alias("_row")
-    ).repartition(*keys, "_slice")
+    own_slice = time_slice(order[0], slice_seconds or slice_width(df))
+    rows = df.select(*keys, own_slice.alias("_slice"), _sortable_row(df, keys, order).alias("_row"))
+    sliced = rows.repartition(*keys, "_slice")
 
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("_row")
     inner_rows = sliced.withColumn("previous", F.lag("_row").over(in_slice)).where("previous IS NOT NULL")
@@ -67,10 +77,10 @@ def with_previous(
 
 
 def with_recent_previous(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], within_seconds: int, slice_seconds: int = SLICE_SECONDS
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], within_seconds: int, slice_seconds: int | None = None
 ) -> DataFrame:
     """Add ``previous`` only where it is at most ``within_seconds`` older. This takes a single shuffle."""
-    time, width = order[0], _width_for(within_seconds, slice_seconds)
+    time, width = order[0], max(slice_seconds or slice_width(df), 2 * within_seconds)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     return (
         df.withColumn("_slice", _slices_in_reach(time, 0, within_seconds, width))
@@ -121,7 +131,7 @@ def as_of_join(
     right_order: Sequence[str],
     sides: Sequence[Side] = ("before",),
     within_seconds: int | None = None,
-    slice_seconds: int = SLICE_SECONDS,
+    slice_seconds: int | None = None,
 ) -> DataFrame:
     """Give every left row the nearest right row of the same key, as a struct or null.
 
@@ -130,7 +140,7 @@ def as_of_join(
     together and read once, so the cost never depends on how many pairs there are.
     """
     left_time, right_time = left_order[0], right_order[0]
-    width = _width_for(within_seconds or 0, slice_seconds)
+    width = slice_seconds or slice_width(left)
 
     def can_match(time: str) -> Column:
         return all_of(map(F.isnotnull, [*keys, time]))
@@ -140,29 +150,30 @@ def as_of_join(
     left_slice = F.when(can_match(left_time), time_slice(left_time, width)).otherwise(scattered)
     probes = left.withColumns({"_slice": left_slice, "_is_probe": F.lit(True)})
 
-    candidates = right.where(can_match(right_time)).select(*keys, _sortable_row(right, keys, right_order).alias("_match"))
-    if within_seconds is None:
-        candidates = candidates.withColumn("_slice", time_slice(f"_match.{right_time}", width))
-        carried = _nearest_outside_slices(probes.where(can_match(left_time)), candidates, keys, sides)
-        candidates = candidates.unionByName(carried)
-    else:
+    match = _sortable_row(right, keys, right_order).alias("_match")
+    candidates = right.where(can_match(right_time)).select(*keys, match)
+    if within_seconds is not None and within_seconds <= width:
         back, ahead = (within_seconds if side in sides else 0 for side in ("after", "before"))
         candidates = candidates.withColumn("_slice", _slices_in_reach(f"_match.{right_time}", back, ahead, width))
+    else:
+        candidates = candidates.withColumn("_slice", time_slice(f"_match.{right_time}", width))
+        candidates = candidates.unionByName(_nearest_outside_slices(probes, candidates, keys, sides))
 
     # Under the left side's names, a candidate sorts to its place among the probes.
-    placed = candidates.withColumns({own: F.col(f"_match.{name}") for own, name in zip(left_order, right_order, strict=True)})
-    in_slice = Window.partitionBy(*keys, "_slice")
-    nearest = {side: _NEAREST[side]("_match").over(in_slice.orderBy(*map(_DIRECTION[side], left_order))) for side in sides}
-    joined = probes.unionByName(placed, allowMissingColumns=True).withColumns(nearest)
-    joined = joined.where("_is_probe").drop("_slice", "_is_probe", "_match")
-    if within_seconds is None:
-        return joined
+    positions = {own: F.col(f"_match.{name}") for own, name in zip(left_order, right_order, strict=True)}
+    rows = probes.unionByName(candidates.withColumns(positions), allowMissingColumns=True)
+
+    def nearest(side: Side) -> Column:
+        in_slice = Window.partitionBy(*keys, "_slice").orderBy(*map(_DIRECTION[side], left_order))
+        return _NEAREST[side]("_match").over(in_slice)
 
     def if_in_reach(side: Side) -> Column:
         distance = F.abs(F.unix_micros(f"{side}.{right_time}") - F.unix_micros(left_time))
-        return F.when(distance <= within_seconds * SECOND_MICROS, F.col(side))
+        is_in_reach = distance.isNotNull() if within_seconds is None else distance <= within_seconds * SECOND_MICROS
+        return F.when(is_in_reach, F.col(side)).alias(side)
 
-    return joined.withColumns({side: if_in_reach(side) for side in sides})
+    joined = rows.withColumns({side: nearest(side) for side in sides}).where("_is_probe")
+    return joined.select(*map(quoted, left.columns), *map(if_in_reach, sides))
 
 
 def _nearest_outside_slices(
@@ -185,45 +196,64 @@ def count_recent(
     left_time: str,
     right_time: str,
     within_seconds: int,
-    slice_seconds: int = SLICE_SECONDS,
+    slice_seconds: int | None = None,
 ) -> DataFrame:
     """Count the key's right rows from ``within_seconds`` before each left row up to it, both ends included.
 
     Adds ``recent_count``, ``recent_first`` and ``recent_last``. Keys and times must not be null, and left rows
     must be distinct. Each left row reads a running count at both ends of its range, so no pairs are formed.
     """
-    width = _width_for(within_seconds, slice_seconds)
-    # At one instant a range opens (-1) before the right rows (0) and closes (1) after them.
-    edges = left.withColumn("_slice", time_slice(left_time, width)).withColumn("_edge", F.explode(F.lit([-1, 1])))
-    opens, closes = F.col("_edge") == -1, F.col("_edge") == 1
+    width = slice_seconds or slice_width(left)
+    opens, closes = F.col("_edge") == _OPENS, F.col("_edge") == _CLOSES
     reach_micros = F.when(opens, within_seconds * SECOND_MICROS).otherwise(0)
-    edges = edges.withColumn("_at", F.unix_micros(left_time) - reach_micros)
-    events = right.select(
-        *keys,
-        _slices_in_reach(right_time, 0, within_seconds, width).alias("_slice"),
-        F.lit(0).alias("_edge"),
-        F.unix_micros(right_time).alias("_at"),
-        F.col(right_time).alias("_time"),
-    )
+    edges = left.withColumn("_edge", F.explode(F.lit([_OPENS, _CLOSES])))
+    edges = edges.withColumn("_at", F.timestamp_micros(F.unix_micros(left_time) - reach_micros))
+    events = right.select(*keys, F.col(right_time).alias("_at"), F.lit(_EVENT).alias("_edge"), F.lit(1).alias("_rows"))
+    rows = edges.unionByName(events, allowMissingColumns=True).withColumn("_slice", time_slice("_at", width))
+    rows = rows.unionByName(_events_outside_slices(rows, keys), allowMissingColumns=True)
 
     so_far = Window.partitionBy(*keys, "_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     forward, backward = so_far.orderBy("_at", "_edge"), so_far.orderBy(F.desc("_at"), F.desc("_edge"))
-    running = edges.unionByName(events, allowMissingColumns=True).select(
+    running = rows.select(
         "*",
-        F.count("_time").over(forward).alias("_seen"),
-        F.max("_time").over(forward).alias("_latest"),
-        F.min("_time").over(backward).alias("_coming"),
+        F.zeroifnull(F.sum("_rows").over(forward)).alias("_seen"),
+        F.max(_event_time()).over(forward).alias("_latest"),
+        F.min(_event_time()).over(backward).alias("_coming"),
     )
-    count = F.sum(F.expr("_edge * _seen"))
-    ranges = running.where(opens | closes).groupBy(*map(quoted, left.columns), "_slice")
+    count = F.max("_seen") - F.min("_seen")
+    ranges = running.where(opens | closes).groupBy(*map(quoted, left.columns))
     return ranges.agg(
         count.alias("recent_count"),
-        F.when(count > 0, F.min(F.when(opens, F.col("_coming")))).alias("recent_first"),
-        F.when(count > 0, F.max(F.when(closes, F.col("_latest")))).alias("recent_last"),
-    ).drop("_slice")
+        F.when(count > 0, F.min("_coming")).alias("recent_first"),
+        F.when(count > 0, F.max("_latest")).alias("recent_last"),
+    )
+
+
+def _event_time() -> Column:
+    return F.when(F.col("_edge") == _EVENT, F.col("_at"))
+
+
+def _events_outside_slices(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each slice that holds the edge of a range: the next event after it, and the last before it.
+
+    The latter counts for all the key's events before the slice.
+    """
+    slices = rows.groupBy(*keys, "_slice").agg(
+        F.bool_or(F.col("_edge") != _EVENT).alias("_has_edge"),
+        F.sum("_rows").alias("_rows"),
+        F.min(_event_time()).alias("_first"),
+        F.max(_event_time()).alias("_last"),
+    )
+    before, after = _slices_on("before", keys), _slices_on("after", keys)
+    outside = F.array(
+        F.struct(F.max("_last").over(before).alias("_at"), F.sum("_rows").over(before).alias("_rows")),
+        F.struct(F.min("_first").over(after).alias("_at"), F.lit(1).cast("bigint").alias("_rows")),
+    )
+    wanted = slices.withColumn("_outside", outside).where("_has_edge")
+    return wanted.select(*keys, "_slice", F.lit(_EVENT).alias("_edge"), F.inline("_outside")).where("_at IS NOT NULL")
 
 
-def visit_pieces(pieces: DataFrame, gap_seconds: int, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+def visit_pieces(pieces: DataFrame, gap_seconds: int, slice_seconds: int | None = None) -> DataFrame:
     """Tell which visit each piece of a user's activity belongs to. A pause longer than the gap ends a visit.
 
     A piece has ``user_id``, ``session_id``, ``first_click``, ``last_click`` and ``clicks``. It is a single click or
@@ -232,12 +262,13 @@ def visit_pieces(pieces: DataFrame, gap_seconds: int, slice_seconds: int = SLICE
     """
     if gap_seconds < 1:
         raise ValueError(f"The gap must be a second or more, not {gap_seconds}")
-    sliced = pieces.withColumn("_slice", time_slice("first_click", min(gap_seconds, slice_seconds)))
+    width = min(gap_seconds, slice_seconds or slice_width(pieces))
+    sliced = pieces.withColumn("_slice", time_slice("first_click", width))
     span = F.min("first_click").alias("first_click"), F.max("last_click").alias("last_click")
     merged = sliced.groupBy("user_id", "session_id", "_slice").agg(*span, F.sum("clicks").alias("clicks"))
 
     in_order = Window.partitionBy("user_id").orderBy("_slice")
-    continues = at_most_apart(F.lag("last_click").over(in_order), "first_click", gap_seconds)
+    continues = at_most_apart(F.max("last_click").over(_slices_on("before", ["user_id"])), "first_click", gap_seconds)
     visits = (
         sliced.groupBy("user_id", "_slice")
         .agg(*span)

@@ -120,9 +120,9 @@ def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = values.groupBy(delivery).agg(
         F.sum("today").alias("row_count"), F.sum("earlier").alias("baseline_rows"), F.count("*").alias("values")
     )
-    totals = GroupSummary(totals.where("row_count > 0 AND baseline_rows > 0"), delivery, "values")
+    compared = GroupSummary(totals, delivery, "values").joined_to(values, "inner")
     change = F.abs(F.expr("today / row_count - earlier / baseline_rows"))
-    deliveries = totals.joined_to(values, "inner").groupBy(*delivery, "row_count", "baseline_rows")
+    deliveries = compared.where("row_count > 0 AND baseline_rows > 0").groupBy(*delivery, "row_count", "baseline_rows")
     return deliveries.agg(
         (F.sum(change) / 2).alias("distance"), F.min_by("value", F.struct(-change, "value")).alias("top_mover")
     )

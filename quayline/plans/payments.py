@@ -11,7 +11,7 @@ from quayline.functions.times import time_slice, utc_date, utc_week
 from quayline.functions.values import is_positive_finite
 from quayline.operators.cleaning import first_landings, typed, union_batches
 from quayline.operators.joins import GroupSummary
-from quayline.operators.sequences import SLICE_SECONDS, number_within, with_recent_previous
+from quayline.operators.sequences import number_within, slice_width, with_recent_previous
 from quayline.plans.inputs import Inputs
 from quayline.plans.merging import VERSION_ORDER
 from quayline.runtime.session import small_frame
@@ -70,7 +70,7 @@ def transaction_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = Inputs(spark, data_dir).raw(TRANSACTIONS).where("txn_id IS NOT NULL")
     repeated = GroupSummary(raw.groupBy("txn_id").count().where("count > 1"), ["txn_id"], "count")
     versions = first_landings(typed(repeated.joined_to(raw, "inner").drop("count")))
-    slice_by = F.struct("landed_on", time_slice("txn_time", SLICE_SECONDS))
+    slice_by = F.struct("landed_on", time_slice("txn_time", slice_width(raw)))
     history = number_within(versions, ["txn_id"], VERSION_ORDER, slice_by, min_rows=2)
 
     values = [name for name in TRANSACTIONS.columns if name != "txn_id"]

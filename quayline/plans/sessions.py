@@ -94,7 +94,7 @@ def fill_missing_users(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = Inputs(spark, data_dir).source(CLICKSTREAM)
     anonymous = typed(raw.where("user_id IS NULL").drop("user_id")).distinct()
     sessions = raw.groupBy("session_id").agg(F.count("*").alias("clicks"), F.count("user_id").alias("known"))
-    mixed = GroupSummary(sessions.where("known > 0 AND known < clicks"), ["session_id"], "known")
+    mixed = GroupSummary(sessions, ["session_id"], "known", needed=F.expr("known > 0 AND known < clicks"))
     known = mixed.joined_to(raw.where("user_id IS NOT NULL").select("session_id", "click_time", "user_id"), "inner")
     donors = typed(known).groupBy("session_id", "click_time").agg(F.min("user_id").alias("user_id"))
 
@@ -129,7 +129,7 @@ def _funnel_steps(marks: DataFrame) -> DataFrame:
         F.min("product_at").alias("viewed_at"), F.count("cart_at").alias("carts"), F.count("*").alias("marks")
     )
     # A cart click counts only after the session's first product, so that instant is joined back to the marks.
-    views = GroupSummary(views.where("viewed_at IS NOT NULL AND carts > 0"), ["session_id"], "marks")
+    views = GroupSummary(views, ["session_id"], "marks", needed=F.expr("viewed_at IS NOT NULL AND carts > 0"))
     cart_at = F.col("cart_at")
     sessions = views.joined_to(marks).groupBy("session_id")
     return sessions.agg(

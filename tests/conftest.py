@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from quayline.operators import joins
+from quayline.operators import joins, sequences
 from quayline.runtime.session import build_session
 from tests import made_up
 from tests.support import write_tables
@@ -57,6 +57,7 @@ def root(tmp_path) -> str:
 
 @pytest.fixture
 def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Take the paths meant for large data: nothing is small enough to broadcast, and a few rows make a key hot."""
+    """Take the paths meant for large data: no broadcasts, hot keys of a few rows, and narrow slices of time."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_SHARD", 3)
+    monkeypatch.setattr(sequences, "slice_width", lambda _: 10)

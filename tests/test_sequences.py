@@ -93,3 +93,38 @@ def test_a_hot_group_is_joined_in_several_tasks(spark, as_if_large):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         tasks = Counter(rows(joined.selectExpr("spark_partition_id()", "count")))
     assert max(tasks.values()) < 150
+
+
+def test_exact_copies_are_joined_in_several_tasks_too(spark, as_if_large):
+    df = spark.range(320, numPartitions=32).selectExpr("1 + id DIV 1000 AS key")
+    joined = GroupSummary(df.groupBy("key").count(), ["key"], "count").joined_to(df, "inner")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = Counter(rows(joined.selectExpr("spark_partition_id()", "count")))
+    assert tasks.total() == 320 and max(tasks.values()) < 160
+
+
+def test_a_hot_key_stays_in_the_summary_even_if_it_is_not_needed(spark, as_if_large):
+    sizes = frame(spark, [(1, 300, False), (2, 1, False), (3, 1, True)], "key int, size int, is_needed boolean")
+    assert rows(GroupSummary(sizes, ["key"], "size", needed=sizes.is_needed).frame.select("key")) == [(1,), (3,)]
+
+
+@pytest.mark.parametrize("partitions, seconds", [(8, 3_600), (2_016, 300), (1_000_000, 10)])
+def test_slices_narrow_as_the_session_grows(spark, partitions, seconds):
+    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        assert sequences.slice_width(spark.range(1)) == seconds
+
+
+@pytest.mark.parametrize("first_width, second_width", [(3, 100), (100, 3)])
+def test_visits_built_in_two_steps_with_other_slices(spark, first_width, second_width):
+    records = [(user, f"s{n % 3}", time, time, 1) for user, time, n in events(8, 120)]
+    schema = "user_id int, session_id string, first_click timestamp, last_click timestamp, clicks bigint"
+    early, late = frame(spark, records[:70], schema), frame(spark, records[70:], schema)
+    pieces = sequences.visit_pieces(early, 20, first_width).select(late.columns).union(late)
+    found = sequences.visit_pieces(pieces, 20, second_width).groupBy("user_id", "started_at", "ended_at").sum("clicks")
+
+    visits = []
+    for user, time in sorted((record[0], record[2]) for record in records):
+        if not visits or visits[-1][0] != user or time - visits[-1][2] > timedelta(seconds=20):
+            visits.append([user, time, time, 0])
+        visits[-1][2:] = time, visits[-1][3] + 1
+    assert rows(found) == rows(visits)
