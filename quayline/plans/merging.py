@@ -45,8 +45,8 @@ def _covering_ranges(days: Sequence[date]) -> list[tuple[date, date]]:
 
 def _on_or_near(time: Column, days: Sequence[date]) -> Column:
     """A condition that Parquet can skip row groups by, true at least for a null time and for all given days."""
-    ranges = (time.between(start_of_day(F.lit(first)), end_of_day(F.lit(last))) for first, last in _covering_ranges(days))
-    return any_of([time.isNull(), *ranges])
+    spans = ((start_of_day(F.lit(first)), end_of_day(F.lit(last))) for first, last in _covering_ranges(days))
+    return any_of([time.isNull(), *(time.between(*span) for span in spans)])
 
 
 class IncrementalLoad:
@@ -96,7 +96,9 @@ class IncrementalLoad:
         """Per dataset and ingest day: its accepted files, their records, and the rows that were new."""
         day = ["dataset", "ingest_date"]
         accepted = self.ledger.read().where("status = 'accepted'").withColumnRenamed("landed_on", "ingest_date")
-        loaded = accepted.groupBy(day).agg(F.count("*").alias("file_count"), F.sum("record_count").alias("record_count"))
+        loaded = accepted.groupBy(day).agg(
+            F.count("*").alias("file_count"), F.sum("record_count").alias("record_count")
+        )
         rows = per_dataset(lambda dataset: published(self.spark, self.root, dataset).read().select("ingest_date"))
         return loaded.join(rows.groupBy(day).agg(F.count("*").alias("new_rows")), day, "left").fillna(0, "new_rows")
 

@@ -23,7 +23,7 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = transactions.withColumns({"txn_date": utc_date("txn_time"), "counts": F.lit(True)})
     # A rollup of nothing has no rows. One row that counts for nothing makes sure of the total.
     rows = union_batches([rows, small_frame(spark, [(False,)], "counts boolean")])
-    grain = F.when(F.grouping("txn_date") == 1, "total").when(F.grouping("currency") == 1, "day").otherwise("day_currency")
+    grain = F.when(F.grouping_id() == 0, "day_currency").when(F.grouping_id() == 1, "day").otherwise("total")
     usd, zero = F.col("amount_in_usd"), F.lit(0.0)
     totals = rows.rollup("txn_date", "currency").agg(
         grain.alias("grain"),
@@ -49,8 +49,8 @@ def top_spenders(spark: SparkSession, data_dir: str, places: int = 10) -> DataFr
     place = F.row_number().over(Window.partitionBy("week_start").orderBy(F.desc("usd_total"), "user_id"))
     leaders = spenders.withColumn("place", place).where(F.col("place") <= places)
     weeks = spenders.groupBy("week_start").agg(F.sum("usd_total").alias("week_total"))
-    week_share = F.try_divide("usd_total", "week_total").alias("week_share")
-    return leaders.join(weeks, "week_start").select("week_start", "place", "user_id", "txn_count", "usd_total", week_share)
+    ranked = leaders.join(weeks, "week_start").withColumn("week_share", F.try_divide("usd_total", "week_total"))
+    return ranked.select("week_start", "place", "user_id", "txn_count", "usd_total", "week_share")
 
 
 def double_charges(spark: SparkSession, data_dir: str, within_seconds: int = 60) -> DataFrame:

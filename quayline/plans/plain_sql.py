@@ -1,7 +1,8 @@
 """The results of the jobs stated in plain SQL, in the dialect of DuckDB, without any regard for scale.
 
 Each file in ``sql`` is named for its job and may use the terms defined in ``sql/_terms.sql``. Times in the results
-are UTC without a zone.
+are UTC without a zone. Where SQL cannot state a whole result, as for estimates, graphs and models, the
+``FACT_FOLDERS`` state the exact facts that the result must agree with.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import re
 from pathlib import Path
 
 FOLDER = Path(__file__).with_name("sql")
+FACT_FOLDERS = (FOLDER / "facts", FOLDER.parents[1] / "models" / "sql")
 
 
 def with_terms(sql: str) -> str:

@@ -64,7 +64,9 @@ def _moves(inputs: Inputs) -> DataFrame:
     """One row for every two clicks that follow each other in a session."""
     clicks = session_clicks(inputs).where("page_url IS NOT NULL").select("session_id", "click_time", "page_url")
     pairs = with_previous(clicks, ["session_id"], ["click_time", "page_url"]).where("previous IS NOT NULL")
-    return pairs.select("session_id", page_of("previous.page_url").alias("from_page"), page_of("page_url").alias("to_page"))
+    return pairs.select(
+        "session_id", page_of("previous.page_url").alias("from_page"), page_of("page_url").alias("to_page")
+    )
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from datetime import date
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quayline.errors import ReconciliationError
 from quayline.runtime.filesystem import StateFile
@@ -43,9 +42,10 @@ class WarehouseTable:
             self._state.save({})
             raise ReconciliationError(f"{len(differing)} days of {self.table} differ from {self.store.path}.")
         self._state.save({day.isoformat(): fingerprint for day, fingerprint in fingerprints.items()})
+        outcomes = {day: "loaded" if day in changed else "unchanged" for day in published}
         return small_frame(
             self.spark,
-            [(day, "loaded" if day in changed else "unchanged", rows, found.get(day, 0)) for day, rows in published.items()],
+            [(day, outcomes[day], rows, found.get(day, 0)) for day, rows in published.items()],
             f"{self.store.day_column} date, outcome string, published_rows bigint, warehouse_rows bigint",
         )
 

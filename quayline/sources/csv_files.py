@@ -22,18 +22,17 @@ from quayline.sources.landed import FILE_COLUMNS
 
 def _inspect(files: DataFrame) -> DataFrame:
     """Judge each file and cut it into ``blocks`` of records, in one pass over its text. The headers come first."""
-    headers = F.transform(csv_text.fields("header_record"), csv_text.unquote)
-    texts = (
+    cut = (
         landed.with_size(files)
         .withColumn("text", csv_text.decode("content"))
-        .withColumns({"is_blank": csv_text.is_blank("text"), "header_record": csv_text.first_record("text")})
-        .withColumn("headers", headers)
+        .withColumn("header_record", csv_text.first_record("text"))
+        .withColumn("headers", F.transform(csv_text.fields("header_record"), csv_text.unquote))
+        .withColumn("blocks", csv_text.blocks("text", F.array_size("headers")))
     )
-    blocks = csv_text.blocks("text", F.array_size("headers")).alias("blocks")
-    cut = compute_once(texts, "cut", F.struct("is_blank", "headers", blocks))
-    cut = cut.select(*files.drop("content").columns, "size_bytes", "cut.*")
     is_whole = F.element_at("blocks", -1) != ""
-    return landed.with_status(cut, F.when(F.col("is_blank"), "empty").when(is_whole, None).otherwise("malformed"))
+    defect = F.when(is_whole, None).when(csv_text.is_blank("text"), "empty").otherwise("malformed")
+    judged = compute_once(landed.with_status(cut, defect), "found", F.struct("headers", "names", "status", "blocks"))
+    return judged.select(*files.drop("content").columns, "size_bytes", "found.*")
 
 
 class CsvFiles:
@@ -47,14 +46,15 @@ class CsvFiles:
         in_full_blocks = (F.size("blocks").cast("bigint") - 1) * csv_text.BLOCK_RECORDS
         with_headers = in_full_blocks + F.size(csv_text.records(F.element_at("blocks", -1)))
         described = {"file_format": F.lit("csv"), "record_count": F.when(landed.is_readable(), with_headers - 1)}
-        return self._files.withColumns(described).drop("is_blank", "blocks")
+        return self._files.withColumns(described).drop("blocks")
 
     def warn_of_refused(self) -> None:
         landed.warn_of_refused_files(materialize(landed.refused(self._files)))
 
     def records(self, dataset: Dataset) -> DataFrame:
         texts = self.columns(landed.is_accepted(dataset), {name: landed.place_of(name) for name in dataset.columns})
-        return texts.select("file_path", "landed_on", *(parse_as(name, kind).alias(name) for name, kind in dataset.fields))
+        typed = (parse_as(name, kind).alias(name) for name, kind in dataset.fields)
+        return texts.select("file_path", "landed_on", *typed)
 
     def scan(self) -> DataFrame:
         """The records of both datasets in one table. Numbers are typed, and the time is left as ``time_text``."""

@@ -20,7 +20,8 @@ from quayline.runtime.alerts import warn_each
 FILE_COLUMNS = ("file_path", "dataset", "landed_on")
 VERDICT_COLUMNS = (*FILE_COLUMNS, "size_bytes", "status", "record_count", "headers", "names")
 
-_FILES_PER_CORE = 4
+# With this many Parquet files of the usual size, each core has more to read than the largest landed file can hold.
+_FILES_PER_CORE = 32
 
 
 class LandedFiles(Protocol):
@@ -93,12 +94,12 @@ def combined_place_of(name: str) -> Column:
 
 
 def spread(df: DataFrame, source: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all cores if ``source`` is stored in too few files for its scan to keep them evenly busy.
+    """Deal rows out evenly if ``source`` is so small that a few bulk exports could leave most cores waiting.
 
-    A large input has files enough, and its content is never shuffled.
+    The content of a large input is never shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if len(source.inputFiles()) < _FILES_PER_CORE * cores else df
+    cores, stored_files = df.sparkSession.sparkContext.defaultParallelism, len(source.inputFiles())
+    return df.repartition(max(cores, stored_files), *keys) if stored_files < _FILES_PER_CORE * cores else df
 
 
 def refused(verdicts: DataFrame) -> DataFrame:

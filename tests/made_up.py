@@ -31,7 +31,9 @@ GOOD_RESPONSE = (1, midnight(0), 200, rate_body(USD=1, EUR=0.5, INR=80))
 # Steps between a user's events, on and around the limits of the jobs.
 _STEPS = [timedelta(seconds=seconds) for seconds in (0, 0, 1, 30, 60, 60.000001, 899, 900, 1800, 1800.000001, 9000)]
 _ODD_TIMES = [None, "", " ", "junk", "2025-02-30", "1970-01-01", "1969-12-31 23:59:59.5", "1678-01-01", "2262-01-01"]
-_PAGES = ["/", "/product/a?x=1", "/product/b#top", "/cart", "/cart?a#b", "/Cart", "/checkout", "/checkout#x?y", "", None]
+_PAGES = ["/", "/product/a?x=1", "/product/b#top", "/cart", "/cart?a#b", "/Cart", "/checkout", "/checkout#x?y", ""]
+_DEVICES = ["mobile", "Mobile", "desktop", "", None]
+_LOCATIONS = ["Ä", "\U0001f30d", "\uffee", None]
 
 
 def _spelled(draw: random.Random, instant: datetime) -> str | None:
@@ -52,9 +54,10 @@ def _raw_tables(draw: random.Random) -> tuple[list[tuple], list[tuple]]:
         currency = draw.choice(["USD", "EUR", "EUR", "INR", "GBP", "eur", " USD", "", "XXX", None])
         for _ in range(draw.randrange(1, 10)):
             instant += draw.choice(_STEPS)
-            place = (draw.choice(["mobile", "Mobile", "desktop", "", None]), draw.choice(["Ä", "\U0001f30d", "\uffee", None]))
-            click = (draw.choice([user, user, user, None, draw.randrange(40)]), session, draw.choice(_PAGES))
-            payment = (draw.choice([None, "hot", *(f"T{draw.randrange(400)}" for _ in range(6))]), user, amount, currency)
+            place = (draw.choice(_DEVICES), draw.choice(_LOCATIONS))
+            click = (draw.choice([user, user, user, None, draw.randrange(40)]), session, draw.choice([*_PAGES, None]))
+            txn_id = draw.choice([None, "hot", *(f"T{draw.randrange(400)}" for _ in range(6))])
+            payment = (txn_id, user, amount, currency)
             pays = draw.random() < 0.6
             for _ in range(draw.choice([1, 1, 1, 2, 3])):
                 landed_on = instant.date() + timedelta(draw.choice([0, 0, 0, 0, 1, 3, 4, 28, -1, -2]))
@@ -89,7 +92,8 @@ CSV_FILES = {
     "transactions": [
         f"{TRANSACTION_HEADERS}\nT1,1,10.5,EUR,2025-10-27 10:00\nT1,1.0,1.05e1,EUR,2025-10-27T15:30+05:30\nT2,,NA,,\n",
         '\ufeff Txn Time ,AMOUNT,"Currency\xa0",User ID,txn_id,a.b\r\n\r\n10/27/2025 10:00,10.5,EUR,+1,T1,7\r\njunk,x',
-        f'{TRANSACTION_HEADERS}\n"T,3",guest,"1,204.50", EUR ,2025-02-30\n"T""4",9223372036854775808,inf,"null",\n""\n \n',
+        f'{TRANSACTION_HEADERS}\n"T,3",guest,"1,204.50", EUR ,2025-02-30\n'
+        '"T""4",9223372036854775808,inf,"null",\n""\n \n',
         f"\n\n{TRANSACTION_HEADERS}",
         f"{TRANSACTION_HEADERS}\nT5,1,1,USD,2025-10-27\nT6,1,1,USD,2025-10-27,one too many\n",
         f'{TRANSACTION_HEADERS}\nT5,1,1,USD,2025-10-27\nT6,1,1,USD,"never ""closed\n',
@@ -100,7 +104,8 @@ CSV_FILES = {
         "\ufeff\r\n",
     ],
     "clickstream": [
-        f'{CLICK_HEADERS}\n1,s1,"/a?q=""x"",\r\ny\nz",2025-10-27,back\\slash,a"b\n2,s1,"/b"tail,1970-01-01,\U0001f4f1,x\ry\n',
+        f'{CLICK_HEADERS}\n1,s1,"/a?q=""x"",\r\ny\nz",2025-10-27,back\\slash,a"b\n'
+        '2,s1,"/b"tail,1970-01-01,\U0001f4f1,x\ry\n',
         f"{CLICK_HEADERS}\n2,s1,/btail,1970-01-01T00:00Z,\U0001f4f1,x\ry\n,,,,,\n3,s2,/{'long' * 5000},,N/A, NA\n",
         f"{CLICK_HEADERS}\n1,s1,/,2025-10-27,mobile,Z\xfcrich\n".encode("latin-1"),
         f"{CLICK_HEADERS},txn_time,amount\n4,s3,/,2025-10-28,mobile,Here,2025-01-01,5\n",
@@ -130,17 +135,21 @@ WORKBOOKS = {
 }
 
 
+def _as_bytes(content: str | bytes) -> bytes:
+    return content.encode() if isinstance(content, str) else content
+
+
 def landed(files: dict[str, list], suffix: str) -> list[tuple]:
     """Rows of a table of landed files. The first file of each dataset is sent again at the end."""
     return [
-        (f"{dataset}/{number}.{suffix}", dataset, day(number // 2), content.encode() if isinstance(content, str) else content)
+        (f"{dataset}/{number}.{suffix}", dataset, day(number // 2), _as_bytes(content))
         for dataset, contents in files.items()
         for number, content in enumerate([*contents, contents[0]])
     ]
 
 
-def awkward_tables() -> dict[str, list[tuple]]:
-    draw = random.Random(20251027)
+def awkward_tables(seed: int = 20251027) -> dict[str, list[tuple]]:
+    draw = random.Random(seed)
     transactions, clicks = _raw_tables(draw)
     return {
         "raw_transactions": transactions,

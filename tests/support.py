@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from quayline.plans.plain_sql import with_terms
+from quayline.plans.plain_sql import FACT_FOLDERS, statements, with_terms
 from quayline.plans.publishing import RUN_STAGES
 from quayline.sources.tables import SCHEMAS
 
@@ -66,6 +66,12 @@ def sql_rows(data_dir: str, query: str) -> list[tuple]:
     return rows(run_statement(data_dir, with_terms(query)))
 
 
+def facts(data_dir: str, name: str) -> list[tuple]:
+    """The rows of one of the library's SQL statements of fact."""
+    known = {name: sql for folder in FACT_FOLDERS for name, sql in statements(folder).items()}
+    return rows(run_statement(data_dir, known[name]))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)]

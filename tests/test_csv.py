@@ -81,7 +81,8 @@ def test_reading_in_place_infers_types_from_all_values(spark, tmp_path):
 
 
 def test_reading_in_place_applies_a_schema_by_name(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('Txn Time,Currency,Amount,User ID,Txn ID,Note\n09/01/2025 10:00,EUR,x,7.0,"a\nb",\n')
+    text = 'Txn Time,Currency,Amount,User ID,Txn ID,Note\n09/01/2025 10:00,EUR,x,7.0,"a\nb",\n'
+    (tmp_path / "a.csv").write_text(text)
     df = read_csv(spark, str(tmp_path), TRANSACTIONS.schema, multiline=True)
     assert rows(df) == [("a\nb", 7, None, "EUR", utc("2025-09-01 10:00"))]
     with pytest.raises(SchemaError, match="lack the columns"):

@@ -115,7 +115,8 @@ def test_quality_metrics_replace_the_days_of_a_rerun_and_keep_the_rest(spark, tm
 def test_volumes_on_a_limit_are_ok_and_the_others_are_warned_of(spark, tmp_path, caplog):
     counts = [4] * 7 + [2, 6, 1, 7, 0, 4]
     clicks = [(1, "s", "/", None, "d", "l", day(number)) for number, count in enumerate(counts) for _ in range(count)]
-    found = quality.volume_alerts(spark, write_tables(tmp_path, raw_clickstream=clicks)).where("dataset = 'clickstream'")
+    folder = write_tables(tmp_path, raw_clickstream=clicks)
+    found = quality.volume_alerts(spark, folder).where("dataset = 'clickstream'")
     statuses = [row.status for row in found.orderBy("landed_on").collect()]
     assert statuses == ["no_baseline"] * 7 + ["ok", "ok", "low", "high", "missing", "ok"]
     assert sum("clickstream" in message for message in caplog.messages) == 3

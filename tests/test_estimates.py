@@ -6,7 +6,7 @@ from bisect import bisect_left, bisect_right
 from quayline.operators import sketches
 from quayline.plans import estimates, exploring
 from tests.made_up import day
-from tests.support import frame, rows, sql_rows, write_tables
+from tests.support import facts, frame, rows, write_tables
 
 
 def is_near(estimate, exact):
@@ -14,7 +14,7 @@ def is_near(estimate, exact):
 
 
 def test_column_cardinality(spark, data_dir):
-    exact = sql_rows(data_dir, "SELECT dataset, column_name, count(value), count(DISTINCT value) FROM raw_cells GROUP BY ALL")
+    exact = facts(data_dir, "column_cardinality")
     for found, expected in zip(rows(estimates.approx_column_cardinality(spark, data_dir)), exact, strict=True):
         assert found[:3] == expected[:3] and is_near(found[3], expected[3]) and found[3] <= found[2]
 
@@ -25,8 +25,7 @@ def test_empty_text_is_a_value_and_nan_is_not(spark):
 
 
 def test_amount_quantiles(spark, data_dir):
-    amounts = "SELECT currency, list_sort(list(amount_in_usd)) FROM usd_transactions WHERE amount IS NOT NULL GROUP BY ALL"
-    exact = dict(sql_rows(data_dir, amounts))
+    exact = dict(facts(data_dir, "sorted_amounts"))
     found = rows(estimates.approx_amount_quantiles(spark, data_dir))
     assert len(found) == 5 * len(exact)
     for currency, percentile, count, estimate in found:
@@ -37,10 +36,8 @@ def test_amount_quantiles(spark, data_dir):
 
 
 def test_frequent_values(spark, data_dir):
-    shares = """SELECT dataset, column_name, value, count(*), sum(count(*)) OVER (PARTITION BY dataset, column_name)::INT
-        FROM raw_cells WHERE column_name NOT IN ('txn_id', 'amount', 'txn_time', 'click_time') GROUP BY 1, 2, 3"""
     found = {row[:3]: row[3] for row in rows(estimates.frequent_values(spark, data_dir))}
-    for *key, count, total in sql_rows(data_dir, shares):
+    for *key, count, total in facts(data_dir, "value_counts"):
         estimate = found.pop(tuple(key), None)
         if estimate is None:
             assert key[2] is None or count < 0.01 * total
@@ -50,8 +47,7 @@ def test_frequent_values(spark, data_dir):
 
 
 def test_active_users(spark, data_dir):
-    active = "SELECT txn_time::DATE, user_id FROM typed_transactions UNION SELECT click_time::DATE, user_id FROM typed_clicks"
-    activity = [row for row in sql_rows(data_dir, active) if None not in row]
+    activity = [row for row in facts(data_dir, "active_days") if None not in row]
     found = rows(estimates.approx_active_users(spark, data_dir))
     assert [row[:2] for row in found] == rows({(date, length) for date, _ in activity for length in (1, 7, 28)})
     for last, length, estimate in found:
@@ -61,15 +57,14 @@ def test_active_users(spark, data_dir):
 def test_active_users_need_only_the_new_rows(spark, tmp_path, root):
     for number, users in enumerate([(1, 2), (2, 3)]):
         clicks = [(user, "s", "/", str(day(number)), "d", "l", day(number)) for user in users]
-        found = estimates.approx_active_users(spark, write_tables(tmp_path / str(number), raw_clickstream=clicks), root, [2])
+        folder = write_tables(tmp_path / str(number), raw_clickstream=clicks)
+        found = estimates.approx_active_users(spark, folder, root, [2])
     assert rows(found) == [(day(0), 2, 2), (day(1), 2, 3)]
 
 
 def test_sample_is_repeatable_and_holds_whole_users(spark, data_dir):
-    counts = """SELECT user_id, count(txn), count(click)
-        FROM (SELECT user_id, 1 AS txn FROM cleaned_transactions UNION ALL BY NAME SELECT user_id, 1 AS click FROM cleaned_clicks)
-        WHERE user_id IS NOT NULL GROUP BY ALL"""
-    everyone, found = sql_rows(data_dir, counts), rows(exploring.sample_users(spark, data_dir))
+    everyone, found = facts(data_dir, "rows_per_user"), rows(exploring.sample_users(spark, data_dir))
     assert set(found) <= set(everyone)
     assert abs(len(found) - 0.1 * len(everyone)) <= 1.5 * math.sqrt(len(everyone)) + 1
-    assert rows(exploring.sample_users(spark, data_dir)) == found != rows(exploring.sample_users(spark, data_dir, seed=1))
+    assert rows(exploring.sample_users(spark, data_dir)) == found
+    assert rows(exploring.sample_users(spark, data_dir, seed=1)) != found

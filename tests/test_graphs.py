@@ -9,7 +9,7 @@ import pytest
 from quayline.operators import graphs
 from quayline.plans.sessions import page_importance
 from quayline.plans.users import link_users
-from tests.support import assert_same_rows, frame, rows, sql_rows
+from tests.support import assert_same_rows, facts, frame, rows
 
 
 def groups_of(links):
@@ -36,9 +36,7 @@ def page_rank(links, iterations=20, damping=0.85):
 
 
 def test_linked_users(spark, data_dir):
-    sessions = """SELECT list(DISTINCT user_id) FROM raw_clickstream WHERE user_id IS NOT NULL
-        GROUP BY session_id, if(session_id IS NULL, user_id, 0)"""
-    groups = groups_of(users for (users,) in sql_rows(data_dir, sessions))
+    groups = groups_of(users for (users,) in facts(data_dir, "users_per_session"))
     assert rows(link_users(spark, data_dir)) == rows((user, min(group), len(group)) for user, group in groups.items())
 
 
@@ -53,7 +51,7 @@ def test_contraction_alone_resolves_chains_and_stars(spark, monkeypatch, as_if_l
 
 def test_page_importance(spark, data_dir):
     found = rows(page_importance(spark, data_dir))
-    assert_same_rows(found, page_rank(sql_rows(data_dir, "SELECT from_page, to_page, count(*) FROM page_moves GROUP BY ALL")))
+    assert_same_rows(found, page_rank(facts(data_dir, "page_links")))
     assert sum(score for _, score in found) == pytest.approx(1)
 
 

@@ -11,9 +11,7 @@ from quayline.datasets import CLICKSTREAM, TRANSACTIONS
 from quayline.models import anomalies, currencies, purchases, segments
 from quayline.sources.rates import RateSnapshot
 from tests.made_up import GOOD_RESPONSE, day
-from tests.support import assert_same_rows, frame, rows, sql_rows, utc, write_tables
-
-HELD_OUT = "txn_time >= (SELECT max(landed_on) - 6 FROM raw_transactions)"
+from tests.support import assert_same_rows, facts, frame, rows, utc, write_tables
 
 
 @pytest.fixture
@@ -23,17 +21,14 @@ def large_dir():
 
 def test_currencies_are_predicted_for_the_right_rows_and_repeatably(spark, awkward_dir):
     found = rows(currencies.impute_currency(spark, awkward_dir))
-    expected = f"""SELECT txn_id, user_id, amount, currency, txn_time, if(rate IS NULL, 'imputed', 'test')
-        FROM cleaned_transactions LEFT JOIN current_rates USING (currency) WHERE rate IS NULL OR {HELD_OUT}"""
-    assert_same_rows([row[:6] for row in found], sql_rows(awkward_dir, expected))
+    assert_same_rows([row[:6] for row in found], facts(awkward_dir, "transactions_to_predict"))
     assert all(row[6] in ("USD", "EUR", "INR", "GBP", "JPY") and 0 < row[7] <= 1 for row in found)
     assert rows(currencies.impute_currency(spark, awkward_dir)) == found
 
 
 def test_predicted_currencies_beat_the_commonest_code(spark, large_dir):
-    training = f"SELECT mode(currency) FROM cleaned_transactions WHERE ({HELD_OUT}) IS NOT TRUE"
     tested = currencies.impute_currency(spark, large_dir).where("row_kind = 'test'").toArrow().to_pandas()
-    baseline = (tested.currency == sql_rows(large_dir, training)[0][0]).mean()
+    baseline = (tested.currency == facts(large_dir, "commonest_training_currency")[0][0]).mean()
     assert len(tested) > 1_000 and (tested.currency == tested.predicted_currency).mean() > baseline + 0.5
 
 
@@ -44,14 +39,9 @@ def test_without_training_rows_no_currency_is_predicted(spark, tmp_path):
 
 
 def test_sessions_get_their_true_outcome(spark, data_dir):
-    expected = """SELECT session_id, EXISTS (
-            FROM cleaned_clicks c JOIN cleaned_transactions USING (user_id)
-            WHERE c.session_id = s.session_id AND click_time IS NOT NULL
-                AND txn_time BETWEEN started AND ended + INTERVAL 30 MINUTE)
-        FROM (SELECT session_id, min(click_time) AS started, max(click_time) AS ended FROM cleaned_clicks GROUP BY ALL) s
-        WHERE session_id IS NOT NULL AND started >= (SELECT max(landed_on) - 32 FROM raw_clickstream)"""
+    expected = [(session, purchased) for session, purchased, age in facts(data_dir, "session_outcomes") if age < 33]
     found = rows(purchases.predict_purchase(spark, data_dir, holdout_days=33))
-    assert found and [row[:2] for row in found] == sql_rows(data_dir, expected)
+    assert found and [row[:2] for row in found] == expected
     assert all(0 <= row[2] <= 1 for row in found)
 
 
@@ -76,11 +66,7 @@ def test_features_see_nothing_after_the_second_click(spark):
 
 
 def test_segments_describe_every_user(spark, awkward_dir):
-    expected = """SELECT user_id, count(*) - count(paid), count(DISTINCT session_id), count(paid),
-            coalesce(sum(amount_in_usd) FILTER (amount_in_usd > 0 AND isfinite(amount_in_usd)), 0)
-        FROM (SELECT *, 1 AS paid FROM usd_transactions UNION ALL BY NAME FROM cleaned_clicks)
-        WHERE user_id IS NOT NULL GROUP BY ALL"""
-    assert_same_rows(segments.segment_users(spark, awkward_dir).drop("segment"), sql_rows(awkward_dir, expected))
+    assert_same_rows(segments.segment_users(spark, awkward_dir).drop("segment"), facts(awkward_dir, "user_measures"))
 
 
 def test_segments_are_tight_and_settled(spark, sample_dir):

@@ -100,4 +100,5 @@ def test_restating_in_a_code_without_a_rate_gives_nulls(spark):
 
 
 def test_rerun_of_the_history_adds_no_repeats(spark, awkward_dir, root):
-    assert rows(rate_jobs.rate_history(spark, awkward_dir, root)) == rows(rate_jobs.rate_history(spark, awkward_dir, root))
+    first = rows(rate_jobs.rate_history(spark, awkward_dir, root))
+    assert rows(rate_jobs.rate_history(spark, awkward_dir, root)) == first

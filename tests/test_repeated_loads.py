@@ -8,8 +8,8 @@ from quayline.datasets import CLICKSTREAM, DATASETS, TRANSACTIONS
 from quayline.plans import deliveries, merging
 from quayline.plans.inputs import Inputs, in_day_batches
 from quayline.plans.plain_sql import statements
-from quayline.sinks.day_store import published
 from quayline.runtime.filesystem import StateFile
+from quayline.sinks.day_store import published
 from quayline.sinks.ledger import FileLedger
 from tests.made_up import GOOD_RESPONSE, day, midnight, rate_body
 from tests.support import assert_matches_sql, data_files, rows, sql_rows, stopping, write_tables
@@ -31,7 +31,12 @@ def test_a_resumed_load_keeps_finished_days_and_the_first_rates(spark, tmp_path,
         deliveries.ResumableLoad(Inputs(spark, first), root, days_per_step=1).run()
     finished, unfinished = sorted(data_files(root).items())
 
-    expected = [("clickstream", day(0), 1, None, 2), *(("transactions", day(n), 1, 10.0, min(n + 1, 2)) for n in range(3))]
+    expected = [
+        ("clickstream", day(0), 1, None, 2),
+        ("transactions", day(0), 1, 10.0, 1),
+        ("transactions", day(1), 1, 10.0, 2),
+        ("transactions", day(2), 1, 10.0, 2),
+    ]
     assert rows(deliveries.resume_etl(spark, later, root)) == expected
     complete = data_files(root)
     assert finished in complete.items() and unfinished[0] not in complete
@@ -46,7 +51,8 @@ def test_a_delivery_that_fails_on_a_rerun_has_no_files_left(spark, tmp_path, roo
 
     run("first", [click(0), click(1)])
     failures = run("second", [click(0, None), click(1, "junk")]).where("status = 'failed'")
-    assert [row[:3] for row in rows(failures)] == [("clickstream", day(1), "utc"), ("transactions", day(0), "published")]
+    failed_stages = rows(failures.select("dataset", "ingest_date", "stage"))
+    assert failed_stages == [("clickstream", day(1), "utc"), ("transactions", day(0), "published")]
     assert published(spark, root, CLICKSTREAM).days() == [day(0)]
     assert not data_files(f"{root}/transactions")
     assert spark.read.parquet(f"{root}/_logs/stages").count() == 24

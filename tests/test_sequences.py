@@ -17,8 +17,8 @@ widths = pytest.mark.parametrize("width", [7, 100_000])
 
 
 def events(seed, count, keys=(1, 1, 1, 2, 3)):
-    draw = random.Random(seed)
-    return [(draw.choice(keys), utc("1970-01-01") + timedelta(seconds=5 * draw.randrange(-60, 60)), n) for n in range(count)]
+    draw, epoch = random.Random(seed), utc("1970-01-01")
+    return [(draw.choice(keys), epoch + timedelta(seconds=5 * draw.randrange(-60, 60)), n) for n in range(count)]
 
 
 def neighbours(records):

@@ -81,7 +81,8 @@ def test_a_file_is_published_once_even_if_its_batch_is_repeated(feed):
     with stopping(FileLedger, "record"):
         feed(LandedFileStream, RATES, csv_files=[("a", "transactions", day(0), content), ("b", "other", day(0), b"")])
     job = feed(LandedFileStream, RATES, csv_files=[("c", "transactions", day(0), content)])
-    assert [(row[0], *row[3:]) for row in rows(job.result())] == [("a", True, 2, 1), ("b", False, 0, 0), ("c", True, 2, 1)]
+    ledger = job.result().drop("dataset", "ingest_date")
+    assert rows(ledger) == [("a", True, 2, 1), ("b", False, 0, 0), ("c", True, 2, 1)]
 
 
 def test_live_rates_outlast_failures_and_restarts(feed, caplog):
@@ -99,8 +100,9 @@ def test_live_rates_outlast_failures_and_restarts(feed, caplog):
 
 def test_a_late_row_corrects_its_hour_and_a_repeated_batch_does_not(feed):
     feed(HourlyRevenueStream, RATES, raw_transactions=[payment("A", at(0), 0), payment("B", at(400), 400)])
+    late = [payment("A", at(0), 401), payment("C", at(0, "00:59"), 401, -1.0)]
     with stopping(StateFile, "save"):
-        feed(HourlyRevenueStream, RATES, raw_transactions=[payment("A", at(0), 401), payment("C", at(0, "00:59"), 401, -1.0)])
+        feed(HourlyRevenueStream, RATES, raw_transactions=late)
     job = feed(HourlyRevenueStream, RATES, raw_transactions=[])
     assert rows(job.result()) == [(midnight(0), "EUR", 2, 8.0, 10.0), (midnight(400), "EUR", 1, 10.0, 10.0)]
 

@@ -71,7 +71,7 @@ def test_old_files_stay_if_the_rewritten_rows_do_not_add_up(clicks, monkeypatch)
 def test_expired_days_are_recorded_and_archived_and_kept_days_untouched(spark, root, transactions):
     before = data_files(transactions.path)
     found = upkeep.expire_partitions(spark, root, today=day(3), retention_days=3)
-    assert [row[1:] for row in rows(found)] == [(day(0), "expired", 1, 0), (day(1), "kept", 2, 2), (day(3), "kept", 1, 1)]
+    assert rows(found.drop("dataset")) == [(day(0), "expired", 1, 0), (day(1), "kept", 2, 2), (day(3), "kept", 1, 1)]
     assert [row[2] for row in rows(upkeep.expire_partitions(spark, root, day(3), 3))] == ["kept", "kept"]
     (archive,) = Path(root, "_archive").iterdir()
     assert data_files(transactions.path) | data_files(f"{archive}/transactions") == before
