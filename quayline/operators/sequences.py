@@ -137,7 +137,7 @@ def as_of_join(
 
     ``before`` is the last right row at or before the left row, and ``after`` the first at or after it. Right rows
     that tie are ordered by their remaining columns. A null key or time matches nothing. Both inputs are sorted
-    together and read once, so the cost never depends on how many pairs there are.
+    together, so the cost never depends on how many pairs there are.
     """
     left_time, right_time = left_order[0], right_order[0]
     width = slice_seconds or slice_width(left)

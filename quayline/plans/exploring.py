@@ -17,7 +17,10 @@ from quayline.sources.workbooks import Workbooks
 
 
 def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type and missing values of each raw column, with its dataset's row count and duplicate count."""
+    """Type and missing values of each raw column, with its dataset's row count and duplicate count.
+
+    ``preview_dataset`` shows the rows themselves.
+    """
     return Inputs(spark, data_dir).report_on_sources(profiling.profile)
 
 
@@ -54,7 +57,10 @@ def preview(spark: SparkSession, data_dir: str, rows: int = profiling.PREVIEW_RO
 
 
 def profile_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headers, cell types, missing values and duplicates of each readable workbook. The others are reported."""
+    """Headers, cell types, missing values and duplicates of each readable workbook. The others are reported.
+
+    ``preview_workbook`` shows the records themselves.
+    """
     workbooks = Workbooks(Inputs(spark, data_dir).table("workbook_files"))
     warn_of_refused_files(workbooks.verdicts().where(~is_readable()))
     return workbooks.profile()

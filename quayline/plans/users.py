@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayline.datasets import CLICKSTREAM, Dataset
@@ -15,31 +15,34 @@ from quayline.plans.inputs import Inputs, per_dataset
 from quayline.runtime.workspace import materialize
 
 
+def sessions_per_user(inputs: Inputs) -> DataFrame:
+    """Each user's ``session_count``. Cleaning cannot change it, so it is taken from the raw clicks."""
+    users = inputs.raw(CLICKSTREAM).groupBy("user_id")
+    return users.agg(F.count_distinct("session_id").alias("session_count"))
+
+
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user: clicks, sessions, transactions, USD total, first and last activity, and usual device."""
     inputs = Inputs(spark, data_dir)
-    clicks = inputs.cleaned(CLICKSTREAM).where("user_id IS NOT NULL")
-    browsing = clicks.groupBy("user_id", "session_id", "device").agg(
-        F.count("*").alias("clicks"), F.min("click_time").alias("first_seen"), F.max("click_time").alias("last_seen")
+
+    def span(time: str) -> list[Column]:
+        return [F.min(time).alias("first_seen"), F.max(time).alias("last_seen")]
+
+    clicks, transactions = inputs.cleaned(CLICKSTREAM), inputs.transactions_in_usd()
+    browsing = clicks.groupBy("user_id", "device").agg(F.count("*").alias("click_count"), *span("click_time"))
+    paying = transactions.groupBy("user_id").agg(
+        F.count("*").alias("txn_count"), F.sum("amount_in_usd").alias("usd_total"), *span("txn_time")
     )
-    transactions = inputs.transactions_in_usd().where("user_id IS NOT NULL")
-    paying = transactions.selectExpr("user_id", "amount_in_usd", "txn_time AS first_seen", "txn_time AS last_seen")
-    users = union_batches([browsing, paying]).groupBy("user_id")
-    totals = users.agg(
-        F.zeroifnull(F.sum("clicks")).alias("click_count"),
-        F.count_distinct("session_id").alias("session_count"),
-        F.count_if(F.isnull("clicks")).alias("txn_count"),
-        F.sum("amount_in_usd").alias("usd_total"),
+    parts = union_batches([browsing, sessions_per_user(inputs), paying]).where("user_id IS NOT NULL")
+    preference = F.when(F.isnotnull("device"), F.struct(-F.col("click_count"), "device"))
+    return parts.groupBy("user_id").agg(
+        *(F.zeroifnull(F.sum(count)).alias(count) for count in ("click_count", "session_count", "txn_count")),
+        F.sum("usd_total").alias("usd_total"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
+        F.min_by("device", preference).alias("main_device"),
     )
 
-    # Clicks without a device are not filtered out, so that both branches share one deduplication of the clicks.
-    devices = browsing.groupBy("user_id", "device").agg(F.sum("clicks").alias("clicks"))
-    preference = F.when(F.isnotnull("device"), F.struct(-F.col("clicks"), "device"))
-    main = devices.groupBy("user_id").agg(F.min(preference)["device"].alias("main_device"))
-    return totals.join(main, "user_id", "left")
-
 
 def last_click_attribution(spark: SparkSession, data_dir: str, within_minutes: int = 30) -> DataFrame:
     """Each cleaned transaction with its user's last click in the minutes before it, if there is one.

@@ -6,13 +6,37 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quayline.errors import SchemaError
+from quayline.functions import csv_text
 from quayline.functions.columns import quoted
 from quayline.functions.values import TYPE_LADDER, null_if_token, parse_as, type_rank
 from quayline.operators.cleaning import standard_names
 
+# Where Spark leaves the text of a record that has more or fewer fields than there are headers.
+_UNEVEN_RECORD = "_Uneven Record"
+
+
+def _read_fields(spark: SparkSession, paths: list[str], multiline: bool) -> DataFrame:
+    """All fields as text under their standard names. A short record ends in nulls, and a long one fails the read."""
+    dialect = {"escape": '"', "multiLine": multiline}
+    # Spark renames headers that are empty or differ only in case, so they are taken from the first record as written.
+    first_record = spark.read.csv(paths, **dialect).first()
+    if first_record is None:
+        raise SchemaError(f"There are no headers in {paths}.")
+    headers = [header or "" for header in first_record]
+    names = standard_names(headers)
+
+    schema = StructType([StructField(header, StringType()) for header in [*headers, _UNEVEN_RECORD]])
+    reader = spark.read.options(header=True, enforceSchema=False, columnNameOfCorruptRecord=_UNEVEN_RECORD, **dialect)
+    records = reader.csv(paths, schema).toDF(*names, _UNEVEN_RECORD)
+    # The message names every field, since Spark counts a record's fields only if all of them are read.
+    beginning = F.concat_ws(",", *map(quoted, names))
+    failure = F.raise_error(F.concat(F.lit("A record has more fields than there are headers: "), beginning))
+    is_too_long = F.array_size(csv_text.fields(_UNEVEN_RECORD)) > len(names)
+    return records.where(F.when(is_too_long, failure).otherwise(True)).drop(_UNEVEN_RECORD)
+
 
 def _infer_types(texts: DataFrame) -> dict[str, str]:
     """The narrowest type that holds all values of each column. A column without values stays text."""
@@ -28,16 +52,10 @@ def read_csv(
     A ``schema`` picks and types columns by name, and unreadable values become null. Without one, a first pass
     infers ``bigint``, ``double`` or ``string`` from all values. A file whose headers differ fails the read instead
     of being misaligned: read it separately and use ``union_batches``. Set ``multiline`` if quoted fields hold line
-    breaks; each file is then read by a single task.
+    breaks. They then all become LF, and each file is read by a single task.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    dialect = {"escape": '"', "multiLine": multiline}
-    # Spark renames headers that differ only in case, so they are taken from the first record as written.
-    headers = spark.read.csv(paths, **dialect).first()
-    if headers is None:
-        raise SchemaError(f"There are no headers in {paths}.")
-    names = standard_names(header or "" for header in headers)
-    fields = spark.read.csv(paths, header=True, enforceSchema=False, **dialect).toDF(*names)
+    fields = _read_fields(spark, [paths] if isinstance(paths, str) else list(paths), multiline)
+    names = fields.columns
     texts = fields.select([null_if_token(quoted(name)).alias(name) for name in names])
 
     if schema is None:

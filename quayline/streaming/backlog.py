@@ -8,19 +8,22 @@ instead. The price is that every batch rewrites the last few days, so batches sh
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayline.datasets import CLICKSTREAM, TRANSACTIONS, Dataset
+from quayline.operators.cleaning import union_batches
 from quayline.sinks.day_store import DayStore
 from quayline.sinks.merge_table import MergeTable
 from quayline.streaming.job import StreamingJob
-from quayline.streaming.timeliness import NO_DAY
+from quayline.streaming.timeliness import NO_DAY, timely
 
 
 @dataclass(frozen=True)
@@ -39,14 +42,17 @@ class Progress:
         return {"batch_id": self.batch_id, "days": [self.clicks.isoformat(), self.transactions.isoformat()]}
 
     def after(self, batch: DataFrame, batch_id: int) -> Progress:
-        """The progress once a batch is taken in. Its rows without a ``click_time`` are transactions."""
-        is_click, day = F.isnotnull("click_time"), F.col("landed_on")
-        clicks, transactions = batch.select(F.max(F.when(is_click, day)), F.max(F.when(~is_click, day))).first()
-        return Progress(batch_id, max(self.clicks, clicks or NO_DAY), max(self.transactions, transactions or NO_DAY))
+        """The progress once a batch is taken in. Only its ``dataset`` and ``landed_on`` are read."""
+        newest = dict(batch.groupBy("dataset").agg(F.max("landed_on")).collect())
+        return Progress(
+            batch_id,
+            max(self.clicks, newest.get(CLICKSTREAM.name, NO_DAY)),
+            max(self.transactions, newest.get(TRANSACTIONS.name, NO_DAY)),
+        )
 
 
 class BacklogJob(StreamingJob):
-    """Takes each batch into the backlog, and then appends the results that it settled to ``<root>/<name>``.
+    """Takes in each batch's timely rows that have a user, and appends the results they settle to ``<root>/<name>``.
 
     The backlog is saved together with its ``Progress``, so a repeated batch is not taken in twice. Rows leave it only
     with the batch after the one that settled them, so a repeated batch settles the same results.
@@ -65,20 +71,24 @@ class BacklogJob(StreamingJob):
         """All results so far: those written out, and the unsettled ones as they stand."""
         return self.store.read().drop("settled_on").unionByName(self._unsettled(Progress.from_note(self.backlog.note)))
 
-    def _follow(self, rows: DataFrame) -> list[StreamingQuery]:
-        return [self._for_each_batch(rows, self.name, self._take_in)]
+    def _follow(self, streams: Mapping[Dataset, DataFrame]) -> list[StreamingQuery]:
+        """Start one query over the raw streams, so that each batch has the new rows of all of them."""
+        raw = union_batches(stream.withColumn("dataset", F.lit(dataset.name)) for dataset, stream in streams.items())
+        return [self._for_each_batch(raw, self.name, partial(self._take_in, list(streams)))]
 
-    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+    def _take_in(self, datasets: Sequence[Dataset], batch: DataFrame, batch_id: int) -> None:
         progress = before = Progress.from_note(self.backlog.note)
         if before.batch_id != batch_id:
             progress = before.after(batch, batch_id)
-            self.backlog.replace(self._next_backlog(batch, before, progress), note=progress.as_note())
+            with_user = batch.where("user_id IS NOT NULL")
+            rows = union_batches(timely(with_user.where(F.col("dataset") == one.name), one) for one in datasets)
+            self.backlog.replace(self._next_backlog(rows, before, progress), note=progress.as_note())
         settled_on = F.lit(max(progress.clicks, progress.transactions))
         self.store.append_once(self._settled(progress).withColumn("settled_on", settled_on), f"{self.name}-{batch_id}")
 
     @abstractmethod
-    def _next_backlog(self, batch: DataFrame, before: Progress, after: Progress) -> DataFrame:
-        """The backlog with the batch's rows, and without those that were no longer needed before it."""
+    def _next_backlog(self, rows: DataFrame, before: Progress, after: Progress) -> DataFrame:
+        """The backlog with a batch's typed rows, and without those that were no longer needed before it."""
 
     @abstractmethod
     def _settled(self, progress: Progress) -> DataFrame:

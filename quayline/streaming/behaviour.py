@@ -9,17 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayline.datasets import CLICKSTREAM, TRANSACTIONS, Dataset
+from quayline.datasets import CLICKSTREAM, TRANSACTIONS
 from quayline.functions.times import at_most_apart
 from quayline.operators.cleaning import union_batches
 from quayline.operators.sequences import count_recent, visit_pieces
+from quayline.runtime.workspace import materialize
 from quayline.streaming.backlog import BacklogJob, Progress
 from quayline.streaming.job import EVERY_HOUR
-from quayline.streaming.timeliness import horizon, timely
-
-
-def _timely_with_user(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    return timely(raw.where("user_id IS NOT NULL"), dataset)
+from quayline.streaming.timeliness import horizon
 
 
 class VisitStream(BacklogJob):
@@ -41,10 +38,10 @@ class VisitStream(BacklogJob):
         self.gap_seconds = 60 * gap_minutes
 
     def start(self, raw: DataFrame) -> list[StreamingQuery]:
-        return self._follow(_timely_with_user(raw, CLICKSTREAM))
+        return self._follow({CLICKSTREAM: raw})
 
-    def _next_backlog(self, batch: DataFrame, before: Progress, after: Progress) -> DataFrame:
-        clicks = batch.select(CLICKSTREAM.columns).union(self._whole_clicks()).distinct()
+    def _next_backlog(self, rows: DataFrame, before: Progress, after: Progress) -> DataFrame:
+        clicks = materialize(rows.select(CLICKSTREAM.columns).union(self._whole_clicks()).distinct())
         is_recent = F.col("click_time") >= horizon(after.clicks)
         return union_batches([clicks.where(is_recent), self._open_pieces_with(clicks.where(~is_recent), before)])
 
@@ -91,15 +88,14 @@ class ClicksBeforePurchaseStream(BacklogJob):
         self.within_seconds = 60 * within_minutes
 
     def start(self, transactions: DataFrame, clicks: DataFrame) -> list[StreamingQuery]:
-        both = [_timely_with_user(transactions, TRANSACTIONS), _timely_with_user(clicks, CLICKSTREAM)]
-        return self._follow(union_batches(both))
+        return self._follow({TRANSACTIONS: transactions, CLICKSTREAM: clicks})
 
-    def _next_backlog(self, batch: DataFrame, before: Progress, after: Progress) -> DataFrame:
+    def _next_backlog(self, rows: DataFrame, before: Progress, after: Progress) -> DataFrame:
         slower_horizon = horizon(min(before.clicks, before.transactions))
         is_needed = at_most_apart(F.coalesce("txn_time", "click_time"), slower_horizon, self.within_seconds)
         held = self.backlog.read().where(is_needed).withColumn("is_written", ~self._is_waiting(before))
-        rows = union_batches([batch.withColumn("is_written", F.lit(False)), held])
-        return rows.groupBy(*self._fields).agg(F.bool_or("is_written").alias("is_written"))
+        both = union_batches([rows.withColumn("is_written", F.lit(False)), held])
+        return both.groupBy(*self._fields).agg(F.bool_or("is_written").alias("is_written"))
 
     def _settled(self, progress: Progress) -> DataFrame:
         return self._counted(~self._is_waiting(progress) & ~F.col("is_written"))

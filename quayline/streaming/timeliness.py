@@ -35,8 +35,8 @@ def with_route(raw: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def timely(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """The timely rows, typed."""
-    return with_route(raw, dataset).where("route = 'published'").drop("route")
+    """The typed source columns and ``landed_on`` of the timely rows."""
+    return with_route(raw.select(*dataset.columns, "landed_on"), dataset).where("route = 'published'").drop("route")
 
 
 def timely_distinct(raw: DataFrame, dataset: Dataset) -> DataFrame:

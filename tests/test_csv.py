@@ -65,6 +65,13 @@ def test_each_refused_file_is_reported_with_its_reason(spark, awkward_dir, caplo
     assert len(caplog.messages) == 11
 
 
+def test_clashing_headers_are_named_in_a_warning(spark, awkward_dir, caplog):
+    file_jobs.normalize_columns(spark, awkward_dir)
+    assert caplog.messages == [
+        "The columns of transactions/6.csv cannot be renamed: ['Txn ID', 'txn_id'] would all be 'txn_id'"
+    ]
+
+
 def test_stacked_tables_are_delivered_inside_the_root(spark, awkward_dir, root):
     file_jobs.union_batches(spark, awkward_dir, root)
     folders = sorted(path.name for path in Path(root).iterdir())
@@ -98,6 +105,16 @@ def test_reading_in_place_never_swaps_or_merges_columns(spark, tmp_path):
         read_csv(spark, f"{tmp_path}/3.csv")
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_reading_in_place_pads_short_records_and_refuses_long_ones(spark, tmp_path, multiline):
+    text = ',amount,currency\n0,"1,204.50"\n1,5,EUR\n'
+    (tmp_path / "short.csv").write_text(text)
+    (tmp_path / "long.csv").write_text(f"{text}2,1,204.50,EUR\n")
+    assert rows(read_csv(spark, f"{tmp_path}/short.csv", None, multiline)) == [(0, "1,204.50", None), (1, "5", "EUR")]
+    with pytest.raises(Exception, match="more fields than there are headers: 2,1,204.50"):
+        read_csv(spark, f"{tmp_path}/long.csv", "amount double", multiline).collect()
+
+
 def test_a_folder_of_files_becomes_landed_files(spark, tmp_path):
     (tmp_path / "2025-10-28").mkdir()
     (tmp_path / "2025-10-28" / "a.csv").write_text(f"{TRANSACTION_HEADERS}\nT1,1,2,EUR,2025-10-01")
