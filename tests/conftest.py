@@ -14,7 +14,10 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a zone with an odd offset and daylight saving time, on which no result may depend."""
+    """A session in a zone with an odd offset and daylight saving time, on which no result may depend.
+
+    As on a cluster, a task that fails is tried again.
+    """
     config = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -23,7 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[4]", config)
+    session = build_session("local[4,2]", config)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
