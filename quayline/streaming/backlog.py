@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayline.datasets import CLICKSTREAM, TRANSACTIONS, Dataset
 from quayline.operators.cleaning import union_batches
+from quayline.runtime.alerts import log
 from quayline.sinks.day_store import DayStore
 from quayline.sinks.merge_table import MergeTable
 from quayline.streaming.job import StreamingJob
@@ -42,13 +43,13 @@ class Progress:
         return {"batch_id": self.batch_id, "days": [self.clicks.isoformat(), self.transactions.isoformat()]}
 
     def after(self, batch: DataFrame, batch_id: int) -> Progress:
-        """The progress once a batch is taken in. Only its ``dataset`` and ``landed_on`` are read."""
-        newest = dict(batch.groupBy("dataset").agg(F.max("landed_on")).collect())
-        return Progress(
-            batch_id,
-            max(self.clicks, newest.get(CLICKSTREAM.name, NO_DAY)),
-            max(self.transactions, newest.get(TRANSACTIONS.name, NO_DAY)),
-        )
+        """The progress once a batch is taken in. A day that comes after a later one is warned of."""
+        reached = {CLICKSTREAM.name: self.clicks, TRANSACTIONS.name: self.transactions}
+        for dataset, oldest, newest in batch.groupBy("dataset").agg(F.min("landed_on"), F.max("landed_on")).collect():
+            if oldest < reached[dataset]:
+                log.warning("%s: %s came after %s, so settled results may miss it", dataset, oldest, reached[dataset])
+            reached[dataset] = max(reached[dataset], newest)
+        return Progress(batch_id, reached[CLICKSTREAM.name], reached[TRANSACTIONS.name])
 
 
 class BacklogJob(StreamingJob):

@@ -13,6 +13,7 @@ from quayline.functions.times import end_of_day
 from quayline.operators.cleaning import thin_out_copies, typed, union_batches
 from quayline.operators.currency import RateTimeline, convert_currency
 from quayline.runtime.session import together
+from quayline.runtime.workspace import materialize
 from quayline.sinks.day_store import DayStore, published
 from quayline.sinks.ledger import FileLedger
 from quayline.sinks.merge_table import MergeTable
@@ -21,7 +22,6 @@ from quayline.sources.landed import warn_of_refused_files
 from quayline.sources.rates import (
     GOOD_RESPONSES_SCHEMA,
     RateSnapshot,
-    good_responses,
     judge_responses,
     last_of_each_day,
     warn_of_failed_responses,
@@ -132,17 +132,13 @@ class LiveRateStream(StreamingJob):
 
     def start(self, raw: DataFrame, responses: DataFrame) -> list[StreamingQuery]:
         # Sources are polled in this order, so no transaction is seen ahead of a response that arrived before it.
-        return [self._for_each_batch(union_batches([typed(raw), responses]), self.name, self._convert_batch)]
+        return [self._for_each_batch(union_batches([raw, responses]), self.name, self._convert_batch)]
 
     def _convert_batch(self, batch: DataFrame, batch_id: int) -> None:
-        responses = batch.where("response_id IS NOT NULL")
-        known = last_of_each_day(good_responses(responses).union(self.closing_rates.read()))
-        together(
-            self.spark,
-            lambda: self.closing_rates.replace(known),
-            lambda: warn_of_failed_responses(judge_responses(responses)),
-        )
-        transactions = batch.where("response_id IS NULL").select(*TRANSACTIONS.columns, "landed_on")
+        judged = materialize(judge_responses(batch.where("response_id IS NOT NULL")))
+        known = last_of_each_day(judged.where("status = 'ok'").drop("status").union(self.closing_rates.read()))
+        together(self.spark, lambda: self.closing_rates.replace(known), lambda: warn_of_failed_responses(judged))
+        transactions = typed(batch.where("response_id IS NULL").select(*TRANSACTIONS.columns, "landed_on"))
         converted = RateTimeline(self.closing_rates.read()).convert(transactions, end_of_day("landed_on"))
         self.store.append_once(converted.drop("rate"), f"{self.name}-{batch_id}")
 

@@ -132,6 +132,12 @@ def test_visits_stay_open_until_no_click_can_extend_them(feed):
     assert job.backlog.read().where("user_id = 1").count() == 0
 
 
+def test_a_day_out_of_order_is_warned_of(feed, caplog):
+    for number in (9, 2):
+        feed(VisitStream, raw_clickstream=[click(at(number), number)])
+    assert caplog.messages == [f"clickstream: {day(2)} came after {day(9)}, so settled results may miss it"]
+
+
 @pytest.mark.parametrize("ahead", ["raw_transactions", "raw_clickstream"])
 def test_either_stream_may_run_far_ahead(feed, ahead):
     clocks = ["09:29:59.999999", "09:30", "10:00", "10:00", "10:00:00.000001"]
