@@ -1,4 +1,4 @@
-"""Finding the batch jobs by name."""
+"""Finding the jobs by name."""
 
 from __future__ import annotations
 
@@ -25,8 +25,9 @@ from quayline.plans import (
     upkeep,
     users,
 )
+from quayline.streaming import runner
 
-_LOADS = (publishing, exports, deliveries, merging, upkeep, cleaning)
+_LOADS = (publishing, exports, deliveries, merging, runner, upkeep, cleaning)
 _CHECKS = (files, exploring, estimates, quality, consistency, rates)
 _REPORTS = (payments, sessions, users)
 _MODELS = (currencies, purchases, segments, anomalies)

@@ -1,4 +1,4 @@
-"""The command line: one subcommand per batch job, with that job's parameters as options."""
+"""The command line: one subcommand per job, with that job's parameters as options."""
 
 from __future__ import annotations
 

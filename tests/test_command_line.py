@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from quayline import cli
@@ -7,8 +8,9 @@ from quayline.catalog import jobs
 from quayline.datasets import CLICKSTREAM
 from quayline.runtime.workspace import utc_today
 from quayline.sinks.day_store import published
+from quayline.streaming.publishing import ClickStream
 from tests import made_up
-from tests.support import write_tables
+from tests.support import arrow_table, rows, write_tables
 
 
 def test_a_job_runs_with_its_options(spark, awkward_dir, root):
@@ -37,6 +39,18 @@ def test_so_does_the_failure_of_one_dataset(spark, tmp_path, root):
     assert published(spark, root, CLICKSTREAM).days()
 
 
+def test_a_stream_takes_up_only_the_files_that_are_new(spark, tmp_path, root, caplog):
+    inbox = tmp_path / "raw_clickstream.parquet"
+    inbox.mkdir()
+    command = ["run_stream", "--data-dir", str(tmp_path), "--root", root, "--name"]
+    for number in range(2):
+        clicks = [(number, "s", "/", time, None, None, made_up.day(0)) for time in ("2025-10-27", None)]
+        pq.write_table(arrow_table(clicks, CLICKSTREAM.raw_schema), inbox / f"{number}.parquet")
+        assert cli.main([*command, "clickstream"]) == 0
+    assert rows(ClickStream(spark, root).result().groupBy("route").count()) == [("no_time", 2), ("published", 2)]
+    assert cli.main([*command, "clicks"]) == 1 and "Choose from transactions, clickstream" in caplog.text
+
+
 @pytest.mark.parametrize("name", jobs())
 def test_every_job_has_help_and_a_line_in_the_readme(name, capsys):
     with pytest.raises(SystemExit, match="0"):
