@@ -209,8 +209,12 @@ def count_recent(
     edges = left.withColumn("_edge", F.explode(F.lit([_OPENS, _CLOSES])))
     edges = edges.withColumn("_at", F.timestamp_micros(F.unix_micros(left_time) - reach_micros))
     events = right.select(*keys, F.col(right_time).alias("_at"), F.lit(_EVENT).alias("_edge"), F.lit(1).alias("_rows"))
-    rows = edges.unionByName(events, allowMissingColumns=True).withColumn("_slice", time_slice("_at", width))
-    rows = rows.unionByName(_events_outside_slices(rows, keys), allowMissingColumns=True)
+    if within_seconds <= width:
+        copied = events.withColumn("_slice", _slices_in_reach("_at", 0, within_seconds, width))
+        rows = edges.withColumn("_slice", time_slice(left_time, width)).unionByName(copied, allowMissingColumns=True)
+    else:
+        rows = edges.unionByName(events, allowMissingColumns=True).withColumn("_slice", time_slice("_at", width))
+        rows = rows.unionByName(_events_outside_slices(rows, keys), allowMissingColumns=True)
 
     so_far = Window.partitionBy(*keys, "_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     forward, backward = so_far.orderBy("_at", "_edge"), so_far.orderBy(F.desc("_at"), F.desc("_edge"))
