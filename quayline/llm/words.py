@@ -14,7 +14,7 @@ from quayline.llm.arrays import GOLDEN, offsets_of, owners_of, ranges, scrambled
 
 _NOT_IN_WORDS = r"[^\pL\pN\pM\s]+"
 # Scripts that are written without spaces.
-_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*)"
 
 
 @dataclass(frozen=True)
@@ -52,12 +52,12 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def folded(texts: pa.Array) -> pa.Array:
-    """Texts in NFKC and lower case, with a space for whatever is neither letter, digit nor mark."""
-    return pc.replace_substring_regex(pc.utf8_lower(pc.utf8_normalize(texts, "NFKC")), _NOT_IN_WORDS, " ")
+    """Texts in NFKD and lower case, with a space for whatever is neither letter, digit nor mark."""
+    return pc.replace_substring_regex(pc.utf8_lower(pc.utf8_normalize(texts, "NFKD")), _NOT_IN_WORDS, " ")
 
 
 def spaced(texts: pa.Array) -> pa.Array:
-    """Texts in which each character of a script without spaces is a word of its own."""
+    """Texts in which each character of a script without spaces, with its marks, is a word of its own."""
     return pc.replace_substring_regex(texts, _UNSPACED, r" \1 ")
 
 
