@@ -10,12 +10,11 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.errors import ReconciliationError, StorageError
+from quayline.errors import ReconciliationError
+from quayline.functions.columns import quoted
 from quayline.operators.joins import join_side
 from quayline.runtime.alerts import log
-from quayline.runtime.filesystem import StateFile
 from quayline.runtime.session import small_frame, together
-from quayline.runtime.workspace import new_run_id
 from quayline.sinks.day_store import DayStore
 from quayline.sinks.parquet import write_parquet
 
@@ -25,18 +24,17 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 class Compaction:
     """Rewrites the days of a store that have more files than their size calls for.
 
-    All such days are rewritten aside in one job and counted. Only then is each day's folder exchanged, by two
-    renames. A stop between the two is repaired by the next run, from a note saved before the first.
+    All such days are rewritten aside in one job, with every column that their files have. Only if each day's rows
+    agree in number and checksum are the folders exchanged.
     """
 
     def __init__(self, store: DayStore, target_bytes: int = TARGET_FILE_BYTES):
         self.store = store
         self.target_bytes = target_bytes
-        self._state = StateFile(store.spark, f"{store.root}/_state/compaction/{store.name}")
 
     def run(self) -> dict[date, int]:
         """Compact, and return how many files each day had before."""
-        self._repair()
+        self.store.repair()
         sizes = {row[self.store.day_column]: row for row in self.store.file_sizes().collect()}
         enough = {day: math.ceil(size.size_bytes / self.target_bytes) for day, size in sizes.items()}
         if crowded := {day: files for day, files in enough.items() if sizes[day].file_count > files}:
@@ -44,45 +42,31 @@ class Compaction:
         return {day: size.file_count for day, size in sizes.items()}
 
     def _rewrite(self, wanted: Mapping[date, int]) -> None:
-        run_id = f"compaction-{new_run_id()}"
-        staged, archive = self._folders(run_id)
+        rows = self.store.stored(wanted)
+        staged, archive = self.store.new_staging("compaction"), self.store.new_archive("compaction")
         before, _ = together(
             self.store.spark,
-            lambda: self.store.row_counts(wanted),
-            lambda: write_parquet(self._in_files(wanted), staged.path, partition_by=[staged.day_column]),
+            lambda: self._checksums(rows),
+            lambda: write_parquet(self._in_files(rows, wanted), staged.path, partition_by=[staged.day_column]),
         )
-        if staged.row_counts(wanted) != before:
-            raise ReconciliationError(f"The rows in {staged.path} differ in number. The old files stay in place.")
-        self._state.save({"run_id": run_id})
-        for day in staged.days():
-            self.store.files.move(self.store.day_path(day), archive.day_path(day))
-            self.store.files.move(staged.day_path(day), self.store.day_path(day))
-        self._state.save({})
+        rewritten = self.store.spark.read.parquet(staged.path)
+        if rewritten.dtypes != rows.dtypes or self._checksums(rewritten) != before:
+            raise ReconciliationError(f"The rows in {staged.path} differ from the old ones, which stay in place.")
+        self.store.exchange(staged, archive)
         log.info("%s: compacted %d days, whose old files are in %s", self.store.name, len(wanted), archive.path)
 
-    def _folders(self, run_id: str) -> tuple[DayStore, DayStore]:
-        """Where a run writes its new files, and where it leaves the old ones."""
-        root = self.store.root
-        return self.store.under(f"{root}/_staging/{run_id}"), self.store.under(f"{root}/_archive/{run_id}")
+    def _checksums(self, rows: DataFrame) -> set[tuple]:
+        """Each day with its number of rows and the sum of their hashes. Maps can be hashed only as text."""
+        values = (F.col(quoted(name)).cast("string") if "map<" in kind else quoted(name) for name, kind in rows.dtypes)
+        totals = rows.groupBy(self.store.day_column).agg(F.count("*"), F.sum(F.hash(*values).cast("decimal(10)")))
+        return set(map(tuple, totals.collect()))
 
-    def _in_files(self, wanted: Mapping[date, int]) -> DataFrame:
+    def _in_files(self, rows: DataFrame, wanted: Mapping[date, int]) -> DataFrame:
         """The days' rows with one task per new file. Rows are dealt out by their old position, so copies spread too."""
         column = self.store.day_column
         days = zip(wanted, wanted.values(), accumulate(wanted.values(), initial=0), strict=False)
         layout = small_frame(self.store.spark, days, f"{column} date, _files int, _first_task int")
-        rows = self.store.read(wanted).withColumn("_lot", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        rows = rows.withColumn("_lot", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
         placed = rows.join(join_side(layout, 32 * len(wanted)), column)
         task = F.expr("CAST(_first_task + pmod(_lot, _files) AS INT)")
         return placed.repartitionById(sum(wanted.values()), task).drop("_lot", "_files", "_first_task")
-
-    def _repair(self) -> None:
-        """Move in the new files of any day whose old ones an earlier run had moved out when it stopped."""
-        run_id = self._state.load().get("run_id")
-        if run_id is None:
-            return
-        staged, archive = self._folders(run_id)
-        for day in set(staged.days()) & set(archive.days()):
-            if self.store.files.exists(self.store.day_path(day)):
-                raise StorageError(f"{day} was written anew while its earlier rows waited in {staged.day_path(day)}.")
-            self.store.files.move(staged.day_path(day), self.store.day_path(day))
-        self._state.save({})

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.datasets import Dataset
-from quayline.runtime.filesystem import FileSystem
+from quayline.errors import ReconciliationError, StorageError
+from quayline.runtime.filesystem import FileSystem, StateFile
 from quayline.runtime.session import empty_frame, small_frame
 from quayline.runtime.workspace import new_run_id, observed, utc_today
 from quayline.sinks.parquet import gathered, write_parquet
 
+# The stores beside the published datasets that hold rows which were not published.
+QUARANTINE, CLICKS_ASIDE = "quarantined_transactions", "clickstream_aside"
+
 
 class DayStore:
     """One such dataset. The day is in the path and never in the files. There must be one writer at a time."""
@@ -31,6 +35,14 @@ class DayStore:
         """A store of the same shape under another root."""
         return DayStore(self.spark, root, self.name, self.schema, self.day_column)
 
+    def new_staging(self, reason: str) -> DayStore:
+        """An unused store in which to prepare days."""
+        return self.under(f"{self.root}/_staging/{reason}-{new_run_id()}")
+
+    def new_archive(self, reason: str) -> DayStore:
+        """An unused store in which to keep days that leave this one."""
+        return self.under(f"{self.root}/_archive/{reason}-{new_run_id()}")
+
     def day_path(self, day: date) -> str:
         return f"{self.path}/{self.day_column}={day.isoformat()}"
 
@@ -48,6 +60,10 @@ class DayStore:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
+    def stored(self, days: Iterable[date]) -> DataFrame:
+        """The rows of days that have files, with every column that any of the files has."""
+        return self.spark.read.options(basePath=self.path, mergeSchema=True).parquet(*map(self.day_path, days))
+
     def read_range(self, first: date, last: date) -> DataFrame:
         """The rows of the days from ``first`` to ``last``, both included."""
         return self.read(day for day in self.days() if first <= day <= last)
@@ -78,8 +94,28 @@ class DayStore:
         )
 
     def write_day(self, df: DataFrame, day: date | None = None) -> None:
-        """Replace one day, by default today in UTC, even with no rows. Other days are not touched."""
-        write_parquet(df.drop(self.day_column), self.day_path(day or utc_today()), "overwrite")
+        """Replace one day, by default today in UTC, even with no rows. Other days are not touched.
+
+        The new rows are written aside first. An earlier run's files stand until those have been read back, and then go
+        to the archive.
+        """
+        day, staged = day or utc_today(), self.new_staging("day")
+        rows, seen = observed(df.drop(self.day_column), rows=F.count("*"))
+        write_parquet(rows, staged.day_path(day))
+        self.repair()
+        if self.files.exists(self.day_path(day)):
+            staged._expect_rows(seen.get["rows"])
+            self.exchange(staged, self.new_archive("replaced"))
+        else:
+            self.files.move(staged.day_path(day), self.day_path(day))
+
+    def rewrite_days(self, days: Sequence[date], df: DataFrame, archive: DayStore) -> None:
+        """Like ``write_day`` for many days, from a frame that may be reading them. A day without rows is emptied."""
+        staged = self.new_staging("days")
+        staged._expect_rows(staged.write_days(df))
+        for day in set(days) - set(staged.days()):
+            self.files.make_folder(staged.day_path(day))
+        self.exchange(staged, archive)
 
     def write_days(self, df: DataFrame) -> int:
         """Replace the days that occur in the frame's day column, in one job. Returns the number of rows written."""
@@ -112,12 +148,45 @@ class DayStore:
 
     def archive(self, days: Iterable[date], reason: str) -> DayStore:
         """Take days out of the dataset. They are kept, unchanged, in the store that is returned."""
-        archive = self.under(f"{self.root}/_archive/{reason}-{new_run_id()}")
+        archive = self.new_archive(reason)
         for day in days:
             if self.files.exists(self.day_path(day)):
                 self.files.move(self.day_path(day), archive.day_path(day))
         return archive
 
+    def exchange(self, staged: DayStore, archive: DayStore) -> None:
+        """Put the staged days in place of the present ones, which go to the archive.
+
+        That takes two renames for each day. A note saved before the first lets ``repair`` make up for a stop between.
+        """
+        self.repair()
+        note = self._exchange_note()
+        note.save({"staged": staged.root, "archive": archive.root})
+        for day in staged.days():
+            if self.files.exists(self.day_path(day)):
+                self.files.move(self.day_path(day), archive.day_path(day))
+            self.files.move(staged.day_path(day), self.day_path(day))
+        note.save({})
+
+    def repair(self) -> None:
+        """Move in the new files of any day whose old ones an exchange had moved out when it stopped."""
+        note = self._exchange_note()
+        if not (roots := note.load()):
+            return
+        staged, archive = self.under(roots["staged"]), self.under(roots["archive"])
+        for day in set(staged.days()) & set(archive.days()):
+            if self.files.exists(self.day_path(day)):
+                raise StorageError(f"{day} was written anew while its earlier rows waited in {staged.day_path(day)}.")
+            self.files.move(staged.day_path(day), self.day_path(day))
+        note.save({})
+
+    def _exchange_note(self) -> StateFile:
+        return StateFile(self.spark, f"{self.root}/_state/exchange/{self.name}")
+
+    def _expect_rows(self, written: int) -> None:
+        if (found := self.read().count()) != written:
+            raise ReconciliationError(f"{written} rows were written to {self.path}, but {found} were read back.")
+
 
 def published(spark: SparkSession, root: str, dataset: Dataset) -> DayStore:
     """The published, cleaned rows of a dataset."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,10 +11,19 @@ from quayline.runtime.session import settings
 # Spark's default, INT96, carries neither the UTC flag nor statistics for skipping row groups.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Parquet looks at the size of a page only every hundred rows or more, which is too seldom if a row holds a file.
+LARGE_VALUES = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
 
-def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
+
+def write_parquet(
+    df: DataFrame,
+    path: str,
+    mode: str = "errorifexists",
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
+) -> None:
     """Write a frame as it is distributed. A partitioned overwrite replaces only the partitions that get rows."""
-    writer = df.write.mode(mode).partitionBy(*partition_by)
+    writer = df.write.mode(mode).partitionBy(*partition_by).options(**options or {})
     with settings(df.sparkSession, PARQUET_SETTINGS):
         writer.option("partitionOverwriteMode", "dynamic" if partition_by else "static").parquet(path)
 

@@ -90,3 +90,18 @@ def test_a_change_that_stops_leaves_the_table_as_it_was(spark, root):
     assert (rows(table.read()), table.note) == ([(2,)], {"n": 2})
     table.replace(table.read().selectExpr("n + 1 AS n"))
     assert rows(table.read()) == [(3,)]
+
+
+def test_a_rerun_that_fails_in_its_last_stage_leaves_the_day_as_it_was(spark, store):
+    store.write_day(dated(spark, (1, 0)), day(0))
+    with pytest.raises(Exception, match="made up for the test"):
+        store.write_day(spark.range(9).select(F.raise_error("made up for the test").cast("int").alias("n")), day(0))
+    assert rows(store.read()) == [(1, day(0))]
+
+
+def test_a_rerun_that_stops_between_its_renames_is_completed_by_the_next_write(spark, store):
+    store.write_day(dated(spark, (1, 0)), day(0))
+    with stopping(FileSystem, "move", 2):
+        store.write_day(dated(spark, (2, 0)), day(0))
+    store.write_day(dated(spark, (3, 1)), day(1))
+    assert rows(store.read()) == [(2, day(0)), (3, day(1))]
