@@ -77,7 +77,7 @@ def _relationships(*links: tuple[str, str, str]) -> str:
     return f'<Relationships xmlns="http://example.invalid/relationships">{listed}</Relationships>'
 
 
-def workbook(*sheets: Sequence[Sequence], cut_sheet_by: int = 0) -> bytes:
+def workbook(*sheets: Sequence[Sequence], cut_sheet_by: int = 0, method: int = zipfile.ZIP_DEFLATED) -> bytes:
     """The sheets in tab order. They are stored in reverse, so the first tab is the last part."""
     shared: dict[str, int] = {}
     numbers = range(len(sheets), 0, -1)
@@ -95,5 +95,5 @@ def workbook(*sheets: Sequence[Sequence], cut_sheet_by: int = 0) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, part in parts.items():
-            archive.writestr(zipfile.ZipInfo(name), part, zipfile.ZIP_DEFLATED)
+            archive.writestr(zipfile.ZipInfo(name), part, method)
     return content.getvalue()
