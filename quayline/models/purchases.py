@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,6 @@ from quayline.functions.times import at_most_apart
 from quayline.models.holdout import holdout_start
 from quayline.operators.joins import GroupSummary
 from quayline.operators.sequences import as_of_join
-from quayline.operators.sketches import top_values
 from quayline.plans.inputs import Inputs
 from quayline.plans.sessions import session_clicks
 from quayline.runtime.session import together
@@ -22,9 +23,8 @@ CLICK_ORDER = ["click_time", "page_url", "user_id", "device", "location"]
 OPENING_FEATURES = ["first_section", "second_section", "device"]
 FEATURES = [*OPENING_FEATURES, "last_payment"]
 
-# The commonest values of a feature get a weight of their own. The rest are its baseline.
-_VALUES_PER_FEATURE = 40
-_COUNTERS_PER_FEATURE = 10_000
+# Every value of every feature is hashed to one of this many weights.
+WEIGHTS = 2**15
 
 
 def _openings(clicks: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def describe_sessions(clicks: DataFrame, payments: DataFrame, within_seconds: in
     return sessions.fillna("none", FEATURES)
 
 
-def with_probability(training: DataFrame, sessions: DataFrame) -> DataFrame:
+def with_probability(training: DataFrame, sessions: DataFrame, weights: int = WEIGHTS) -> DataFrame:
     """Fit a logistic regression of ``purchased`` on the ``FEATURES``, and append its ``probability`` to sessions.
 
     All features are categories, so the fit runs on their distinct combinations, weighted, not on every session.
@@ -85,20 +85,19 @@ def with_probability(training: DataFrame, sessions: DataFrame) -> DataFrame:
         training.groupBy(*FEATURES, F.col("purchased").cast("double").alias("label")).count(),
         sessions=F.zeroifnull(F.sum("count")),
         paid=F.zeroifnull(F.sum(F.expr("count * label"))),
-        **{name: top_values(name, _VALUES_PER_FEATURE, _COUNTERS_PER_FEATURE)["item"] for name in FEATURES},
     )
     if seen["paid"] in (0, seen["sessions"]):
         return sessions.withColumn("probability", F.lit((seen["paid"] + 1) / (seen["sessions"] + 2)))
 
-    features = {name: F.col(name) for name in FEATURES}
-    indicators = [(features[name] == value).cast("double") for name in FEATURES for value in sorted(seen[name])]
-    encoded = cases.withColumn("features", array_to_vector(F.array(indicators)))
-    model = LogisticRegression(weightCol="count", regParam=0.001, maxIter=20, tol=1e-3).fit(encoded)
+    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=weights)
+    model = LogisticRegression(weightCol="count", regParam=0.001, maxIter=20, tol=1e-3).fit(hasher.transform(cases))
 
     # The model itself cannot be sent to tasks from a session that has used observations, so its weights are.
-    effects = F.zip_with(F.array(indicators), F.lit(model.coefficients.toArray()), lambda value, weight: value * weight)
+    learned = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    features = F.unwrap_udt("features")
+    effects = F.zip_with(features["indices"], features["values"], lambda index, value: F.get(learned, index) * value)
     log_odds = F.aggregate(effects, F.lit(model.intercept), lambda total, effect: total + effect)
-    return sessions.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+    return hasher.transform(sessions).withColumn("probability", 1 / (1 + F.exp(-log_odds))).drop("features")
 
 
 def predict_purchase(

@@ -102,3 +102,12 @@ def test_planted_oddities_score_highest_for_the_right_reason(spark):
     scored = anomalies.score_transactions(df, RateSnapshot({"USD": 1.0, "EUR": 0.5})).orderBy("score").collect()
     assert len(scored) == 455 and all(row.score >= 0 for row in scored)
     assert {(row.txn_id, row.main_reason) for row in scored[-3:]} == {(row[0], row[0]) for row in planted}
+
+
+def test_a_rare_page_section_has_a_weight_of_its_own(spark):
+    common = [(f"/{n}", f"/{other}", "d", "none", other == 0) for n in range(60) for other in range(5)]
+    schema = ", ".join(f"{name} string" for name in purchases.FEATURES) + ", purchased boolean"
+    training = frame(spark, [*common, *[("/rare", "/1", "d", "none", True)] * 3], schema)
+    sessions = frame(spark, [(section, "/1", "d", "none", None) for section in ("/rare", "/unseen")], schema)
+    rare, unseen = (row[-1] for row in rows(purchases.with_probability(training, sessions)))
+    assert rare > 0.5 > unseen
