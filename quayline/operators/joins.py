@@ -64,6 +64,13 @@ def each_shard(shards: ColumnOrName) -> Column:
     return F.explode(F.sequence(F.lit(0), as_column(shards) - 1))
 
 
+def hot_values(df: DataFrame, key: str, at_most: int = 1_000) -> list:
+    """The values of a column that fill more than a shard, and more than one in ``at_most`` of all rows."""
+    counts, seen = materialize_with(df.groupBy(key).count(), rows=F.zeroifnull(F.sum("count")))
+    hot = counts.where(F.isnotnull(key) & (F.col("count") > max(ROWS_PER_SHARD, seen["rows"] / at_most)))
+    return [value for value, _ in hot.collect()]
+
+
 class GroupSummary:
     """One row per key, materialized and measured so that it can be joined back to groups of any size.
 

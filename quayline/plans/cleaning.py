@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quayline.datasets import CLICKSTREAM, TRANSACTIONS
 from quayline.operators import cleaning, currency
-from quayline.operators.joins import GroupSummary
 from quayline.plans.inputs import Inputs
 
 
@@ -62,22 +61,16 @@ def convert_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks that were delivered more than once: how often, in how many time spellings and on which days.
 
-    Few clicks are. A first pass shuffles only a hash of each row, and just the rows whose hash repeats are then
-    compared in full.
+    The table is read once, and copies are merged in each task before they are shuffled.
     """
     raw = Inputs(spark, data_dir).raw(CLICKSTREAM).withColumn("time_text", F.col("click_time"))
-    clicks = cleaning.typed(raw).withColumn("row_hash", F.xxhash64(*CLICKSTREAM.columns))
-    repeated = GroupSummary(clicks.groupBy("row_hash").count().where("count > 1"), ["row_hash"], "count")
-    return (
-        repeated.joined_to(clicks, "inner")
-        .groupBy(CLICKSTREAM.columns)
-        .agg(
-            F.count("*").alias("copies"),
-            # Inside a struct, null counts as a spelling too.
-            F.count_distinct(F.struct("time_text")).alias("spellings"),
-            F.count_distinct("landed_on").alias("deliveries"),
-            F.min("landed_on").alias("first_landed_on"),
-            F.max("landed_on").alias("last_landed_on"),
-        )
-        .where("copies > 1")
+    clicks = cleaning.typed(raw).groupBy(CLICKSTREAM.columns)
+    # Inside a struct, null counts as a spelling too. A second distinct count would double the rows, but days are few.
+    spellings, days = F.count_distinct(F.struct("time_text")), F.collect_set("landed_on")
+    counted = clicks.agg(F.count("*").alias("copies"), spellings.alias("spellings"), days.alias("days"))
+    return counted.where("copies > 1").select(
+        *(*CLICKSTREAM.columns, "copies", "spellings"),
+        F.size("days").cast("bigint").alias("deliveries"),
+        F.array_min("days").alias("first_landed_on"),
+        F.array_max("days").alias("last_landed_on"),
     )

@@ -9,12 +9,13 @@ from quayline.datasets import TRANSACTIONS
 from quayline.functions.columns import labels_where
 from quayline.functions.times import time_slice, utc_date, utc_week
 from quayline.functions.values import is_positive_finite
-from quayline.operators.cleaning import first_landings, typed, union_batches
+from quayline.operators.cleaning import union_batches
 from quayline.operators.joins import GroupSummary
 from quayline.operators.sequences import number_within, slice_width, with_recent_previous
 from quayline.plans.inputs import Inputs
 from quayline.plans.merging import VERSION_ORDER
 from quayline.runtime.session import small_frame
+from quayline.runtime.workspace import materialize
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +66,14 @@ def double_charges(spark: SparkSession, data_dir: str, within_seconds: int = 60)
 def transaction_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of each ``txn_id`` that came with different values: when each version held and what it changed.
 
-    Most ids come once. They are sorted out on the id column alone, before any whole row is compared.
+    The table is read and cleaned once. Only the ids that are left with several versions are then sorted.
     """
-    raw = Inputs(spark, data_dir).raw(TRANSACTIONS).where("txn_id IS NOT NULL")
-    repeated = GroupSummary(raw.groupBy("txn_id").count().where("count > 1"), ["txn_id"], "count")
-    versions = first_landings(typed(repeated.joined_to(raw, "inner").drop("count")))
-    slice_by = F.struct("landed_on", time_slice("txn_time", slice_width(raw)))
+    cleaned = materialize(Inputs(spark, data_dir).first_landings(TRANSACTIONS).where("txn_id IS NOT NULL"))
+    repeated = GroupSummary(cleaned.groupBy("txn_id").count().where("count > 1"), ["txn_id"], "count")
+    versions = materialize(repeated.joined_to(cleaned, "inner").drop("count"))
+    # Rows without a time sort by amount next. So a placeholder id's are sliced by that, in steps of about 1%.
+    amount_step = F.when(F.isnull("txn_time"), F.signum("amount") * F.rint(100 * F.log1p(F.abs("amount"))))
+    slice_by = F.struct("landed_on", time_slice("txn_time", slice_width(versions)), amount_step + 0.0)
     history = number_within(versions, ["txn_id"], VERSION_ORDER, slice_by, min_rows=2)
 
     values = [name for name in TRANSACTIONS.columns if name != "txn_id"]

@@ -9,7 +9,6 @@ from quayline.datasets import CLICKSTREAM, TRANSACTIONS
 from quayline.functions.columns import text_array
 from quayline.functions.times import utc_date
 from quayline.functions.values import page_of
-from quayline.operators.cleaning import typed
 from quayline.operators.graphs import page_rank
 from quayline.operators.joins import GroupSummary
 from quayline.operators.sequences import as_of_join, with_previous
@@ -90,15 +89,15 @@ def page_importance(spark: SparkSession, data_dir: str, iterations: int = 20, da
 def fill_missing_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each click without a user, that of the session's nearest ``earlier`` click, or else its nearest ``later``.
 
-    Of several users at one instant the least id is taken. A filled-in user is never passed on. Only the sessions
-    that have clicks of both kinds are searched.
+    Of several users at one instant the least id is taken. A filled-in user is never passed on.
     """
-    raw = Inputs(spark, data_dir).source(CLICKSTREAM)
-    anonymous = typed(raw.where("user_id IS NULL").drop("user_id")).distinct()
-    sessions = raw.groupBy("session_id").agg(F.count("*").alias("clicks"), F.count("user_id").alias("known"))
-    mixed = GroupSummary(sessions, ["session_id"], "known", needed=F.expr("known > 0 AND known < clicks"))
-    known = mixed.joined_to(raw.where("user_id IS NOT NULL").select("session_id", "click_time", "user_id"), "inner")
-    donors = typed(known).groupBy("session_id", "click_time").agg(F.min("user_id").alias("user_id"))
+    # One aggregation leaves the distinct clicks without a user, and one row for the others of each instant.
+    is_anonymous = F.isnull("user_id")
+    details = (F.when(is_anonymous, F.col(name)).alias(name) for name in ("page_url", "device", "location"))
+    clicks = Inputs(spark, data_dir).typed(CLICKSTREAM).groupBy("session_id", "click_time", is_anonymous, *details)
+    clicks = materialize(clicks.agg(F.min("user_id").alias("user_id")).select(CLICKSTREAM.columns))
+    anonymous = clicks.where(is_anonymous).drop("user_id")
+    donors = clicks.where(~is_anonymous).select("session_id", "click_time", "user_id")
 
     filled = as_of_join(anonymous, donors, ["session_id"], ["click_time"], ["click_time"], ["before", "after"])
     filled_from = F.when(F.isnotnull("before"), "earlier").when(F.isnotnull("after"), "later").otherwise("none")

@@ -9,8 +9,8 @@ from quayline.datasets import CLICKSTREAM, Dataset
 from quayline.functions.times import utc_week
 from quayline.operators.cleaning import union_batches
 from quayline.operators.graphs import connected_components
-from quayline.operators.joins import GroupSummary
-from quayline.operators.sequences import as_of_join
+from quayline.operators.joins import GroupSummary, hot_values
+from quayline.operators.sequences import as_of_join, slice_width
 from quayline.plans.inputs import Inputs, per_dataset
 from quayline.runtime.workspace import materialize
 
@@ -49,10 +49,23 @@ def last_click_attribution(spark: SparkSession, data_dir: str, within_minutes: i
 
     Of clicks at the same instant, the greatest by page, session, device and location wins.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs, reach = Inputs(spark, data_dir), 60 * within_minutes
     payments = inputs.transactions_in_usd()
-    clicks = inputs.cleaned(CLICKSTREAM).select("user_id", "click_time", "page_url", "session_id", "device", "location")
-    joined = as_of_join(payments, clicks, ["user_id"], ["txn_time"], ["click_time"], ["before"], 60 * within_minutes)
+    winner = F.max(F.struct("page_url", "session_id", "device", "location")).alias("winner")
+    clicks = inputs.typed(CLICKSTREAM).groupBy("user_id", "click_time").agg(winner)
+    clicks = clicks.select("user_id", "click_time", "winner.*")
+
+    def attributed(users: Column, slice_seconds: int) -> DataFrame:
+        sides = payments.where(users), clicks.where(users)
+        return as_of_join(*sides, ["user_id"], ["txn_time"], ["click_time"], ["before"], reach, slice_seconds)
+
+    # Slices that are narrower than the reach need a summary, which pays only for users who click all the time.
+    width = slice_width(clicks)
+    hot_users = hot_values(inputs.raw(CLICKSTREAM), "user_id") if width < reach else []
+    is_hot = F.isnotnull("user_id") & F.col("user_id").isin(hot_users)
+    joined = attributed(~is_hot, max(width, reach))
+    if hot_users:
+        joined = joined.unionByName(attributed(is_hot, width))
     described = ("click_time", "session_id", "page_url", "device", "location")
     return joined.select(*payments.columns, *(f"before.{name}" for name in described))
 

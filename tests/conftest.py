@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from quayline.operators import joins, sequences
+from quayline.plans import payments, users
 from quayline.runtime.session import build_session
 from tests import made_up
 from tests.support import write_tables
@@ -34,6 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -63,4 +66,5 @@ def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
     """Take the paths meant for large data: no broadcasts, hot keys of a few rows, and narrow slices of time."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_SHARD", 3)
-    monkeypatch.setattr(sequences, "slice_width", lambda _: 10)
+    for module in (sequences, payments, users):
+        monkeypatch.setattr(module, "slice_width", lambda _: 10)

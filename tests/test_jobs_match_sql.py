@@ -19,19 +19,23 @@ def test_job_matches_its_sql(spark, data_dir, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "backfill_transactions",
         "category_drift",
         "clean_transactions",
         "convert_at_txn_time",
+        "double_charges",
         "duplicate_clicks",
         "fill_missing_users",
         "fx_revaluation",
         "incremental_load",
         "infer_csv_types",
+        "last_click_attribution",
         "page_transitions",
         "purchase_funnel",
         "rate_outages",
         "spelling_variants",
         "transaction_versions",
+        "union_batches",
     ],
 )
 def test_paths_for_large_data_give_the_same_rows(spark, awkward_dir, as_if_large, name):

@@ -3,6 +3,7 @@
 import pytest
 
 from quayline.catalog import jobs
+from quayline.plans import users
 from tests.support import plan_of
 
 
@@ -42,3 +43,18 @@ def test_windows_over_rows_are_sliced_by_time(plan, name):
 @pytest.mark.parametrize("name", ["convert_at_txn_time", "rate_outages", "fx_revaluation", "last_click_attribution"])
 def test_range_lookups_are_equi_joins(plan, name):
     assert "NestedLoop" not in plan(name) and "Cartesian" not in plan(name)
+
+
+@pytest.mark.parametrize(
+    "name, scans, shuffles", [("duplicate_clicks", 1, 2), ("transaction_versions", 0, 5), ("fill_missing_users", 0, 3)]
+)
+def test_large_tables_are_not_read_again_once_they_are_aggregated(plan, as_if_large, name, scans, shuffles):
+    text = plan(name)
+    assert text.count("FileScan") == scans and text.count("Exchange hashpartitioning") <= shuffles
+    assert "Expand" not in text
+
+
+def test_attribution_on_a_cluster_needs_no_summary_unless_a_user_is_hot(plan, monkeypatch):
+    monkeypatch.setattr(users, "slice_width", lambda _: 30)
+    text = plan("last_click_attribution")
+    assert text.count("FileScan") == 2 and text.count("Exchange hashpartitioning") == 3
