@@ -1,100 +1,105 @@
-"""Streaming jobs whose state is a stored table of undecided rows.
+"""Streaming jobs that keep undecided rows in a table, and work through them a day at a time.
 
 Spark's session windows and stream joins keep all of a user's state in one task, and the join emits every pair, so a
-shared account would stall them. A job with a backlog works on each batch with the ordinary, time-sliced operators
-instead. The price is that every batch rewrites the last few days, so batches should be large.
+shared account would stall them. Here a batch only appends its rows to the days on which they happened. Once no timely
+row can come for a day, it is deduplicated and settled, once, with the ordinary time-sliced operators.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from datetime import date
-from functools import partial
+from collections.abc import Mapping
+from datetime import date, timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayline.datasets import CLICKSTREAM, TRANSACTIONS, Dataset
+from quayline.datasets import Dataset
+from quayline.functions.times import start_of_day, utc_date
 from quayline.operators.cleaning import union_batches
 from quayline.runtime.alerts import log
+from quayline.runtime.filesystem import StateFile
 from quayline.sinks.day_store import DayStore
 from quayline.sinks.merge_table import MergeTable
-from quayline.streaming.job import StreamingJob
-from quayline.streaming.timeliness import NO_DAY, timely
-
-
-@dataclass(frozen=True)
-class Progress:
-    """The last batch that a backlog took in, and the newest landing day that each stream had reached by then."""
-
-    batch_id: int | None = None
-    clicks: date = NO_DAY
-    transactions: date = NO_DAY
-
-    @classmethod
-    def from_note(cls, note: Mapping[str, Any]) -> Progress:
-        return cls(note["batch_id"], *map(date.fromisoformat, note["days"])) if note else cls()
-
-    def as_note(self) -> dict[str, Any]:
-        return {"batch_id": self.batch_id, "days": [self.clicks.isoformat(), self.transactions.isoformat()]}
-
-    def after(self, batch: DataFrame, batch_id: int) -> Progress:
-        """The progress once a batch is taken in. A day that comes after a later one is warned of."""
-        reached = {CLICKSTREAM.name: self.clicks, TRANSACTIONS.name: self.transactions}
-        for dataset, oldest, newest in batch.groupBy("dataset").agg(F.min("landed_on"), F.max("landed_on")).collect():
-            if oldest < reached[dataset]:
-                log.warning("%s: %s came after %s, so settled results may miss it", dataset, oldest, reached[dataset])
-            reached[dataset] = max(reached[dataset], newest)
-        return Progress(batch_id, reached[CLICKSTREAM.name], reached[TRANSACTIONS.name])
+from quayline.streaming.job import EVERY_MINUTE, StreamingJob
+from quayline.streaming.timeliness import LATE_DAYS, NO_DAY, timely
 
 
 class BacklogJob(StreamingJob):
     """Takes in each batch's timely rows that have a user, and appends the results they settle to ``<root>/<name>``.
 
-    The backlog is saved together with its ``Progress``, so a repeated batch is not taken in twice. Rows leave it only
-    with the batch after the one that settled them, so a repeated batch settles the same results.
+    ``backlog`` holds the rows of the open days. ``carried`` holds the little that later days need of the settled ones,
+    and is saved together with the first open day. Every step can be repeated after a stop.
     """
 
     name: str
-    backlog_schema: str
+    datasets: tuple[Dataset, ...]
+    carried_schema: str
     result_schema: str
 
-    def __init__(self, spark: SparkSession, root: str, trigger: Mapping[str, Any]):
+    def __init__(self, spark: SparkSession, root: str, trigger: Mapping[str, Any] = EVERY_MINUTE):
         super().__init__(spark, root, trigger)
-        self.backlog = MergeTable(spark, f"{self.root}/_state/{self.name}", self.backlog_schema)
+        fields = dict(field for dataset in self.datasets for field in dataset.fields)
+        schema = ", ".join(f"{column} {kind}" for column, kind in fields.items())
+        self.backlog = DayStore(spark, root, f"{self.name}_backlog", schema, "open_day")
+        self.carried = MergeTable(spark, f"{self.root}/_state/{self.name}/carried", self.carried_schema)
         self.store = DayStore(spark, root, self.name, self.result_schema, "settled_on")
+        self._progress = StateFile(spark, f"{self.root}/_state/{self.name}/progress")
 
     def result(self) -> DataFrame:
         """All results so far: those written out, and the unsettled ones as they stand."""
-        return self.store.read().drop("settled_on").unionByName(self._unsettled(Progress.from_note(self.backlog.note)))
-
-    def _follow(self, streams: Mapping[Dataset, DataFrame]) -> list[StreamingQuery]:
-        """Start one query over the raw streams, so that each batch has the new rows of all of them."""
-        raw = union_batches(stream.withColumn("dataset", F.lit(dataset.name)) for dataset, stream in streams.items())
-        return [self._for_each_batch(raw, self.name, partial(self._take_in, list(streams)))]
-
-    def _take_in(self, datasets: Sequence[Dataset], batch: DataFrame, batch_id: int) -> None:
-        progress = before = Progress.from_note(self.backlog.note)
-        if before.batch_id != batch_id:
-            progress = before.after(batch, batch_id)
-            with_user = batch.where("user_id IS NOT NULL")
-            rows = union_batches(timely(with_user.where(F.col("dataset") == one.name), one) for one in datasets)
-            self.backlog.replace(self._next_backlog(rows, before, progress), note=progress.as_note())
-        settled_on = F.lit(max(progress.clicks, progress.transactions))
-        self.store.append_once(self._settled(progress).withColumn("settled_on", settled_on), f"{self.name}-{batch_id}")
-
-    @abstractmethod
-    def _next_backlog(self, rows: DataFrame, before: Progress, after: Progress) -> DataFrame:
-        """The backlog with a batch's typed rows, and without those that were no longer needed before it."""
+        unsettled = self._results(self._distinct_rows(self._first_open_day(), date.max))
+        return self.store.read().drop("settled_on").unionByName(unsettled)
+
+    def _follow(self, *streams: DataFrame) -> list[StreamingQuery]:
+        """Start one query over the raw streams of the ``datasets``, so that each batch has the new rows of all."""
+        named = zip(self.datasets, streams, strict=True)
+        raw = union_batches(stream.withColumn("dataset", F.lit(dataset.name)) for dataset, stream in named)
+        return [self._for_each_batch(raw, self.name, self._take_in)]
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        first_open, reached = self._first_open_day(), self._days_reached(batch, batch_id)
+
+        def dated(dataset: Dataset) -> DataFrame:
+            rows = timely(batch.where(F.isnotnull("user_id") & (F.col("dataset") == dataset.name)), dataset)
+            # A row that comes out of order, after its own day was settled, joins the first open day.
+            open_day = F.greatest(utc_date(dataset.time_column), F.lit(first_open))
+            return rows.drop("landed_on").withColumn("open_day", open_day)
+
+        self.backlog.append_once(union_batches(map(dated, self.datasets)), f"{self.name}-{batch_id}")
+        until = min(reached) - timedelta(LATE_DAYS)
+        if until > first_open:
+            results, carried = self._settle(self._distinct_rows(first_open, until), start_of_day(F.lit(until)))
+            self.store.append_once(results.withColumn("settled_on", F.lit(max(reached))), f"{self.name}-{batch_id}")
+            self.carried.replace(carried, note={"first_open_day": until.isoformat()})
+        self.backlog.archive([day for day in self.backlog.days() if day < until], "settled")
+
+    def _days_reached(self, batch: DataFrame, batch_id: int) -> list[date]:
+        """The newest landing day of each stream, with this batch. A day that comes after a later one is warned of."""
+        progress = self._progress.load() or {"days": {dataset.name: NO_DAY.isoformat() for dataset in self.datasets}}
+        reached = {dataset: date.fromisoformat(day) for dataset, day in progress["days"].items()}
+        if progress.get("batch_id") != batch_id:
+            spans = batch.groupBy("dataset").agg(F.min("landed_on"), F.max("landed_on"))
+            for name, oldest, newest in spans.collect():
+                if oldest < reached[name]:
+                    log.warning("%s: %s came after %s, so settled results may miss it", name, oldest, reached[name])
+                reached[name] = max(reached[name], newest)
+            days = {name: day.isoformat() for name, day in reached.items()}
+            self._progress.save({"batch_id": batch_id, "days": days})
+        return list(reached.values())
+
+    def _first_open_day(self) -> date:
+        return date.fromisoformat(self.carried.note.get("first_open_day", NO_DAY.isoformat()))
+
+    def _distinct_rows(self, first: date, until: date) -> DataFrame:
+        return self.backlog.read_range(first, until - timedelta(1)).drop("open_day").distinct()
 
     @abstractmethod
-    def _settled(self, progress: Progress) -> DataFrame:
-        """The results in the backlog that its last batch made final."""
+    def _settle(self, rows: DataFrame, horizon: Column) -> tuple[DataFrame, DataFrame]:
+        """From all remaining rows before the horizon: the results that are now final, and what to carry on."""
 
     @abstractmethod
-    def _unsettled(self, progress: Progress) -> DataFrame:
-        """The results in the backlog that later rows may still change."""
+    def _results(self, rows: DataFrame) -> DataFrame:
+        """The results of these rows and of what was carried, if no further row were to come."""

@@ -14,54 +14,41 @@ from quayline.functions.times import at_most_apart
 from quayline.operators.cleaning import union_batches
 from quayline.operators.sequences import count_recent, visit_pieces
 from quayline.runtime.workspace import materialize
-from quayline.streaming.backlog import BacklogJob, Progress
-from quayline.streaming.job import EVERY_HOUR
-from quayline.streaming.timeliness import horizon
+from quayline.streaming.backlog import BacklogJob
+from quayline.streaming.job import EVERY_MINUTE
 
 
 class VisitStream(BacklogJob):
     """Groups each user's clicks into visits, which end after ``gap_minutes`` without a click.
 
-    The backlog holds a click whole while a copy of it can still come. After that it is folded into a piece of its
-    visit, and the visit is written out as soon as no timely click can extend it.
+    A visit is written out as soon as no timely click can extend it. Until then it is carried on in merged pieces.
     """
 
     name = "visits"
-    backlog_schema = (
-        f"{CLICKSTREAM.schema}, first_click timestamp, last_click timestamp, clicks bigint, "
-        "started_at timestamp, ended_at timestamp"
-    )
+    datasets = (CLICKSTREAM,)
+    carried_schema = "user_id bigint, session_id string, first_click timestamp, last_click timestamp, clicks bigint"
     result_schema = "user_id bigint, started_at timestamp, ended_at timestamp, click_count bigint, session_count bigint"
 
-    def __init__(self, spark: SparkSession, root: str, trigger: Mapping[str, Any] = EVERY_HOUR, gap_minutes: int = 30):
+    def __init__(
+        self, spark: SparkSession, root: str, trigger: Mapping[str, Any] = EVERY_MINUTE, gap_minutes: int = 30
+    ):
         super().__init__(spark, root, trigger)
         self.gap_seconds = 60 * gap_minutes
 
     def start(self, raw: DataFrame) -> list[StreamingQuery]:
-        return self._follow({CLICKSTREAM: raw})
-
-    def _next_backlog(self, rows: DataFrame, before: Progress, after: Progress) -> DataFrame:
-        clicks = materialize(rows.select(CLICKSTREAM.columns).union(self._whole_clicks()).distinct())
-        is_recent = F.col("click_time") >= horizon(after.clicks)
-        return union_batches([clicks.where(is_recent), self._open_pieces_with(clicks.where(~is_recent), before)])
-
-    def _settled(self, progress: Progress) -> DataFrame:
-        return self._visits(self.backlog.read().where(~self._is_open(progress)))
-
-    def _unsettled(self, progress: Progress) -> DataFrame:
-        return self._visits(self._open_pieces_with(self._whole_clicks(), progress))
+        return self._follow(raw)
 
-    def _whole_clicks(self) -> DataFrame:
-        return self.backlog.read().where("click_time IS NOT NULL").select(CLICKSTREAM.columns)
+    def _settle(self, rows: DataFrame, horizon: Column) -> tuple[DataFrame, DataFrame]:
+        pieces = materialize(self._pieces(rows))
+        may_grow = at_most_apart("ended_at", horizon, self.gap_seconds)
+        return self._visits(pieces.where(~may_grow)), pieces.where(may_grow)
 
-    def _is_open(self, progress: Progress) -> Column:
-        """Whether a piece's visit may still grow. This is null for a whole click."""
-        return at_most_apart("ended_at", horizon(progress.clicks), self.gap_seconds)
+    def _results(self, rows: DataFrame) -> DataFrame:
+        return self._visits(self._pieces(rows))
 
-    def _open_pieces_with(self, clicks: DataFrame, progress: Progress) -> DataFrame:
+    def _pieces(self, clicks: DataFrame) -> DataFrame:
         fresh = clicks.selectExpr("*", "click_time AS first_click", "click_time AS last_click", "1L AS clicks")
-        pieces = union_batches([fresh, self.backlog.read().where(self._is_open(progress))])
-        return visit_pieces(pieces, self.gap_seconds)
+        return visit_pieces(union_batches([fresh, self.carried.read()]), self.gap_seconds)
 
     @staticmethod
     def _visits(pieces: DataFrame) -> DataFrame:
@@ -72,44 +59,31 @@ class VisitStream(BacklogJob):
 class ClicksBeforePurchaseStream(BacklogJob):
     """Counts, for each transaction, its user's clicks in the ``within_minutes`` up to it.
 
-    Either stream may run ahead. A transaction waits until the clicks have moved past it. Rows of both kinds stay in
-    the backlog until both streams have, and a transaction that was written out before that is marked ``is_written``.
+    Either stream may run ahead. A day's transactions are written out once both have moved past it, and its last clicks
+    are carried on for the first transactions of the next.
     """
 
     name = "clicks_before_purchase"
-    _fields = dict(TRANSACTIONS.fields + CLICKSTREAM.fields)
-    backlog_schema = ", ".join(f"{column} {kind}" for column, kind in _fields.items()) + ", is_written boolean"
+    datasets = (TRANSACTIONS, CLICKSTREAM)
+    carried_schema = "user_id bigint, click_time timestamp"
     result_schema = f"{TRANSACTIONS.schema}, click_count bigint, first_click timestamp, last_click timestamp"
 
     def __init__(
-        self, spark: SparkSession, root: str, trigger: Mapping[str, Any] = EVERY_HOUR, within_minutes: int = 30
+        self, spark: SparkSession, root: str, trigger: Mapping[str, Any] = EVERY_MINUTE, within_minutes: int = 30
     ):
         super().__init__(spark, root, trigger)
         self.within_seconds = 60 * within_minutes
 
     def start(self, transactions: DataFrame, clicks: DataFrame) -> list[StreamingQuery]:
-        return self._follow({TRANSACTIONS: transactions, CLICKSTREAM: clicks})
+        return self._follow(transactions, clicks)
 
-    def _next_backlog(self, rows: DataFrame, before: Progress, after: Progress) -> DataFrame:
-        slower_horizon = horizon(min(before.clicks, before.transactions))
-        is_needed = at_most_apart(F.coalesce("txn_time", "click_time"), slower_horizon, self.within_seconds)
-        held = self.backlog.read().where(is_needed).withColumn("is_written", ~self._is_waiting(before))
-        both = union_batches([rows.withColumn("is_written", F.lit(False)), held])
-        return both.groupBy(*self._fields).agg(F.bool_or("is_written").alias("is_written"))
+    def _settle(self, rows: DataFrame, horizon: Column) -> tuple[DataFrame, DataFrame]:
+        return self._results(rows), self._clicks(rows).where(at_most_apart("click_time", horizon, self.within_seconds))
 
-    def _settled(self, progress: Progress) -> DataFrame:
-        return self._counted(~self._is_waiting(progress) & ~F.col("is_written"))
-
-    def _unsettled(self, progress: Progress) -> DataFrame:
-        return self._counted(self._is_waiting(progress))
-
-    @staticmethod
-    def _is_waiting(progress: Progress) -> Column:
-        """Whether a transaction may still get clicks. This is null for a click."""
-        return F.col("txn_time") >= horizon(progress.clicks)
-
-    def _counted(self, chosen: Column) -> DataFrame:
-        held = self.backlog.read()
-        transactions, clicks = held.where(chosen).select(TRANSACTIONS.columns), held.where("click_time IS NOT NULL")
-        counted = count_recent(transactions, clicks, ["user_id"], "txn_time", "click_time", self.within_seconds)
+    def _results(self, rows: DataFrame) -> DataFrame:
+        payments = rows.where("txn_time IS NOT NULL").select(TRANSACTIONS.columns)
+        counted = count_recent(payments, self._clicks(rows), ["user_id"], "txn_time", "click_time", self.within_seconds)
         return counted.toDF(*TRANSACTIONS.columns, "click_count", "first_click", "last_click")
+
+    def _clicks(self, rows: DataFrame) -> DataFrame:
+        return rows.where("click_time IS NOT NULL").select("user_id", "click_time").union(self.carried.read())

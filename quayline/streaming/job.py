@@ -13,7 +13,6 @@ from quayline.runtime.session import settings
 from quayline.sinks.day_store import DayStore
 
 EVERY_MINUTE = {"processingTime": "1 minute"}
-EVERY_HOUR = {"processingTime": "1 hour"}
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
 # State lives off the heap and is saved as changes, so it may be far larger than an executor's memory.

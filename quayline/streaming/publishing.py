@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayline.datasets import CLICKSTREAM, DATASETS, TRANSACTIONS, Dataset
-from quayline.functions.times import end_of_day
+from quayline.functions.times import DAY_SECONDS, SECOND_MICROS, end_of_day
 from quayline.operators.cleaning import thin_out_copies, typed, union_batches
 from quayline.operators.currency import RateTimeline, convert_currency
+from quayline.operators.joins import without_matches
+from quayline.runtime.alerts import log
+from quayline.runtime.filesystem import StateFile
 from quayline.runtime.session import together
-from quayline.runtime.workspace import materialize
-from quayline.sinks.day_store import DayStore, published
+from quayline.runtime.workspace import materialize, materialize_with
+from quayline.sinks.day_store import CLICKS_ASIDE, DayStore, published
 from quayline.sinks.ledger import FileLedger
 from quayline.sinks.merge_table import MergeTable
 from quayline.sources.csv_files import CsvFiles
@@ -27,7 +30,7 @@ from quayline.sources.rates import (
     warn_of_failed_responses,
 )
 from quayline.streaming.job import StreamingJob
-from quayline.streaming.timeliness import timely_distinct, with_route
+from quayline.streaming.timeliness import MEMORY_DAYS, timely_distinct, with_route
 
 
 def distinct_transactions(raw: DataFrame, rates: RateSnapshot) -> DataFrame:
@@ -36,7 +39,9 @@ def distinct_transactions(raw: DataFrame, rates: RateSnapshot) -> DataFrame:
     A payment must never count twice, however late its copy comes, so there is no watermark: the state holds every
     distinct transaction.
     """
-    return convert_currency(typed(thin_out_copies(raw)).dropDuplicates(TRANSACTIONS.columns), rates)
+    # The state compares bytes. Adding zero takes the sign off a negative zero.
+    rows = typed(thin_out_copies(raw)).withColumn("amount", F.col("amount") + 0.0)
+    return convert_currency(rows.dropDuplicates(TRANSACTIONS.columns), rates)
 
 
 class TransactionStream(StreamingJob):
@@ -51,18 +56,46 @@ class TransactionStream(StreamingJob):
 
 
 class ClickStream(StreamingJob):
-    """Publishes each distinct timely click once. Late, future and timeless clicks go aside, with all their copies."""
+    """Publishes each distinct timely click once. Late, future and timeless clicks go aside, with all their copies.
+
+    So do the timely clicks of a delivery that comes so far ``out_of_order`` that their day is forgotten, since nothing
+    tells any more whether they were published.
+    """
+
+    name = CLICKSTREAM.name
 
     @cached_property
     def aside(self) -> DayStore:
-        return DayStore(self.spark, self.root, "clickstream_aside", f"{CLICKSTREAM.schema}, route string")
+        return DayStore(self.spark, self.root, CLICKS_ASIDE, f"{CLICKSTREAM.schema}, route string")
 
     def start(self, raw: DataFrame) -> list[StreamingQuery]:
-        outputs = (
-            (timely_distinct(raw, CLICKSTREAM), published(self.spark, self.root, CLICKSTREAM)),
-            (with_route(raw, CLICKSTREAM).where("route <> 'published'"), self.aside),
+        firsts = timely_distinct(raw, CLICKSTREAM).withColumn("route", F.lit("first"))
+        rows = firsts.unionByName(with_route(raw, CLICKSTREAM).select(firsts.columns))
+        return [self._for_each_batch(rows.withColumnRenamed("landed_on", "ingest_date"), self.name, self._route_batch)]
+
+    def _route_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """A batch has every raw row with its route, and once more those that were the ``first`` of their copies."""
+        state = StateFile(self.spark, f"{self.root}/_state/{self.name}")
+        newest = F.lit(state.load().get("newest_micros")).cast("bigint")
+        micros, route = F.unix_micros("click_time"), F.col("route")
+        is_first, is_timely = route == "first", route == "published"
+        rows, seen = materialize_with(
+            batch.where(~is_timely | (micros <= newest - MEMORY_DAYS * DAY_SECONDS * SECOND_MICROS)),
+            newest_micros=F.greatest(newest, F.max(F.when(is_first, micros))),
+            doubtful=F.count_if(is_timely),
+        )
+        aside = rows.where(~is_first & ~is_timely)
+        if seen["doubtful"]:
+            log.warning("%s: %d clicks came out of order; those not published go aside", self.name, seen["doubtful"])
+            dropped = without_matches(rows.where(is_timely), rows.where(is_first), CLICKSTREAM.columns)
+            aside = aside.union(dropped.withColumn("route", F.lit("out_of_order")))
+        store, load_id = published(self.spark, self.root, CLICKSTREAM), f"{self.name}-{batch_id}"
+        together(
+            self.spark,
+            lambda: store.append_once(rows.where(is_first).drop("route"), load_id),
+            lambda: self.aside.append_once(aside, load_id),
         )
-        return [self._append_to(rows.withColumnRenamed("landed_on", "ingest_date"), store) for rows, store in outputs]
+        state.save({"newest_micros": seen["newest_micros"]})
 
     def result(self) -> DataFrame:
         """The rows of both outputs, each with its ``route``."""

@@ -6,19 +6,18 @@ deliveries come in the order of their days, timely rows can be only so far out o
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayline.datasets import Dataset
-from quayline.functions.times import FIRST_DAY, start_of_day, utc_date
+from quayline.functions.times import FIRST_DAY, utc_date
 from quayline.operators.cleaning import thin_out_copies, typed
 
 LATE_DAYS = 3
 EARLY_DAYS = 1
+MEMORY_DAYS = LATE_DAYS + 1 + EARLY_DAYS
 
-# The newest landing day of a stream that has brought nothing yet. Its horizon precedes every readable time.
+# The newest landing day of a stream that has brought nothing yet. It precedes every readable time.
 NO_DAY = FIRST_DAY
 
 
@@ -40,11 +39,10 @@ def timely(raw: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def timely_distinct(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """The first timely copy of each row of a stream. A row is forgotten once no timely copy of it can come."""
-    rows = timely(thin_out_copies(raw), dataset)
-    return rows.withWatermark(dataset.time_column, f"{LATE_DAYS + 1 + EARLY_DAYS} days").dropDuplicates(dataset.columns)
+    """The first timely copy of each row of a stream. A row is forgotten once no timely copy of it can come.
 
-
-def horizon(newest_day: date) -> Column:
-    """The earliest time that a timely row can still have once the given day has begun to land."""
-    return start_of_day(F.lit(newest_day - timedelta(LATE_DAYS)))
+    Rows that are ``MEMORY_DAYS`` or more older than the newest of an earlier batch may be dropped unseen. They come
+    only with a delivery that is out of order.
+    """
+    rows = timely(thin_out_copies(raw), dataset)
+    return rows.withWatermark(dataset.time_column, f"{MEMORY_DAYS} days").dropDuplicates(dataset.columns)

@@ -129,7 +129,16 @@ def test_visits_stay_open_until_no_click_can_extend_them(feed):
     job = feed(VisitStream, raw_clickstream=[click(at(5, "00:30:00.000001"), 5, user=3)])
     assert rows(job.store.read()) == [(*joined, day(5))]
     assert [row[0] for row in rows(job.result())] == [1, 2, 3, 3]
-    assert job.backlog.read().where("user_id = 1").count() == 0
+    assert job.backlog.read().where("user_id = 1").count() == job.carried.read().count() == 0
+
+
+def test_a_batch_that_settles_nothing_only_adds_to_the_backlog(feed, root):
+    job = feed(VisitStream, raw_clickstream=[click(at(number), number) for number in range(6)])
+    before = data_files(root)
+    feed(VisitStream, raw_clickstream=[click(at(4, "00:10"), 5), click(at(4), 5)])
+    (added,) = data_files(root).items() ^ before.items()
+    assert added[0].startswith(f"visits_backlog/open_day={day(4)}")
+    assert [row[3] for row in sorted(rows(job.result()))] == [1, 1, 1, 1, 2, 1]
 
 
 def test_a_day_out_of_order_is_warned_of(feed, caplog):
@@ -156,9 +165,32 @@ def test_either_stream_may_run_far_ahead(feed, ahead):
     assert rows(job.store.read().select("txn_id")) == [("A",), ("B",)]
 
 
-def test_a_copy_of_a_transaction_that_is_already_written_is_not_written_again(feed):
+def test_a_copy_of_a_transaction_is_written_once_even_if_the_clicks_had_moved_past_it(feed):
     first = payment("A", at(0), 0)
     feed(ClicksBeforePurchaseStream, raw_transactions=[first], raw_clickstream=[click(at(0), 0), click(at(9), 9)])
     copy_and_new = [payment("A", at(0), 3), payment("B", at(0), 3)]
-    job = feed(ClicksBeforePurchaseStream, raw_transactions=copy_and_new, raw_clickstream=[])
+    feed(ClicksBeforePurchaseStream, raw_transactions=copy_and_new, raw_clickstream=[])
+    job = feed(ClicksBeforePurchaseStream, raw_transactions=[payment("C", at(4), 4)], raw_clickstream=[])
     assert rows(job.store.read().select("txn_id", "click_count")) == [("A", 1), ("B", 1)]
+
+
+def test_the_last_clicks_of_a_settled_day_count_for_the_next(feed):
+    clicks = [click(at(0, "23:29"), 0), click(at(0, "23:30"), 0), click(at(4), 4)]
+    feed(ClicksBeforePurchaseStream, raw_transactions=[payment("A", at(4), 4, user=2)], raw_clickstream=clicks)
+    job = feed(ClicksBeforePurchaseStream, raw_transactions=[payment("B", at(1), 4)], raw_clickstream=[])
+    assert rows(job.result().select("txn_id", "click_count")) == [("A", 0), ("B", 1)]
+    assert job.backlog.days() == [day(1), day(4)]
+
+
+@pytest.mark.parametrize("job_type, total", [(TransactionStream, "count(*)"), (HourlyRevenueStream, "sum(txn_count)")])
+def test_zero_and_negative_zero_are_one_amount(feed, job_type, total):
+    job = feed(job_type, RATES, raw_transactions=[payment("A", at(0), 0, amount) for amount in (0.0, -0.0)])
+    assert rows(job.result().selectExpr(total)) == [(1,)]
+
+
+def test_clicks_of_a_delivery_out_of_order_are_published_or_go_aside(feed, caplog):
+    for number in (20, 1, 21, 2):
+        job = feed(ClickStream, raw_clickstream=[click(at(number), number, user=number)])
+    routes = dict(rows(job.result().select("user_id", "route")))
+    assert routes == {20: "published", 1: "published", 21: "published", 2: "out_of_order"} and job.result().count() == 4
+    assert "came out of order" in caplog.text
