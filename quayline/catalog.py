@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,14 +13,17 @@ from quayline.plans import (
     cleaning,
     consistency,
     deliveries,
+    erasure,
     estimates,
     exploring,
     exports,
     files,
+    landing,
     merging,
     payments,
     publishing,
     quality,
+    quarantine,
     rates,
     sessions,
     upkeep,
@@ -27,19 +31,26 @@ from quayline.plans import (
 )
 from quayline.streaming import runner
 
-_LOADS = (publishing, exports, deliveries, merging, runner, upkeep, cleaning)
+_LOADS = (publishing, exports, landing, deliveries, merging, quarantine, runner, upkeep, erasure, cleaning)
 _CHECKS = (files, exploring, estimates, quality, consistency, rates)
 _REPORTS = (payments, sessions, users)
 _MODELS = (currencies, purchases, segments, anomalies)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """A job is a public function of these modules that takes the session and then ``data_dir`` or ``root``."""
+    return jobs_in(*_LOADS, *_CHECKS, *_REPORTS, *_MODELS)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A job is a public function that takes ``spark`` and then a place to work on, and returns a DataFrame."""
     return {
         name: function
-        for module in (*_LOADS, *_CHECKS, *_REPORTS, *_MODELS)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] in (["spark", "data_dir"], ["spark", "root"])
+        if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(inspect.signature(function))
     }
+
+
+def _is_job(signature: inspect.Signature) -> bool:
+    beginnings = (["spark", place] for place in ("data_dir", "root", "path"))
+    return signature.return_annotation == "DataFrame" and list(signature.parameters)[:2] in beginnings

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
@@ -18,7 +18,6 @@ from quayline.datasets import DATASETS, Dataset
 from quayline.errors import QuaylineError
 from quayline.runtime.alerts import log
 from quayline.runtime.session import build_session
-from quayline.runtime.workspace import utc_today
 from quayline.sinks.parquet import write_parquet
 
 
@@ -42,9 +41,8 @@ def _how_to_parse(annotation: Any) -> dict[str, Any]:
 def _add_parameters(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     annotations = get_type_hints(job)
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
-        # A scheduled run must never fall back on a fixed day and replace it again and again.
-        default = utc_today() if parameter.name == "ingest_date" else parameter.default
-        is_required = default is parameter.empty
+        # A trial run without a root would end with the process and leave nothing.
+        default, is_required = parameter.default, parameter.default is parameter.empty or parameter.name == "root"
         parser.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             required=is_required,
@@ -54,10 +52,10 @@ def _add_parameters(parser: argparse.ArgumentParser, job: Callable[..., DataFram
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="quayline", description="Run a job of the daily load.")
+def build_parser(offered: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="quayline", description="Run a job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_parameters(command, job)
@@ -77,9 +75,9 @@ class _ErrorFlag(logging.Handler):
         self.is_set = True
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable[..., DataFrame]] | None = None) -> int:
     """Run one job. The exit status is 1 if it failed in whole or in part, so that a scheduler can tell."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered or jobs()).parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)

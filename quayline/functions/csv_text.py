@@ -30,14 +30,22 @@ def decode(content: ColumnOrName) -> Column:
     """A file's bytes as text without a byte-order mark and with a last line end, or null if they are not UTF-8."""
     content = as_column(content)
     is_marked = content.substr(1, len(BOM_UTF8)) == F.lit(BOM_UTF8)
-    unmarked = F.when(is_marked, F.substr(content, F.lit(len(BOM_UTF8) + 1))).otherwise(content)
-    return F.concat(F.try_validate_utf8(unmarked.cast("string")), F.lit("\n"))
+    return decode_lines(F.when(is_marked, F.substr(content, F.lit(len(BOM_UTF8) + 1))).otherwise(content))
+
+
+def decode_lines(content: ColumnOrName) -> Column:
+    """Like ``decode``, for whole lines from within a file, where a byte-order mark is an ordinary character."""
+    return F.concat(F.try_validate_utf8(as_column(content).cast("string")), F.lit("\n"))
 
 
 def is_blank(text: ColumnOrName) -> Column:
     return as_column(text).rlike(rf"\A{_LINE_ENDS}\z")
 
 
+def without_empty_start(text: ColumnOrName) -> Column:
+    return F.regexp_replace(text, rf"\A{_LINE_ENDS}", "")
+
+
 def first_record(text: ColumnOrName) -> Column:
     """The first record, or empty text if there is none or a quote in it never closes."""
     return F.regexp_extract(text, rf"\A{_EMPTY_LINES}({_RECORD}){_LINE_ENDS}", 1)

@@ -19,12 +19,10 @@ from quayline.functions.times import end_of_day, is_unreadable_time
 from quayline.operators.cleaning import typed
 from quayline.operators.currency import convert_currency
 from quayline.plans.inputs import Inputs, landing_days, per_dataset, run_per_dataset
-from quayline.runtime.alerts import log, warn_each
+from quayline.runtime.alerts import append_log, log, root_or_trial, warn_each
 from quayline.runtime.filesystem import StateFile
 from quayline.runtime.session import small_frame, together
-from quayline.runtime.workspace import new_folder
 from quayline.sinks.day_store import published
-from quayline.sinks.ledger import append_log
 from quayline.sources.rates import RateSnapshot
 
 
@@ -46,7 +44,8 @@ def _landed_on(raw: DataFrame, days: Sequence[date]) -> DataFrame:
 class ResumableLoad:
     """A load of many deliveries that can be stopped at any point and run again on the same ``root``.
 
-    Its state holds the rates of the first attempt and, for each finished delivery, the attempt that wrote it.
+    Its state holds, for each finished delivery, the attempt that wrote it. While a load is unfinished it also holds the
+    rates of its first attempt. Deliveries that come after it is complete are a new load, at the rates of their time.
     Deliveries are written ``days_per_step`` at a time and marked finished only afterwards, so a stop costs one step
     at most, and whatever that step left behind is replaced.
     """
@@ -59,7 +58,8 @@ class ResumableLoad:
 
     def run(self) -> None:
         """Make one attempt at all deliveries that are not finished."""
-        state = self._state.load() or {"attempt": 0, "rates": asdict(self.inputs.rates), "finished": {}}
+        state = self._state.load() or {"attempt": 0, "rates": None, "finished": {}}
+        state["rates"] = state["rates"] or asdict(self.inputs.rates)
         state["attempt"] += 1
         self._state.save(state)
         rates = RateSnapshot(**state["rates"])
@@ -72,6 +72,7 @@ class ResumableLoad:
                 self.write(dataset, days, rates)
                 finished.update({day.isoformat(): state["attempt"] for day in days})
                 self._state.save(state)
+        self._state.save(state | {"rates": None})
 
     def write(self, dataset: Dataset, days: Sequence[date], rates: RateSnapshot) -> None:
         """Take one step."""
@@ -159,7 +160,7 @@ def stage_counts(spark: SparkSession, data_dir: str, root: str | None = None) ->
     does not stop the others. Times are checked on their own column first, so its rows are never shuffled.
     """
     inputs = Inputs(spark, data_dir)
-    root = root or new_folder(spark, "published")
+    root = root_or_trial(spark, root)
 
     def run(dataset: Dataset) -> DataFrame:
         return _run_strictly(inputs.raw(dataset), dataset, inputs.rates_if_any() if dataset.has_amounts else None, root)
@@ -176,7 +177,7 @@ def backfill_transactions(spark: SparkSession, data_dir: str, root: str | None =
     skipped and warned of.
     """
     inputs = Inputs(spark, data_dir)
-    root = root or new_folder(spark, "published")
+    root = root_or_trial(spark, root)
     raw, timeline, store = inputs.raw(TRANSACTIONS), inputs.rate_timeline(), published(spark, root, TRANSACTIONS)
     closing_time = end_of_day("ingest_date")
 

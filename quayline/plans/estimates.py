@@ -11,7 +11,7 @@ from quayline.datasets import CLICKSTREAM, TRANSACTIONS, Dataset
 from quayline.functions.times import utc_date
 from quayline.operators import sketches
 from quayline.plans.inputs import Inputs, per_dataset
-from quayline.runtime.workspace import new_folder
+from quayline.runtime.alerts import root_or_trial
 from quayline.sinks.merge_table import MergeTable
 
 # The columns in which a single value can come to dominate.
@@ -50,7 +50,7 @@ def approx_active_users(
     Merging the same rows again changes nothing.
     """
     inputs = Inputs(spark, data_dir)
-    root = root or new_folder(spark, "active-users")
+    root = root_or_trial(spark, root)
     stored = MergeTable(spark, f"{root}/active_user_sketches", "activity_date date, users binary")
 
     def activity(dataset: Dataset) -> DataFrame:

@@ -10,7 +10,7 @@ from quayline.operators import profiling
 from quayline.operators.cleaning import union_batches
 from quayline.operators.sketches import sample_by_key
 from quayline.plans.inputs import Inputs, run_per_dataset
-from quayline.runtime.workspace import new_folder
+from quayline.runtime.alerts import root_or_trial
 from quayline.sinks.parquet import write_parquet
 from quayline.sources.landed import is_readable, warn_of_refused_files
 from quayline.sources.workbooks import Workbooks
@@ -81,7 +81,7 @@ def sample_users(
     at the scan, before anything is shuffled.
     """
     inputs = Inputs(spark, data_dir)
-    root = root or new_folder(spark, "sample")
+    root = root_or_trial(spark, root)
 
     def write_sample(dataset: Dataset) -> DataFrame:
         path = f"{root}/{dataset.name}"

@@ -7,18 +7,22 @@ from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayline.datasets import DATASETS, Dataset
+from quayline.errors import StorageError
+from quayline.functions.values import parse_as
 from quayline.operators.cleaning import typed, union_batches
 from quayline.plans.inputs import Inputs
 from quayline.plans.publishing import checked_rates, load_dataset, log_run
+from quayline.runtime.alerts import report, root_or_trial
 from quayline.runtime.filesystem import FileSystem
 from quayline.runtime.session import small_frame, together
-from quayline.runtime.workspace import new_folder, utc_today
+from quayline.runtime.workspace import utc_today
 from quayline.sinks.parquet import write_parquet
-from quayline.sources.csv_reader import read_csv
-from quayline.sources.folders import read_files
-from quayline.sources.landed import is_accepted
+from quayline.sources import landed
+from quayline.sources.csv_reader import CsvExports
+from quayline.sources.folders import MAX_CONTENT_BYTES, Folder
 from quayline.sources.rate_service import request_rates
 from quayline.sources.rates import judge_responses, warn_of_failed_responses
 from quayline.sources.tables import SCHEMAS, table_path
@@ -38,17 +42,41 @@ def fetch_rates(spark: SparkSession, data_dir: str, url: str, timeout_seconds: f
     return judged.drop("rates")
 
 
-def _read_export(
-    spark: SparkSession, export_dir: str, dataset: Dataset, multiline: bool, strict: bool
-) -> DataFrame | None:
+def _csv_exports(folder: Folder, dataset: str | None = None) -> CsvExports:
+    return CsvExports(folder, folder.exports(dataset, ".csv"))
+
+
+def _workbooks(folder: Folder, dataset: str | None = None) -> Workbooks:
+    # The start of a workbook that is too large to be one value is no archive, so it is refused as malformed.
+    readable_bytes = F.when(F.col("size_bytes") <= MAX_CONTENT_BYTES, F.col("size_bytes")).otherwise(1)
+    return Workbooks(folder.read(folder.exports(dataset, ".xlsb").withColumn("size_bytes", readable_bytes)))
+
+
+def _has_accepted_files(verdicts: DataFrame, root: str) -> bool:
+    """Report the files that are refused and the columns that are left out, and say whether any file remains."""
+    accepted = verdicts.where(landed.is_accepted())
+    extra = accepted.select("file_path", F.array_except("names", landed.source_columns()).alias("columns"))
+    message = "The undocumented columns {columns} of {file_path} are not published"
+    is_empty, *_ = together(
+        verdicts.sparkSession,
+        accepted.isEmpty,
+        lambda: landed.warn_of_refused_files(verdicts, root),
+        lambda: report(extra.where(F.size("columns") > 0), message, root, "dropped_columns"),
+    )
+    return not is_empty
+
+
+def _read_export(spark: SparkSession, export_dir: str, root: str, strict: bool, dataset: Dataset) -> DataFrame | None:
     """The typed records of a dataset's exports in both formats, or None if it has no usable one."""
     files, parts = FileSystem(spark, export_dir), []
     if files.exists(path := f"{export_dir}/{dataset.name}.csv"):
-        parts.append(typed(read_csv(spark, path, dataset.source_schema, multiline), "raise" if strict else "null"))
+        csv = _csv_exports(Folder(spark, path), dataset.name)
+        if _has_accepted_files(csv.verdicts(), root):
+            numbers = {name: parse_as(name, kind) for name, kind in dataset.fields if name != dataset.time_column}
+            parts.append(typed(csv.texts(dataset).withColumns(numbers), "raise" if strict else "null"))
     if files.exists(path := f"{export_dir}/{dataset.name}.xlsb"):
-        workbooks = Workbooks(read_files(spark, path, dataset.name, ".xlsb"))
-        workbooks.warn_of_refused()
-        if not workbooks.verdicts().where(is_accepted()).isEmpty():
+        workbooks = _workbooks(Folder(spark, path), dataset.name)
+        if _has_accepted_files(workbooks.verdicts(), root):
             parts.append(workbooks.records(dataset))
     return union_batches(parts) if parts else None
 
@@ -59,17 +87,41 @@ def publish_exports(
     export_dir: str,
     root: str | None = None,
     ingest_date: date | None = None,
-    multiline: bool = True,
     strict: bool = False,
 ) -> DataFrame:
     """Clean and publish ``<export_dir>/<dataset>.csv`` and ``<dataset>.xlsb``, each a file or a folder of files.
 
-    The rates come from the responses in ``data_dir``. CSV files may be of any size. If no quoted field holds a line
-    break, turn ``multiline`` off, and each file is split among many tasks. With ``strict``, an unreadable time in a
-    CSV file fails its dataset. Statuses, counts and the run log are those of ``run_etl``.
+    The rates come from the responses in ``data_dir``. CSV files may be of any size, and each has its own headers. With
+    ``strict``, an unreadable time in one fails its dataset. Files are judged, and statuses, counts and logs kept, as by
+    ``run_etl``. Undocumented columns are not published, and are entered in ``_logs/dropped_columns``.
     """
-    root, ingest_date = root or new_folder(spark, "published"), ingest_date or utc_today()
-    rates = checked_rates(Inputs(spark, data_dir).table("rate_responses"))
-    read = partial(_read_export, spark, export_dir, multiline=multiline, strict=strict)
+    root, ingest_date = root_or_trial(spark, root), ingest_date or utc_today()
+    rates = checked_rates(Inputs(spark, data_dir).table("rate_responses"), root)
+    read = partial(_read_export, spark, export_dir, root, strict)
     loads = (partial(load_dataset, read, dataset, rates, root, ingest_date) for dataset in DATASETS)
     return log_run(spark, together(spark, *loads), root, ingest_date).drop("error", "ingest_date")
+
+
+def profile_exports(spark: SparkSession, path: str, log_root: str | None = None) -> DataFrame:
+    """Headers, types, missing values and duplicates of the CSV and XLSB files at or below a path, as they lie.
+
+    A path that is missing and files that are empty or malformed are warned of and, given a ``log_root``, entered in its
+    ``_logs/unreadable_files``. ``preview_export`` shows the records themselves.
+    """
+    folder = Folder(spark, path)
+    readers = dict(zip(("csv", "xlsb"), together(spark, partial(_csv_exports, folder), partial(_workbooks, folder))))
+    missing = [] if FileSystem(spark, path).exists(path) else [(*folder.paths, "missing")]
+    unreadable = [small_frame(spark, missing, "file_path string, status string")]
+    unreadable += [landed.refused(one.verdicts()).where(~landed.is_readable()) for one in readers.values()]
+    report(union_batches(unreadable), "File {file_path} is {status}", log_root, "unreadable_files")
+    return union_batches(one.profile().select(F.lit(name).alias("file_format"), "*") for name, one in readers.items())
+
+
+def preview_export(spark: SparkSession, path: str) -> DataFrame:
+    """The first five records of one CSV or XLSB file, unconverted, to go with its profile."""
+    folder = Folder(spark, path)
+    if folder.files.where(F.col("file_path").isin(folder.paths)).isEmpty():
+        raise StorageError(f"{path} is not a file.")
+    if path.lower().endswith(".xlsb"):
+        return _workbooks(folder).preview(*folder.paths)
+    return _csv_exports(folder).preview()

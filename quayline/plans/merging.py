@@ -18,8 +18,9 @@ from quayline.operators.cleaning import first_landings, typed
 from quayline.operators.currency import convert_currency
 from quayline.operators.joins import join_side, total_bytes, without_matches
 from quayline.plans.inputs import Inputs, in_day_batches, per_dataset
+from quayline.runtime.alerts import root_or_trial
 from quayline.runtime.session import together
-from quayline.runtime.workspace import as_days, days_metric, materialize, materialize_with, new_folder
+from quayline.runtime.workspace import as_days, days_metric, materialize, materialize_with
 from quayline.sinks.day_store import DayStore, published
 from quayline.sinks.ledger import FileLedger, RowSet
 from quayline.sinks.merge_table import MergeTable
@@ -43,7 +44,7 @@ def _covering_ranges(days: Sequence[date]) -> list[tuple[date, date]]:
     return list(zip(firsts, lasts, strict=True))
 
 
-def _on_or_near(time: Column, days: Sequence[date]) -> Column:
+def on_or_near(time: Column, days: Sequence[date]) -> Column:
     """A condition that Parquet can skip row groups by, true at least for a null time and for all given days."""
     spans = ((start_of_day(F.lit(first)), end_of_day(F.lit(last))) for first, last in _covering_ranges(days))
     return any_of([time.isNull(), *(time.between(*span) for span in spans)])
@@ -87,7 +88,7 @@ class IncrementalLoad:
         if store.days():
             # Equal rows have equal times, so only the stored rows of the same event days are compared.
             rows, found = materialize_with(rows, days=days_metric(utc_date(dataset.time_column)))
-            known = store.read().where(_on_or_near(F.col(dataset.time_column), as_days(found["days"])))
+            known = store.read().where(on_or_near(F.col(dataset.time_column), as_days(found["days"])))
             rows = without_matches(rows, known, dataset.columns)
         dated = convert_currency(rows, rates).withColumnRenamed("landed_on", "ingest_date")
         store.append(dated, sort_by=dataset.time_column)
@@ -106,7 +107,7 @@ class IncrementalLoad:
 def incremental_load(spark: SparkSession, data_dir: str, root: str | None = None, runs: int = 3) -> DataFrame:
     """Catch up on the landed CSV files in a few runs of whole days, and summarize what each day added."""
     inputs = Inputs(spark, data_dir)
-    load = IncrementalLoad(spark, root or new_folder(spark, "published"))
+    load = IncrementalLoad(spark, root_or_trial(spark, root))
     rates, backlog = together(spark, lambda: inputs.rates, lambda: in_day_batches(inputs.table("csv_files"), runs))
     for files in backlog:
         load.run(files, rates)
@@ -145,7 +146,7 @@ class LatestTransactions:
 def upsert_transactions(spark: SparkSession, data_dir: str, root: str | None = None, batches: int = 3) -> DataFrame:
     """Merge the raw transactions, in a few batches, into the table of latest versions, and return that table."""
     inputs = Inputs(spark, data_dir)
-    latest = LatestTransactions(spark, root or new_folder(spark, "merged"))
+    latest = LatestTransactions(spark, root_or_trial(spark, root))
     rates, backlog = together(spark, lambda: inputs.rates, lambda: in_day_batches(inputs.raw(TRANSACTIONS), batches))
     for raw in backlog:
         latest.merge(raw, rates)
@@ -184,7 +185,7 @@ class ClicksByDay:
 
 def merge_late_clicks(spark: SparkSession, data_dir: str, root: str | None = None, batches: int = 3) -> DataFrame:
     """Merge the raw clicks, oldest delivery first, into the store by day of the click, and summarize it."""
-    clicks = ClicksByDay(spark, root or new_folder(spark, "merged"))
+    clicks = ClicksByDay(spark, root_or_trial(spark, root))
     for raw in in_day_batches(Inputs(spark, data_dir).raw(CLICKSTREAM), batches):
         clicks.merge(raw)
     return clicks.summary()

@@ -15,13 +15,12 @@ from quayline.operators import quality
 from quayline.operators.cleaning import count_copies, nan_to_null, typed, union_batches
 from quayline.plans.inputs import Inputs, per_dataset
 from quayline.plans.publishing import publish
-from quayline.runtime.alerts import log, warn_each
+from quayline.runtime.alerts import root_or_trial, warn_each
 from quayline.runtime.session import together
-from quayline.runtime.workspace import materialize, materialize_with, new_folder, observed, utc_today
+from quayline.runtime.workspace import materialize, materialize_with, utc_today
 from quayline.sinks.day_store import DayStore, published
 
 REQUIRED_CLICK_COLUMNS = tuple(CLICKSTREAM.columns)
-QUARANTINE_SCHEMA = f"{TRANSACTIONS.raw_schema}, reasons array<string>"
 METRICS_SCHEMA = (
     "dataset string, column_name string, row_count bigint, null_count bigint, blank_count bigint, "
     "invalid_count bigint, distinct_count bigint"
@@ -33,27 +32,6 @@ def check_missing(spark: SparkSession, data_dir: str, required: Sequence[str] =
     return quality.check_missing(Inputs(spark, data_dir).cleaned(CLICKSTREAM), required)
 
 
-def quarantine_transactions(
-    spark: SparkSession, data_dir: str, root: str | None = None, ingest_date: date | None = None
-) -> DataFrame:
-    """Publish the complete, convertible transactions, and keep the others as delivered, with their ``reasons``.
-
-    Returns the day's quarantine, as read back from ``<root>/quarantined_transactions``.
-    """
-    inputs = Inputs(spark, data_dir)
-    root, ingest_date = root or new_folder(spark, "published"), ingest_date or utc_today()
-    quarantine = DayStore(spark, root, "quarantined_transactions", QUARANTINE_SCHEMA)
-    judged = quality.with_rejection_reasons(inputs.raw(TRANSACTIONS), inputs.rates)
-    rejected, seen = observed(judged.where("size(reasons) > 0"), rows=F.count("*"))
-    passed, _ = together(
-        spark,
-        lambda: publish(typed(judged.where("size(reasons) = 0")), TRANSACTIONS, inputs.rates, root, ingest_date),
-        lambda: quarantine.write_day(rejected, ingest_date),
-    )
-    log.info("transactions: %d rows passed and %d were quarantined", passed.extracted, seen.get["rows"])
-    return quarantine.read([ingest_date]).drop("ingest_date")
-
-
 def expected_totals(raw: DataFrame) -> DataFrame:
     """Per currency: the raw rows and amounts, and how many rows cleaning should remove for which reason."""
     as_written = typed(count_copies(nan_to_null(raw.select(TRANSACTIONS.columns))))
@@ -92,7 +70,7 @@ def reconcile_transactions(
 ) -> DataFrame:
     """Publish the cleaned transactions, and check them per currency against totals taken from the raw rows."""
     inputs = Inputs(spark, data_dir)
-    root, ingest_date = root or new_folder(spark, "published"), ingest_date or utc_today()
+    root, ingest_date = root_or_trial(spark, root), ingest_date or utc_today()
     _, expected = together(
         spark,
         lambda: publish(inputs.typed(TRANSACTIONS), TRANSACTIONS, inputs.rates, root, ingest_date),
@@ -107,7 +85,7 @@ def daily_quality_metrics(spark: SparkSession, data_dir: str, root: str | None =
     A rerun replaces the days that it covers and keeps the others.
     """
     inputs = Inputs(spark, data_dir)
-    store = DayStore(spark, root or new_folder(spark, "quality"), "quality_metrics", METRICS_SCHEMA, "landed_on")
+    store = DayStore(spark, root_or_trial(spark, root), "quality_metrics", METRICS_SCHEMA, "landed_on")
     metrics = per_dataset(lambda dataset: quality.delivery_metrics(inputs.raw(dataset), dataset, inputs.rates))
     store.write_days(metrics)
     return store.read().select(metrics.columns)

@@ -14,8 +14,8 @@ from quayline.functions.times import end_of_day, utc_date
 from quayline.operators.currency import QUOTED_CURRENCIES, RateTimeline, convert_currency, rate_lookup, restate_in
 from quayline.operators.sequences import as_of_join, with_previous
 from quayline.plans.inputs import Inputs
+from quayline.runtime.alerts import root_or_trial
 from quayline.runtime.session import together
-from quayline.runtime.workspace import new_folder
 from quayline.sinks.merge_table import MergeTable
 from quayline.sources.rates import (
     RESPONSE_ORDER,
@@ -106,7 +106,7 @@ def rate_history(spark: SparkSession, data_dir: str, root: str | None = None) ->
         .withColumn("age_days", F.datediff("rate_date", utc_date("fetched_at")))
         .select("*", F.explode("rates").alias("currency", "rate"))
     )
-    table = MergeTable(spark, f"{root or new_folder(spark, 'rates')}/rate_history", RATE_HISTORY_SCHEMA)
+    table = MergeTable(spark, f"{root_or_trial(spark, root)}/rate_history", RATE_HISTORY_SCHEMA)
     table.replace(quotes)
     return table.read()
 

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from quayline.datasets import CLICKSTREAM, TRANSACTIONS, Dataset
 from quayline.plans.inputs import labelled, run_per_dataset
-from quayline.runtime.alerts import log
+from quayline.runtime.alerts import append_log, log
 from quayline.runtime.session import small_frame
 from quayline.runtime.workspace import utc_today
 from quayline.sinks.compaction import TARGET_FILE_BYTES, Compaction
 from quayline.sinks.day_store import published
-from quayline.sinks.ledger import append_log
 from quayline.sinks.warehouse import WarehouseTable
 
 
@@ -72,14 +71,15 @@ def expire_partitions(spark: SparkSession, root: str, today: date | None = None,
     return run_per_dataset(spark, expire)
 
 
-def export_to_warehouse(spark: SparkSession, root: str, namespace: str) -> DataFrame:
+def export_to_warehouse(spark: SparkSession, root: str, namespace: str, remove_absent: bool = False) -> DataFrame:
     """Bring the tables ``<namespace>.transactions`` and ``<namespace>.clickstream`` up to date with ``root``.
 
     The namespace may be in any catalog that the session knows. Returns each ingest day's rows on both sides and
-    whether it was ``loaded`` or ``unchanged``.
+    whether it was ``loaded`` or ``unchanged``. A day that is no longer published is ``only_in_warehouse``, or
+    ``removed`` from there with ``remove_absent``.
     """
 
     def export(dataset: Dataset) -> DataFrame:
-        return WarehouseTable(published(spark, root, dataset), f"{namespace}.{dataset.name}").sync()
+        return WarehouseTable(published(spark, root, dataset), f"{namespace}.{dataset.name}").sync(remove_absent)
 
     return run_per_dataset(spark, export)

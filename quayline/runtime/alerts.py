@@ -1,28 +1,48 @@
-"""Warnings about the data, sent through the standard ``logging`` module."""
+"""Warnings about the data, sent through the standard ``logging`` module, and the lasting log tables of a root."""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from quayline.runtime.workspace import new_folder
+from quayline.runtime.workspace import new_folder, new_run_id
+from quayline.sinks.parquet import gathered, write_parquet
 
 log = logging.getLogger("quayline")
 
-MAX_LOG_LINES = 1_000
 
+def append_log(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Add a run's entries to the log table ``<root>/_logs/<name>``, and return them as stored."""
+    path = f"{root.rstrip('/')}/_logs/{name}/run_id={new_run_id()}"
+    write_parquet(gathered(df), path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-def warn_each(findings: DataFrame, message: str) -> None:
-    """Report every row of ``findings``, filling the message's ``{column}`` fields from it.
 
-    A log is no place for millions of lines. Past ``MAX_LOG_LINES`` the whole list is written to the shared
-    folder, and the log says where. That reads the findings again, so costly ones should be materialized first.
+def warn_each(findings: DataFrame, message: str) -> int:
+    """Warn of every row of ``findings``, filling the message's ``{column}`` fields from it, and return their number.
+
+    They are fetched a partition at a time, so there may be any number.
     """
-    head = findings.orderBy(*findings.columns).limit(MAX_LOG_LINES + 1).collect()
-    for finding in head[:MAX_LOG_LINES]:
+    count = 0
+    for finding in gathered(findings).sortWithinPartitions(*findings.columns).toLocalIterator():
         log.warning("%s", message.format(**finding.asDict()))
-    if len(head) > MAX_LOG_LINES:
-        folder = new_folder(findings.sparkSession, "warnings")
-        findings.hint("rebalance").write.json(folder)
-        log.warning("There are more warnings like this. The full list is in %s", folder)
+        count += 1
+    return count
+
+
+def report(findings: DataFrame, message: str, root: str | None, name: str) -> None:
+    """Warn of every finding and, given a root, have the executors add all of them to its log table ``name``.
+
+    That reads the findings twice, so costly ones should be materialized first.
+    """
+    if warn_each(findings, message) and root is not None:
+        append_log(findings, root, name)
+
+
+def root_or_trial(spark: SparkSession, root: str | None) -> str:
+    """The root that a job writes to. A job that is given none makes a trial run in the shared working folder."""
+    if root is None:
+        root = new_folder(spark, "trial")
+        log.warning("No root was given, so this is a trial run. Its output in %s is not meant to last.", root)
+    return root

@@ -25,6 +25,8 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_STEPS_AT_ONCE = 8
+
 _lock = threading.Lock()
 _holders: Counter[tuple[int, str]] = Counter()
 _originals: dict[tuple[int, str], str | None] = {}
@@ -63,12 +65,27 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                     spark.conf.set(key, original)
 
 
+def read_with(spark: SparkSession, values: Mapping[str, str], read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """A frame of this session whose scan keeps settings of its own, whenever it runs and whatever it is combined with.
+
+    A file scan takes its settings from the session that opened it, so a copy of the session does that.
+    """
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(values))
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(dataset.ofRows(spark._jsparkSession, read(own)._jdf.queryExecution().analyzed()), spark)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size. For a scan it is that of the files."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Submit independent steps at once, so that the tail of one does not leave the cluster idle.
+    """Submit independent steps side by side, so that the tail of one does not leave the cluster idle.
 
     Returns their results in order. A failure is raised after all of them have ended.
     """
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
 

@@ -51,7 +51,7 @@ def new_run_id() -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder: the output root of a job that was given none."""
+    """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{label}-{new_run_id()}"
 
 

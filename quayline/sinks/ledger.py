@@ -1,4 +1,4 @@
-"""Small tables that only grow: run logs, the ledger of handled files, and rows that were set aside."""
+"""Tables that only grow: the ledger of handled files, and rows that were set aside."""
 
 from __future__ import annotations
 
@@ -19,13 +19,6 @@ def _read_if_any(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
-def append_log(df: DataFrame, root: str, name: str) -> DataFrame:
-    """Add a run's entries to the log table ``<root>/_logs/<name>``, and return them as stored."""
-    path = f"{root.rstrip('/')}/_logs/{name}/run_id={new_run_id()}"
-    write_parquet(gathered(df), path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 class FileLedger:
     """The lasting record of every file handled under a root, with its status and its number of records."""
 

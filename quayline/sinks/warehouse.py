@@ -9,6 +9,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 
 from quayline.errors import ReconciliationError
+from quayline.runtime.alerts import log
 from quayline.runtime.filesystem import StateFile
 from quayline.runtime.session import empty_frame, settings, small_frame, together
 from quayline.sinks.day_store import DayStore
@@ -26,10 +27,11 @@ class WarehouseTable:
         self.table = table
         self._state = StateFile(store.spark, f"{store.root}/_state/warehouse/{quote(table, safe='')}")
 
-    def sync(self) -> DataFrame:
+    def sync(self, remove_absent: bool = False) -> DataFrame:
         """Load the days that are new or whose files changed since the last export, and compare the row counts.
 
-        Days are noted as exported only once the counts agree, so a failed export is made up by the next.
+        Days are noted as exported only once the counts agree, so a failed export is made up by the next. Days that the
+        store does not have, such as expired ones, are ``only_in_warehouse``, or ``removed`` with ``remove_absent``.
         """
         exported = self._state.load() if self.spark.catalog.tableExists(self.table) else {}
         files, published = together(self.spark, self.store.file_sizes().collect, self.store.row_counts)
@@ -37,18 +39,28 @@ class WarehouseTable:
         changed = [day for day, fingerprint in fingerprints.items() if exported.get(day.isoformat()) != fingerprint]
         self._load([day for day in changed if published[day]], emptied=[day for day in changed if not published[day]])
 
-        found = dict(self.spark.table(self.table).groupBy(self.store.day_column).count().collect())
+        found = self._row_counts()
+        absent = sorted(found.keys() - published.keys())
+        if absent and remove_absent:
+            self._load([], emptied=absent)
+            found = self._row_counts()
+        elif absent:
+            log.warning("%s has %d days that are not in %s", self.table, len(absent), self.store.path)
         if differing := [day for day, rows in published.items() if found.get(day, 0) != rows]:
             self._state.save({})
             raise ReconciliationError(f"{len(differing)} days of {self.table} differ from {self.store.path}.")
         self._state.save({day.isoformat(): fingerprint for day, fingerprint in fingerprints.items()})
         outcomes = {day: "loaded" if day in changed else "unchanged" for day in published}
+        outcomes |= dict.fromkeys(absent, "removed" if remove_absent else "only_in_warehouse")
         return small_frame(
             self.spark,
-            [(day, outcomes[day], rows, found.get(day, 0)) for day, rows in published.items()],
+            [(day, outcome, published.get(day, 0), found.get(day, 0)) for day, outcome in outcomes.items()],
             f"{self.store.day_column} date, outcome string, published_rows bigint, warehouse_rows bigint",
         )
 
+    def _row_counts(self) -> dict[date, int]:
+        return dict(self.spark.table(self.table).groupBy(self.store.day_column).count().collect())
+
     def _load(self, days: Sequence[date], emptied: Sequence[date]) -> None:
         column = self.store.day_column
         schema = f"{self.store.schema}, {column} date"

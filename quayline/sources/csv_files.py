@@ -1,11 +1,12 @@
-"""Landed CSV files, each with headers of its own.
+"""CSV files, each with headers of its own.
 
-Spark's CSV source applies one schema by position to all files and cannot refuse a file as a whole, so this reader
-works on the files' bytes with built-in expressions. For files too large to be one value, see ``csv_reader``.
+Spark's CSV source applies one schema by position to all files and cannot refuse a file as a whole, so these readers
+work on the files' bytes with built-in expressions. For files too large to be one value, see ``csv_reader``.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -13,48 +14,41 @@ from pyspark.sql import functions as F
 
 from quayline.datasets import COMBINED_FIELDS, EVENT_TIME, Dataset
 from quayline.functions import csv_text
-from quayline.functions.values import null_if_token, parse_as
+from quayline.functions.columns import text_array
+from quayline.functions.values import TYPE_LADDER, null_if_token, parse_as, type_rank
 from quayline.operators.columns import compute_once
+from quayline.operators.joins import GroupSummary
 from quayline.runtime.workspace import materialize
 from quayline.sources import landed
 from quayline.sources.landed import FILE_COLUMNS
 
+# What a profile calls the types of ``TYPE_LADDER``.
+_PROFILE_TYPES = ("empty", "integer", "float", "text")
 
-def _inspect(files: DataFrame) -> DataFrame:
-    """Judge each file and cut it into ``blocks`` of records, in one pass over its text. The headers come first."""
-    cut = (
-        landed.with_size(files)
-        .withColumn("text", csv_text.decode("content"))
-        .withColumn("header_record", csv_text.first_record("text"))
-        .withColumn("headers", F.transform(csv_text.fields("header_record"), csv_text.unquote))
-        .withColumn("blocks", csv_text.blocks("text", F.array_size("headers")))
-    )
-    is_whole = F.element_at("blocks", -1) != ""
-    defect = F.when(is_whole, None).when(csv_text.is_blank("text"), "empty").otherwise("malformed")
-    judged = compute_once(landed.with_status(cut, defect), "found", F.struct("headers", "names", "status", "blocks"))
-    return judged.select(*files.drop("content").columns, "size_bytes", "found.*")
 
+class CsvReader(ABC):
+    """Turns files that are judged and cut into blocks of whole records into columns, cells or a profile."""
 
-class CsvFiles:
-    """Reads a table of landed CSV files."""
-
-    def __init__(self, files: DataFrame):
-        self._source = files
-        self._files = _inspect(files)
+    _files: DataFrame
 
+    @abstractmethod
     def verdicts(self) -> DataFrame:
-        in_full_blocks = (F.size("blocks").cast("bigint") - 1) * csv_text.BLOCK_RECORDS
-        with_headers = in_full_blocks + F.size(csv_text.records(F.element_at("blocks", -1)))
-        described = {"file_format": F.lit("csv"), "record_count": F.when(landed.is_readable(), with_headers - 1)}
-        return self._files.withColumns(described).drop("blocks")
+        """One row per file, as ``landed.LandedFiles`` describes."""
 
-    def warn_of_refused(self) -> None:
-        landed.warn_of_refused_files(materialize(landed.refused(self._files)))
+    @abstractmethod
+    def _blocks(self, files: DataFrame) -> DataFrame:
+        """Repeat rows of ``_files`` for each ``block`` of their text, and say whether it ``has_headers``."""
+
+    def warn_of_refused(self, root: str | None = None) -> None:
+        landed.warn_of_refused_files(materialize(landed.refused(self._files)), root)
 
     def records(self, dataset: Dataset) -> DataFrame:
-        texts = self.columns(landed.is_accepted(dataset), {name: landed.place_of(name) for name in dataset.columns})
         typed = (parse_as(name, kind).alias(name) for name, kind in dataset.fields)
-        return texts.select("file_path", "landed_on", *typed)
+        return self.texts(dataset).select("file_path", "landed_on", *typed)
+
+    def texts(self, dataset: Dataset) -> DataFrame:
+        """The records of the dataset's accepted files, with its source columns still as text."""
+        return self.columns(landed.is_accepted(dataset), {name: landed.place_of(name) for name in dataset.columns})
 
     def scan(self) -> DataFrame:
         """The records of both datasets in one table. Numbers are typed, and the time is left as ``time_text``."""
@@ -73,8 +67,15 @@ class CsvFiles:
         texts = records.withColumns({name: csv_text.unquote(F.get("fields", name)) for name in places})
         return texts.select(*FILE_COLUMNS, *(null_if_token(name).alias(name) for name in places))
 
+    def aligned(self, condition: Column, layouts: GroupSummary) -> DataFrame:
+        """Like ``columns``, but with one array of ``values``, for the names in the ``layout`` of the file's group."""
+        files = layouts.joined_to(self._files.where(condition), "inner")
+        files = files.withColumn("places", F.transform("layout", landed.place_of)).drop("layout")
+        records = self._split(files).where("NOT is_header")
+        return records.select(*FILE_COLUMNS, _values_at(F.col("places")).alias("values"))
+
     def cells(self, condition: Column, expected: Column | None = None) -> DataFrame:
-        """One row per record and column of the files that meet the condition, with ``column_name`` and ``value``.
+        """One row per record and column of the files that meet the condition: ``place``, ``column_name``, ``value``.
 
         Each column also gets one null ``is_header`` cell, so it shows even if its file has no records. ``expected``
         is an array of names to be listed in any case. Those that a file does not have are marked ``is_lacking``.
@@ -85,16 +86,92 @@ class CsvFiles:
         texts = cells.withColumn("value", F.when(~F.col("is_header"), csv_text.unquote(F.get("fields", "place"))))
         return texts.select(
             *FILE_COLUMNS,
-            "column_name",
-            "is_header",
+            *("place", "column_name", "is_header"),
             (F.col("place") >= F.col("width")).alias("is_lacking"),
             null_if_token("value").alias("value"),
         )
 
+    def profile(self) -> DataFrame:
+        """Per readable file and header: the kind of its values, its nulls, and the file's row counts.
+
+        Columns of numbers are compared by value, so duplicates are counted in a second pass, once the kinds are known.
+        """
+        columns = self.cells(landed.is_readable()).groupBy("file_path", "place")
+        columns = columns.agg(
+            F.max(type_rank("value")).alias("rank"), F.count("value").alias("filled"), (F.count("*") - 1).alias("rows")
+        )
+        kinds = columns.groupBy("file_path").agg(
+            F.sort_array(F.collect_list(F.struct("place", "rank", "filled"))).alias("columns"),
+            F.max("rows").alias("row_count"),
+            F.lit(1).alias("files"),
+        )
+        kinds = GroupSummary(kinds, ["file_path"], "files")
+
+        values = F.zip_with(_values_at(F.col("columns.place")), "columns.rank", _comparable)
+        records = self._split(kinds.joined_to(self._files, "inner")).where("NOT is_header")
+        distinct = records.select("file_path", values.alias("values")).distinct().groupBy("file_path").count()
+        files = kinds.joined_to(self._files.select("file_path", "headers"), "inner").join(distinct, "file_path", "left")
+        return files.select("*", F.inline("columns")).select(
+            "file_path",
+            (F.col("place") + 1).alias("position"),
+            F.get("headers", "place").alias("header"),
+            F.get(text_array(_PROFILE_TYPES), "rank").alias("data_type"),
+            (F.col("row_count") - F.col("filled")).alias("null_count"),
+            "row_count",
+            (F.col("row_count") - F.zeroifnull("count")).alias("duplicate_count"),
+        )
+
     def _split(self, files: DataFrame) -> DataFrame:
-        """Records as arrays of ``fields``. The blocks of a bulk export may be parsed by many tasks."""
+        """Records as arrays of ``fields``."""
+        records = self._blocks(files).select("*", F.posexplode(csv_text.records("block")).alias("record_no", "record"))
+        is_header = F.expr("has_headers AND record_no = 0")
+        return records.withColumns({"is_header": is_header, "fields": csv_text.fields("record")})
+
+
+class CsvFiles(CsvReader):
+    """Reads a table of landed CSV files. The blocks of a bulk export may be parsed by many tasks."""
+
+    def __init__(self, files: DataFrame):
+        self._source = files
+        self._files = _inspect(files)
+
+    def verdicts(self) -> DataFrame:
+        in_full_blocks = (F.size("blocks").cast("bigint") - 1) * csv_text.BLOCK_RECORDS
+        with_headers = in_full_blocks + F.size(csv_text.records(F.element_at("blocks", -1)))
+        described = {"file_format": F.lit("csv"), "record_count": F.when(landed.is_readable(), with_headers - 1)}
+        return self._files.withColumns(described).drop("blocks")
+
+    def _blocks(self, files: DataFrame) -> DataFrame:
         blocks = files.select("*", F.posexplode("blocks").alias("block_no", "block")).drop("blocks")
         blocks = landed.spread(blocks, self._source, "file_path", "block_no")
-        records = blocks.select("*", F.posexplode(csv_text.records("block")).alias("record_no", "record"))
-        is_header = F.expr("block_no = 0 AND record_no = 0")
-        return records.withColumns({"is_header": is_header, "fields": csv_text.fields("record")})
+        return blocks.withColumn("has_headers", F.col("block_no") == 0)
+
+
+def _inspect(files: DataFrame) -> DataFrame:
+    """Judge each file and cut it into ``blocks`` of records, in one pass over its text. The headers come first."""
+    cut = (
+        landed.with_size(files)
+        .withColumn("text", csv_text.decode("content"))
+        .withColumn("header_record", csv_text.first_record("text"))
+        .withColumn("headers", F.transform(csv_text.fields("header_record"), csv_text.unquote))
+        .withColumn("blocks", csv_text.blocks("text", F.array_size("headers")))
+    )
+    is_whole = F.element_at("blocks", -1) != ""
+    defect = F.when(is_whole, None).when(csv_text.is_blank("text"), "empty").otherwise("malformed")
+    judged = compute_once(landed.with_status(cut, defect), "found", F.struct("headers", "names", "status", "blocks"))
+    return judged.select(*files.drop("content").columns, "size_bytes", "found.*")
+
+
+def _values_at(places: Column) -> Column:
+    """The text of a record's ``fields`` at these places, with null for null tokens and lacking fields."""
+    texts = F.transform(places, lambda place: csv_text.unquote(F.get("fields", place)))
+    return F.transform(texts, null_if_token)
+
+
+def _comparable(value: Column, rank: Column) -> Column:
+    """One spelling for each value of a column of that rank. Adding zero takes the sign off a negative zero."""
+    return (
+        F.when(rank == TYPE_LADDER.index("bigint"), value.try_cast("bigint").cast("string"))
+        .when(rank == TYPE_LADDER.index("double"), (value.try_cast("double") + 0.0).cast("string"))
+        .otherwise(value)
+    )

@@ -1,68 +1,155 @@
-"""Headed CSV files read in place by Spark's own reader, which splits a file of any size among tasks."""
+"""Headed CSV files of any size, read where they lie by many tasks each, quoted line breaks included.
+
+Files are cut into ranges of bytes. A first pass finds what each range does to the state of the quotes. Chaining these
+small summaries tells where the first record of every range begins, and from there on the ranges are independent.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from quayline.errors import SchemaError
 from quayline.functions import csv_text
-from quayline.functions.columns import quoted
-from quayline.functions.values import TYPE_LADDER, null_if_token, parse_as, type_rank
+from quayline.functions.columns import quoted, text_array
+from quayline.functions.values import TYPE_LADDER, parse_as, type_rank
 from quayline.operators.cleaning import standard_names
+from quayline.operators.columns import compute_once
+from quayline.operators.profiling import PREVIEW_ROWS
+from quayline.runtime.workspace import materialize
+from quayline.sources import csv_quotes, landed
+from quayline.sources.csv_files import CsvReader
+from quayline.sources.folders import MAX_CONTENT_BYTES, Folder
 
-# Where Spark leaves the text of a record that has more or fewer fields than there are headers.
-_UNEVEN_RECORD = "_Uneven Record"
+RANGE_BYTES = 2**20
 
 
-def _read_fields(spark: SparkSession, paths: list[str], multiline: bool) -> DataFrame:
-    """All fields as text under their standard names. A short record ends in nulls, and a long one fails the read."""
-    dialect = {"escape": '"', "multiLine": multiline}
-    # Spark renames headers that are empty or differ only in case, so they are taken from the first record as written.
-    first_record = spark.read.csv(paths, **dialect).first()
-    if first_record is None:
-        raise SchemaError(f"There are no headers in {paths}.")
-    headers = [header or "" for header in first_record]
-    names = standard_names(headers)
+class CsvExports(CsvReader):
+    """Reads ``Folder.exports``. Each file is judged as a whole, once, on construction, as a landed one would be."""
 
-    schema = StructType([StructField(header, StringType()) for header in [*headers, _UNEVEN_RECORD]])
-    reader = spark.read.options(header=True, enforceSchema=False, columnNameOfCorruptRecord=_UNEVEN_RECORD, **dialect)
-    records = reader.csv(paths, schema).toDF(*names, _UNEVEN_RECORD)
-    # The message names every field, since Spark counts a record's fields only if all of them are read.
-    beginning = F.concat_ws(",", *map(quoted, names))
-    failure = F.raise_error(F.concat(F.lit("A record has more fields than there are headers: "), beginning))
-    is_too_long = F.array_size(csv_text.fields(_UNEVEN_RECORD)) > len(names)
-    return records.where(F.when(is_too_long, failure).otherwise(True)).drop(_UNEVEN_RECORD)
+    def __init__(self, folder: Folder, exports: DataFrame, range_bytes: int = RANGE_BYTES):
+        self._folder = folder
+        self._ranges = materialize(self._judged(_record_ranges(folder, exports, range_bytes)))
+        has_records = F.col("records") > 0
+        found = self._ranges.groupBy("file_path").agg(
+            F.bool_and("is_sound").alias("is_sound"),
+            F.max("widest").alias("widest"),
+            F.sum("records").alias("records"),
+            F.min(F.when(has_records, F.struct("start", "first_record"))).alias("head"),
+        )
+        headers = F.transform(csv_text.fields("head.first_record"), csv_text.unquote)
+        files = exports.join(found, "file_path", "left").withColumn("headers", headers)
+        is_malformed = ~F.col("is_sound") | (F.col("widest") > F.array_size("headers"))
+        files = landed.with_status(files, F.when(is_malformed, "malformed").when(F.isnull("head"), "empty"))
+        files = files.withColumn("record_count", F.when(landed.is_readable(), F.col("records") - 1))
+        self._files = materialize(files.select(*landed.VERDICT_COLUMNS, F.col("head.start").alias("header_start")))
 
+    def verdicts(self) -> DataFrame:
+        return self._files.drop("header_start").withColumn("file_format", F.lit("csv"))
 
-def _infer_types(texts: DataFrame) -> dict[str, str]:
-    """The narrowest type that holds all values of each column. A column without values stays text."""
-    ranks = texts.select([F.max(type_rank(quoted(name))) for name in texts.columns]).first()
-    return {name: TYPE_LADDER[rank] if rank else "string" for name, rank in zip(texts.columns, ranks, strict=True)}
+    def preview(self, n: int = PREVIEW_ROWS) -> DataFrame:
+        """The first records of each readable file, unconverted: ``record_no``, ``headers`` and ``cells``."""
+        before = F.sum("records").over(Window.partitionBy("file_path").orderBy("start")) - F.col("records")
+        first = self._ranges.select("file_path", "start", "stop", before.alias("before")).where(F.col("before") <= n)
+        blocks = self._read(first.join(self._files.where(landed.is_readable()), "file_path"))
+        records = blocks.select("*", F.posexplode(csv_text.records("block")).alias("place", "record")).select(
+            (F.col("before") + F.col("place")).cast("int").alias("record_no"),
+            "headers",
+            F.transform(csv_text.fields("record"), csv_text.unquote).alias("cells"),
+        )
+        return records.where(F.col("record_no").between(1, n)).orderBy("record_no")
+
+    def _blocks(self, files: DataFrame) -> DataFrame:
+        ranges = self._ranges.where(F.col("records") > 0).select("file_path", "start", "stop")
+        return self._read(ranges.join(files, "file_path")).withColumn("has_headers", F.expr("start = header_start"))
+
+    def _read(self, ranges: DataFrame) -> DataFrame:
+        """Append each range's text as ``block``. It is null if it is not UTF-8."""
+        text = csv_text.without_empty_start(csv_text.decode_lines("content"))
+        return compute_once(self._folder.read_ranges(ranges), "block", text).drop("content")
+
+    def _judged(self, ranges: DataFrame) -> DataFrame:
+        # A file that ends inside quotes is not read again, and neither is a record too long to be a value.
+        is_whole = ~F.col("stays_open") & (F.col("stop") - F.col("start") <= MAX_CONTENT_BYTES)
+        stop = F.when(is_whole, F.col("stop")).otherwise(F.col("start"))
+        ranges = ranges.withColumns({"is_whole": is_whole, "stop": stop})
+        cut = compute_once(self._read(ranges), "all", csv_text.records("block"))
+        return cut.select(
+            *("file_path", "start", "stop"),
+            (F.col("is_whole") & F.isnotnull("all")).alias("is_sound"),
+            F.array_size("all").alias("records"),
+            F.get("all", 0).alias("first_record"),
+            F.array_max(F.transform("all", lambda record: F.size(csv_text.fields(record)))).alias("widest"),
+        )
+
+
+def _record_ranges(folder: Folder, exports: DataFrame, range_bytes: int) -> DataFrame:
+    """Ranges from ``start`` to ``stop`` that hold whole records, unless a quote ``stays_open`` at their file's end."""
+    size = F.col("size_bytes")
+    start = F.explode(F.sequence(F.lit(0).cast("bigint"), size - 1, F.lit(range_bytes)))
+    ranges = exports.where(size > 0).select("file_path", "size_bytes", start.alias("start"))
+    ranges = folder.dealt_out(ranges.withColumn("stop", F.least(F.col("start") + range_bytes, size)))
+    surveys = ranges.mapInArrow(csv_quotes.survey_ranges, from_arrow_schema(csv_quotes.SURVEY))
+
+    # A range ends in the state of the last one that ends alike in both cases, turned over by each flip since.
+    in_file = Window.partitionBy("file_path").orderBy("start")
+    from_outside, from_inside = F.col("outside.ends_inside"), F.col("inside.ends_inside")
+    surveys = surveys.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(in_file) % 2 == 1)
+    settled = F.last(F.when(from_outside == from_inside, from_outside != F.col("flipped")), True).over(in_file)
+    surveys = surveys.withColumn("ends_inside", F.coalesce(settled, F.lit(False)) != F.col("flipped"))
 
+    outcome = F.when(F.lag("ends_inside").over(in_file), F.col("inside")).otherwise(F.col("outside"))
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = surveys.select(
+        *("file_path", "size_bytes"),
+        outcome["first_record"].alias("start"),
+        F.last("ends_inside").over(whole_file).alias("stays_open"),
+    )
+    stop = F.coalesce(F.lead("start").over(in_file), size)
+    return starts.where(F.isnotnull("start")).select("file_path", "start", stop.alias("stop"), "stays_open")
 
-def read_csv(
-    spark: SparkSession, paths: str | Sequence[str], schema: str | StructType | None = None, multiline: bool = False
-) -> DataFrame:
-    """Read files that share their headers, with standard column names and null tokens as nulls.
 
-    A ``schema`` picks and types columns by name, and unreadable values become null. Without one, a first pass
-    infers ``bigint``, ``double`` or ``string`` from all values. A file whose headers differ fails the read instead
-    of being misaligned: read it separately and use ``union_batches``. Set ``multiline`` if quoted fields hold line
-    breaks. They then all become LF, and each file is read by a single task.
+def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: str | StructType | None = None) -> DataFrame:
+    """Read files as one table, with columns matched by standard name and null tokens as nulls.
+
+    A ``schema`` picks and types columns, which every file must have, and unreadable values become null. Without one,
+    all columns of all files are taken, as ``bigint``, ``double`` or ``string``, whichever holds all their values. Empty
+    files add nothing. A malformed one fails the read, whereas ``CsvExports`` would set it aside.
     """
-    fields = _read_fields(spark, [paths] if isinstance(paths, str) else list(paths), multiline)
-    names = fields.columns
-    texts = fields.select([null_if_token(quoted(name)).alias(name) for name in names])
-
-    if schema is None:
-        types = _infer_types(texts)
-    else:
-        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        types = {field.name: field.dataType.simpleString() for field in declared}
-    if lacking := [name for name in types if name not in names]:
-        raise SchemaError(f"The files lack the columns {lacking}. They have {names}.")
-    return texts.select([parse_as(quoted(name), kind).alias(name) for name, kind in types.items()])
+    folder = Folder(spark, paths)
+    files = CsvExports(folder, folder.exports(None, ""))
+    verdicts = files.verdicts().where(F.col("status") != "empty")
+    if unusable := verdicts.where(~landed.has_usable_headers()).orderBy("file_path").first():
+        if unusable.status != "malformed":
+            standard_names(unusable.headers)
+        raise SchemaError(f"{unusable.file_path} is not UTF-8, ends inside quotes or has more fields than headers.")
+
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    names = _all_names(verdicts) if declared is None else declared.names
+    if verdicts.isEmpty():
+        raise SchemaError(f"There are no headers in {paths}.")
+    lacking = verdicts.select("file_path", F.array_except(text_array(names), "names").alias("names"))
+    if declared is not None and (file := lacking.where(F.size("names") > 0).orderBy("file_path").first()):
+        raise SchemaError(f"The headers of {file.file_path} lack the columns {file.names}.")
+
+    places = {f"field{number}": landed.place_of(name) for number, name in enumerate(names)}
+    texts = files.columns(landed.has_usable_headers(), places).select(*places).toDF(*names)
+    types = _infer_types(texts) if declared is None else [field.dataType.simpleString() for field in declared]
+    return texts.select([parse_as(quoted(name), kind).alias(name) for name, kind in zip(names, types, strict=True)])
+
+
+def _all_names(verdicts: DataFrame) -> list[str]:
+    """Every standard name, in the order of the files and of their columns."""
+    headers = verdicts.select("file_path", F.posexplode("names").alias("place", "name"))
+    firsts = headers.groupBy("name").agg(F.min(F.struct("file_path", "place")).alias("first"))
+    return [row.name for row in firsts.orderBy("first").collect()]
+
+
+def _infer_types(texts: DataFrame) -> list[str]:
+    """The narrowest type that holds all values of each column. A column without values stays text."""
+    ranks = texts.select([F.max(type_rank(quoted(name))) for name in texts.columns]).first()
+    return [TYPE_LADDER[rank] if rank else "string" for rank in ranks]

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from quayline.datasets import DATASETS, EVENT_TIME, Dataset
 from quayline.functions.columns import choose, text_array
 from quayline.functions.names import standard_name
-from quayline.runtime.alerts import warn_each
+from quayline.runtime.alerts import report
+from quayline.runtime.session import estimated_bytes
 
 FILE_COLUMNS = ("file_path", "dataset", "landed_on")
 VERDICT_COLUMNS = (*FILE_COLUMNS, "size_bytes", "status", "record_count", "headers", "names")
 
-# With this many Parquet files of the usual size, each core has more to read than the largest landed file can hold.
-_FILES_PER_CORE = 32
+# From this many stored bytes on, each core has more to read than a bulk export is likely to hold.
+_BYTES_PER_CORE = 128 * 2**20
 
 
 class LandedFiles(Protocol):
@@ -81,7 +82,7 @@ def is_accepted(dataset: Dataset | None = None) -> Column:
     return accepted if dataset is None else accepted & (F.col("dataset") == dataset.name)
 
 
-def place_of(name: str) -> Column:
+def place_of(name: str | Column) -> Column:
     """Where a standard name stands among the file's headers, from 0, or -1 if it is not among them."""
     return F.array_position("names", name).cast("int") - 1
 
@@ -98,13 +99,13 @@ def spread(df: DataFrame, source: DataFrame, *keys: str) -> DataFrame:
 
     The content of a large input is never shuffled.
     """
-    cores, stored_files = df.sparkSession.sparkContext.defaultParallelism, len(source.inputFiles())
-    return df.repartition(max(cores, stored_files), *keys) if stored_files < _FILES_PER_CORE * cores else df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, *keys) if estimated_bytes(source) < _BYTES_PER_CORE * cores else df
 
 
 def refused(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(~is_accepted()).select("file_path", "status")
 
 
-def warn_of_refused_files(verdicts: DataFrame) -> None:
-    warn_each(refused(verdicts), "File {file_path} is not accepted: {status}")
+def warn_of_refused_files(verdicts: DataFrame, root: str | None = None) -> None:
+    report(refused(verdicts), "File {file_path} is not accepted: {status}", root, "refused_files")

@@ -18,7 +18,7 @@ from quayline.errors import RatesError
 from quayline.functions.times import utc_date
 from quayline.functions.values import is_positive_finite
 from quayline.operators.columns import compute_once
-from quayline.runtime.alerts import warn_each
+from quayline.runtime.alerts import report
 from quayline.runtime.session import small_frame
 
 GOOD_RESPONSES_SCHEMA = "response_id bigint, fetched_at timestamp, rates map<string,double>"
@@ -121,7 +121,7 @@ def current_rates(responses: DataFrame) -> RateSnapshot:
     return RateSnapshot(*found)
 
 
-def warn_of_failed_responses(judged: DataFrame) -> None:
+def warn_of_failed_responses(judged: DataFrame, root: str | None = None) -> None:
     """Warn of the responses that ``judge_responses`` did not find ok."""
     failed = judged.where("status <> 'ok'").select(utc_date("fetched_at").alias("day"), "response_id", "status")
-    warn_each(failed, "Rate response {response_id} of {day} failed: {status}")
+    report(failed, "Rate response {response_id} of {day} failed: {status}", root, "failed_responses")

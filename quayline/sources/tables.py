@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline.datasets import CLICKSTREAM, TRANSACTIONS
+from quayline.runtime.session import read_with
 
 FILES_SCHEMA = "file_path string, dataset string, landed_on date, content binary"
+FILE_TABLES = {"csv": "csv_files", "xlsb": "workbook_files"}
 
 SCHEMAS = {
     "raw_transactions": TRANSACTIONS.raw_schema,
@@ -17,6 +21,9 @@ SCHEMAS = {
     "input_manifest": "file_path string, file_format string, dataset string, due_on date",
 }
 
+# Spark reads 4,096 rows at once, whatever their size, and a row of a file table is a whole file.
+_FEW_ROWS_AT_ONCE = {"spark.sql.parquet.columnarReaderBatchSize": "8"}
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies. It may be a file or a folder of files."""
@@ -24,12 +31,15 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    path = table_path(data_dir, table)
+    return _opened(spark, table, lambda session: session.read.schema(SCHEMAS[table]).parquet(path))
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, batch_bytes: int | None = None) -> DataFrame:
     """Follow a folder into which Parquet files of a table keep arriving, oldest file first."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    if batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(folder)
+    options = {"recursiveFileLookup": True} | ({} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes})
+    return _opened(spark, table, lambda session: session.readStream.load(folder, "parquet", SCHEMAS[table], **options))
+
+
+def _opened(spark: SparkSession, table: str, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    return read_with(spark, _FEW_ROWS_AT_ONCE, read) if table in FILE_TABLES.values() else read(spark)

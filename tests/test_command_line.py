@@ -57,3 +57,9 @@ def test_every_job_has_help_and_a_line_in_the_readme(name, capsys):
         cli.main([name, "--help"])
     assert "--result" in capsys.readouterr().out
     assert f"`{name}`" in (Path(__file__).parents[1] / "README.md").read_text()
+
+
+def test_a_job_that_writes_needs_a_root(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["run_etl", "--data-dir", "tables"])
+    assert "required: --root" in capsys.readouterr().err

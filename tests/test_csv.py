@@ -6,6 +6,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayline.datasets import TRANSACTIONS
 from quayline.errors import SchemaError
@@ -13,11 +14,12 @@ from quayline.functions import csv_text
 from quayline.functions.values import NULL_TOKENS
 from quayline.plans import files as file_jobs
 from quayline.sources.csv_files import CsvFiles
-from quayline.sources.csv_reader import read_csv
-from quayline.sources.folders import read_files
+from quayline.sources.csv_reader import CsvExports, read_csv
+from quayline.sources.folders import Folder, read_files
+from quayline.sources.landed import is_readable
 from quayline.sources.tables import FILES_SCHEMA
 from tests.made_up import CLICK_HEADERS, TRANSACTION_HEADERS, day
-from tests.support import frame, rows, utc
+from tests.support import frame, rows, utc, write_tables
 
 
 def csv_files(spark, dataset, *texts):
@@ -80,6 +82,31 @@ def test_stacked_tables_are_delivered_inside_the_root(spark, awkward_dir, root):
     assert (returns.columns, rows(returns)) == (["id", "reason"], rows([("1", "broken"), ("2", None)] * 2))
 
 
+def test_any_number_of_columns_is_stacked(spark, tmp_path, root):
+    text = ",".join(f"c{number}" for number in range(101)) + "\n1,2\n"
+    folder = write_tables(tmp_path, csv_files=[(f"{n}.csv", f"set{n}", day(0), text.encode()) for n in range(100)])
+    totals = file_jobs.union_batches(spark, folder, root).selectExpr("count(*)", "sum(row_count)", "sum(value_count)")
+    assert rows(totals) == [(10_100, 10_100, 200)] and len(spark.read.parquet(f"{root}/dataset=set99").columns) == 101
+
+
+@pytest.mark.parametrize("range_bytes", [1, 7, 40, 2**20])
+def test_files_read_in_ranges_equal_the_same_files_read_whole(spark, tmp_path, range_bytes):
+    draw = random.Random(range_bytes)
+    pieces = [b'"', b'""', b",", b"\n", b"\r\n", b"\r", b"a", b'\n"b\n,c"', b'"\n\n"', "é".encode(), "\ufeff".encode()]
+    starts = [b"", b"a,b,c,d\n", b'\xef\xbb\xbf\n\r\n"a\n",b,c\r\n', b"a,b,c,d\n", b"a,b\n\xff"]
+    files = {f"{n}.csv": draw.choice(starts) + b"".join(draw.choices(pieces, k=n % 30)) for n in range(150)}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    folder = Folder(spark, str(tmp_path))
+    in_ranges = CsvExports(folder, folder.exports("any", ".csv", day(0)), range_bytes)
+    whole = CsvFiles(frame(spark, [(name, "any", day(0), content) for name, content in files.items()], FILES_SCHEMA))
+    name = F.substring_index("file_path", "/", -1)
+    for view in (lambda reader: reader.verdicts(), lambda reader: reader.cells(is_readable())):
+        expected = view(whole).drop("headers", "names")
+        assert rows(view(in_ranges).withColumn("file_path", name).select(expected.columns)) == rows(expected)
+    assert 40 < whole.verdicts().where(is_readable()).count() < 110
+
+
 def test_reading_in_place_infers_types_from_all_values(spark, tmp_path):
     (tmp_path / "a.csv").write_text(' User ID,Amount,A.b,Void\n1,2,"c ""q""",NA\nNone,2.5,back\\,\n')
     df = read_csv(spark, str(tmp_path))
@@ -90,7 +117,7 @@ def test_reading_in_place_infers_types_from_all_values(spark, tmp_path):
 def test_reading_in_place_applies_a_schema_by_name(spark, tmp_path):
     text = 'Txn Time,Currency,Amount,User ID,Txn ID,Note\n09/01/2025 10:00,EUR,x,7.0,"a\nb",\n'
     (tmp_path / "a.csv").write_text(text)
-    df = read_csv(spark, str(tmp_path), TRANSACTIONS.schema, multiline=True)
+    df = read_csv(spark, str(tmp_path), TRANSACTIONS.schema)
     assert rows(df) == [("a\nb", 7, None, "EUR", utc("2025-09-01 10:00"))]
     with pytest.raises(SchemaError, match="lack the columns"):
         read_csv(spark, str(tmp_path), "device string")
@@ -99,26 +126,26 @@ def test_reading_in_place_applies_a_schema_by_name(spark, tmp_path):
 def test_reading_in_place_never_swaps_or_merges_columns(spark, tmp_path):
     for name, text in {"1.csv": "a,b\n1,2\n", "2.csv": "b,a\n2,1\n", "3.csv": "a,A\n1,2\n"}.items():
         (tmp_path / name).write_text(text)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, [f"{tmp_path}/1.csv", f"{tmp_path}/2.csv"]).collect()
+    assert rows(read_csv(spark, [f"{tmp_path}/1.csv", f"{tmp_path}/2.csv"])) == [(1, 2)] * 2
     with pytest.raises(SchemaError, match="'a' and 'A'"):
         read_csv(spark, f"{tmp_path}/3.csv")
 
 
-@pytest.mark.parametrize("multiline", [False, True])
-def test_reading_in_place_pads_short_records_and_refuses_long_ones(spark, tmp_path, multiline):
+def test_reading_in_place_pads_short_records_and_refuses_long_ones(spark, tmp_path):
     text = ',amount,currency\n0,"1,204.50"\n1,5,EUR\n'
     (tmp_path / "short.csv").write_text(text)
     (tmp_path / "long.csv").write_text(f"{text}2,1,204.50,EUR\n")
-    assert rows(read_csv(spark, f"{tmp_path}/short.csv", None, multiline)) == [(0, "1,204.50", None), (1, "5", "EUR")]
-    with pytest.raises(Exception, match="more fields than there are headers: 2,1,204.50"):
-        read_csv(spark, f"{tmp_path}/long.csv", "amount double", multiline).collect()
+    assert rows(read_csv(spark, f"{tmp_path}/short.csv")) == [(0, "1,204.50", None), (1, "5", "EUR")]
+    with pytest.raises(SchemaError, match="long.csv .* more fields than headers"):
+        read_csv(spark, f"{tmp_path}/long.csv", "amount double").collect()
 
 
 def test_a_folder_of_files_becomes_landed_files(spark, tmp_path):
     (tmp_path / "2025-10-28").mkdir()
     (tmp_path / "2025-10-28" / "a.csv").write_text(f"{TRANSACTION_HEADERS}\nT1,1,2,EUR,2025-10-01")
     (tmp_path / "notes.txt").write_text("not a table")
+    (tmp_path / "empty.csv").touch()
+    assert read_files(spark, str(tmp_path), "transactions", ".csv").where("length(content) = 0").count() == 1
     records = CsvFiles(read_files(spark, str(tmp_path), "transactions", ".csv")).records(TRANSACTIONS)
     assert rows(records.drop("file_path")) == [(day(1), "T1", 1, 2.0, "EUR", utc("2025-10-01"))]
     assert read_files(spark, f"{tmp_path}/absent", "transactions", ".csv").count() == 0

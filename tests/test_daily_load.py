@@ -1,18 +1,21 @@
 """The daily load from landed files, and the gates around it. All files here are made up for the tests."""
 
 import logging
+import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from quayline.datasets import CLICKSTREAM, TRANSACTIONS
 from quayline.errors import RatesError, ReconciliationError
-from quayline.plans import files, publishing, quality
+from quayline.plans import files, landing, publishing, quality, quarantine
 from quayline.plans.inputs import Inputs
-from quayline.sinks.day_store import published
+from quayline.runtime.workspace import utc_today
+from quayline.sinks.day_store import DayStore, published
 from tests import made_up
 from tests.made_up import day
-from tests.support import data_files, outcomes, rows, sql_rows, utc, write_tables
+from tests.support import data_files, outcomes, rows, sql_rows, stopping, utc, write_tables
 
 FILES = {
     "csv_files": made_up.landed(made_up.CSV_FILES, "csv"),
@@ -84,7 +87,7 @@ def test_publishing_fails_before_writing_without_rates(spark, tmp_path, root, jo
 
 def test_every_raw_row_is_either_quarantined_or_published(spark, awkward_dir, root, caplog):
     caplog.set_level(logging.INFO, "quayline")
-    rejected = quality.quarantine_transactions(spark, awkward_dir, root, day(0)).count()
+    rejected = quarantine.quarantine_transactions(spark, awkward_dir, root, day(0)).count()
     complete = """SELECT txn_id, user_id, amount, currency, txn_time, amount / rate
         FROM typed_transactions JOIN current_rates USING (currency)"""
     passed = [row for row in sql_rows(awkward_dir, complete) if None not in row]
@@ -120,3 +123,53 @@ def test_volumes_on_a_limit_are_ok_and_the_others_are_warned_of(spark, tmp_path,
     statuses = [row.status for row in found.orderBy("landed_on").collect()]
     assert statuses == ["no_baseline"] * 7 + ["ok", "ok", "low", "high", "missing", "ok"]
     assert sum("clickstream" in message for message in caplog.messages) == 3
+
+
+def test_every_refused_file_can_be_read_from_the_root(spark, tmp_path, root):
+    refused = [(f"{number}.csv", "transactions", day(0), b"a") for number in range(1_200)]
+    publishing.run_etl(spark, write_tables(tmp_path, csv_files=refused), root)
+    assert pq.read_table(f"{root}/_logs/refused_files")["status"].to_pylist() == ["missing_columns"] * 1_200
+
+
+def test_a_load_into_a_root_goes_to_today(spark, awkward_dir, root):
+    publishing.publish_clickstream(spark, awkward_dir, root)
+    assert published(spark, root, CLICKSTREAM).days() == [utc_today()]
+
+
+def test_a_folder_is_landed_once_and_can_then_be_audited_and_loaded(spark, tmp_path, root, caplog):
+    prefix = f"landing/clickstream/{day(0)}"
+    clicks = f"{made_up.CLICK_HEADERS}\n1".encode()
+    stored = {f"{prefix}/_a: %20.csv": clicks, f"{prefix}/b.csv": b"", f"{prefix}/c.xlsb": b"?"}
+    strays = [f"{prefix}/d.CSV", "landing/clickstream/2025-02-30/e.csv", "notes.txt"]
+    for name, content in (stored | dict.fromkeys(strays, b"x")).items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(content)
+    announced = [(name, "csv", None, None) for name in [*list(stored)[:2] * 2, "never.csv"]]
+    manifest = write_tables(tmp_path / "tables", input_manifest=announced) + "/input_manifest.parquet"
+
+    first, second = (rows(landing.land_folder(spark, root, str(tmp_path / "in"), manifest)) for _ in range(2))
+    assert first == second and [row[-1] for row in first] == ["ok", "empty", "missing", "unannounced"]
+    audit = files.audit_inputs(spark, root).select("file_path", "status")
+    assert rows(audit) == rows((row[1], row[-1]) for row in first)
+    tables = Inputs(spark, root).table("csv_files").union(Inputs(spark, root).table("workbook_files"))
+    assert dict(rows(tables.select("file_path", "content"))) == stored
+    assert {f"File {name} is not landed: its path is not {landing.LAYOUT}" for name in strays} <= set(caplog.messages)
+    shutil.copy(tmp_path / "tables" / "rate_responses.parquet", root)
+    assert outcomes(publishing.run_etl(spark, root, root))["clickstream"] == ("ok", 1, 0, 1, 1)
+
+
+def test_a_release_that_is_stopped_and_repeated_publishes_each_repaired_row_once(spark, tmp_path, root):
+    codes = {"A": ["EUR", "eur"], "B": [" eur", "Eur ", "eur"], "C": ["xxx"], None: ["usd"]}
+    raw = [(txn_id, 1, 5.0, code, "2025-10-27", day(0)) for txn_id, sent in codes.items() for code in sent]
+    folder = write_tables(tmp_path, raw_transactions=raw, rate_responses=[made_up.GOOD_RESPONSE])
+    quarantine.quarantine_transactions(spark, folder, root, day(0))
+    with stopping(DayStore, "exchange"):
+        quarantine.release_quarantine(spark, folder, root, ingest_date=day(1))
+    found = quarantine.release_quarantine(spark, folder, root, ingest_date=day(1))
+    assert rows(found) == [("EUR", 4, 0, 1, 10.0), ("USD", 1, 1, 0, None), ("XXX", 1, 1, 0, None)]
+    released = published(spark, root, TRANSACTIONS).read().select("txn_id", "ingest_date")
+    assert rows(released) == [("A", day(0)), ("B", day(1))]
+    assert rows(quarantine.quarantined(spark, root).read().select("currency")) == [("usd",), ("xxx",)]
+    complete = data_files(root)
+    quarantine.release_quarantine(spark, folder, root)
+    assert data_files(root) == complete

@@ -117,3 +117,11 @@ def test_late_clicks_touch_only_their_own_days_and_only_once(spark, tmp_path, ro
 def test_day_batches_cover_every_row_once(spark, tmp_path, batches):
     raw = Inputs(spark, write_tables(tmp_path, raw_clickstream=[click(n * n) for n in range(6)])).raw(CLICKSTREAM)
     assert rows(row for batch in in_day_batches(raw, batches) for row in rows(batch)) == rows(raw)
+
+
+def test_deliveries_after_a_complete_load_get_the_rates_of_their_time(spark, tmp_path, root):
+    responses = [GOOD_RESPONSE, (2, midnight(30), 200, rate_body(EUR=5))]
+    for loads in (1, 2):
+        tables = {"raw_transactions": [payment(0), payment(30)][:loads], "rate_responses": responses[:loads]}
+        found = deliveries.resume_etl(spark, write_tables(tmp_path / str(loads), **tables), root)
+    assert rows(found.select("ingest_date", "usd_total")) == [(day(0), 10.0), (day(30), 1.0)]

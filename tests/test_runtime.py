@@ -6,6 +6,9 @@ import pytest
 from quayline.errors import StorageError
 from quayline.runtime import alerts, workspace
 from quayline.runtime.session import settings, together
+from quayline.sources import landed
+from quayline.sources.tables import read_table, stream_table
+from tests.support import plan_of
 
 KEY = "spark.sql.parquet.outputTimestampType"
 
@@ -40,8 +43,32 @@ def test_settings_hold_until_the_last_block_ends_and_are_then_restored(spark):
     assert spark.conf.get(KEY, None) is None
 
 
-def test_findings_beyond_the_log_are_all_stored(spark, monkeypatch, caplog):
-    monkeypatch.setattr(alerts, "MAX_LOG_LINES", 2)
-    alerts.warn_each(spark.range(5), "Row {id} is 100% odd")
-    assert caplog.messages[:2] == ["Row 0 is 100% odd", "Row 1 is 100% odd"]
-    assert spark.read.json(caplog.messages[2].split()[-1]).count() == 5
+def test_every_finding_is_logged_and_stored(spark, root, caplog):
+    alerts.report(spark.range(1_200), "Row {id} is 100% odd", root, "odd_rows")
+    assert sorted(caplog.messages) == sorted(f"Row {number} is 100% odd" for number in range(1_200))
+    assert spark.read.parquet(f"{root}/_logs/odd_rows").count() == 1_200
+
+
+def test_a_job_without_a_root_says_that_it_is_a_trial(spark, caplog):
+    assert alerts.root_or_trial(spark, "given") == "given" and not caplog.messages
+    assert alerts.root_or_trial(spark, None) in caplog.text and "trial run" in caplog.text
+
+
+def test_landed_files_are_read_a_few_at_a_time_and_other_tables_are_not(spark, sample_dir):
+    def rows_per_batch(table):
+        scanned = read_table(spark, sample_dir, table).select("dataset")
+        assert scanned.sparkSession is spark and scanned.collect()
+        metrics = scanned._jdf.queryExecution().executedPlan().child().metrics()
+        return metrics.apply("numOutputRows").value() / metrics.apply("numInputBatches").value()
+
+    assert rows_per_batch("csv_files") <= 8 < rows_per_batch("input_manifest")
+
+
+@pytest.mark.parametrize("bytes_per_core, is_shuffled", [(2**27, True), (1, False)])
+def test_a_stream_batch_is_spread_by_its_size(spark, awkward_dir, root, monkeypatch, bytes_per_core, is_shuffled):
+    monkeypatch.setattr(landed, "_BYTES_PER_CORE", bytes_per_core)
+    plans = []
+    files = stream_table(spark, f"{awkward_dir}/csv_files.*", "csv_files").writeStream
+    writer = files.foreachBatch(lambda batch, _: plans.append(plan_of(landed.spread(batch, batch, "file_path"))))
+    writer.trigger(availableNow=True).start(checkpointLocation=root).awaitTermination()
+    assert ["Exchange" in plan for plan in plans] == [is_shuffled]

@@ -1,11 +1,12 @@
 import math
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from quayline.datasets import CLICKSTREAM, TRANSACTIONS
-from quayline.errors import ReconciliationError
-from quayline.plans import upkeep
+from quayline.errors import ReconciliationError, StorageError
+from quayline.plans import erasure, upkeep
 from quayline.runtime.filesystem import FileSystem
 from quayline.sinks import compaction
 from quayline.sinks.day_store import published
@@ -89,3 +90,36 @@ def test_export_loads_only_new_and_changed_days(spark, root, transactions):
     transactions.write_day(corrected.limit(0), day(1))
     assert export() == [(day(0), "loaded", 1, 1), (day(1), "loaded", 0, 0), (day(3), "unchanged", 1, 1)]
     assert rows(spark.table("exported.transactions")) == rows(transactions.read())
+
+    transactions.archive([day(0)], "expired")
+    assert export()[0] == (day(0), "only_in_warehouse", 0, 1)
+    assert rows(upkeep.export_to_warehouse(spark, root, "exported", remove_absent=True))[0][2:] == ("removed", 0, 0)
+    assert rows(spark.table("exported.transactions")) == rows(transactions.read())
+
+
+def test_compaction_keeps_columns_that_only_some_files_have(spark, root, clicks):
+    clicks.append(clicks.read([day(0)]).limit(3).selectExpr("*", "'a.csv' AS file_path", "map(1, 2) AS tags"))
+    before = rows(clicks.stored([day(0)]))
+    upkeep.compact_partitions(spark, root)
+    assert rows(clicks.stored([day(0)])) == before and len(data_files(clicks.day_path(day(0)))) == 1
+
+
+def test_erasure_reaches_the_archive_survives_a_stop_and_touches_nothing_else(spark, tmp_path, root):
+    store = published(spark, root, CLICKSTREAM)
+    for number, users in [(0, [1]), (0, [1, 2, None]), (1, [1, 3]), (2, [2])]:
+        store.write_day(frame(spark, [(user, "kept") for user in users], "user_id bigint, note string"), day(number))
+    untouched = data_files(store.day_path(day(2)))
+    (tmp_path / "ids.txt").write_text("1\n3\n\n1\n99\n")
+    arguments = spark, root, str(tmp_path / "ids.txt"), str(tmp_path / "handover")
+    with stopping(FileSystem, "move", 2):
+        erasure.erase_users(*arguments)
+
+    found = [row[1:] for row in rows(erasure.erase_users(*arguments))]
+    assert found == [(day(0), 2, 2, 1, 1, False), (day(1), 2, 0, 2, 0, True), (day(2), 1, 1, 1, 1, False)]
+    assert rows(store.stored([day(0)])) == [(2, "kept", day(0)), (None, "kept", day(0))]
+    assert data_files(store.day_path(day(2))) == untouched
+    tables = [pq.read_table(f"{root}/{path}") for path in data_files(root) if not path.startswith("_logs")]
+    assert {user for table in tables for user in table["user_id"].to_pylist()} == {2, None}
+    assert spark.read.parquet(f"{root}/_logs/erased_rows").where(f"folder = '{store.path}'").first().row_count == 2
+    with pytest.raises(StorageError, match="outside"):
+        erasure.erase_users(*arguments[:3], f"{root}/inside")
