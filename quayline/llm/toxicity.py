@@ -21,7 +21,7 @@ from quayline.functions.columns import ColumnOrName
 from quayline.llm.arrays import as_lists, distinct_pairs, offsets_of, owners_of, ranges, sigmoid
 from quayline.llm.batches import over_texts, sum_over_tasks, text_slices
 from quayline.llm.examples import binary_examples
-from quayline.llm.words import character_ngrams, folded, split_words
+from quayline.llm.words import Words, character_ngrams, folded, split_words
 from quayline.runtime.workspace import materialize, materialize_with
 
 NGRAM_ORDERS = (3, 4, 5, 6, 7, 8)
@@ -36,27 +36,31 @@ _SLICE_BYTES = 2**19
 
 @dataclass(frozen=True)
 class NgramFeatures:
-    """The hash ``buckets`` that serve as features. Each has its log-count ratio as its value where it is present."""
+    """The hash ``buckets`` that serve as features, with their log-count ``ratios``."""
 
     buckets: np.ndarray
     ratios: np.ndarray
 
-    def present_in(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted pairs of a text's number and the number of a feature that it has."""
-        wanted = np.zeros(2**HASH_BITS, bool)
-        wanted[self.buckets] = True
-        owners, buckets = _ngrams_present(texts, wanted)
-        return owners, np.searchsorted(self.buckets, buckets)
+    def found_in(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sorted pairs of a text and a feature in it, with the value: the ratio times 1 + ln(occurrences)."""
+        words, buckets, counts = _cut_up(texts)
+        is_feature = np.zeros(2**HASH_BITS, bool)
+        is_feature[self.buckets] = True
+        kept = is_feature[buckets]
+        features = np.searchsorted(self.buckets, buckets[kept])
+        counts = np.bincount(owners_of(counts)[kept], minlength=len(counts))
+        owners, features, times = _by_text(words.owners, words.codes, features, counts)
+        return owners, features, self.ratios[features] * (1 + np.log(times))
 
     def vectors(self, texts: pa.Array) -> pa.Array:
         """The features of each text in the stored form of a sparse MLlib vector."""
-        owners, features = self.present_in(texts)
+        owners, features, values = self.found_in(texts)
         counts = np.bincount(owners, minlength=len(texts))
         fields = [
             pa.array(np.zeros(len(texts), np.int8)),
             pa.array(np.full(len(texts), len(self.buckets), np.int32)),
             as_lists(features.astype(np.int32), counts),
-            as_lists(self.ratios[features], counts),
+            as_lists(values, counts),
         ]
         return pa.StructArray.from_arrays(fields, VectorUDT.sqlType().names)
 
@@ -70,14 +74,13 @@ class ToxicityModel:
     def score(self, text: ColumnOrName) -> Column:
         """The probability that a whole text is toxic. Null and empty texts get that of a text without any feature.
 
-        Features count by presence, so abuse weighs the same however much harmless text surrounds it.
+        Values are not divided by length, so abuse weighs the same however much harmless text surrounds it.
         """
         return over_texts(self._probabilities, "double", text, _SLICE_BYTES)
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
-        owners, features = self.features.present_in(texts)
-        margins = np.bincount(owners, (self.weights * self.features.ratios)[features], len(texts))
-        return pa.array(sigmoid(margins + self.intercept))
+        owners, features, values = self.features.found_in(texts)
+        return pa.array(sigmoid(np.bincount(owners, self.weights[features] * values, len(texts)) + self.intercept))
 
 
 def fit_toxicity_model(examples: DataFrame, max_features: int = 2**16, penalty: float = 1.0) -> ToxicityModel:
@@ -108,21 +111,23 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score("text") < threshold)
 
 
-def _ngrams_present(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted pairs of a text's number and a bucket that it fills. A word is cut up once for all its uses."""
+def _cut_up(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words, the buckets of each different one, and their number by word."""
     words = split_words(folded(texts))
-    buckets, counts = character_ngrams(words.vocabulary, NGRAM_ORDERS, HASH_BITS)
-    if wanted is not None:
-        kept = wanted[buckets]
-        buckets, counts = buckets[kept], np.bincount(owners_of(counts)[kept], minlength=len(counts))
-    owners, codes, _ = distinct_pairs(words.owners, words.codes)
-    filled = buckets[ranges(offsets_of(counts)[codes], counts[codes])]
-    return distinct_pairs(np.repeat(owners, counts[codes]), filled)[:2]
+    return words, *character_ngrams(words.vocabulary, NGRAM_ORDERS, HASH_BITS)
+
+
+def _by_text(
+    owners: np.ndarray, codes: np.ndarray, ngrams: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From the words of texts and the n-grams of words, the ``distinct_pairs`` of a text and an n-gram."""
+    return distinct_pairs(np.repeat(owners, counts[codes]), ngrams[ranges(offsets_of(counts)[codes], counts[codes])])
 
 
 def _add_presence(counts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
     for batch in text_slices(batches, _SLICE_BYTES):
-        owners, buckets = _ngrams_present(batch["text"])
+        words, *ngrams = _cut_up(batch["text"])
+        owners, buckets, _ = _by_text(*distinct_pairs(words.owners, words.codes)[:2], *ngrams)
         np.add.at(counts.ravel(), (batch["label"].to_numpy()[owners] << HASH_BITS) + buckets, np.int32(1))
 
 
