@@ -9,9 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayline.runtime.session import estimated_bytes
 from quayline.sources.tables import table_path
 
+# Less than the first is not worth a shuffle, and a file larger than the second has several row groups.
+_MIN_SPREAD_BYTES, _ROW_GROUP_BYTES = 4 * 2**20, 128 * 2**20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table with all the columns that it has."""
-    return spark.read.parquet(table_path(data_dir, table))
+    """A table with all the columns that it has. One that may lie in too few row groups is dealt out to all cores."""
+    rows, cores = spark.read.parquet(table_path(data_dir, table)), spark.sparkContext.defaultParallelism
+    is_small = _MIN_SPREAD_BYTES < estimated_bytes(rows) < _ROW_GROUP_BYTES * cores / 2
+    return rows.repartition(cores) if is_small and len(rows.inputFiles()) < cores / 2 else rows

@@ -12,7 +12,6 @@ from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem as ArrowFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from quayline.errors import StorageError
 from quayline.operators.joins import GroupSummary
 from quayline.runtime.filesystem import FileSystem
+from quayline.runtime.storage import locate
 from quayline.runtime.workspace import materialize
 
 MIN_REVISIT_BYTES = 100
@@ -72,7 +72,7 @@ def write_warc(
 def _write_archive(folder: str, date: str, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
-    files, path = ArrowFileSystem.from_uri(quote(folder, safe=":/@"))
+    files, path = locate(folder)
     files.create_dir(path)
     name = f"part-{TaskContext.get().partitionId():05}.warc.gz"
     unfinished, records = f"{path}/_{name}.{uuid.uuid4().hex}", 0
