@@ -78,3 +78,9 @@ def band_width(similarity: float, risk: float) -> int:
     """The most registers per band with which sets of that similarity share no band at most as often as ``risk``."""
     safe = (width for width in range(1, BUCKETS + 1) if (1 - similarity**width) ** (BUCKETS // width) <= risk)
     return max(safe, default=1)
+
+
+def band_hashes(registers: np.ndarray, width: int) -> np.ndarray:
+    """For each row, a hash of each band of ``width`` registers."""
+    bands = registers[:, : BUCKETS // width * width].reshape(len(registers), -1, width)
+    return bands @ scrambled(np.arange(1, width + 1, dtype=np.uint64))

@@ -1,15 +1,16 @@
 """Groups of near copies: HyperMinHash bands propose, corrected estimates sift, and the full shingle sets decide.
 
 Documents with the same set are one node. Nodes that agree in a band share a bucket, and the pairs of a bucket are never
-listed. Each member is first compared with the bucket's earliest one, which joins a group of near copies in linear time.
-Only buckets that still span several groups are searched further, in tiles of bounded size, and only across groups. So
-the groups are those that comparing all pairs of every bucket would give.
+listed. Its earliest node is its pivot, and all buckets of one pivot form a star. Each member is first compared with the
+pivot, which joins a group of near copies in linear time. Only stars that still span several groups are searched
+further, in tiles of bounded size, and only across groups. So the groups are those that all pairs of each bucket give.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from quayline.operators.graphs import connected_components
 from quayline.operators.joins import GroupSummary
 from quayline.runtime.workspace import materialize, materialize_with
 
-# A tile holds two blocks of a bucket. This many shingles fill a block, with a fixed addition for each member.
+# A tile holds two blocks of a star. This many shingles fill a block, with a fixed addition for each member.
 BLOCK_SHINGLES = 2**20
 _MEMBER_OVERHEAD = 512
 
@@ -52,7 +53,7 @@ class Likeness:
         if self.shingle_words < 1 or not 0 < self.similarity <= 1 or not 0 < self.risk < 1:
             raise ValueError("shingle_words must be at least 1, similarity in (0, 1] and risk in (0, 1).")
 
-    @property
+    @cached_property
     def band_width(self) -> int:
         return hyperminhash.band_width(self.similarity, self.risk)
 
@@ -90,13 +91,15 @@ class Likeness:
         nodes, groups, sizes = (tile[name].to_numpy().copy() for name in ("node", "group", "n_shingles"))
         registers, answers = _matrix(tile["registers"].combine_chunks()), tile["answers"].to_numpy()
         shingles, offsets = tile["shingles"].combine_chunks().flatten().to_numpy(), offsets_of(sizes)
-        band, width = tile["band"][0].as_py(), self.band_width
-        earlier_bands = registers[:, : band * width].reshape(len(nodes), band, width)
+        bands = hyperminhash.band_hashes(registers, self.band_width)
         sources, targets = [], []
         for one in np.flatnonzero(tile["asks"].to_numpy()):
             others = np.flatnonzero(answers & (groups != groups[one]))
-            # A pair is left to the first band that it shares.
-            others = others[~(earlier_bands[others] == earlier_bands[one]).all(axis=2).any(axis=1)]
+            # A pair is left to the star of the first band that it shares.
+            agree = bands[others] == bands[one]
+            others = others[agree.any(axis=1) & np.isin(agree.argmax(axis=1), tile["bands"][one].values)]
+            if not len(others):
+                continue
             others = others[self._plausible(registers[one], registers[others], sizes[one], sizes[others])]
             theirs = shingles[ranges(offsets[others], sizes[others])]
             found = positions_in(shingles[offsets[one] : offsets[one + 1]], theirs)
@@ -177,18 +180,16 @@ def _with_leaders(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _groups(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """The ``group`` of each ``node`` that has a link. It is the number of one of the group's nodes."""
-    members = _shared_buckets(nodes, likeness)
+    members = _star_members(nodes, likeness)
     candidates = materialize(nodes.join(members.select("node").distinct(), "node").drop("digest"))
     sets = _shingle_sets(docs, candidates, likeness)
     members = members.where(F.col("node") != F.col("pivot"))
-    links = materialize(_verified(members.select("node", "pivot").distinct(), candidates, sets, likeness))
+    links = materialize(_verified(members.select("node", "pivot"), candidates, sets, likeness))
     groups = _components(links)
 
-    tiles = _tiles(members.where(F.col("members") > 2), groups, sets, likeness)
-    full = candidates.select("node", "registers").join(sets, "node")
-    further = tiles.join(full, "node").groupBy("bucket", "band", "row", "column").applyInArrow(
-        lambda tile: likeness.links_in_tile(tile), _LINKS
-    )
+    tiles = _tiles(members.where(F.size("bands") > 0), groups, sets, likeness)
+    tiles = tiles.join(candidates.select("node", "registers"), "node").join(sets, "node")
+    further = tiles.groupBy("pivot", "row", "column").applyInArrow(lambda tile: likeness.links_in_tile(tile), _LINKS)
     further, found = materialize_with(further, links=F.count("*"))
     return _components(links.unionByName(further)) if found["links"] else groups
 
@@ -197,15 +198,16 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(links).withColumnRenamed("component", "group")
 
 
-def _shared_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each ``node`` of a ``bucket`` with several ``members``, with its ``band`` and its earliest node as ``pivot``."""
+def _star_members(nodes: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each ``node`` with each ``pivot`` of its shared buckets, and the ``bands`` in which a third node is there too."""
     size = likeness.band_width * hyperminhash.REGISTER.itemsize
     bands = range(hyperminhash.BUCKETS // likeness.band_width)
     keys = F.array(*(F.xxhash64(F.lit(band), F.substring("registers", band * size + 1, size)) for band in bands))
     banded = nodes.select("node", "n_shingles", "first.owner", F.posexplode(keys).alias("band", "bucket"))
     buckets = banded.groupBy("bucket").agg(F.count("*").alias("members"), F.min_by("node", "owner").alias("pivot"))
     shared = GroupSummary(buckets.where(F.col("members") > 1), ["bucket"], "members")
-    return materialize(shared.joined_to(banded.drop("owner"), "inner"))
+    members = shared.joined_to(banded.drop("owner"), "inner").groupBy("node", "n_shingles", "pivot")
+    return materialize(members.agg(F.collect_list(F.when(F.col("members") > 2, F.col("band"))).alias("bands")))
 
 
 def _shingle_sets(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -227,33 +229,33 @@ def _verified(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, likeness: Lik
 
     plausible = F.arrow_udf(lambda *columns: likeness.are_plausible(*columns), "boolean")
     linked = F.arrow_udf(lambda *columns: likeness.are_linked(*columns), "boolean")
-    pairs = with_both(materialize(pairs), nodes.select("node", "registers", "n_shingles"))
+    pairs = with_both(pairs, nodes.select("node", "registers", "n_shingles"))
     pairs = pairs.where(plausible("own.registers", "other.registers", "own.n_shingles", "other.n_shingles"))
     pairs = with_both(materialize(pairs.select("node", "pivot")), sets).where(linked("own.shingles", "other.shingles"))
     return pairs.select(F.col("pivot").alias("source"), F.col("node").alias("target"))
 
 
 def _tiles(members: DataFrame, groups: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """Deal the members of the buckets that span several groups to tiles, which a ``row`` and a ``column`` name.
+    """Deal the members of the stars that span several groups to tiles, which a ``row`` and a ``column`` name.
 
-    The bucket's largest group and its other members are cut into blocks apart. Every block of the others meets every
+    The star's largest group and its other members are cut into blocks apart. Every block of the others meets every
     block, whereas blocks of the largest group need not meet each other.
     """
     members = materialize(members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")))
-    buckets = _open_buckets(members)
-    if buckets.measured["oversized"]:
-        crowded = buckets.joined_to(members, "inner").where(F.col("asking") > 1).select("node", "bucket")
+    stars = _open_stars(members)
+    if stars.measured["oversized"]:
+        crowded = stars.joined_to(members, "inner").where(F.col("asking") > 1).select("node", "pivot")
         loners = crowded.join(_loners(sets.join(crowded.select("node").distinct(), "node"), likeness), "node")
-        members = materialize(members.join(loners, ["node", "bucket"], "left_anti"))
-        buckets = _open_buckets(members)
+        members = materialize(members.join(loners, ["node", "pivot"], "left_anti"))
+        stars = _open_stars(members)
 
     asks, lot = F.col("group") != F.col("largest"), F.xxhash64("node")
     block = F.when(asks, F.pmod(lot, "asking")).otherwise(F.col("asking") + F.pmod(lot, "silent"))
     last_partner = F.col("asking") + F.when(asks, F.col("silent")).otherwise(0) - 1
-    dealt = buckets.joined_to(members, "inner").where(F.col("asking") > 0).withColumn("block", block)
+    dealt = stars.joined_to(members, "inner").where(F.col("asking") > 0).withColumn("block", block)
     dealt = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
     return dealt.select(
-        *("bucket", "band", "node", "group", "n_shingles"),
+        *("pivot", "bands", "node", "group", "n_shingles"),
         F.least("block", "partner").alias("row"),
         F.greatest("block", "partner").alias("column"),
         (F.col("block") <= F.col("partner")).alias("asks"),
@@ -261,18 +263,18 @@ def _tiles(members: DataFrame, groups: DataFrame, sets: DataFrame, likeness: Lik
     )
 
 
-def _open_buckets(members: DataFrame) -> GroupSummary:
-    """The buckets with several groups: the ``largest``, its number of ``silent`` blocks, and the others' ``asking``."""
+def _open_stars(members: DataFrame) -> GroupSummary:
+    """The stars with several groups: the ``largest``, its number of ``silent`` blocks, and the others' ``asking``."""
     load = F.sum(F.least(F.col("n_shingles") + _MEMBER_OVERHEAD, F.lit(BLOCK_SHINGLES)))
-    parts = members.groupBy("bucket", "group").agg(load.alias("load"), F.count("*").alias("nodes"))
-    buckets = parts.groupBy("bucket").agg(
+    parts = members.groupBy("pivot", "group").agg(load.alias("load"), F.count("*").alias("nodes"))
+    stars = parts.groupBy("pivot").agg(
         F.max_by("group", "load").alias("largest"),
         F.ceil(F.max("load") / BLOCK_SHINGLES).alias("silent"),
         F.ceil((F.sum("load") - F.max("load")) / BLOCK_SHINGLES).alias("asking"),
         F.sum("nodes").alias("nodes"),
     )
     oversized = F.count_if(F.col("asking") > 1)
-    return GroupSummary(buckets, ["bucket"], "nodes", needed=F.col("asking") > 0, oversized=oversized)
+    return GroupSummary(stars, ["pivot"], "nodes", needed=F.col("asking") > 0, oversized=oversized)
 
 
 def _loners(sets: DataFrame, likeness: Likeness) -> DataFrame:
