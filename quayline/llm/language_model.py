@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from quayline.llm.arrays import as_lists, offsets_of, positions_in, scrambled
 from quayline.llm.batches import over_texts, sum_over_tasks, text_or_empty, text_slices
 from quayline.llm.maxent import FactoredSoftmax, context_features
-from quayline.llm.words import Words, split_words, string_hashes
+from quayline.llm.words import split_words, string_hashes
 from quayline.runtime.workspace import materialize
 
 HEAD_WORDS = 2**20
@@ -32,26 +32,46 @@ HEAD_WORDS = 2**20
 _ENDINGS = 512
 _ENDING_LETTERS = 3
 _END_KEY = 0
-_COUNTING_SLICE_BYTES = 8 * 2**20
+# Words are hashed and looked up once per slice, so larger slices than usual pay.
+_SLICE_BYTES = 4 * 2**20
 # A task sends all its weights after each round, so it should have seen many tokens by then.
 _TOKENS_PER_TASK_AND_ROUND = 5_000_000
 _PARTIAL_SCORE = "n_tokens bigint, log_counts double, log_shares double, tail array<bigint>"
 
 
+@dataclass(frozen=True)
+class Tokens:
+    """``codes`` has the tokens of all texts as places in ``keys``, which ascend so that they are looked up fast."""
+
+    keys: np.ndarray
+    codes: np.ndarray
+    lengths: np.ndarray
+
+
 @dataclass(frozen=True)
 class Events:
-    """The sorted keys of the words with an event of their ``own``, and the counts plus one of each event's words."""
+    """The sorted keys of the words with an event of their ``own``, and the counts plus one of each event's words.
+
+    ``numbers`` has the event of each ending and then of each own word. Events are numbered by falling mass, so most
+    tokens fall into a few classes, whose weights are learned well and stay in the processor's cache.
+    """
 
     own: np.ndarray
+    numbers: np.ndarray
     masses: np.ndarray
 
+    @classmethod
+    def ranked(cls, own: np.ndarray, masses: np.ndarray) -> Events:
+        order = np.argsort(-masses, kind="stable")
+        return cls(own, np.argsort(order), masses[order])
+
     def of(self, keys: np.ndarray) -> np.ndarray:
         places = positions_in(self.own, keys)
-        return np.where(places >= 0, _ENDINGS + places, keys % _ENDINGS)
+        return self.numbers[np.where(places >= 0, _ENDINGS + places, keys % _ENDINGS)]
 
-    def in_context(self, tokens: Words, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def in_context(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """The features of each token's context, and its event."""
-        events = self.of(keys)
+        events = self.of(tokens.keys)
         names = scrambled(~events.view(np.uint64))
         return context_features(names[tokens.codes], tokens.lengths), events[tokens.codes]
 
@@ -76,7 +96,7 @@ class LanguageModel:
         one by one, whatever their ids, and other columns are ignored.
         """
         in_tasks = partial(_partial_scores, self.head_keys, self.head_counts, self.events, self.softmax)
-        scored = docs.select("doc_id", over_texts(in_tasks, _PARTIAL_SCORE, "text").alias("partial"))
+        scored = docs.select("doc_id", over_texts(in_tasks, _PARTIAL_SCORE, "text", _SLICE_BYTES).alias("partial"))
         # The numbers are fixed by storing them, before anything refers to them.
         scored = materialize(scored.select("doc_id", "partial.*", F.monotonically_increasing_id().alias("row")))
         # A word that is rare in training may be frequent here. Adaptive execution then splits its part of the join.
@@ -130,7 +150,7 @@ def fit_language_model(
     own = np.sort(np.argsort(-head_counts, kind="stable")[: classes**2 - _ENDINGS])
     shared = np.bincount(endings, tokens + words, _ENDINGS)
     shared = shared - np.bincount(head_keys[own] % _ENDINGS, head_counts[own] + 1, _ENDINGS)
-    events = Events(head_keys[own], np.concatenate([shared + 1, head_counts[own] + 1]))
+    events = Events.ranked(head_keys[own], np.concatenate([shared + 1, head_counts[own] + 1]))
 
     softmax = FactoredSoftmax.untrained(events.masses, classes, row_bits)
     tasks = math.ceil(tokens.sum() / rounds / _TOKENS_PER_TASK_AND_ROUND)
@@ -140,20 +160,22 @@ def fit_language_model(
     return LanguageModel(counts, int(tokens.sum()), int(words.sum()), head_keys, head_counts, events, softmax)
 
 
-def _tokens(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The tokens, and the key of each code. A key is a hash whose last bits are those of the hash of the word's end."""
+def _tokens(texts: pa.Array) -> Tokens:
+    """A word's key is its hash, with the last bits taken from the hash of its ending."""
     words = split_words(pc.ascii_lower(texts))
     endings = pc.utf8_slice_codeunits(words.vocabulary, -_ENDING_LETTERS).dictionary_encode()
     ending_hashes = string_hashes(endings.dictionary)[endings.indices.to_numpy()]
     keys = string_hashes(words.vocabulary) // _ENDINGS * _ENDINGS + ending_hashes % _ENDINGS
     codes = np.insert(words.codes, offsets_of(words.lengths)[1:], len(keys))
-    return Words(words.vocabulary, codes, words.lengths + 1), np.append(keys.view(np.int64), _END_KEY)
+    keys, places = np.unique(np.append(keys.view(np.int64), _END_KEY), return_inverse=True)
+    return Tokens(keys, places[codes], words.lengths + 1)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, _COUNTING_SLICE_BYTES):
-        tokens, keys = _tokens(batch["text"])
-        yield pa.record_batch({"key": keys, "count": np.bincount(tokens.codes)}).filter(pc.field("count") > 0)
+    for batch in text_slices(batches, 2 * _SLICE_BYTES):
+        tokens = _tokens(batch["text"])
+        counts = np.bincount(tokens.codes, minlength=len(tokens.keys))
+        yield pa.record_batch({"key": tokens.keys[counts > 0], "count": counts[counts > 0]})
 
 
 def _after_round(
@@ -163,8 +185,8 @@ def _after_round(
 
     def add_learned(sums: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
         own, seen = replace(softmax, weights=softmax.weights.copy(), squares=softmax.squares.copy()), 0
-        for batch in text_slices(batches):
-            features, targets = events.in_context(*_tokens(batch["text"]))
+        for batch in text_slices(batches, _SLICE_BYTES):
+            features, targets = events.in_context(_tokens(batch["text"]))
             own.learn(features, targets, rate, damping)
             seen += len(targets)
         sums[:, :-2], sums[:, -2], sums[:, -1] = own.weights, own.squares, 1
@@ -183,18 +205,18 @@ def _partial_scores(
 
     This sums the logarithms of both by text, and lists as ``tail`` the tokens whose counts are not in the head.
     """
-    tokens, keys = _tokens(texts)
-    features, targets = events.in_context(tokens, keys)
+    tokens = _tokens(texts)
+    features, targets = events.in_context(tokens)
     log_shares = softmax.log_probabilities(features, targets) / math.log(10) - np.log10(events.masses)[targets]
-    places = positions_in(head_keys, keys)
-    log_counts = np.zeros(len(keys))
+    places = positions_in(head_keys, tokens.keys)
+    log_counts = np.zeros(len(places))
     log_counts[places >= 0] = np.log10(head_counts[places[places >= 0]] + 1)
     starts, in_tail = offsets_of(tokens.lengths)[:-1], (places < 0)[tokens.codes]
     fields = {
         "n_tokens": pa.array(tokens.lengths),
         "log_counts": pa.array(np.add.reduceat(log_counts[tokens.codes], starts)),
         "log_shares": pa.array(np.add.reduceat(log_shares, starts)),
-        "tail": as_lists(keys[tokens.codes[in_tail]], np.add.reduceat(in_tail, starts, dtype=np.int64)),
+        "tail": as_lists(tokens.keys[tokens.codes[in_tail]], np.add.reduceat(in_tail, starts, dtype=np.int64)),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

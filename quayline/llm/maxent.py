@@ -94,15 +94,21 @@ class FactoredSoftmax:
 
 
 def _sums_by_row(rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different rows and the sum of each one's gradients. Adding them in pairs is much faster than ``add.at``."""
-    order = np.argsort(rows)
-    rows, sums = rows[order], gradients.take(order, axis=0)
-    firsts = np.flatnonzero(changes(rows))
-    places = ranges(np.zeros_like(firsts), np.diff(firsts, append=len(rows)))
-    waiting, step = np.flatnonzero(places), 1
-    while len(waiting):
-        is_due = (places[waiting] & step) > 0
-        due, waiting = waiting[is_due], waiting[~is_due]
-        sums[due - step] += sums[due]
-        step *= 2
-    return rows[firsts], sums.take(firsts, axis=0)
+    """The different rows, commonest first, and the sum of each one's gradients.
+
+    This is several times faster than ``add.at``. Each step adds four times as many gradients to the rows that still
+    have some, and these are always the first few.
+    """
+    packed = np.sort(rows << 32 | np.arange(len(rows)))
+    rows, order = packed >> 32, packed & 0xFFFFFFFF
+    bounds = np.flatnonzero(np.append(changes(rows), True))
+    counts = bounds[1:] - bounds[:-1]
+    commonest = np.argsort(-counts.astype(np.int16), kind="stable")
+    firsts, counts = bounds[commonest], counts[commonest]
+    sums, added = gradients.take(order[firsts], axis=0), 1
+    while unfinished := np.count_nonzero(counts > added):
+        further = np.arange(added, min(4 * added, counts[0]))
+        parts = gradients.take(order.take(firsts[:unfinished, None] + further, mode="clip"), axis=0)
+        sums[:unfinished] += np.einsum("rk,rkw->rw", (further < counts[:unfinished, None]).astype(np.float32), parts)
+        added *= 4
+    return rows[firsts], sums
