@@ -1,6 +1,6 @@
 """Finding, inside Spark tasks, what a range of a CSV file does to the state of its quotes.
 
-A line may begin outside quotes or inside them, and which it is depends on all the lines before. So a range is surveyed
+A line may begin outside quotes or inside them, and which it is depends on all the lines before. So a range is examined
 for both cases. This module is sent to the executors with the task.
 """
 
@@ -20,7 +20,7 @@ from quayline.runtime.storage import read_range
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _OUTCOME = pa.struct({"first_record": pa.int64(), "ends_inside": pa.bool_()})
-SURVEY = pa.schema(
+EFFECTS = pa.schema(
     {"file_path": pa.string(), "size_bytes": pa.int64(), "start": pa.int64(), "outside": _OUTCOME, "inside": _OUTCOME}
 )
 
@@ -33,14 +33,14 @@ _OPENS = rf'(?:(?:"{_IN_QUOTES}")?{_PLAIN},)*"{_IN_QUOTES}'
 _STAYS_OPEN = rf'{_IN_QUOTES}(?:"{_PLAIN},{_OPENS})?'
 
 
-def survey_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row of ``SURVEY`` for each ``file_path``, ``size_bytes``, ``start`` and ``stop``.
+def range_effects(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row of ``EFFECTS`` for each ``file_path``, ``size_bytes``, ``start`` and ``stop``.
 
     It is about the lines that begin in the range: the offset of the first record that begins among them, if any, and
     whether the last of them ends inside quotes.
     """
     for batch in batches:
-        yield pa.RecordBatch.from_pylist([row | _survey(*_lines(**row)) for row in batch.to_pylist()], SURVEY)
+        yield pa.RecordBatch.from_pylist([row | _effects(*_lines(**row)) for row in batch.to_pylist()], EFFECTS)
 
 
 def _lines(file_path: str, size_bytes: int, start: int, stop: int) -> tuple[int, pa.Array]:
@@ -58,7 +58,7 @@ def _lines(file_path: str, size_bytes: int, start: int, stop: int) -> tuple[int,
     return stop - len(content), pc.split_pattern(text, b"\n").flatten()
 
 
-def _survey(offset: int, lines: pa.Array) -> dict[str, dict]:
+def _effects(offset: int, lines: pa.Array) -> dict[str, dict]:
     opens, stays_open = (
         pc.match_substring_regex(lines, rf"\A{pattern}\z").to_numpy(zero_copy_only=False)
         for pattern in (_OPENS, _STAYS_OPEN)

@@ -93,18 +93,18 @@ def _record_ranges(folder: Folder, exports: DataFrame, range_bytes: int) -> Data
     start = F.explode(F.sequence(F.lit(0).cast("bigint"), size - 1, F.lit(range_bytes)))
     ranges = exports.where(size > 0).select("file_path", "size_bytes", start.alias("start"))
     ranges = folder.dealt_out(ranges.withColumn("stop", F.least(F.col("start") + range_bytes, size)))
-    surveys = ranges.mapInArrow(csv_quotes.survey_ranges, from_arrow_schema(csv_quotes.SURVEY))
+    effects = ranges.mapInArrow(csv_quotes.range_effects, from_arrow_schema(csv_quotes.EFFECTS))
 
     # A range ends in the state of the last one that ends alike in both cases, turned over by each flip since.
     in_file = Window.partitionBy("file_path").orderBy("start")
     from_outside, from_inside = F.col("outside.ends_inside"), F.col("inside.ends_inside")
-    surveys = surveys.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(in_file) % 2 == 1)
+    effects = effects.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(in_file) % 2 == 1)
     settled = F.last(F.when(from_outside == from_inside, from_outside != F.col("flipped")), True).over(in_file)
-    surveys = surveys.withColumn("ends_inside", F.coalesce(settled, F.lit(False)) != F.col("flipped"))
+    effects = effects.withColumn("ends_inside", F.coalesce(settled, F.lit(False)) != F.col("flipped"))
 
     outcome = F.when(F.lag("ends_inside").over(in_file), F.col("inside")).otherwise(F.col("outside"))
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts = surveys.select(
+    starts = effects.select(
         *("file_path", "size_bytes"),
         outcome["first_record"].alias("start"),
         F.last("ends_inside").over(whole_file).alias("stays_open"),
