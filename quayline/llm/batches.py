@@ -5,7 +5,9 @@ A text is never cut, so a task's memory is proportional to the slice or to the l
 
 from __future__ import annotations
 
+import ctypes
 import math
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -14,16 +16,18 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import DataType
 
 from quayline.functions.columns import ColumnOrName, as_column
-from quayline.llm.arrays import spans
+from quayline.llm.arrays import as_lists, spans
 
 SLICE_BYTES = 2**20
 
 _BLOCK_VALUES = 2**14
 _CORES_PER_LANE = 64
-_BLOCKS_SCHEMA = "lane int, start bigint, values binary"
+
+Accumulate = Callable[[np.ndarray, Iterator[pa.RecordBatch]], None]
 
 
 def text_or_empty(text: ColumnOrName) -> Column:
@@ -32,14 +36,19 @@ def text_or_empty(text: ColumnOrName) -> Column:
 
 
 def over_texts(
-    compute: Callable[[pa.Array], pa.Array], returns: DataType | str, text: ColumnOrName, slice_bytes: int = SLICE_BYTES
+    compute: Callable[[pa.Array], pa.Array | pa.ChunkedArray],
+    returns: DataType | str,
+    text: ColumnOrName,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column made by a function from many texts, none of them null, to as many values."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for span in spans(pc.binary_length(texts).to_numpy(), slice_bytes):
-                yield compute(texts[span])
+                values = compute(texts[span])
+                yield from values.chunks if isinstance(values, pa.ChunkedArray) else [values]
+        _release_memory()
 
     return F.arrow_udf(apply, returns)(text_or_empty(text))
 
@@ -49,23 +58,37 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTE
     for batch in batches:
         for span in spans(pc.binary_length(batch["text"]).to_numpy(), slice_bytes):
             yield batch[span]
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and each would keep the most it ever used."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def sum_over_tasks(
-    df: DataFrame,
-    accumulate: Callable[[np.ndarray, Iterator[pa.RecordBatch]], None],
-    shape: tuple[int, ...],
-    dtype: type[np.number] = np.float64,
+    df: DataFrame, accumulate: Accumulate, shape: tuple[int, ...], dtype: type[np.number] = np.float64
 ) -> np.ndarray:
-    """Let every task add what it finds in its rows to an array of zeros, and return the sum of these arrays.
+    """The array of ``summed_blocks``. The application receives one copy of it, however many tasks there are."""
+    blocks, total = summed_blocks(df, accumulate, shape, dtype).toArrow(), np.zeros(shape, dtype)
+    for start, values in zip(blocks["start"].to_pylist(), blocks["values"], strict=True):
+        total.ravel()[start : start + _BLOCK_VALUES] = values.values.to_numpy()
+    return total
 
-    The arrays are summed in blocks across the cluster, so the application receives one copy however many tasks
-    there are. A large cluster first sums within lanes of tasks, which keeps every sum short.
+
+def summed_blocks(df: DataFrame, accumulate: Accumulate, shape: tuple[int, ...], dtype: type[np.number]) -> DataFrame:
+    """Let every task add what it finds in its rows to an array of zeros, and sum these arrays across the cluster.
+
+    A row has the ``values`` of the flat sum from ``start`` on. Blocks that no task has touched are left out. A large
+    cluster first sums within lanes of tasks, which keeps every sum short.
     """
     lanes = math.ceil(df.sparkSession.sparkContext.defaultParallelism / _CORES_PER_LANE)
+    schema = f"lane bigint, start bigint, values array<{from_arrow_type(pa.from_numpy_dtype(dtype)).simpleString()}>"
 
     def block(lane: int, start: int, values: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"lane": pa.array([lane], pa.int32()), "start": [start], "values": [values.tobytes()]})
+        return pa.record_batch({"lane": [lane], "start": [start], "values": as_lists(values, [len(values)])})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(shape, dtype)
@@ -78,14 +101,10 @@ def sum_over_tasks(
         values, start = 0, 0
         for batch in batches:
             start = batch["start"][0].as_py()
-            values = sum((np.frombuffer(part.as_buffer(), dtype) for part in batch["values"]), values)
+            values += batch["values"].flatten().to_numpy().reshape(len(batch), -1).sum(axis=0, dtype=dtype)
         yield block(0, start, values)
 
-    blocks = df.mapInArrow(cut, _BLOCKS_SCHEMA)
+    blocks = df.mapInArrow(cut, schema)
     if lanes > 1:
-        blocks = blocks.groupBy("lane", "start").applyInArrow(add, _BLOCKS_SCHEMA)
-    sums = blocks.groupBy("start").applyInArrow(add, _BLOCKS_SCHEMA).toArrow()
-    total = np.zeros(shape, dtype)
-    for start, values in zip(sums["start"].to_pylist(), sums["values"], strict=True):
-        total.ravel()[start : start + _BLOCK_VALUES] = np.frombuffer(values.as_buffer(), dtype)
-    return total
+        blocks = blocks.groupBy("lane", "start").applyInArrow(add, schema)
+    return blocks.groupBy("start").applyInArrow(add, schema).drop("lane")

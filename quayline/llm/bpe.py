@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.columns import ColumnOrName, as_column
 from quayline.llm.arrays import as_lists, changes, offsets_of, positions_in, ranges, spans
-from quayline.llm.batches import SLICE_BYTES, text_or_empty
+from quayline.llm.batches import SLICE_BYTES, over_texts
 
 # What the GPT-2 family of vocabularies takes as a word.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -65,13 +65,16 @@ class BytePairCodec:
         Null and empty texts have no ids. The spellings of special tokens are ordinary text. A task replays the merges
         over ``replay_bytes`` of text at a time, which bounds its memory and does not change the result.
         """
+        return over_texts(self._encode, "array<int>", text, replay_bytes)
 
-        def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                for span in spans(pc.binary_length(texts).to_numpy(), replay_bytes):
-                    yield from self._encode(texts[span])
+    def round_trip(self, text: ColumnOrName, replay_bytes: int = REPLAY_BYTES) -> Column:
+        """A struct of the ``ids`` of ``encode`` and the bytes that they are ``decoded`` to, made in one step."""
+
+        def there_and_back(texts: pa.Array) -> pa.ChunkedArray:
+            parts = ([ids, self._decode(ids)] for ids in self._encode(texts).chunks)
+            return pa.chunked_array(pa.StructArray.from_arrays(part, ["ids", "decoded"]) for part in parts)
 
-        return F.arrow_udf(apply, "array<int>")(text_or_empty(text))
+        return over_texts(there_and_back, "ids array<int>, decoded binary", text, replay_bytes)
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The bytes that each array of ids spells. It is null if the array is, or holds a null or an unknown id."""
@@ -87,7 +90,8 @@ class BytePairCodec:
         """The token that each pair of tokens merges into, or -1."""
         return self._merged[positions_in(self._pairs, left.astype(np.int64) << 32 | right)]
 
-    def _encode(self, texts: pa.Array) -> Iterator[pa.Array]:
+    def _encode(self, texts: pa.Array) -> pa.ChunkedArray:
+        """One replay for all the texts. Only a slice of them is ever held as Python strings or as positions."""
         split = regex.compile(self.pattern).findall
         slices, counts = [], []
         for span in spans(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
@@ -98,9 +102,12 @@ class BytePairCodec:
         ids, lengths = self._encode_words(words.dictionary)
         starts = offsets_of(lengths)
         by_slice = np.split(words.indices.to_numpy(), np.cumsum([len(part) for part in slices[:-1]], dtype=np.int64))
-        for codes, words_per_text in zip(by_slice, counts, strict=True):
+
+        def spelled_out(codes: np.ndarray, words_per_text: np.ndarray) -> pa.Array:
             ids_per_text = np.diff(offsets_of(lengths[codes])[offsets_of(words_per_text)])
-            yield as_lists(ids[ranges(starts[codes], lengths[codes])], ids_per_text)
+            return as_lists(ids[ranges(starts[codes], lengths[codes])], ids_per_text)
+
+        return pa.chunked_array(map(spelled_out, by_slice, counts))
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in order, and how many each word has."""

@@ -67,13 +67,12 @@ def token_digests(spark: SparkSession, data_dir: str, ranks_path: str | None = N
 
     ids_sha256 is that of the decimal ids joined by spaces, and decoded_sha256 that of the decoded bytes.
     """
-    codec = load_codec(ranks_path)
-    encoded = read_corpus_table(spark, data_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    docs, codec = read_corpus_table(spark, data_dir, "documents"), load_codec(ranks_path)
+    return docs.select("doc_id", codec.round_trip("text").alias("trip")).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("trip.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("trip.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.columns import ColumnOrName
 from quayline.llm.arrays import as_lists, distinct_pairs, offsets_of, owners_of, ranges, sigmoid
-from quayline.llm.batches import over_texts, sum_over_tasks, text_slices
+from quayline.llm.batches import over_texts, summed_blocks, text_slices
 from quayline.llm.examples import binary_examples
 from quayline.llm.words import Words, character_ngrams, folded, split_words
 from quayline.runtime.workspace import materialize, materialize_with
@@ -29,6 +29,7 @@ HASH_BITS = 22
 
 # The G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
+_SMOOTHING = 2
 _EXAMPLES_PER_TASK = 10_000
 # A character has up to six n-grams, so these slices are smaller than usual.
 _SLICE_BYTES = 2**19
@@ -95,7 +96,7 @@ def fit_toxicity_model(examples: DataFrame, max_features: int = 2**16, penalty:
     """
     toxic = F.count_if(F.col("label") == 1)
     examples, seen = materialize_with(binary_examples(examples), rows=F.count("*"), toxic=toxic)
-    features = _telling_features(sum_over_tasks(examples, _add_presence, (2, 2**HASH_BITS), np.int32), max_features)
+    features = _telling_features(_bucket_counts(examples), max_features)
     if not len(features.buckets):
         return ToxicityModel(features, np.zeros(0), _log_odds(seen["toxic"], seen["rows"] - seen["toxic"]))
 
@@ -124,28 +125,37 @@ def _by_text(
     return distinct_pairs(np.repeat(owners, counts[codes]), ngrams[ranges(offsets_of(counts)[codes], counts[codes])])
 
 
-def _add_presence(counts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
-    for batch in text_slices(batches, _SLICE_BYTES):
-        words, *ngrams = _cut_up(batch["text"])
-        owners, buckets, _ = _by_text(*distinct_pairs(words.owners, words.codes)[:2], *ngrams)
-        np.add.at(counts.ravel(), (batch["label"].to_numpy()[owners] << HASH_BITS) + buckets, np.int32(1))
+def _bucket_counts(examples: DataFrame) -> DataFrame:
+    """In how many ``clean`` and ``toxic`` texts each ``bucket`` occurs. They are summed as two halves of one number."""
 
+    def add_presence(counts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
+        for batch in text_slices(batches, _SLICE_BYTES):
+            words, *ngrams = _cut_up(batch["text"])
+            owners, buckets, _ = _by_text(*distinct_pairs(words.owners, words.codes)[:2], *ngrams)
+            np.add.at(counts, buckets, np.where(batch["label"].to_numpy(), 2**32, 1)[owners])
 
-def _telling_features(counts: np.ndarray, max_features: int) -> NgramFeatures:
-    """The buckets whose counts by class pass a G-test, with their log-count ratios."""
-    totals = counts.sum(axis=1, dtype=np.int64)
-    if not totals.all():
+    blocks = materialize(summed_blocks(examples, add_presence, (2**HASH_BITS,), np.int64))
+    cells = blocks.select("start", F.posexplode("values").alias("place", "both")).where(F.col("both") > 0)
+    return cells.select(
+        (F.col("start") + F.col("place")).alias("bucket"),
+        (F.col("both") % 2**32).alias("clean"),
+        F.shiftright("both", 32).alias("toxic"),
+    )
+
+
+def _telling_features(counts: DataFrame, max_features: int) -> NgramFeatures:
+    """The buckets whose counts pass a G-test, with their log-count ratios."""
+    totals = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).first().asDict()
+    if not all(totals.values()):
         return NgramFeatures(np.zeros(0, np.int64), np.zeros(0))
-    shares = (totals / totals.sum())[:, None]
-    # Rarer buckets would not pass even if they occurred in the smaller class alone.
-    buckets = np.flatnonzero(counts[0] + counts[1] >= _SIGNIFICANT / (-2 * np.log(shares.min())))
-    observed = counts[:, buckets]
-    g = 2 * (observed * np.log(np.maximum(observed, 1) / (shares * observed.sum(axis=0)))).sum(axis=0)
-    best = np.argsort(-g, kind="stable")[:max_features]
-    chosen = np.sort(best[g[best] >= _SIGNIFICANT])
-    # Smoothing in proportion to the classes gives an unseen n-gram the ratio 0.
-    clean, toxic = np.log(observed[:, chosen] / shares + 2)
-    return NgramFeatures(buckets[chosen], toxic - clean)
+    # What each count would be if its class made up all the examples.
+    scaled = {name: F.col(name) * (sum(totals.values()) / total) for name, total in totals.items()}
+    both = F.col("clean") + F.col("toxic")
+    g = 2 * sum(F.zeroifnull(F.col(name) * F.ln(count / both)) for name, count in scaled.items())
+    ratio = F.ln((scaled["toxic"] + _SMOOTHING) / (scaled["clean"] + _SMOOTHING))
+    best = counts.where(g >= _SIGNIFICANT).orderBy(F.desc(g), "bucket").limit(max_features)
+    chosen = best.select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
+    return NgramFeatures(chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy())
 
 
 def _log_odds(toxic: int, clean: int) -> float:
