@@ -45,13 +45,11 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def as_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's ``token_ids`` and ``n_tokens``, and whether the ids decode to its text. Null counts as empty."""
-    codec = load_codec()
-    encoded = docs.select("doc_id", "text", codec.encode("text").alias("token_ids"))
-    return encoded.select(
+    return docs.select("doc_id", "text", load_codec().round_trip("text").alias("trip")).select(
         "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (codec.decode("token_ids") == text_or_empty("text").cast("binary")).alias("round_trip"),
+        F.col("trip.ids").alias("token_ids"),
+        F.size("trip.ids").cast("bigint").alias("n_tokens"),
+        (F.col("trip.decoded") == text_or_empty("text").cast("binary")).alias("round_trip"),
     )
 
 
