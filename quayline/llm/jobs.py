@@ -17,8 +17,9 @@ from quayline.llm.decontamination import ERROR_RATE, find_leaks
 from quayline.llm.examples import MAX_EXAMPLES, in_fold, labelled_examples
 from quayline.llm.language_id import fit_language_identifier
 from quayline.llm.language_model import fit_language_model
+from quayline.llm.likeness import Likeness
 from quayline.llm.line_dedup import MIN_CHARS, MIN_LINES, dedup_lines
-from quayline.llm.near_dedup import Likeness, near_duplicate_groups
+from quayline.llm.near_dedup import near_duplicate_groups
 from quayline.llm.quality import fit_quality_model
 from quayline.llm.tables import read_corpus_table
 from quayline.llm.toxicity import ToxicityModel, fit_toxicity_model

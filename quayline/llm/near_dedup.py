@@ -1,131 +1,20 @@
 """Groups of near copies: HyperMinHash bands propose, corrected estimates sift, and the full shingle sets decide.
 
-Documents with the same set are one node. Nodes that agree in a band share a bucket, and the pairs of a bucket are never
-listed. Its earliest node is its pivot, and all buckets of one pivot form a star. Each member is first compared with the
-pivot, which joins a group of near copies in linear time. Only stars that still span several groups are searched
-further, in tiles of bounded size, and only across groups. So the groups are those that all pairs of each bucket give.
+Documents with the same set are merged into one node, in each task first, so exact copies cost next to nothing.
+``near_links`` then finds which nodes belong together.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from fractions import Fraction
-from functools import cached_property
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.llm import hyperminhash
-from quayline.llm.arrays import as_lists, changes, offsets_of, owners_of, positions_in, ranges
 from quayline.llm.batches import over_texts
 from quayline.llm.identity import KEY, NO_ID, document_key, packed
-from quayline.llm.words import shingle_hashes, split_words
-from quayline.operators.graphs import connected_components
+from quayline.llm.likeness import SKETCH_SCHEMA, Likeness
+from quayline.llm.near_links import linked_groups
 from quayline.operators.joins import GroupSummary
-from quayline.runtime.workspace import materialize, materialize_with
-
-# A tile holds two blocks of a star. This many shingles fill a block, with a fixed addition for each member.
-BLOCK_SHINGLES = 2**20
-_MEMBER_OVERHEAD = 512
-
-_SKETCH = "n_shingles bigint, digest binary, registers binary"
-_LINKS = "source bigint, target bigint"
-
-
-@dataclass(frozen=True)
-class Likeness:
-    """When two texts are linked: their sets of shingles have a Jaccard similarity of at least ``similarity``.
-
-    Words are parted by ASCII white space, with A to Z in lower case. A text with fewer than ``shingle_words`` words has
-    them all as its one shingle. Shingles are compared by 64-bit hashes. ``risk`` is the chance that the bands, and
-    again the estimate, overlook a pair that just reaches the similarity. It falls steeply above that.
-    """
-
-    shingle_words: int = 5
-    similarity: float = 0.8
-    risk: float = 5e-6
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.similarity <= 1 or not 0 < self.risk < 1:
-            raise ValueError("shingle_words must be at least 1, similarity in (0, 1] and risk in (0, 1).")
-
-    @cached_property
-    def band_width(self) -> int:
-        return hyperminhash.band_width(self.similarity, self.risk)
-
-    def is_reached[T: (np.ndarray, Column)](self, shared: T, union: T) -> T:
-        """The test in whole numbers, so that a pair exactly at the similarity is linked."""
-        numerator, denominator = Fraction(self.similarity).limit_denominator(10**6).as_integer_ratio()
-        return shared * denominator >= union * numerator
-
-    def shingle_sets(self, texts: pa.Array) -> pa.Array:
-        hashes, counts = self._sorted_sets(texts)
-        return as_lists(hashes, counts)
-
-    def sketch(self, texts: pa.Array) -> pa.Array:
-        hashes, counts = self._sorted_sets(texts)
-        registers = hyperminhash.sketches(hashes.view(np.uint64), counts)
-        digests = [xxhash.xxh3_128_digest(members) for members in np.split(hashes, offsets_of(counts)[1:-1])]
-        fields = [
-            pa.array(counts, pa.int64()),
-            pa.array(digests, pa.binary(), mask=counts == 0),
-            pa.array([row.tobytes() for row in registers], pa.binary(), mask=counts == 0),
-        ]
-        return pa.StructArray.from_arrays(fields, ["n_shingles", "digest", "registers"])
-
-    def are_plausible(self, left: pa.Array, right: pa.Array, left_sizes: pa.Array, right_sizes: pa.Array) -> pa.Array:
-        return pa.array(self._plausible(_matrix(left), _matrix(right), left_sizes.to_numpy(), right_sizes.to_numpy()))
-
-    def are_linked(self, left: pa.Array, right: pa.Array) -> pa.Array:
-        pairs = ((one.values.to_numpy(), other.values.to_numpy()) for one, other in zip(left, right, strict=True))
-        shared = np.array([np.count_nonzero(positions_in(one, other) >= 0) for one, other in pairs], np.int64)
-        sizes = pc.list_value_length(left).to_numpy().astype(np.int64) + pc.list_value_length(right).to_numpy()
-        return pa.array(self.is_reached(shared, sizes - shared), pa.bool_())
-
-    def links_in_tile(self, tile: pa.Table) -> pa.Table:
-        """Enough links to join all groups that a member who ``asks`` links with a member who ``answers``."""
-        nodes, groups, sizes = (tile[name].to_numpy().copy() for name in ("node", "group", "n_shingles"))
-        registers, answers = _matrix(tile["registers"].combine_chunks()), tile["answers"].to_numpy()
-        shingles, offsets = tile["shingles"].combine_chunks().flatten().to_numpy(), offsets_of(sizes)
-        bands = hyperminhash.band_hashes(registers, self.band_width)
-        sources, targets = [], []
-        for one in np.flatnonzero(tile["asks"].to_numpy()):
-            others = np.flatnonzero(answers & (groups != groups[one]))
-            # A pair is left to the star of the first band that it shares.
-            agree = bands[others] == bands[one]
-            others = others[agree.any(axis=1) & np.isin(agree.argmax(axis=1), tile["bands"][one].values)]
-            if not len(others):
-                continue
-            others = others[self._plausible(registers[one], registers[others], sizes[one], sizes[others])]
-            theirs = shingles[ranges(offsets[others], sizes[others])]
-            found = positions_in(shingles[offsets[one] : offsets[one + 1]], theirs)
-            shared = np.bincount(owners_of(sizes[others])[found >= 0], minlength=len(others))
-            linked = others[self.is_reached(shared, sizes[one] + sizes[others] - shared)]
-            joined, firsts = np.unique(groups[linked], return_index=True)
-            sources += [nodes[one]] * len(joined)
-            targets += nodes[linked[firsts]].tolist()
-            groups[np.isin(groups, joined)] = groups[one]
-        return pa.table({"source": pa.array(sources, pa.int64()), "target": pa.array(targets, pa.int64())})
-
-    def _plausible(
-        self, left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray
-    ) -> np.ndarray:
-        estimates, used = hyperminhash.jaccard_estimates(left, right, left_sizes, right_sizes)
-        sizes_allow = self.is_reached(np.minimum(left_sizes, right_sizes), np.maximum(left_sizes, right_sizes))
-        return sizes_allow & hyperminhash.may_reach(estimates, used, self.similarity, self.risk)
-
-    def _sorted_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The different shingle hashes of each text, ascending as signed numbers, and their number by text."""
-        hashes, counts = shingle_hashes(split_words(pc.ascii_lower(texts)), self.shingle_words)
-        hashes, owners = hashes.view(np.int64), owners_of(counts)
-        for members in np.split(hashes, offsets_of(counts)[1:-1]):
-            members.sort()
-        is_new = changes(hashes) | changes(owners)
-        return hashes[is_new], np.bincount(owners[is_new], minlength=len(texts))
+from quayline.runtime.workspace import materialize
 
 
 def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -160,7 +49,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 def _with_leaders(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Each row's ``doc_id``, ``KEY`` and ``n_shingles``, and if it has words, its group's least key as ``leader``."""
-    sketch = over_texts(likeness.sketch, _SKETCH, "text")
+    sketch = over_texts(likeness.sketch, SKETCH_SCHEMA, "text")
     rows = docs.select("doc_id", *document_key(), sketch.alias("sketch")).select("doc_id", *KEY, "sketch.*")
     rows = materialize(rows)
     nodes = rows.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles", "registers")
@@ -168,7 +57,7 @@ def _with_leaders(docs: DataFrame, likeness: Likeness) -> DataFrame:
     # The numbers are fixed by storing them, before anything refers to them.
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    nodes_by_group = nodes.drop("registers").join(_groups(docs, nodes, likeness), "node", "left")
+    nodes_by_group = nodes.drop("registers").join(linked_groups(docs, nodes, likeness), "node", "left")
     shared = nodes_by_group.where(F.col("group").isNotNull() | (F.col("rows") > 1))
     shared = materialize(shared.withColumn("group", F.coalesce("group", "node")))
     leaders = shared.groupBy("group").agg(F.min("first").alias("leader"), F.count("*").alias("nodes"))
@@ -176,119 +65,3 @@ def _with_leaders(docs: DataFrame, likeness: Likeness) -> DataFrame:
     led = GroupSummary(by_digest, ["digest"], "rows").joined_to(rows.drop("registers"))
     leader = F.coalesce("leader", F.when(F.col("n_shingles") > 0, F.struct(*KEY)))
     return led.select("doc_id", *KEY, "n_shingles", leader.alias("leader"))
-
-
-def _groups(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``group`` of each ``node`` that has a link. It is the number of one of the group's nodes."""
-    members = _star_members(nodes, likeness)
-    candidates = materialize(nodes.join(members.select("node").distinct(), "node").drop("digest"))
-    sets = _shingle_sets(docs, candidates, likeness)
-    members = members.where(F.col("node") != F.col("pivot"))
-    links = materialize(_verified(members.select("node", "pivot"), candidates, sets, likeness))
-    groups = _components(links)
-
-    tiles = _tiles(members.where(F.size("bands") > 0), groups, sets, likeness)
-    tiles = tiles.join(candidates.select("node", "registers"), "node").join(sets, "node")
-    further = tiles.groupBy("pivot", "row", "column").applyInArrow(lambda tile: likeness.links_in_tile(tile), _LINKS)
-    further, found = materialize_with(further, links=F.count("*"))
-    return _components(links.unionByName(further)) if found["links"] else groups
-
-
-def _components(links: DataFrame) -> DataFrame:
-    return connected_components(links).withColumnRenamed("component", "group")
-
-
-def _star_members(nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each ``node`` with each ``pivot`` of its shared buckets, and the ``bands`` in which a third node is there too."""
-    size = likeness.band_width * hyperminhash.REGISTER.itemsize
-    bands = range(hyperminhash.BUCKETS // likeness.band_width)
-    keys = F.array(*(F.xxhash64(F.lit(band), F.substring("registers", band * size + 1, size)) for band in bands))
-    banded = nodes.select("node", "n_shingles", "first.owner", F.posexplode(keys).alias("band", "bucket"))
-    buckets = banded.groupBy("bucket").agg(F.count("*").alias("members"), F.min_by("node", "owner").alias("pivot"))
-    shared = GroupSummary(buckets.where(F.col("members") > 1), ["bucket"], "members")
-    members = shared.joined_to(banded.drop("owner"), "inner").groupBy("node", "n_shingles", "pivot")
-    return materialize(members.agg(F.collect_list(F.when(F.col("members") > 2, F.col("band"))).alias("bands")))
-
-
-def _shingle_sets(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``shingles`` of each ``node``. Making them again for a few is cheaper than having stored them for all."""
-    firsts = GroupSummary(nodes.select("first.*", "node", "rows"), KEY, "rows")
-    texts = firsts.joined_to(docs.select(*document_key(), "text"), "inner").select("node", "text").distinct()
-    shingles = over_texts(likeness.shingle_sets, "array<bigint>", "text")
-    return materialize(texts.select("node", shingles.alias("shingles")))
-
-
-def _verified(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs of ``node`` and ``pivot`` that are links. Sets are fetched only for those that the estimate allows."""
-
-    def with_both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
-        facts = facts.select("node", F.struct("*").alias("own"))
-        uses = pairs.groupBy(F.col("pivot").alias("node")).agg(F.count("*").alias("uses"))
-        pivots = facts.join(uses, "node").withColumnsRenamed({"node": "pivot", "own": "other"})
-        return GroupSummary(pivots, ["pivot"], "uses").joined_to(pairs.join(facts, "node"), "inner")
-
-    plausible = F.arrow_udf(lambda *columns: likeness.are_plausible(*columns), "boolean")
-    linked = F.arrow_udf(lambda *columns: likeness.are_linked(*columns), "boolean")
-    pairs = with_both(pairs, nodes.select("node", "registers", "n_shingles"))
-    pairs = pairs.where(plausible("own.registers", "other.registers", "own.n_shingles", "other.n_shingles"))
-    pairs = with_both(materialize(pairs.select("node", "pivot")), sets).where(linked("own.shingles", "other.shingles"))
-    return pairs.select(F.col("pivot").alias("source"), F.col("node").alias("target"))
-
-
-def _tiles(members: DataFrame, groups: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """Deal the members of the stars that span several groups to tiles, which a ``row`` and a ``column`` name.
-
-    The star's largest group and its other members are cut into blocks apart. Every block of the others meets every
-    block, whereas blocks of the largest group need not meet each other.
-    """
-    members = materialize(members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")))
-    stars = _open_stars(members)
-    if stars.measured["oversized"]:
-        crowded = stars.joined_to(members, "inner").where(F.col("asking") > 1).select("node", "pivot")
-        loners = crowded.join(_loners(sets.join(crowded.select("node").distinct(), "node"), likeness), "node")
-        members = materialize(members.join(loners, ["node", "pivot"], "left_anti"))
-        stars = _open_stars(members)
-
-    asks, lot = F.col("group") != F.col("largest"), F.xxhash64("node")
-    block = F.when(asks, F.pmod(lot, "asking")).otherwise(F.col("asking") + F.pmod(lot, "silent"))
-    last_partner = F.col("asking") + F.when(asks, F.col("silent")).otherwise(0) - 1
-    dealt = stars.joined_to(members, "inner").where(F.col("asking") > 0).withColumn("block", block)
-    dealt = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
-    return dealt.select(
-        *("pivot", "bands", "node", "group", "n_shingles"),
-        F.least("block", "partner").alias("row"),
-        F.greatest("block", "partner").alias("column"),
-        (F.col("block") <= F.col("partner")).alias("asks"),
-        (F.col("block") >= F.col("partner")).alias("answers"),
-    )
-
-
-def _open_stars(members: DataFrame) -> GroupSummary:
-    """The stars with several groups: the ``largest``, its number of ``silent`` blocks, and the others' ``asking``."""
-    load = F.sum(F.least(F.col("n_shingles") + _MEMBER_OVERHEAD, F.lit(BLOCK_SHINGLES)))
-    parts = members.groupBy("pivot", "group").agg(load.alias("load"), F.count("*").alias("nodes"))
-    stars = parts.groupBy("pivot").agg(
-        F.max_by("group", "load").alias("largest"),
-        F.ceil(F.max("load") / BLOCK_SHINGLES).alias("silent"),
-        F.ceil((F.sum("load") - F.max("load")) / BLOCK_SHINGLES).alias("asking"),
-        F.sum("nodes").alias("nodes"),
-    )
-    oversized = F.count_if(F.col("asking") > 1)
-    return GroupSummary(stars, ["pivot"], "nodes", needed=F.col("asking") > 0, oversized=oversized)
-
-
-def _loners(sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """The nodes with so many shingles that no other set has that they can have no link.
-
-    This empties, without any comparison, the buckets that documents crowd into for a passage they have in common.
-    """
-    holder = F.struct("node", F.size("shingles").cast("bigint").alias("size"))
-    uses = sets.select(holder.alias("holder"), F.explode("shingles").alias("shingle"))
-    counts = uses.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("holder").alias("holder"))
-    private = counts.where(F.col("sets") == 1).groupBy("holder.node", "holder.size").agg(F.count("*").alias("private"))
-    return private.where(~likeness.is_reached(F.col("size") - F.col("private"), F.col("size"))).select("node")
-
-
-def _matrix(registers: pa.Array) -> np.ndarray:
-    joined = b"".join(registers.to_numpy(zero_copy_only=False))
-    return np.frombuffer(joined, hyperminhash.REGISTER).reshape(len(registers), hyperminhash.BUCKETS)

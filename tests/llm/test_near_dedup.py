@@ -5,9 +5,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quayline.llm import hyperminhash, near_dedup
+from quayline.llm import hyperminhash, near_links
 from quayline.llm.jobs import near_duplicates
-from quayline.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_groups
+from quayline.llm.likeness import Likeness
+from quayline.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from quayline.llm.plain_sql import NEAR_DUPLICATE_GROUPS
 from tests.llm.corpus import ODD_TEXTS, documents, prose, run_sql, with_edits
 from tests.support import assert_same_rows, rows
@@ -58,7 +59,7 @@ def test_the_sample_equals_its_sql(spark, sample_dir):
 def test_borderline_groups_equal_those_of_all_pairs(spark, request, monkeypatch, is_large):
     if is_large:
         request.getfixturevalue("as_if_large")
-        monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 16_000)
+        monkeypatch.setattr(near_links, "BLOCK_SHINGLES", 16_000)
     draw = random.Random(5)
     cloud = [with_edits(TEXT, draw.sample(range(0, 150, 3), draw.randint(2, 7))) for _ in range(150)]
     chain = [with_edits(prose(2, 150), list(range(0, 9 * step, 3))) for step in range(12)]
@@ -69,6 +70,23 @@ def test_borderline_groups_equal_those_of_all_pairs(spark, request, monkeypatch,
     assert 130 < sum(row[3] for row in expected) < 250
 
 
+def test_large_groups_without_a_centre_and_shared_passages_need_few_tiles(spark, monkeypatch):
+    searched, all_tiles = [], near_links._Stars.all_tiles
+
+    def counted(stars):
+        searched.append(all_tiles(stars).count() / stars.members.count())
+        return all_tiles(stars)
+
+    monkeypatch.setattr(near_links._Stars, "all_tiles", counted)
+    monkeypatch.setattr(near_links, "BLOCK_SHINGLES", 60_000)
+    # Each text has five of twelve edits, and so a link to under a third of the others.
+    cloud = [with_edits(TEXT, places) for places in combinations(range(6, 150, 12), 5)]
+    with_passage = [f"{prose(3, 90)} {prose(100 + seed, 20)}" for seed in range(800)]
+    found = near_duplicate_groups(documents(spark, list(enumerate(cloud + with_passage))), Likeness(3, 0.85))
+    assert found.where("kept").count() == 1 + 800 and found.where("component_id = 0").count() == len(cloud)
+    assert searched[0] < 1
+
+
 def test_a_pair_exactly_at_the_similarity_is_linked_and_only_ascii_is_folded(spark):
     words = TEXT.split()
     texts = [" ".join(words[:22]), " ".join(words[:19]), " ".join(words[50:72]), " ".join(words[50:68])]
