@@ -24,8 +24,9 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_exampl
     0 nor 1 are ignored, as are null ids and ids whose labels disagree. Copies of a text count once, which keeps a
     large group of them from ruling the model.
     """
-    usable = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
-    votes = usable.groupBy("doc_id").agg(F.avg(label).alias("label")).where(F.col("label").isin(0, 1))
+    marks = labels.select("doc_id", F.col(label).cast("double").alias("label"))
+    usable = marks.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
+    votes = usable.groupBy("doc_id").agg(F.avg("label").alias("label")).where(F.col("label").isin(0, 1))
     # Thinning to twice the bound first keeps the final choice small, however many labels there are.
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS))
     thinned = votes.where(lot < _LOTS * 2.0 * max_examples / max(usable.count(), 1))

@@ -6,16 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = ("owner", "variant")
-NO_ID = 2**63 - 1
+
+_LEAST, _GREATEST = -(2**63), 2**63 - 1
 
 
 def document_key() -> list[Column]:
-    """The ``KEY`` columns, which are never null: the id, with null as the greatest, and a hash of the text.
+    """The ``KEY`` columns, which are never null and sort as the whole-number ids do, with null last.
 
-    Rows with the same id and text are one document. Rows that share only the id are different ones.
+    Rows with the same id and text are one document. Rows that share only the id are different ones, told apart by a
+    hash of the text. That hash is negative unless the id is null.
     """
     doc_id = F.col("doc_id").cast("bigint")
-    return [F.coalesce(doc_id, F.lit(NO_ID)).alias("owner"), F.xxhash64("text", doc_id.isNull()).alias("variant")]
+    variant = F.shiftrightunsigned(F.xxhash64("text"), 1) + F.when(doc_id.isNull(), 0).otherwise(_LEAST)
+    return [F.coalesce(doc_id, F.lit(_GREATEST)).alias("owner"), variant.alias("variant")]
+
+
+def id_of(key: Column) -> Column:
+    """The ``doc_id`` in a struct that has the ``KEY`` columns."""
+    return F.when(key["variant"] < 0, key["owner"])
 
 
 def packed(docs: DataFrame) -> DataFrame:

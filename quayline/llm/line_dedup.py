@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.llm.identity import KEY, NO_ID, document_key, packed
+from quayline.llm.identity import KEY, document_key, id_of, packed
 from quayline.llm.suffix_array import SuffixArray, running
 from quayline.operators.joins import GroupSummary
 from quayline.runtime.workspace import materialize
@@ -38,10 +38,10 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int =
     ``source_doc_id`` and ``source_line`` say where each comes first. Runs may overlap, but none lies within another.
     """
     return _runs(docs, min_lines, min_chars).select(
-        F.nullif("owner", F.lit(NO_ID)).alias("doc_id"),
+        id_of(F.struct(*KEY)).alias("doc_id"),
         "first_line",
         "last_line",
-        F.nullif("source.owner", F.lit(NO_ID)).alias("source_doc_id"),
+        id_of(F.col("source")).alias("source_doc_id"),
         F.col("source.number").alias("source_line"),
     )
 

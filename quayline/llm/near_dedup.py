@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayline.llm.batches import over_texts
-from quayline.llm.identity import KEY, NO_ID, document_key, packed
+from quayline.llm.identity import KEY, document_key, id_of, packed
 from quayline.llm.likeness import SKETCH_SCHEMA, Likeness
 from quayline.llm.near_links import linked_groups
 from quayline.operators.joins import GroupSummary
@@ -24,7 +24,7 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     their texts alone, so repeated rows get the same result, and rows that share only an id need not. A null id is
     greater than all others. Other columns are ignored.
     """
-    component_id = F.nullif(F.coalesce("leader.owner", "owner"), F.lit(NO_ID))
+    component_id = id_of(F.coalesce("leader", F.struct(*KEY)))
     groups = _with_leaders(docs, likeness).select("doc_id", "n_shingles", component_id.alias("component_id"))
     return groups.withColumn("kept", F.equal_null("doc_id", "component_id"))
 

@@ -97,7 +97,7 @@ def test_a_pair_exactly_at_the_similarity_is_linked_and_only_ascii_is_folded(spa
 
 ODD_ROWS = [
     *enumerate(ODD_TEXTS),
-    *[(10, ""), (None, None), (None, TEXT)],
+    *[(2**63 - 1, ""), (None, None), (None, TEXT)],
     *[(12, TEXT + " x"), (12, TEXT + " x"), (13, "y"), (13, "z")],
 ]
 
@@ -105,7 +105,7 @@ ODD_ROWS = [
 def test_odd_rows(spark):
     found = near_duplicate_groups(documents(spark, ODD_ROWS).withColumn("digest", F.lit(1)))
     alone = [(doc_id, int(doc_id > 2), doc_id, True) for doc_id in range(len(ODD_TEXTS))]
-    others = [(10, 0, 10, True), (None, 0, None, True), (None, 146, 12, False)]
+    others = [(2**63 - 1, 0, 2**63 - 1, True), (None, 0, None, True), (None, 146, 12, False)]
     others += [(12, 147, 12, True), (13, 1, 13, True)] * 2
     assert rows(found) == rows([*alone, *others])
 
