@@ -61,7 +61,8 @@ def last_click_attribution(spark: SparkSession, data_dir: str, within_minutes: i
 
     # Slices that are narrower than the reach need a summary, which pays only for users who click all the time.
     width = slice_width(clicks)
-    hot_users = hot_values(inputs.raw(CLICKSTREAM), "user_id") if width < reach else []
+    events = per_dataset(lambda dataset: inputs.raw(dataset).select("user_id"))
+    hot_users = hot_values(events, "user_id") if width < reach else []
     is_hot = F.isnotnull("user_id") & F.col("user_id").isin(hot_users)
     joined = attributed(~is_hot, max(width, reach))
     if hot_users:
