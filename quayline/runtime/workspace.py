@@ -68,7 +68,19 @@ def observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it survives the loss of any executor."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    return _without_absurd_estimate(df.checkpoint())
+
+
+def _without_absurd_estimate(stored: DataFrame) -> DataFrame:
+    """The same checkpoint with its size marked as unknown, if the estimate has outgrown 64 bits.
+
+    A checkpoint inherits the estimate of its plan, in which every join multiplies. In a loop that number soon has
+    millions of digits, and planning then takes longer than the work.
+    """
+    plan, spark = stored._jdf.logicalPlan(), stored.sparkSession
+    if plan.stats().sizeInBytes() < 2**63:
+        return stored
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False), spark)
 
 
 def materialize_with(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

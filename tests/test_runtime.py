@@ -5,7 +5,7 @@ import pytest
 
 from quayline.errors import StorageError
 from quayline.runtime import alerts, workspace
-from quayline.runtime.session import settings, together
+from quayline.runtime.session import estimated_bytes, settings, together
 from quayline.sources import landed
 from quayline.sources.tables import read_table, stream_table
 from tests.support import plan_of
@@ -72,3 +72,11 @@ def test_a_stream_batch_is_spread_by_its_size(spark, awkward_dir, root, monkeypa
     writer = files.foreachBatch(lambda batch, _: plans.append(plan_of(landed.spread(batch, batch, "file_path"))))
     writer.trigger(availableNow=True).start(checkpointLocation=root).awaitTermination()
     assert ["Exchange" in plan for plan in plans] == [is_shuffled]
+
+
+def test_size_estimates_do_not_pile_up_in_a_loop(spark):
+    numbers = spark.range(9)
+    for _ in range(6):
+        numbers = workspace.materialize(numbers.join(numbers, "id").join(numbers, "id"))
+        assert estimated_bytes(numbers) < 2**63
+    assert numbers.count() == 9
