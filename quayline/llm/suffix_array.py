@@ -26,6 +26,8 @@ SEQUENCE = ("owner", "variant")
 PLACE = (*SEQUENCE, "position")
 
 _END = -1
+# Each join settles this many bits of an LCP, with up to 2 ** this many lookups on each side.
+_BITS_AT_ONCE = 4
 
 
 def running(
@@ -99,12 +101,8 @@ class SuffixArray:
             entries.join(before, "rank", "left").withColumn("bits", bits), bits=F.zeroifnull(F.max("bits"))
         )
         pairs = pairs.withColumn("lcp", F.floor(F.pow(F.lit(2), F.col("bits") - 1)))
-
-        # The lower bits follow one by one, from the ranks of the suffixes just after what is known to agree.
-        compared = pairs.limit(0)
-        for bit in reversed(range(found["bits"] - 1)):
-            compared = self._with_bit(compared.unionByName(pairs.where(F.col("bits") == bit + 2)), bit)
-        pairs = compared.unionByName(pairs.where(F.col("bits") < 2))
+        for level in reversed(range(0, found["bits"] - 1, _BITS_AT_ONCE)):
+            pairs = materialize(self._extended(pairs, level))
         return pairs.select("rank", "copies", F.col("first").dropFields("ranks").alias("first"), "previous", "lcp")
 
     def later_copies(self, depth: str, *columns: str) -> DataFrame:
@@ -114,7 +112,7 @@ class SuffixArray:
         share these symbols form an LCP interval, whose earliest suffix is the ``source`` of the others: a struct of its
         ``PLACE`` and further ``columns``. ``matched`` is the whole length for which a suffix agrees with its source.
         """
-        entries = materialize(self.entries(depth, *columns).where(F.col("first")[depth].isNotNull()).hint("rebalance"))
+        entries = self.entries(depth, *columns).where(F.col("first")[depth].isNotNull())
         entries = entries.withColumn("opens", F.when(F.col("lcp") < F.col("first")[depth], F.col("rank")))
         entries = running(entries, [], self._block("rank"), ["rank"], "opens", F.max, F.greatest)
         entries = materialize(entries.withColumnRenamed("running", "interval"))
@@ -152,13 +150,18 @@ class SuffixArray:
         pairs = pairs.withColumn("pair_rank", F.col("rank") + F.col("running") - F.col("copies")).drop("running")
         return GroupSummary(pairs, ["rank", "next"], "copies", moved=F.count_if(F.col("pair_rank") != F.col("rank")))
 
-    def _with_bit(self, pairs: DataFrame, bit: int) -> DataFrame:
-        """Add 2**bit to ``lcp`` where that many more symbols agree."""
-        columns = pairs.columns
-        ranks = self.suffixes.where(F.col("remaining") >= 2**bit).select(*PLACE, F.get("ranks", bit).alias("found"))
-        for side in ("first", "neighbour"):
-            place = {name: F.col(side)[name] for name in PLACE} | {"position": F.col(side)["position"] + F.col("lcp")}
-            pairs = pairs.withColumns(place).join(ranks, list(PLACE), "left")
-            pairs = pairs.withColumnRenamed("found", f"after_{side}")
-        gained = F.when(F.col("after_first") == F.col("after_neighbour"), 2**bit).otherwise(0)
-        return pairs.withColumn("lcp", F.col("lcp") + gained).select(*columns)
+    def _extended(self, pairs: DataFrame, level: int) -> DataFrame:
+        """Fill in the bits of ``lcp`` down to ``level``: count how many further steps of that size have equal ranks."""
+        step, unknown_bits = 2**level, F.least(F.col("bits") - 1 - level, F.lit(_BITS_AT_ONCE))
+        numbers = F.sequence(F.lit(0), F.pow(F.lit(2), unknown_bits).cast("int") - 2)
+        probes = pairs.where(unknown_bits > 0).withColumn("probe", F.explode(numbers))
+        probes = probes.select("rank", "lcp", "probe", F.inline(F.array("first", "neighbour")))
+        position = F.col("position") + F.col("lcp") + F.col("probe") * step
+        probes = probes.select("rank", "probe", *SEQUENCE, position.cast("int").alias("position"))
+        ranks = self.suffixes.where(F.col("remaining") >= step).select(*PLACE, F.get("ranks", level).alias("found"))
+
+        both_sides = probes.join(ranks, list(PLACE), "left").repartition("rank").groupBy("rank", "probe")
+        compared = both_sides.agg(((F.count("found") < 2) | (F.min("found") < F.max("found"))).alias("differs"))
+        agreeing = F.coalesce(F.min(F.when(F.col("differs"), F.col("probe"))), F.count("*"))
+        extended = pairs.join(compared.groupBy("rank").agg(agreeing.alias("steps")), "rank", "left")
+        return extended.withColumn("lcp", F.col("lcp") + F.zeroifnull("steps") * step).drop("steps")

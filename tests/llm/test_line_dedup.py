@@ -34,8 +34,8 @@ def one_by_one(records, min_lines=1, min_chars=50):
 
 def test_suffix_array_and_lcp_equal_those_of_sorting(spark):
     draw = random.Random(1)
-    stem = "".join(draw.choices("ab", k=21))
-    strings = ["a" * 19, "ab" * 8, stem, stem, stem + "c", stem[:16]]
+    stem = "".join(draw.choices("ab", k=53))
+    strings = ["a" * 70, "ab" * 8, stem, stem, stem + "c", stem[:16]]
     strings += ["".join(draw.choices("abc", k=n)) for n in range(1, 12)]
     symbols = sorted("".join(strings))
     records = [
