@@ -103,7 +103,7 @@ def fit_toxicity_model(examples: DataFrame, max_features: int = 2**16, penalty:
     vector = over_texts(features.vectors, VectorUDT(), "text", _SLICE_BYTES)
     vectors = examples.select("label", vector.alias("features"))
     regression = LogisticRegression(regParam=penalty / seen["rows"], standardization=False, maxIter=60, tol=1e-5)
-    fitted = regression.fit(materialize(vectors.repartition(math.ceil(seen["rows"] / _EXAMPLES_PER_TASK))))
+    fitted = regression.fit(materialize(vectors).coalesce(math.ceil(seen["rows"] / _EXAMPLES_PER_TASK)))
     return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
 
 
