@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from quayline.errors import StorageError
 
+# An object store takes a round trip and a copy for each rename.
+_RENAMES_AT_ONCE = 16
+
 
 class FileSystem:
     """The Hadoop file system of a path, with the session's configuration."""
@@ -45,8 +49,8 @@ class FileSystem:
         if not self.exists(target):
             self.move(source, target)
             return
-        for name in self.children(source):
-            self.move(f"{source}/{name}", f"{target}/{name}")
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(lambda name: self.move(f"{source}/{name}", f"{target}/{name}"), self.children(source)))
 
     def read_bytes(self, path: str) -> bytes:
         stream = self._hadoop.open(self._path(path))
