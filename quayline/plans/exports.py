@@ -105,13 +105,14 @@ def publish_exports(
 def profile_exports(spark: SparkSession, path: str, log_root: str | None = None) -> DataFrame:
     """Headers, types, missing values and duplicates of the CSV and XLSB files at or below a path, as they lie.
 
-    A path that is missing and files that are empty or malformed are warned of and, given a ``log_root``, entered in its
-    ``_logs/unreadable_files``. ``preview_export`` shows the records themselves.
+    A path that is missing, files that are empty or malformed, and files that are passed over for their name are warned
+    of and, given a ``log_root``, entered in its ``_logs/unreadable_files``. ``preview_export`` shows the records.
     """
     folder = Folder(spark, path)
     readers = dict(zip(("csv", "xlsb"), together(spark, partial(_csv_exports, folder), partial(_workbooks, folder))))
     missing = [] if FileSystem(spark, path).exists(path) else [(*folder.paths, "missing")]
-    unreadable = [small_frame(spark, missing, "file_path string, status string")]
+    others = folder.others(".csv", ".xlsb").withColumn("status", F.lit("passed over"))
+    unreadable = [small_frame(spark, missing, "file_path string, status string"), others]
     unreadable += [landed.refused(one.verdicts()).where(~landed.is_readable()) for one in readers.values()]
     report(union_batches(unreadable), "File {file_path} is {status}", log_root, "unreadable_files")
     return union_batches(one.profile().select(F.lit(name).alias("file_format"), "*") for name, one in readers.items())
