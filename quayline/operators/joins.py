@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import Literal
 
@@ -21,6 +22,7 @@ _MAX_HOT_KEYS = 500_000
 _FIELD_BYTES = 16
 # No nested value takes more than this many bytes in a row for each byte that it takes in print.
 _BYTES_PER_PRINTED_BYTE = 8
+_UNHASHABLE = re.compile(r"\b(map<|variant(?![\w:]))")
 
 
 def total_bytes(df: DataFrame) -> Column:
@@ -103,7 +105,8 @@ class GroupSummary:
             return df.join(F.broadcast(self.frame), self.keys, how)
 
         # The task's number parts exact copies. Unlike a random number, it is the same when a lost task runs again.
-        drawn = df.withColumn("_lot", F.xxhash64(F.spark_partition_id(), *map(quoted, df.columns)))
+        hashable = (quoted(name) for name, kind in df.dtypes if not _UNHASHABLE.search(kind))
+        drawn = df.withColumn("_lot", F.xxhash64(F.spark_partition_id(), *hashable))
         has_no_key = any_of(F.isnull(quoted(key)) for key in self.keys)
         rows = self._with_shard(drawn, F.when(has_no_key, F.col("_lot")).otherwise(F.pmod("_lot", "_shards")))
         summaries = self._with_shard(self.frame, each_shard("_shards"))
