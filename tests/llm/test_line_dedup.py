@@ -65,7 +65,8 @@ def test_result_equals_going_through_the_lines_one_by_one(spark, request, min_li
     lines = ["a", "bb", " bb\r", "ccc", "a long line", "", " "]
     texts = ["\n".join(draw.choice([*lines, f"once {draw.random()}"]) for _ in range(n % 26)) for n in range(80)]
     records = list(enumerate([*texts, *texts[:5], *[texts[7]] * 40, f"{texts[9]}\nmore"]))
-    found = dedup_lines(documents(spark, records[::-1]), min_lines, min_chars)
+    docs = documents(spark, records[::-1]).selectExpr("*", "map(1, doc_id) AS tags", "parse_json('{}') AS details")
+    found = dedup_lines(docs, min_lines, min_chars).selectExpr("tags[1]", "text", "removed_lines")
     assert rows(found) == one_by_one(records, min_lines, min_chars)
 
 

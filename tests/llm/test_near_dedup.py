@@ -110,13 +110,14 @@ def test_odd_rows(spark):
     assert rows(found) == rows([*alone, *others])
 
 
-def test_dropping_leaves_one_row_of_each_group_with_all_its_columns(spark):
+def test_dropping_leaves_one_row_of_each_group_with_all_its_columns(spark, as_if_large):
     long = prose(7, 100_000)
     clashes = ["row", "owner", "leads", "rows"]
     docs = documents(spark, [*ODD_ROWS, (14, long), (15, f"new start {long}")])
     docs = docs.withColumns(dict.fromkeys(clashes, F.lit(7)))
+    docs = docs.withColumn("tags", F.create_map(F.lit(1), F.lit(2)))
     expected = {*ODD_ROWS, (14, long)} - {(None, TEXT)}
-    assert rows(drop_near_duplicates(docs)) == rows((*record, 7, 7, 7, 7) for record in expected)
+    assert rows(drop_near_duplicates(docs)) == rows((*record, 7, 7, 7, 7, [(1, 2)]) for record in expected)
 
 
 def test_no_rows(spark):

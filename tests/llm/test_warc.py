@@ -110,7 +110,7 @@ def test_damage_fails_the_job_or_is_reported_once(spark, tmp_path, range_bytes):
         read_warc(spark, str(tmp_path), range_bytes).count()
 
 
-def test_fields_of_other_writers_and_a_revisit_without_its_response(spark, tmp_path):
+def test_fields_of_other_writers_and_a_revisit_without_its_response(spark, tmp_path, as_if_large):
     fields = b"warc-type:  revisit\r\nWARC-Refers-To: <urn:gone>\r\nNote: one\r\n\ttwo\r\nNOTE: three\r\n"
     (tmp_path / "a.warc.gz").write_bytes(member(b"", fields=fields))
     (record,) = resolve_revisits(read_warc(spark, str(tmp_path)), "payload").collect()
