@@ -21,7 +21,7 @@ _TRAFFIC_GRAINS = {"device_location": ["device", "location"], "device": ["device
 
 def traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's clicks, sessions and users by device and location, by either, and in all. ``grain`` says which."""
-    # Subtotals and exact distinct counts each repeat their input, so a session's clicks are merged first.
+    # Subtotals repeat their input, so a session's clicks are merged first.
     visits = (
         Inputs(spark, data_dir)
         .cleaned(CLICKSTREAM)
@@ -29,12 +29,16 @@ def traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(utc_date("click_time").alias("click_date"), "device", "location", "session_id", "user_id")
         .agg(F.count("*").alias("clicks"))
     )
-    grouping_sets = [["click_date", *columns] for columns in _TRAFFIC_GRAINS.values()]
-    totals = visits.groupingSets(grouping_sets, "click_date", "device", "location").agg(
-        F.get(text_array(_TRAFFIC_GRAINS), F.grouping_id().cast("int")).alias("grain"),
+    # Each grain is grouped once by session and once by user, which are the two lowest bits of the grouping id.
+    sets = [["click_date", *by, member] for by in _TRAFFIC_GRAINS.values() for member in ("session_id", "user_id")]
+    members = visits.groupingSets(sets, "click_date", "device", "location", "session_id", "user_id").agg(
+        F.get(text_array(_TRAFFIC_GRAINS), F.shiftright(F.grouping_id(), 2).cast("int")).alias("grain"),
+        (F.sum("clicks") * F.grouping("user_id")).alias("clicks"),
+    )
+    totals = members.groupBy("click_date", "grain", "device", "location").agg(
         F.sum("clicks").alias("click_count"),
-        F.count_distinct("session_id").alias("session_count"),
-        F.count_distinct("user_id").alias("user_count"),
+        F.count("session_id").alias("session_count"),
+        F.count("user_id").alias("user_count"),
     )
     return totals.select("click_date", "grain", "device", "location", "click_count", "session_count", "user_count")
 

@@ -58,3 +58,7 @@ def test_attribution_on_a_cluster_needs_no_summary_unless_a_user_is_hot(plan, mo
     monkeypatch.setattr(users, "slice_width", lambda _: 30)
     text = plan("last_click_attribution")
     assert text.count("FileScan") == 2 and text.count("Exchange hashpartitioning") == 3
+
+
+def test_subtotals_and_distinct_counts_share_one_expansion(plan):
+    assert plan("traffic_summary").count("Expand") == 1
