@@ -4,6 +4,9 @@ An item that may have k edits is cut into k + 1 pieces. Edits cannot touch them
 piece exactly. Pieces are looked up by hash in a scan of the corpus, and only the text around a hit is verified, with
 the bit-parallel edit distance of Myers (JACM 1999). The corpus is not shuffled for the search.
 
+Many items open with the same phrase, and wherever the corpus has it, they are all hit. So the text around a hit must
+first show enough words of the item, in any order. That count is cheap, and no occurrence can fail it.
+
 Edits are counted in words, after case, punctuation and spacing were taken out.
 """
 
@@ -19,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.llm.arrays import as_lists, changes, offsets_of, owners_of, ranges, spans
+from quayline.llm.arrays import GOLDEN, as_lists, changes, offsets_of, owners_of, ranges, spans
 from quayline.llm.batches import over_texts, text_or_empty
 from quayline.llm.words import Words, folded, spaced, split_words, window_hashes
 from quayline.runtime.workspace import materialize
@@ -32,6 +35,8 @@ _LEAK_FIELDS = ("item_id", "distance", "end_word")
 _LEAKS = f"array<struct<{', '.join(f'{name}: bigint' for name in _LEAK_FIELDS)}>>"
 _FILTER_BITS = 22
 _HITS_AT_ONCE = 2**19
+_LOOKUPS_AT_ONCE = 2**16
+_BITS_PER_WORD = 16
 _ITEM_OVERHEAD_BYTES = 64
 
 
@@ -118,6 +123,27 @@ class _Pieces:
             yield np.repeat(positions[span], counts[span]), ranges(firsts[span], counts[span])
 
 
+class _Vocabularies:
+    """Which words each item has, in a table of bits. It may grant an item a word, but never denies it one."""
+
+    def __init__(self, words: np.ndarray, items: np.ndarray):
+        self.slot_bits = (_BITS_PER_WORD * max(len(words), 1)).bit_length()
+        self.table = np.zeros(2**self.slot_bits // 8, np.uint8)
+        np.bitwise_or.at(self.table, *self._slots(words, items))
+
+    def count(self, words: np.ndarray, items: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """For each item, an upper bound of its words from ``starts`` up to ``stops``. No stretch may be empty."""
+        lengths, counts = stops - starts, np.empty(len(items), np.int64)
+        for span in spans(lengths, _LOOKUPS_AT_ONCE):
+            cells, bits = self._slots(words[ranges(starts[span], lengths[span])], np.repeat(items[span], lengths[span]))
+            counts[span] = np.add.reduceat((self.table[cells] & bits) > 0, offsets_of(lengths[span])[:-1])
+        return counts
+
+    def _slots(self, words: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        slots = ((words + items.view(np.uint64)) * GOLDEN >> (64 - self.slot_bits)).view(np.int64)
+        return slots >> 3, np.uint8(1) << (slots & 7).astype(np.uint8)
+
+
 class _ItemIndex:
     """A block of the benchmark, cut into pieces."""
 
@@ -128,6 +154,7 @@ class _ItemIndex:
         # The small addend keeps a product such as 0.29 * 100 from being rounded down to 28.
         self.budgets = np.floor(self.lengths * error_rate + 1e-9).astype(np.int64)
 
+        self.vocabularies = _Vocabularies(self.words, words.owners)
         counts = np.where(self.lengths >= min_words, self.budgets + 1, 0)
         owners, numbers = owners_of(counts), ranges(np.zeros_like(counts), counts)
         starts, ends = (cut * self.lengths[owners] // counts[owners] for cut in (numbers, numbers + 1))
@@ -164,8 +191,10 @@ class _ItemIndex:
                 order = np.lexsort((aligned, items, texts))
                 texts, items, starts, stops = (values[order] for values in (texts, items, starts, stops))
                 opens = changes(texts) | changes(items) | (starts > np.roll(stops, 1))
-                closes = np.roll(opens, -1)
-                yield from np.column_stack([texts[opens], items[opens], starts[opens], stops[closes]]).tolist()
+                texts, items, starts, stops = texts[opens], items[opens], starts[opens], stops[np.roll(opens, -1)]
+                # Each edit takes at most one of the item's words away.
+                may_hold = self.vocabularies.count(hashes, items, starts, stops) >= (self.lengths - self.budgets)[items]
+                yield from np.column_stack([texts, items, starts, stops])[may_hold].tolist()
 
 
 def _words(texts: pa.Array) -> Words:

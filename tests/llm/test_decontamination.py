@@ -1,11 +1,13 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from quayline.llm import decontamination
 from quayline.llm.decontamination import best_match, drop_contaminated, find_leaks
 from quayline.llm.jobs import benchmark_leaks
 from tests.llm.corpus import ODD_TEXTS, documents, prose, run_sql, with_edits
@@ -53,6 +55,30 @@ def test_leaks_equal_those_of_comparing_everything(spark, error_rate, block_byte
     assert expected and leaks(find_leaks(docs, benchmark, error_rate, block_bytes=block_bytes)) == expected
 
 
+@settings(deadline=None)
+@given(st.integers(0, 2**32))
+def test_items_with_any_kind_of_edits_are_found_as_by_the_table(seed):
+    draw = random.Random(seed)
+    item = prose(seed, draw.randint(5, 80)).split()
+    words = list(item)
+    for _ in range(len(item) // 5 + draw.randint(0, 2)):
+        place, (taken, put) = draw.randrange(len(words)), draw.choice([(1, []), (0, ["new"]), (1, ["new"])])
+        words[place : place + taken] = put
+    distance, end = by_table(item, words)
+    found = decontamination._ItemIndex([(1, " ".join(item))], 0.2, 5).search(pa.array([" ".join(words)]))
+    assert [tuple(leak.values()) for leak in found[0].as_py()] == [(1, distance, end)] * (distance <= len(item) // 5)
+
+
+def test_a_phrase_that_opens_all_items_is_not_verified_against_each(monkeypatch):
+    opening, verified = "which of the following statements is true about", []
+    tests = [(number, f"{opening} {prose(number, 32)}") for number in range(500)]
+    texts = [f"{prose(seed, 50)} {opening} {prose(seed + 100, 50)}" for seed in range(1000, 1020)]
+    monkeypatch.setattr(decontamination, "best_match", lambda *pair: verified.append(pair) or best_match(*pair))
+    found = decontamination._ItemIndex(tests, 0.2, 5).search(pa.array([*texts, with_edits(tests[7][1], [12, 30])]))
+    assert found.to_pylist() == [*[[]] * 20, [{"item_id": 7, "distance": 2, "end_word": 40}]]
+    assert len(verified) <= 2
+
+
 def test_edits_count_up_to_the_budget_and_formatting_does_not(spark):
     texts = [
         f"{prose(2, 60_000)} {with_edits(ITEM, [1, 6, 11, 16])}",
