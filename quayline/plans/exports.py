@@ -21,7 +21,7 @@ from quayline.runtime.session import small_frame, together
 from quayline.runtime.workspace import utc_today
 from quayline.sinks.parquet import write_parquet
 from quayline.sources import landed
-from quayline.sources.csv_reader import CsvExports
+from quayline.sources.csv_reader import CSV_SUFFIXES, CsvExports
 from quayline.sources.folders import MAX_CONTENT_BYTES, Folder
 from quayline.sources.rate_service import request_rates
 from quayline.sources.rates import judge_responses, warn_of_failed_responses
@@ -43,7 +43,7 @@ def fetch_rates(spark: SparkSession, data_dir: str, url: str, timeout_seconds: f
 
 
 def _csv_exports(folder: Folder, dataset: str | None = None) -> CsvExports:
-    return CsvExports(folder, folder.exports(dataset, ".csv"))
+    return CsvExports(folder, folder.exports(dataset, CSV_SUFFIXES))
 
 
 def _workbooks(folder: Folder, dataset: str | None = None) -> Workbooks:
@@ -52,8 +52,8 @@ def _workbooks(folder: Folder, dataset: str | None = None) -> Workbooks:
     return Workbooks(folder.read(folder.exports(dataset, ".xlsb").withColumn("size_bytes", readable_bytes)))
 
 
-def _has_accepted_files(verdicts: DataFrame, root: str) -> bool:
-    """Report the files that are refused and the columns that are left out, and say whether any file remains."""
+def _has_accepted_files(verdicts: DataFrame, passed_over: DataFrame, root: str) -> bool:
+    """Report the files and the columns that are left out, and say whether any file remains."""
     accepted = verdicts.where(landed.is_accepted())
     extra = accepted.select("file_path", F.array_except("names", landed.source_columns()).alias("columns"))
     message = "The undocumented columns {columns} of {file_path} are not published"
@@ -61,6 +61,7 @@ def _has_accepted_files(verdicts: DataFrame, root: str) -> bool:
         verdicts.sparkSession,
         accepted.isEmpty,
         lambda: landed.warn_of_refused_files(verdicts, root),
+        lambda: report(passed_over, "File {file_path} is passed over for its name", root, "passed_over_files"),
         lambda: report(extra.where(F.size("columns") > 0), message, root, "dropped_columns"),
     )
     return not is_empty
@@ -69,14 +70,14 @@ def _has_accepted_files(verdicts: DataFrame, root: str) -> bool:
 def _read_export(spark: SparkSession, export_dir: str, root: str, strict: bool, dataset: Dataset) -> DataFrame | None:
     """The typed records of a dataset's exports in both formats, or None if it has no usable one."""
     files, parts = FileSystem(spark, export_dir), []
-    if files.exists(path := f"{export_dir}/{dataset.name}.csv"):
-        csv = _csv_exports(Folder(spark, path), dataset.name)
-        if _has_accepted_files(csv.verdicts(), root):
+    if paths := list(filter(files.exists, (f"{export_dir}/{dataset.name}{suffix}" for suffix in CSV_SUFFIXES))):
+        csv = _csv_exports(folder := Folder(spark, paths), dataset.name)
+        if _has_accepted_files(csv.verdicts(), folder.others(*CSV_SUFFIXES), root):
             numbers = {name: parse_as(name, kind) for name, kind in dataset.fields if name != dataset.time_column}
             parts.append(typed(csv.texts(dataset).withColumns(numbers), "raise" if strict else "null"))
     if files.exists(path := f"{export_dir}/{dataset.name}.xlsb"):
-        workbooks = _workbooks(Folder(spark, path), dataset.name)
-        if _has_accepted_files(workbooks.verdicts(), root):
+        workbooks = _workbooks(folder := Folder(spark, path), dataset.name)
+        if _has_accepted_files(workbooks.verdicts(), folder.others(".xlsb"), root):
             parts.append(workbooks.records(dataset))
     return union_batches(parts) if parts else None
 
@@ -94,6 +95,8 @@ def publish_exports(
     The rates come from the responses in ``data_dir``. CSV files may be of any size, and each has its own headers. With
     ``strict``, an unreadable time in one fails its dataset. Files are judged, and statuses, counts and logs kept, as by
     ``run_etl``. Undocumented columns are not published, and are entered in ``_logs/dropped_columns``.
+
+    CSV files may be gzipped, as ``.csv.gz``. Files with other names are entered in ``_logs/passed_over_files``.
     """
     root, ingest_date = root_or_trial(spark, root), ingest_date or utc_today()
     rates = checked_rates(Inputs(spark, data_dir).table("rate_responses"), root)
@@ -111,7 +114,7 @@ def profile_exports(spark: SparkSession, path: str, log_root: str | None = None)
     folder = Folder(spark, path)
     readers = dict(zip(("csv", "xlsb"), together(spark, partial(_csv_exports, folder), partial(_workbooks, folder))))
     missing = [] if FileSystem(spark, path).exists(path) else [(*folder.paths, "missing")]
-    others = folder.others(".csv", ".xlsb").withColumn("status", F.lit("passed over"))
+    others = folder.others(*CSV_SUFFIXES, ".xlsb").withColumn("status", F.lit("passed over"))
     unreadable = [small_frame(spark, missing, "file_path string, status string"), others]
     unreadable += [landed.refused(one.verdicts()).where(~landed.is_readable()) for one in readers.values()]
     report(union_batches(unreadable), "File {file_path} is {status}", log_root, "unreadable_files")

@@ -7,8 +7,12 @@ executors with the task, so it imports nothing from the rest of the library.
 
 from __future__ import annotations
 
+import gzip
 import re
+import shutil
 import sys
+import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from itertools import batched
 
@@ -26,6 +30,7 @@ ENTRIES = pa.schema(
         "changed_at": pa.timestamp("us", "UTC"),
     }
 )
+UNPACKED = pa.schema({"file_path": pa.string(), "stored_path": pa.string(), "stored_bytes": pa.int64()})
 
 _QUALIFIED = re.compile(r"([^:/]+):(?://([^/]*))?(.*)", re.DOTALL)
 _BATCH_ENTRIES = 10_000
@@ -60,11 +65,28 @@ def list_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist(list(some), ENTRIES)
 
 
+def unpack(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Inflate each gzipped ``file_path`` into the folder, giving a row of ``UNPACKED``. A damaged one has no size.
+
+    Each attempt writes under a name of its own, so a task that is lost or runs twice spoils nothing.
+    """
+    for file_path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+        stored_path = f"{folder}/{uuid.uuid4().hex}"
+        (sources, source), (targets, target) = locate(file_path), locate(stored_path)
+        with sources.open_input_stream(source, None) as packed, targets.open_output_stream(target, None) as plain:
+            try:
+                shutil.copyfileobj(gzip.GzipFile(fileobj=packed, mode="rb"), plain)
+                size = plain.tell()
+            except (gzip.BadGzipFile, EOFError, zlib.error):
+                size = None
+        yield pa.record_batch([[file_path], [stored_path], [size]], UNPACKED)
+
+
 def read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Append ``content``: the bytes of ``file_path`` from ``start`` up to ``stop``."""
+    """Append ``content``: the bytes of ``stored_path`` from ``start`` up to ``stop``."""
     for batch in batches:
         contents, filled = [], 0
-        for done, wanted in enumerate(batch.select(["file_path", "start", "stop"]).to_pylist(), 1):
+        for done, wanted in enumerate(batch.select(["stored_path", "start", "stop"]).to_pylist(), 1):
             contents.append(read_range(**wanted))
             filled += len(contents[-1])
             if filled >= _BATCH_BYTES or done == len(batch):
@@ -72,10 +94,10 @@ def read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 contents, filled = [], 0
 
 
-def read_range(file_path: str, start: int, stop: int) -> bytes:
-    files, inner = locate(file_path)
+def read_range(stored_path: str, start: int, stop: int) -> bytes:
+    files, inner = locate(stored_path)
     with files.open_input_file(inner) as file:
         content = file.read_at(stop - start, start)
     if len(content) < stop - start:
-        raise OSError(f"{file_path} has shrunk since it was listed.")
+        raise OSError(f"{stored_path} has shrunk since it was listed.")
     return content

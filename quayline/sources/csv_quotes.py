@@ -9,21 +9,21 @@ from __future__ import annotations
 import sys
 from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-from quayline.runtime.storage import read_range
+from quayline.runtime.storage import UNPACKED, read_range
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _OUTCOME = pa.struct({"first_record": pa.int64(), "ends_inside": pa.bool_()})
-EFFECTS = pa.schema(
-    {"file_path": pa.string(), "size_bytes": pa.int64(), "start": pa.int64(), "outside": _OUTCOME, "inside": _OUTCOME}
-)
+EFFECTS = pa.schema([*UNPACKED, ("start", pa.int64()), ("outside", _OUTCOME), ("inside", _OUTCOME)])
 
+_RANGE = itemgetter("stored_path", "stored_bytes", "start", "stop")
 _LOOK_AHEAD_BYTES = 2**16
 
 # The dialect of ``functions.csv_text``, for lines that end in an open quote.
@@ -34,13 +34,14 @@ _STAYS_OPEN = rf'{_IN_QUOTES}(?:"{_PLAIN},{_OPENS})?'
 
 
 def range_effects(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row of ``EFFECTS`` for each ``file_path``, ``size_bytes``, ``start`` and ``stop``.
+    """A row of ``EFFECTS`` for each row of ``UNPACKED`` with a ``start`` and a ``stop``.
 
     It is about the lines that begin in the range: the offset of the first record that begins among them, if any, and
     whether the last of them ends inside quotes.
     """
     for batch in batches:
-        yield pa.RecordBatch.from_pylist([row | _effects(*_lines(**row)) for row in batch.to_pylist()], EFFECTS)
+        effects = [row | _effects(*_lines(*_RANGE(row))) for row in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(effects, EFFECTS)
 
 
 def _lines(file_path: str, size_bytes: int, start: int, stop: int) -> tuple[int, pa.Array]:

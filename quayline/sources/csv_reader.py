@@ -26,13 +26,16 @@ from quayline.sources.csv_files import CsvReader
 from quayline.sources.folders import MAX_CONTENT_BYTES, Folder
 
 RANGE_BYTES = 2**20
+CSV_SUFFIXES = (".csv", ".csv.gz")
+
+_RANGE = ("file_path", "stored_path", "start", "stop")
 
 
 class CsvExports(CsvReader):
     """Reads ``Folder.exports``. Each file is judged as a whole, once, on construction, as a landed one would be."""
 
     def __init__(self, folder: Folder, exports: DataFrame, range_bytes: int = RANGE_BYTES):
-        self._folder = folder
+        self._folder, exports = folder, folder.unpacked(exports)
         self._ranges = materialize(self._judged(_record_ranges(folder, exports, range_bytes)))
         has_records = F.col("records") > 0
         found = self._ranges.groupBy("file_path").agg(
@@ -43,7 +46,7 @@ class CsvExports(CsvReader):
         )
         headers = F.transform(csv_text.fields("head.first_record"), csv_text.unquote)
         files = exports.join(found, "file_path", "left").withColumn("headers", headers)
-        is_malformed = ~F.col("is_sound") | (F.col("widest") > F.array_size("headers"))
+        is_malformed = F.isnull("stored_bytes") | ~F.col("is_sound") | (F.col("widest") > F.array_size("headers"))
         files = landed.with_status(files, F.when(is_malformed, "malformed").when(F.isnull("head"), "empty"))
         files = files.withColumn("record_count", F.when(landed.is_readable(), F.col("records") - 1))
         self._files = materialize(files.select(*landed.VERDICT_COLUMNS, F.col("head.start").alias("header_start")))
@@ -54,7 +57,7 @@ class CsvExports(CsvReader):
     def preview(self, n: int = PREVIEW_ROWS) -> DataFrame:
         """The first records of each readable file, unconverted: ``record_no``, ``headers`` and ``cells``."""
         before = F.sum("records").over(Window.partitionBy("file_path").orderBy("start")) - F.col("records")
-        first = self._ranges.select("file_path", "start", "stop", before.alias("before")).where(F.col("before") <= n)
+        first = self._ranges.select(*_RANGE, before.alias("before")).where(F.col("before") <= n)
         blocks = self._read(first.join(self._files.where(landed.is_readable()), "file_path"))
         records = blocks.select("*", F.posexplode(csv_text.records("block")).alias("place", "record")).select(
             (F.col("before") + F.col("place")).cast("int").alias("record_no"),
@@ -64,7 +67,7 @@ class CsvExports(CsvReader):
         return records.where(F.col("record_no").between(1, n)).orderBy("record_no")
 
     def _blocks(self, files: DataFrame) -> DataFrame:
-        ranges = self._ranges.where(F.col("records") > 0).select("file_path", "start", "stop")
+        ranges = self._ranges.where(F.col("records") > 0).select(*_RANGE)
         return self._read(ranges.join(files, "file_path")).withColumn("has_headers", F.expr("start = header_start"))
 
     def _read(self, ranges: DataFrame) -> DataFrame:
@@ -79,7 +82,7 @@ class CsvExports(CsvReader):
         ranges = ranges.withColumns({"is_whole": is_whole, "stop": stop})
         cut = compute_once(self._read(ranges), "all", csv_text.records("block"))
         return cut.select(
-            *("file_path", "start", "stop"),
+            *_RANGE,
             (F.col("is_whole") & F.isnotnull("all")).alias("is_sound"),
             F.array_size("all").alias("records"),
             F.get("all", 0).alias("first_record"),
@@ -89,9 +92,9 @@ class CsvExports(CsvReader):
 
 def _record_ranges(folder: Folder, exports: DataFrame, range_bytes: int) -> DataFrame:
     """Ranges from ``start`` to ``stop`` that hold whole records, unless a quote ``stays_open`` at their file's end."""
-    size = F.col("size_bytes")
+    size = F.col("stored_bytes")
     start = F.explode(F.sequence(F.lit(0).cast("bigint"), size - 1, F.lit(range_bytes)))
-    ranges = exports.where(size > 0).select("file_path", "size_bytes", start.alias("start"))
+    ranges = exports.where(size > 0).select("file_path", "stored_path", size, start.alias("start"))
     ranges = folder.dealt_out(ranges.withColumn("stop", F.least(F.col("start") + range_bytes, size)))
     effects = ranges.mapInArrow(csv_quotes.range_effects, from_arrow_schema(csv_quotes.EFFECTS))
 
@@ -105,16 +108,16 @@ def _record_ranges(folder: Folder, exports: DataFrame, range_bytes: int) -> Data
     outcome = F.when(F.lag("ends_inside").over(in_file), F.col("inside")).otherwise(F.col("outside"))
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     starts = effects.select(
-        *("file_path", "size_bytes"),
+        *("file_path", "stored_path", size),
         outcome["first_record"].alias("start"),
         F.last("ends_inside").over(whole_file).alias("stays_open"),
     )
     stop = F.coalesce(F.lead("start").over(in_file), size)
-    return starts.where(F.isnotnull("start")).select("file_path", "start", stop.alias("stop"), "stays_open")
+    return starts.where(F.isnotnull("start")).withColumn("stop", stop).select(*_RANGE, "stays_open")
 
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: str | StructType | None = None) -> DataFrame:
-    """Read files as one table, with columns matched by standard name and null tokens as nulls.
+    """Read plain or gzipped files as one table, with columns matched by standard name and null tokens as nulls.
 
     A ``schema`` picks and types columns, which every file must have, and unreadable values become null. Without one,
     all columns of all files are taken, as ``bigint``, ``double`` or ``string``, whichever holds all their values. Empty
