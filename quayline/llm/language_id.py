@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.functions.columns import ColumnOrName
-from quayline.llm.arrays import distinct_pairs, offsets_of, owners_of, ranges
+from quayline.llm.arrays import distinct_pairs, offsets_of, spans
 from quayline.llm.batches import over_texts, sum_over_tasks, text_or_empty, text_slices
 from quayline.llm.words import character_ngrams, folded, split_words
 
@@ -30,6 +30,8 @@ HASH_BITS = 17
 _PREDICTION = "lang string, score double, ambiguous boolean"
 _EXHAUSTIVE_UP_TO = 6
 _CODES_TRIED = 200
+# Few enough for their weights to stay in the processor's cache.
+_NGRAMS_AT_ONCE = 2**16
 # Every language is taken to draw this share of its n-grams evenly from all buckets.
 _SMOOTHING = 0.05
 # Losses are turned into probabilities with this factor. It is halved for a text of ``_HALF_SURE_NGRAMS`` n-grams.
@@ -48,15 +50,23 @@ class BitClassifiers:
         words = split_words(folded(texts))
         buckets, counts = character_ngrams(words.vocabulary, NGRAM_ORDERS, HASH_BITS)
         owners, codes, times = distinct_pairs(words.owners, words.codes)
-        ngram_words = owners_of(counts)
 
         def by_text(of_words: np.ndarray) -> np.ndarray:
             return np.bincount(owners, of_words[codes] * times, len(texts))
 
-        sums = [by_text(np.bincount(ngram_words, weights[buckets], len(counts))) for weights in self.weights]
-        ngrams = by_text(counts)
+        sums, ngrams = [by_text(of_words) for of_words in self._by_word(buckets, counts)], by_text(counts)
         return np.column_stack(sums) / np.maximum(ngrams, 1)[:, None], ngrams
 
+    def _by_word(self, buckets: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """For each bit, the summed weights of each word's n-grams."""
+        sums, offsets = np.empty((len(self.weights), len(counts)), np.float32), offsets_of(counts)
+        for span in spans(counts, _NGRAMS_AT_ONCE):
+            first, last = offsets[span.start], offsets[span.stop]
+            places, starts = buckets[first:last].astype(np.intp), offsets[span] - first
+            for of_words, weights in zip(sums, self.weights, strict=True):
+                of_words[span] = np.add.reduceat(weights.take(places), starts)
+        return sums
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
@@ -153,12 +163,11 @@ def _labelled_slices(languages: list[str], batches: Iterator[pa.RecordBatch]) ->
 
 def _add_ngrams(languages: list[str], totals: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
     for texts, numbers in _labelled_slices(languages, batches):
-        words = split_words(folded(texts))
-        buckets, counts = character_ngrams(words.vocabulary, NGRAM_ORDERS, HASH_BITS)
-        language, codes, times = distinct_pairs(numbers[words.owners], words.codes)
-        sizes = counts[codes]
-        cells = np.repeat(language << HASH_BITS, sizes) + buckets[ranges(offsets_of(counts)[codes], sizes)]
-        np.add.at(totals.ravel(), cells, np.repeat(times.astype(np.float64), sizes))
+        for number in np.unique(numbers):
+            words = split_words(folded(texts.filter(numbers == number)))
+            buckets, counts = character_ngrams(words.vocabulary, NGRAM_ORDERS, HASH_BITS)
+            times = np.bincount(words.codes, minlength=len(counts)).astype(np.float64)
+            np.add.at(totals[number], buckets, np.repeat(times, counts))
 
 
 def _add_right_bits(
