@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -63,8 +64,10 @@ def describe_sessions(clicks: DataFrame, payments: DataFrame, within_seconds: in
     It is if any of its users paid between its first click and ``within_seconds`` after its last. The features come
     from its first two clicks and from before it: ``last_payment`` is the rough age of the opener's last payment.
     """
+    # The join reads the payments twice, each time in a union, whose branches have to share the cores' tasks.
+    members, payments = together(clicks.sparkSession, partial(_members, clicks), partial(materialize, payments))
     # The turn puts a payment at the very start of a session after it, so that it is no part of the history.
-    members, payments = _members(clicks).withColumn("turn", F.lit(0)), payments.withColumn("turn", F.lit(1))
+    members, payments = members.withColumn("turn", F.lit(0)), payments.withColumn("turn", F.lit(1))
     paid = as_of_join(members, payments, ["user_id"], ["started_at", "turn"], ["txn_time", "turn"], ["before", "after"])
     idle_seconds = F.unix_seconds("started_at") - F.unix_seconds("before.txn_time")
     opener_idle = F.max(F.when(F.col("user_id") == F.col("opener"), idle_seconds))

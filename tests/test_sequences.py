@@ -74,6 +74,21 @@ def test_as_of_join(spark, width, within):
     assert rows(found.selectExpr("key", "time", "id", "before.id AS a", "after.id AS b")) == rows(expected)
 
 
+@pytest.mark.parametrize("within", [None, 20])
+def test_an_as_of_join_gives_more_rows_more_tasks_however_well_they_compress(spark, within):
+    def most_rows_in_a_task(count):
+        left = spark.range(count).selectExpr("id % 5000 AS key", "timestamp_seconds(10) AS time")
+        right = spark.range(5000).selectExpr("id AS key", "timestamp_seconds(0) AS time")
+        joined = sequences.as_of_join(left, right, ["key"], ["time"], ["time"], within_seconds=within)
+        tasks = joined.where("before IS NOT NULL").selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sizes = [size for _, size in tasks.collect()]
+        assert sum(sizes) == count
+        return max(sizes)
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        assert most_rows_in_a_task(4_000_000) < 1.3 * most_rows_in_a_task(2_000_000)
+
+
 @widths
 def test_counting_recent_rows(spark, width):
     left, right = events(6, 100, (1, 2, 4)), events(7, 200)
