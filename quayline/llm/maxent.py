@@ -7,6 +7,7 @@ rows, both to score and to learn.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,8 @@ from quayline.llm.arrays import GOLDEN, changes, ranges, scrambled
 TEMPLATES = ((1,), (1, 2), (2,))
 
 _BATCH_TOKENS = 1024
+# Neighbouring batches draw neighbouring tokens, so fetching several at once reads each stretch of memory only once.
+_BATCHES_AT_ONCE = 16
 
 
 def context_features(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -51,64 +54,121 @@ class FactoredSoftmax:
         return cls(priors, np.zeros((rows, width), np.float32), np.zeros(rows, np.float32))
 
     def log_probabilities(self, features: np.ndarray, events: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each event's probability in its context."""
+        """The natural logarithm of each event's probability in its context.
+
+        Tokens are sorted by context and class, so that all those with the same softmax share its computation.
+        """
+        width = self.priors.shape[1]
+        order = np.argsort(features.sum(axis=0) + (events // width).astype(np.uint64))
+        features, (classes, slots) = features.take(order, axis=1), np.divmod(events[order], width)
+        new_context = np.any([changes(feature) for feature in features], axis=0)
+        of_classes = self._log_chances(features, np.broadcast_to(width, len(events)), classes, new_context)
         found = np.empty(len(events))
-        for start in range(0, len(events), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            rows, priors, choices = self._steps(features[:, batch], events[batch])
-            odds, totals = self._odds(rows, priors)
-            found[batch] = np.log(odds[np.arange(len(choices)), choices] / totals).reshape(2, -1).sum(axis=0)
+        found[order] = of_classes + self._log_chances(features, classes, slots, new_context | changes(classes))
         return found
 
     def learn(self, features: np.ndarray, events: np.ndarray, rate: float, damping: float) -> None:
         """Take AdaGrad steps in place, over batches that each draw evenly from all the tokens."""
-        stride = -(-len(events) // _BATCH_TOKENS)
-        for start in range(stride):
-            rows, priors, choices = self._steps(features[:, start::stride], events[start::stride])
-            gradients, totals = self._odds(rows, priors)
+        for batch in _even_batches(features, events):
+            rows, priors, choices = self._steps(*batch)
+            picked = self.weights.take(rows, axis=0)
+            gradients, totals = self._odds(picked, priors)
             gradients *= (1 / totals)[:, None]
             gradients[np.arange(len(choices)), choices] -= 1
-            for of_template in rows:
-                touched, sums = _sums_by_row(of_template, gradients)
-                squares = self.squares[touched] + np.einsum("ij,ij->i", sums, sums)
-                sums *= (-rate / np.sqrt(damping + squares))[:, None]
-                sums += self.weights.take(touched, axis=0)
-                self.weights[touched], self.squares[touched] = sums, squares
+            self._descend(rows, picked, gradients, rate, damping)
 
     def _steps(self, features: np.ndarray, events: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The class steps and then the slot steps: their rows of weights, their rows of priors, and their choices."""
         width = self.priors.shape[1]
         classes, slots = np.divmod(events, width)
         priors = np.concatenate([np.full(len(events), width), classes])
+        return self._rows(np.hstack([features, features]), priors), priors, np.concatenate([classes, slots])
+
+    def _rows(self, features: np.ndarray, priors: np.ndarray) -> np.ndarray:
         rows_each = len(self.weights) // len(TEMPLATES)
-        rows = (scrambled(np.tile(features, 2) + priors.view(np.uint64)) & (rows_each - 1)).view(np.int64)
-        return rows + np.arange(len(TEMPLATES))[:, None] * rows_each, priors, np.concatenate([classes, slots])
+        rows = (scrambled(features + priors.view(np.uint64)) & (rows_each - 1)).view(np.int64)
+        return rows + np.arange(len(TEMPLATES))[:, None] * rows_each
 
-    def _odds(self, rows: np.ndarray, priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _odds(self, picked: Iterable[np.ndarray], priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         logits = self.priors.take(priors, axis=0)
-        for of_template in rows:
-            logits += self.weights.take(of_template, axis=0)
+        for of_template in picked:
+            logits += of_template
         # Within these bounds neither the odds nor their ratios leave the range of single precision.
         odds = np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
         return odds, np.einsum("ij->i", odds)
 
-
-def _sums_by_row(rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different rows, commonest first, and the sum of each one's gradients.
-
-    This is several times faster than ``add.at``. Each step adds four times as many gradients to the rows that still
+    def _log_chances(
+        self, features: np.ndarray, priors: np.ndarray, choices: np.ndarray, is_new: np.ndarray
+    ) -> np.ndarray:
+        """The log probability of each choice. A step that is not new has the softmax of the step before."""
+        firsts, chances = np.flatnonzero(is_new), np.empty(len(choices), np.float32)
+        bounds = np.append(firsts, len(choices))
+        for start in range(0, len(firsts), _BATCH_TOKENS):
+            batch = firsts[start : start + _BATCH_TOKENS]
+            rows = self._rows(features.take(batch, axis=1), priors[batch])
+            odds, totals = self._odds((self.weights.take(of_template, axis=0) for of_template in rows), priors[batch])
+            steps = slice(bounds[start], bounds[start + len(batch)])
+            places = np.cumsum(is_new[steps]) - 1
+            chances[steps] = odds[places, choices[steps]] / totals[places]
+        return np.log(chances)
+
+    def _descend(
+        self, rows: np.ndarray, picked: np.ndarray, gradients: np.ndarray, rate: float, damping: float
+    ) -> None:
+        """Move each of the rows, whose weights are ``picked``, against the sum of its gradients.
+
+        Most rows have a single gradient. So all are moved as if they had, and then the others are written over.
+        """
+        shared, sums = _sums_of_shared_rows(rows, gradients)
+        shared_weights, shared_squares = self.weights.take(shared, axis=0), self.squares.take(shared)
+
+        def move(rows: np.ndarray, weights: np.ndarray, squares: np.ndarray, gradients: np.ndarray) -> None:
+            weights += gradients * (-rate / np.sqrt(damping + squares))[:, None]
+            _as_records(self.weights).put(rows, _as_records(weights))
+            self.squares[rows] = squares
+
+        squares = self.squares.take(rows) + np.einsum("ij,ij->i", gradients, gradients)
+        for of_template in zip(rows, picked, squares, strict=True):
+            move(*of_template, gradients)
+        move(shared, shared_weights, shared_squares + np.einsum("ij,ij->i", sums, sums), sums)
+
+
+def _even_batches(features: np.ndarray, events: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The features and events of batches to which the tokens are dealt in turn."""
+    stride = -(-len(events) // _BATCH_TOKENS)
+    for first in range(0, stride, _BATCHES_AT_ONCE):
+        starts = np.arange(first, min(first + _BATCHES_AT_ONCE, stride))
+        places = np.arange(0, len(events), stride)[:, None] + starts
+        near_features, near_events = features.take(places, axis=1, mode="clip"), events.take(places, mode="clip")
+        for batch, size in enumerate(-(-(len(events) - starts) // stride)):
+            yield near_features[:, :size, batch], near_events[:size, batch]
+
+
+def _as_records(table: np.ndarray) -> np.ndarray:
+    """A view with each row as one element, which is copied in one piece."""
+    return table.view(f"V{table.shape[1] * table.itemsize}")
+
+
+def _sums_of_shared_rows(rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that several steps use, commonest first, and the sum of each one's gradients.
+
+    This is several times faster than ``add.at``. Each pass adds four times as many gradients to the rows that still
     have some, and these are always the first few.
     """
-    packed = np.sort(rows << 32 | np.arange(len(rows)))
-    rows, order = packed >> 32, packed & 0xFFFFFFFF
+    bits = len(gradients).bit_length()
+    packed = (rows << bits | np.arange(len(gradients))).ravel()
+    packed = np.sort(packed.astype(np.min_scalar_type(packed.max())))
+    rows, order = packed >> bits, packed & (2**bits - 1)
     bounds = np.flatnonzero(np.append(changes(rows), True))
     counts = bounds[1:] - bounds[:-1]
-    commonest = np.argsort(-counts.astype(np.int16), kind="stable")
+    shared = np.flatnonzero(counts > 1)
+    commonest = shared[np.argsort(-counts[shared].astype(np.int16), kind="stable")]
     firsts, counts = bounds[commonest], counts[commonest]
     sums, added = gradients.take(order[firsts], axis=0), 1
     while unfinished := np.count_nonzero(counts > added):
         further = np.arange(added, min(4 * added, counts[0]))
-        parts = gradients.take(order.take(firsts[:unfinished, None] + further, mode="clip"), axis=0)
-        sums[:unfinished] += np.einsum("rk,rkw->rw", (further < counts[:unfinished, None]).astype(np.float32), parts)
+        present = further < counts[:unfinished, None]
+        parts = gradients.take(order.take((firsts[:unfinished, None] + further) * present), axis=0)
+        sums[:unfinished] += np.einsum("rk,rkw->rw", present.astype(np.float32), parts)
         added *= 4
     return rows[firsts], sums

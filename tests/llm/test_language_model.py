@@ -44,6 +44,49 @@ def test_a_step_follows_the_gradient_of_the_likelihood():
     assert 1e3 * learned.weights.ravel() == pytest.approx(slopes, abs=0.02)
 
 
+def skewed_events(count):
+    events = np.random.default_rng(3).zipf(1.3, count) % 60
+    return context_features(events.astype(np.uint64) + 9, np.array([count])), events
+
+
+@pytest.mark.parametrize("count", [0, 1, 1024, 20_011])
+def test_learning_equals_plain_adagrad_over_every_token(count):
+    features, events = skewed_events(count)
+    softmax = FactoredSoftmax.untrained(np.arange(60, 0, -1), 8, 10)
+    weights, squares, stride = np.zeros(softmax.weights.shape), np.zeros(len(softmax.weights)), -(-count // 1024)
+    for start in range(stride):
+        used, priors, choices = softmax._steps(features[:, start::stride], events[start::stride])
+        odds, sums = np.exp(softmax.priors[priors] + weights[used].sum(axis=0)), np.zeros_like(weights)
+        for of_template in used:
+            np.add.at(sums, of_template, odds / odds.sum(axis=1, keepdims=True) - np.eye(8)[choices])
+        squares += (sums**2).sum(axis=1)
+        weights -= 0.5 * sums / np.sqrt(20 + squares)[:, None]
+    softmax.learn(features, events, rate=0.5, damping=20)
+    assert softmax.weights == pytest.approx(weights, abs=1e-4)
+    assert softmax.squares == pytest.approx(squares, rel=1e-3)
+
+
+@pytest.mark.parametrize("count", [0, 1, 5000])
+def test_tokens_score_together_exactly_as_they_do_alone(count):
+    softmax, (features, events) = FactoredSoftmax.untrained(np.arange(60, 0, -1), 8, 6), skewed_events(count)
+    softmax.learn(features, events, rate=0.5, damping=20)
+    alone = [softmax.log_probabilities(features[:, [n]], events[[n]])[0] for n in range(count)]
+    assert softmax.log_probabilities(features, events).tolist() == alone
+
+
+def test_a_context_that_comes_again_costs_no_further_softmax(monkeypatch):
+    softmax, (features, events) = FactoredSoftmax.untrained(np.arange(60, 0, -1), 8, 6), skewed_events(3000)
+    exp, computed = np.exp, []
+    monkeypatch.setattr(np, "exp", lambda logits, out: computed.append(len(logits)) or exp(logits, out=out))
+
+    def softmaxes(repeats):
+        computed.clear()
+        softmax.log_probabilities(np.tile(features, repeats), np.tile(events, repeats))
+        return sum(computed)
+
+    assert 0 < softmaxes(1) == softmaxes(5) < 2 * len(events)
+
+
 def test_counts_of_the_sample_equal_their_sql_and_the_model_beats_them(spark, sample_dir):
     found = fluency_scores(spark, sample_dir).toArrow()
     assert_same_rows(found.drop_columns(["score", "perplexity"]), run_sql(sample_dir, UNIGRAM_SCORES))
