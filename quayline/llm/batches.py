@@ -36,19 +36,19 @@ def text_or_empty(text: ColumnOrName) -> Column:
 
 
 def over_texts(
-    compute: Callable[[pa.Array], pa.Array | pa.ChunkedArray],
+    compute: Callable[[pa.Array], pa.Array | Iterator[pa.Array]],
     returns: DataType | str,
     text: ColumnOrName,
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """A column made by a function from many texts, none of them null, to as many values."""
+    """A column made by a function from many texts, none of them null, to as many values, whole or in parts."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for span in spans(pc.binary_length(texts).to_numpy(), slice_bytes):
                 values = compute(texts[span])
-                yield from values.chunks if isinstance(values, pa.ChunkedArray) else [values]
-        _release_memory()
+                yield from values if isinstance(values, Iterator) else [values]
+        release_memory()
 
     return F.arrow_udf(apply, returns)(text_or_empty(text))
 
@@ -58,10 +58,10 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTE
     for batch in batches:
         for span in spans(pc.binary_length(batch["text"]).to_numpy(), slice_bytes):
             yield batch[span]
-    _release_memory()
+    release_memory()
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Hand freed memory back to the system. Workers outlive their tasks, and each would keep the most it ever used."""
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):

@@ -22,13 +22,15 @@ from pyspark.sql import functions as F
 
 from quayline.functions.columns import ColumnOrName, as_column
 from quayline.llm.arrays import as_lists, changes, offsets_of, positions_in, ranges, spans
-from quayline.llm.batches import SLICE_BYTES, over_texts
+from quayline.llm.batches import SLICE_BYTES, over_texts, release_memory
 
 # What the GPT-2 family of vocabularies takes as a word.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REPLAY_BYTES = 8 * 2**20
 
 _NONE = -1
+# Python strings and 64-bit positions take tens of bytes for a byte of text, so they are made for this many at a time.
+_STRETCH_BYTES = 2**17
 
 
 class BytePairCodec:
@@ -70,9 +72,9 @@ class BytePairCodec:
     def round_trip(self, text: ColumnOrName, replay_bytes: int = REPLAY_BYTES) -> Column:
         """A struct of the ``ids`` of ``encode`` and the bytes that they are ``decoded`` to, made in one step."""
 
-        def there_and_back(texts: pa.Array) -> pa.ChunkedArray:
-            parts = ([ids, self._decode(ids)] for ids in self._encode(texts).chunks)
-            return pa.chunked_array(pa.StructArray.from_arrays(part, ["ids", "decoded"]) for part in parts)
+        def there_and_back(texts: pa.Array) -> Iterator[pa.Array]:
+            for ids in self._encode(texts):
+                yield pa.StructArray.from_arrays([ids, self._decode(ids)], ["ids", "decoded"])
 
         return over_texts(there_and_back, "ids array<int>, decoded binary", text, replay_bytes)
 
@@ -90,36 +92,45 @@ class BytePairCodec:
         """The token that each pair of tokens merges into, or -1."""
         return self._merged[positions_in(self._pairs, left.astype(np.int64) << 32 | right)]
 
-    def _encode(self, texts: pa.Array) -> pa.ChunkedArray:
-        """One replay for all the texts. Only a slice of them is ever held as Python strings or as positions."""
-        split = regex.compile(self.pattern).findall
-        slices, counts = [], []
-        for span in spans(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
-            matches = [split(text) for text in texts[span].to_pylist()]
-            slices.append(pa.array(list(chain.from_iterable(matches)), pa.binary()))
-            counts.append(np.array([len(words) for words in matches]))
-        words = pa.concat_arrays(slices).dictionary_encode()
-        ids, lengths = self._encode_words(words.dictionary)
+    def _encode(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """One replay for all the texts. Only a stretch of them is ever held as Python strings, positions or ids."""
+        words, stretches = self._split(texts)
+        release_memory()
+        ids, lengths = self._encode_words(words)
         starts = offsets_of(lengths)
-        by_slice = np.split(words.indices.to_numpy(), np.cumsum([len(part) for part in slices[:-1]], dtype=np.int64))
-
-        def spelled_out(codes: np.ndarray, words_per_text: np.ndarray) -> pa.Array:
+        for codes, words_per_text in stretches:
             ids_per_text = np.diff(offsets_of(lengths[codes])[offsets_of(words_per_text)])
-            return as_lists(ids[ranges(starts[codes], lengths[codes])], ids_per_text)
+            yield as_lists(ids[ranges(starts[codes], lengths[codes])], ids_per_text)
 
-        return pa.chunked_array(map(spelled_out, by_slice, counts))
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, list[tuple[np.ndarray, np.ndarray]]]:
+        """The distinct words, and for each stretch of texts the codes of its words and how many each text has."""
+        split = regex.compile(self.pattern).findall
+        parts, counts = [], []
+        for span in spans(pc.binary_length(texts).to_numpy(), _STRETCH_BYTES):
+            matches = [split(text) for text in texts[span].to_pylist()]
+            parts.append(pa.array(list(chain.from_iterable(matches)), pa.binary()).dictionary_encode())
+            counts.append(np.array([len(words) for words in matches]))
+        # Arrow's own pool would keep every size that the hash table outgrows.
+        parts = pa.chunked_array(parts).unify_dictionaries(pa.system_memory_pool()).chunks
+        return parts[0].dictionary, [(part.indices.to_numpy(), n) for part, n in zip(parts, counts, strict=True)]
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in order, and how many each word has."""
+        whole = pc.index_in(words, self.tokens).fill_null(_NONE).to_numpy()
+        stretches = spans(pc.binary_length(words).to_numpy(), _STRETCH_BYTES)
+        tokens = (self._unmerged(words[span], whole[span]) for span in stretches)
+        return _Replay(self, np.concatenate([[_NONE], *tokens], dtype=np.int32)).run()
+
+    def _unmerged(self, words: pa.Array, whole: np.ndarray) -> np.ndarray:
+        """The tokens that the words start out as, with a gap after each. ``whole`` is a word's own id, or -1."""
         sizes = pc.binary_length(words).to_numpy()
         starts = offsets_of(sizes)[:-1]
         tokens = self.byte_ids[np.frombuffer(b"".join(words.to_numpy(zero_copy_only=False)), np.uint8)]
         # A word that is a token stays whole, even if no chain of merges leads to it.
-        whole = pc.index_in(words, self.tokens).fill_null(_NONE).to_numpy()
         known = (whole != _NONE) & (sizes > 0)
         tokens[starts[known]] = whole[known]
         sizes = np.where(known, 1, sizes)
-        return _Replay(self, tokens[ranges(starts, sizes)], sizes).run()
+        return np.insert(tokens[ranges(starts, sizes)], np.cumsum(sizes), _NONE)
 
     def _decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(_NONE).to_numpy()
@@ -131,28 +142,27 @@ class BytePairCodec:
 class _Replay:
     """Words as one doubly linked list of tokens, with a gap before and after each word.
 
-    The index lists, under the rank that a pair merges into, the positions of its left token. Entries are not removed
-    when a neighbouring merge spoils them, but checked when their turn comes.
+    The index lists, under the rank that a pair merges into, the positions of its left token, packed in four bytes each.
+    Entries are not removed when a neighbouring merge spoils them, but checked when their turn comes.
     """
 
-    def __init__(self, codec: BytePairCodec, tokens: np.ndarray, sizes: np.ndarray):
-        self.codec = codec
-        self.gaps = offsets_of(sizes + 1)
-        self.tokens = np.full(self.gaps[-1] + 1, _NONE, np.int32)
-        self.tokens[ranges(self.gaps[:-1] + 1, sizes)] = tokens
-        positions = np.arange(len(self.tokens), dtype=np.int32)
-        self.before, self.after = positions - 1, positions + 1
-        self.index: dict[int, list[np.ndarray]] = {}
+    def __init__(self, codec: BytePairCodec, tokens: np.ndarray):
+        self.codec, self.tokens = codec, tokens
+        self.gaps = np.flatnonzero(tokens == _NONE)
+        self.before, self.after = (np.arange(step, len(tokens) + step, dtype=np.int32) for step in (-1, 1))
+        self.index: dict[int, bytearray] = {}
         self.waiting: list[int] = []
-        self._index(positions[:-1])
+        for start in range(0, len(tokens) - 1, _STRETCH_BYTES):
+            self._index(np.arange(start, min(start + _STRETCH_BYTES, len(tokens) - 1), dtype=np.int32))
 
     def run(self) -> tuple[np.ndarray, np.ndarray]:
         while self.waiting:
             rank = heapq.heappop(self.waiting)
-            listed = np.sort(np.concatenate(self.index.pop(rank)))
+            listed = np.sort(np.frombuffer(self.index.pop(rank), np.int32))
             positions = listed[changes(listed) & (self._ranks_at(listed) == rank)]
             if len(positions):
                 self._merge(rank, self._due(rank, positions))
+        del self.before, self.after
         left = np.flatnonzero(self.tokens != _NONE)
         return self.tokens[left], np.diff(np.searchsorted(left, self.gaps))
 
@@ -162,13 +172,13 @@ class _Replay:
     def _index(self, positions: np.ndarray) -> None:
         ranks = self._ranks_at(positions)
         order = np.argsort(ranks)[np.count_nonzero(ranks == _NONE) :]
-        ranks, positions = ranks[order], positions[order]
+        ranks, listed = ranks[order], memoryview(positions[order])
         starts = np.flatnonzero(changes(ranks)).tolist()
         for rank, start, stop in zip(ranks[starts].tolist(), starts, [*starts[1:], None], strict=False):
             if rank not in self.index:
-                self.index[rank] = []
+                self.index[rank] = bytearray()
                 heapq.heappush(self.waiting, rank)
-            self.index[rank].append(positions[start:stop])
+            self.index[rank] += listed[start:stop]
 
     def _due(self, rank: int, positions: np.ndarray) -> np.ndarray:
         """The positions that can merge together with the same result as one by one from the left."""

@@ -2,8 +2,11 @@ import base64
 import hashlib
 import os
 import random
+import tracemalloc
+from itertools import product
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
@@ -58,6 +61,28 @@ def test_one_word_of_a_million_letters(spark):
     assert column_of(spark, ["a" * 1_000_003], codec.encode("text")) == [[257] * 250_000 + [256, 97]]
 
 
+@pytest.mark.parametrize("different_texts, times_the_text", [(700, 25), (70, 8)])
+def test_a_replay_takes_a_small_multiple_of_its_text_in_memory(different_texts, times_the_text):
+    ranks = BYTES | {bytes(pair): rank for rank, pair in enumerate(product(b"abcdefghil", repeat=2), 256)}
+    codec, texts = BytePairCodec(ranks), pa.array([prose(number % different_texts, 500) for number in range(700)])
+    tracemalloc.start()
+    try:
+        parts = list(codec._encode(texts))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak / texts.nbytes < times_the_text
+    assert pa.chunked_array(parts).to_pylist() == by_tiktoken(ranks, texts.to_pylist())
+
+
+def test_round_trips_keep_their_rows_among_long_and_empty_texts(spark):
+    ranks = BYTES | {b"ab": 256, b" ab": 257}
+    texts = [text for seed in range(4) for text in ("", prose(seed, 30_000), None, "ab" * 70_000, "ab ab", "")]
+    found = column_of(spark, texts, BytePairCodec(ranks).round_trip("text"))
+    assert [row.ids for row in found] == by_tiktoken(ranks, texts)
+    assert [bytes(row.decoded).decode() for row in found] == [text or "" for text in texts]
+
+
 def test_unknown_ids_decode_to_null_and_no_rows_to_none(spark):
     codec = BytePairCodec(BYTES | {b"hi": 300})
     lists = spark.createDataFrame(zip([[300, 33], [], None, [299], [301], [-1], [None]]), "ids array<int>")
