stream_clicks_before_purchase: stop rereading its rows

Symptom: The stream read every batch three times, and scanned the settled days once more only to carry on their last half hour of clicks.
Evidence: 3,006,406 input rows led to 20,099,055 rows read. No filter reaches the scans behind a batch, so the landing days and each dataset's branch read all of it; the filter on carried clicks hid click_time inside an expression, where Parquet could not use it.
Fix: Both datasets are judged in one pass that also notes the landing days. Backlog scans read only their own dataset's columns, and the time bound reaches the scan. Results and stored state are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1021 -> 1107 s, shuffle 4.74 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 2.62 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 4289 -> 4332 s, shuffle 28.74 -> 28.69 GB, spill 0.28 -> 0.21 GB, read 28.59 -> 15.24 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 1 GB of input CPU 1146 -> 1176 s, shuffle 4.70 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 2.53 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 445 -> 445 MB.

@@ -112,4 +112,5 @@ def end_of_day(day: ColumnOrName) -> Column:
 
 
 def at_most_apart(earlier: ColumnOrName, later: ColumnOrName, seconds: int) -> Column:
-    return F.unix_micros(later) - F.unix_micros(earlier) <= seconds * SECOND_MICROS
+    """``earlier`` is compared as it is, so that a scan can skip old rows when ``later`` is a constant."""
+    return as_column(earlier) >= F.timestamp_micros(F.unix_micros(later) - seconds * SECOND_MICROS)

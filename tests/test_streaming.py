@@ -8,6 +8,7 @@ import pytest
 from quayline.runtime.filesystem import FileSystem, StateFile
 from quayline.sinks.day_store import DayStore
 from quayline.sinks.ledger import FileLedger
+from quayline.sinks.merge_table import MergeTable
 from quayline.sources.rates import RateSnapshot
 from quayline.sources.tables import SCHEMAS, stream_table
 from quayline.streaming.behaviour import ClicksBeforePurchaseStream, VisitStream
@@ -15,7 +16,7 @@ from quayline.streaming.job import UNTIL_CAUGHT_UP
 from quayline.streaming.monitoring import HourlyRevenueStream, QualityAlertStream
 from quayline.streaming.publishing import ClickStream, LandedFileStream, LiveRateStream, TransactionStream
 from tests.made_up import TRANSACTION_HEADERS, day, midnight, rate_body
-from tests.support import arrow_table, data_files, rows, stopping, utc
+from tests.support import arrow_table, data_files, plan_of, rows, stopping, utc
 
 RATES = RateSnapshot({"EUR": 0.5})
 
@@ -182,6 +183,41 @@ def test_the_last_clicks_of_a_settled_day_count_for_the_next(feed):
     assert job.backlog.days() == [day(1), day(4)]
 
 
+def test_a_batch_of_both_streams_is_read_once(feed):
+    clicks = [click(at(number), number) for number in range(5)]
+    feed(ClicksBeforePurchaseStream, raw_transactions=[payment("A", at(4), 4)] * 2, raw_clickstream=clicks)
+    assert [source.numInputRows for source in feed.queries[0].lastProgress.sources] == [2, 5]
+
+
+def test_the_scan_for_clicks_to_carry_on_skips_older_ones_and_the_transactions(feed, monkeypatch):
+    plans = []
+    monkeypatch.setattr(MergeTable, "replace", lambda _, carried, note: plans.append(plan_of(carried)))
+    clicks = [click(at(0, "23:30"), 0), click(at(4), 4)]
+    feed(ClicksBeforePurchaseStream, raw_transactions=[payment("A", at(4), 4)], raw_clickstream=clicks)
+    assert "GreaterThanOrEqual(click_time" in plans[0]
+    assert plans[0].count("FileScan") == 1 and "txn_id" not in plans[0]
+
+
+def test_rows_that_do_not_count_still_move_their_stream_on(feed):
+    feed(ClicksBeforePurchaseStream, raw_transactions=[payment(None, at(0), 0)] * 2, raw_clickstream=[click(at(0), 0)])
+    # The unreadable time is made up for the test.
+    payments = [payment("no user", at(4), 4, user=None), payment("no time", None, 4), payment("future", at(6), 4)]
+    clicks = [click(at(5), 5, user=None), click("junk", 5), click(at(0), 5, session="late")]
+    job = feed(ClicksBeforePurchaseStream, raw_transactions=payments, raw_clickstream=clicks)
+    assert rows(job.store.read().select("txn_id", "click_count", "settled_on")) == [(None, 1, day(5))]
+    assert job.result().count() == 1
+
+
+@pytest.mark.parametrize("owner, step", [(FileSystem, "write_bytes"), (FileSystem, "move_into"), (StateFile, "save")])
+def test_a_batch_that_is_repeated_after_a_stop_settles_its_days_once(feed, owner, step):
+    payments, clicks = [payment("A", at(0), 0), payment("B", at(4), 4)], [click(at(0), 0), click(at(5), 5)]
+    with stopping(owner, step):
+        feed(ClicksBeforePurchaseStream, raw_transactions=payments, raw_clickstream=clicks)
+    job = feed(ClicksBeforePurchaseStream, raw_transactions=[], raw_clickstream=[])
+    assert rows(job.store.read().select("txn_id", "settled_on")) == [("A", day(5))]
+    assert rows(job.result().select("txn_id", "click_count")) == [("A", 1), ("B", 0)]
+
+
 @pytest.mark.parametrize("job_type, total", [(TransactionStream, "count(*)"), (HourlyRevenueStream, "sum(txn_count)")])
 def test_zero_and_negative_zero_are_one_amount(feed, job_type, total):
     job = feed(job_type, RATES, raw_transactions=[payment("A", at(0), 0, amount) for amount in (0.0, -0.0)])
