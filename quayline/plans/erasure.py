@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.datasets import Dataset
 from quayline.errors import StorageError
 from quayline.functions.values import parse_whole_number
-from quayline.operators.joins import GroupSummary
+from quayline.operators.joins import GroupSummary, fits_broadcast
 from quayline.plans.inputs import run_per_dataset
 from quayline.runtime.alerts import append_log, log
 from quayline.runtime.filesystem import FileSystem
-from quayline.runtime.session import small_frame
+from quayline.runtime.session import empty_frame, small_frame
 from quayline.runtime.workspace import as_days, days_metric, materialize, materialize_with, new_run_id
 from quayline.sinks.day_store import CLICKS_ASIDE, QUARANTINE, DayStore, published
 
@@ -44,11 +46,8 @@ def erase(users: DataFrame, root: str, handover_dir: str) -> DataFrame:
 
     def erase_dataset(dataset: Dataset) -> DataFrame:
         store = published(spark, root, dataset)
-        store.repair()
-        before = materialize(store.counts(users=_user_count()).toDF("ingest_date", "rows_before", "users_before"))
-        _erase_with_copies(store, listed, handover_dir, root)
-        after = store.counts(users=_user_count()).toDF("ingest_date", "rows_after", "users_after")
-        return materialize(before.join(after, "ingest_date"))
+        by_user, rewritten = _erase_with_copies(store, listed, handover_dir, root)
+        return materialize(_before_and_after(store, by_user, rewritten))
 
     days = run_per_dataset(spark, erase_dataset)
     for name in (QUARANTINE, CLICKS_ASIDE):
@@ -57,29 +56,55 @@ def erase(users: DataFrame, root: str, handover_dir: str) -> DataFrame:
     return days.select("dataset", "ingest_date", *counts, F.expr("rows_after < rows_before").alias("rewritten"))
 
 
-def _user_count() -> Column:
-    return F.count_distinct("user_id")
+def _before_and_after(store: DayStore, by_user: DataFrame, rewritten: list[date]) -> DataFrame:
+    """Each day's rows and users, as ``by_user`` has them and as they are now.
+
+    The rows of all days are counted again. Counting users takes a shuffle, so days with the same files keep that count.
+    """
+    before = by_user.groupBy("ingest_date").agg(F.sum("count"), F.count("user_id"))
+    before = before.toDF("ingest_date", "rows_before", "users_before")
+    is_rewritten = F.col("ingest_date").isin(rewritten)
+    after = store.counts(users=_user_count(is_rewritten)).toDF("ingest_date", "rows_after", "users_after")
+    users_after = F.when(is_rewritten, F.col("users_after")).otherwise(F.col("users_before"))
+    return after.join(before, "ingest_date", "left").fillna(0).withColumn("users_after", users_after)
+
 
+def _user_count(among: Column) -> Column:
+    return F.count_distinct(F.when(among, F.col("user_id")))
 
-def _erase_with_copies(store: DayStore, listed: DataFrame, handover_dir: str, log_root: str) -> None:
+
+def _erase_with_copies(
+    store: DayStore, listed: DataFrame, handover_dir: str, log_root: str
+) -> tuple[DataFrame, list[date]]:
+    """Erase from a store and from its copies. Returns what ``_erase_from`` does for the store itself."""
     runs = [f"{side}/{run}" for side in ("/_archive", "/_staging") for run in store.files.children(store.root + side)]
     store.repair()
-    if store.days():
-        _erase_from(store, listed, handover_dir, log_root)
+    found = _erase_from(store, listed, handover_dir, log_root)
     for run in runs:
         _erase_with_copies(store.under(store.root + run), listed, handover_dir + run, log_root)
+    return found
 
 
-def _erase_from(store: DayStore, listed: DataFrame, handover_dir: str, log_root: str) -> None:
+def _erase_from(store: DayStore, listed: DataFrame, handover_dir: str, log_root: str) -> tuple[DataFrame, list[date]]:
+    """Erase from one store. Returns the ``count`` of rows that each day and user had before, and the days rewritten."""
+    if not store.days():
+        return empty_frame(store.spark, "ingest_date date, user_id bigint, count bigint"), []
     by_user = store.read().groupBy("ingest_date", "user_id").count().join(listed, "user_id", "left")
     by_user, seen = materialize_with(by_user, days=days_metric(F.when(F.col("is_listed"), F.col("ingest_date"))))
-    if not (days := as_days(seen["days"])):
-        return
+    if days := as_days(seen["days"]):
+        _rewrite(store, days, by_user.where(F.col("ingest_date").isin(days)), handover_dir, log_root)
+    return by_user, days
+
+
+def _rewrite(store: DayStore, days: list[date], by_user: DataFrame, handover_dir: str, log_root: str) -> None:
     # Knowing every user's rows lets the join split a shared account, whether it is listed or not.
     users = by_user.groupBy("user_id").agg(F.bool_or("is_listed").alias("_is_listed"), F.sum("count").alias("_rows"))
+    summary = GroupSummary(users, ["user_id"], "_rows", needed=F.col("_is_listed"))
     stored = store.stored(days)
-    marked = GroupSummary(users, ["user_id"], "_rows", needed=F.col("_is_listed")).joined_to(stored)
-    store.rewrite_days(days, marked.where(F.isnull("_is_listed")).to(stored.schema), store.under(handover_dir))
+    kept = summary.joined_to(stored).where(F.isnull("_is_listed")).to(stored.schema)
+    # Only a shuffled join scatters the days, which must then be gathered again.
+    is_gathered = fits_broadcast(summary.measured["size_bytes"])
+    store.rewrite_days(days, kept, store.under(handover_dir), is_gathered)
 
     removed = by_user.where("is_listed").groupBy("ingest_date").agg(F.sum("count")).orderBy("ingest_date").collect()
     for day, rows in removed:

@@ -39,6 +39,15 @@ def test_a_rerun_replaces_its_own_day_even_with_nothing(spark, store):
     assert data_files(store.day_path(day(3))) == untouched
 
 
+@pytest.mark.parametrize("days", [0, 3, 40])
+def test_gathered_rows_give_a_file_per_day_however_many_days_a_task_has(spark, store, days):
+    df = dated(spark, *((n, number) for n in range(2) for number in range(days))).coalesce(1)
+    settings = spark.conf.getAll
+    assert store.write_days(df, is_gathered=True) == 2 * days
+    assert rows(store.read()) == rows(df) and len(data_files(store.path)) == days
+    assert spark.conf.getAll == settings
+
+
 def test_a_range_reads_only_its_own_files(spark, store):
     assert store.read().count() == 0
     store.write_days(dated(spark, (1, 0), (2, 1), (3, 4)))

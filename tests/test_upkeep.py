@@ -8,10 +8,10 @@ from quayline.datasets import CLICKSTREAM, TRANSACTIONS
 from quayline.errors import ReconciliationError, StorageError
 from quayline.plans import erasure, upkeep
 from quayline.runtime.filesystem import FileSystem
-from quayline.sinks import compaction
+from quayline.sinks import compaction, day_store
 from quayline.sinks.day_store import published
 from tests.made_up import day, midnight
-from tests.support import data_files, frame, rows, stopping
+from tests.support import data_files, frame, plan_of, rows, stopping
 
 
 @pytest.fixture
@@ -123,3 +123,53 @@ def test_erasure_reaches_the_archive_survives_a_stop_and_touches_nothing_else(sp
     assert spark.read.parquet(f"{root}/_logs/erased_rows").where(f"folder = '{store.path}'").first().row_count == 2
     with pytest.raises(StorageError, match="outside"):
         erasure.erase_users(*arguments[:3], f"{root}/inside")
+
+
+def erase(spark, root, *users):
+    report = erasure.erase(frame(spark, zip(users), "user_id bigint"), root, f"{root}-handover")
+    return sorted(rows(report.drop("dataset")))
+
+
+@pytest.fixture
+def write_plans(monkeypatch):
+    """The plans of the frames that stores write from now on."""
+    plans, write = [], day_store.write_parquet
+
+    def record(df, *args):
+        plans.append(plan_of(df))
+        write(df, *args)
+
+    monkeypatch.setattr(day_store, "write_parquet", record)
+    return plans
+
+
+def test_erasure_does_not_shuffle_the_rows_that_it_keeps(spark, root, clicks, write_plans):
+    kept, files = rows(clicks.read().where("user_id != 1")), data_files(clicks.path)
+    erase(spark, root, 1)
+    (plan,) = write_plans
+    assert "Exchange hashpartitioning" not in plan
+    assert rows(clicks.read()) == kept and len(data_files(clicks.path)) <= len(files)
+
+
+def test_erasure_gathers_the_days_after_a_shuffled_join(spark, root, clicks, write_plans, as_if_large):
+    erase(spark, root, 1)
+    (plan,) = write_plans
+    assert "Exchange hashpartitioning(ingest_date" in plan and len(data_files(clicks.path)) == 3
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_erasure_counts_null_users_copies_and_empty_days(spark, root, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    store = published(spark, root, CLICKSTREAM)
+    for number, users in enumerate([[1, 1, 2, 2, 2, 2, None], [1], [], [None, None], [2, 3, 3]]):
+        store.write_day(frame(spark, zip(users), "user_id bigint"), day(number))
+    first = erase(spark, root, 1, 1, None, 99)
+    assert first == [
+        (day(0), 7, 5, 2, 1, True),
+        (day(1), 1, 0, 1, 0, True),
+        (day(2), 0, 0, 0, 0, False),
+        (day(3), 2, 2, 0, 0, False),
+        (day(4), 3, 3, 2, 2, False),
+    ]
+    assert erase(spark, root, 1) == [(date, left, left, users, users, False) for date, _, left, _, users, _ in first]
