duplicate_clicks: drop single clicks after the first shuffle

Symptom: Nearly every click was shuffled twice, though only about one in seventeen is reported.
Evidence: On 0.04 GB, counting distinct spellings shuffled 1,921,233 rows (168 MB) by click and time text, then 1,907,957 rows (134 MB) by click, before a filter left 112,459.
Fix: The first aggregation groups by click and collects its spellings and days, so clicks that came once end there. Unreadable times stay spread by their text, and only they and the repeated clicks are shuffled again. Copies are still merged in each task, and nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 587 -> 505 s, shuffle 3.20 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2788 -> 1839 s, shuffle 19.27 -> 11.23 GB, spill 6.85 -> 7.81 GB, read 2.31 -> 2.31 GB, longest task 53 -> 48 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 668 -> 473 s, shuffle 3.15 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -61,16 +61,28 @@ def convert_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks that were delivered more than once: how often, in how many time spellings and on which days.
 
-    The table is read once, and copies are merged in each task before they are shuffled.
+    The table is read once and shuffled once, after copies are merged in each task. Only the repeated clicks and those
+    without a readable time go through a second shuffle.
     """
     raw = Inputs(spark, data_dir).raw(CLICKSTREAM).withColumn("time_text", F.col("click_time"))
-    clicks = cleaning.typed(raw).groupBy(CLICKSTREAM.columns)
-    # Inside a struct, null counts as a spelling too. A second distinct count would double the rows, but days are few.
-    spellings, days = F.count_distinct(F.struct("time_text")), F.collect_set("landed_on")
-    counted = clicks.agg(F.count("*").alias("copies"), spellings.alias("spellings"), days.alias("days"))
-    return counted.where("copies > 1").select(
-        *(*CLICKSTREAM.columns, "copies", "spellings"),
-        F.size("days").cast("bigint").alias("deliveries"),
-        F.array_min("days").alias("first_landed_on"),
-        F.array_max("days").alias("last_landed_on"),
+    # An instant has few spellings, but any number of texts are unreadable, so each of those starts as its own group.
+    unreadable_text = F.when(F.isnull("click_time"), F.col("time_text")).alias("unreadable_text")
+    groups = cleaning.typed(raw).groupBy(*CLICKSTREAM.columns, unreadable_text)
+    # Inside a struct, null counts as a spelling too.
+    arrivals = F.collect_set(F.struct("time_text", "landed_on"))
+    candidates = groups.agg(
+        F.count("*").alias("copies"),
+        F.size(F.array_distinct(arrivals["time_text"])).alias("spellings"),
+        arrivals["landed_on"].alias("days"),
+    ).where("copies > 1 OR click_time IS NULL")
+
+    by_day = candidates.select("*", F.posexplode("days").alias("position", "landed_on"))
+    once_per_group = F.col("position") == 0
+    counted = by_day.groupBy(CLICKSTREAM.columns).agg(
+        F.sum(F.when(once_per_group, F.col("copies"))).alias("copies"),
+        F.sum(F.when(once_per_group, F.col("spellings"))).alias("spellings"),
+        F.size(F.collect_set("landed_on")).cast("bigint").alias("deliveries"),
+        F.min("landed_on").alias("first_landed_on"),
+        F.max("landed_on").alias("last_landed_on"),
     )
+    return counted.where("copies > 1")

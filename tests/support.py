@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -134,6 +135,13 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(df: DataFrame) -> list[int]:
+    """Compute a frame of under a thousand rows, and return how many rows each of its shuffles moved, fewest first."""
+    df.collect()
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return sorted(map(int, re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=(\d+)\)", plan)))
+
+
 @contextmanager
 def stopping(owner: type, method: str, call: int = 1) -> Iterator[None]:
     """Expect the block to be stopped, as by a crash, just before the given call of a method."""

@@ -10,7 +10,8 @@ from quayline.errors import SchemaError
 from quayline.operators import cleaning, profiling
 from quayline.plans import cleaning as cleaning_jobs
 from quayline.sources.rates import RateSnapshot
-from tests.support import frame, rows, utc
+from tests.made_up import day
+from tests.support import frame, rows, rows_shuffled, utc, write_tables
 
 RATES = RateSnapshot({"USD": 1.0, "EUR": 0.5})
 RAW = "txn_id string, user_id bigint, amount double, currency string, txn_time string"
@@ -113,3 +114,28 @@ def test_cleaning_ignores_repeats_and_layout_and_is_idempotent(spark, records, p
     assert rows(cleaning.clean(df.union(df).repartition(partitions), RATES, "null")) == rows(cleaned)
     assert rows(cleaning.clean(cleaned, RATES)) == rows(cleaned)
     assert len(records) - profiling.duplicate_count(df).first()[0] == cleaning.drop_duplicates(df).count()
+
+
+def duplicate_clicks(spark, folder, *clicks):
+    raw = [(user, None, "/", time, None, None, day(landed)) for user, time, landed in clicks]
+    return cleaning_jobs.duplicate_clicks(spark, write_tables(folder, raw_clickstream=raw))
+
+
+def test_clicks_that_came_once_are_shuffled_once(spark, tmp_path):
+    clicks = [(user, "2025-09-01 10:00", 0) for user in (*range(100), 7, 8)]
+    assert rows_shuffled(duplicate_clicks(spark, tmp_path, *clicks)) == [2, 100]
+
+
+def test_copies_of_a_click_are_counted_over_spellings_nulls_and_unreadable_times(spark, tmp_path):
+    plain, offset = "2025-09-01 10:00", "2025-09-01T12:00+02:00"
+    readable = [(1, plain, 0), (1, plain, 0), (1, plain, 2), (1, offset, 2), (2, plain, 0), *[(None, plain, 1)] * 2]
+    # The unreadable times are made up for the test.
+    mixed = [(3, "junk", 1), (3, "junk", 3), (3, "", 3), (3, None, 3), (3, None, 4)]
+    once_each = [(4, "junk", 0), (4, None, 0), (5, "junk", 0), (6, None, 0)]
+    found = duplicate_clicks(spark, tmp_path, *readable, *mixed, *once_each)
+    assert rows(found.drop("session_id", "page_url", "device", "location")) == [
+        (1, utc(plain), 4, 2, 2, day(0), day(2)),
+        (3, None, 5, 3, 3, day(1), day(4)),
+        (4, None, 2, 2, 1, day(0), day(0)),
+        (None, utc(plain), 2, 1, 1, day(1), day(1)),
+    ]
